@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("parsing", "matching", "reports")
+PACKAGES = ("parsing", "matching", "reports", "controls", "recovery", "learning", "jobs", "streaming")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, for checking them on a second engine (DuckDB).
 
 Each package keeps ``sql/<query>.sql`` beside its code. A statement reads the source tables and
-other queries by name; ``definition`` inlines the latter as common table expressions.
+other queries by name; ``definition`` inlines the latter as common table expressions. ``{{name}}``
+stands for a query's whole definition, so that a statement can evaluate it over altered sources.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_EMBEDDED = re.compile(r"\{\{(\w+)\}\}")
 
 
 @cache
@@ -29,7 +31,7 @@ def prerequisites(name: str) -> list[str]:
 
 
 def statement(name: str) -> str:
-    return _statements()[name]
+    return _EMBEDDED.sub(lambda embedded: f"({definition(embedded[1])})", _statements()[name])
 
 
 def definition(name: str) -> str:

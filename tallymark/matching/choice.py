@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymark.matching.date_window import join_within_window
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.rows import first_per_group
 from tallymark.parsing.references import REFERENCE_KEY, by_reference
+from tallymark.sources.rules import Rules
 
 MAX_PAIRS_PER_REFERENCE = 20_000
 
@@ -18,6 +20,20 @@ def crowded_references(lines: DataFrame, receipts: DataFrame, max_pairs: int = M
     return HotKeys.with_more_pairs(by_reference(lines), by_reference(receipts), REFERENCE_KEY, max_pairs)
 
 
+def shortlists(lines: DataFrame, receipts: DataFrame, keys: Sequence[str], rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The options and rivals among rows that, given equal ``keys``, differ in cost only by their day gap.
+
+    Of one key and day only the smallest id can be anyone's first choice, so each row meets just
+    these leaders of the other side. Channels have a leader each, as their windows differ.
+    """
+    leading_receipts = first_per_group(receipts, [*keys, "receipt_date"], [RECEIPT_ID])
+    leading_lines = first_per_group(lines, [*keys, "transaction_date", "channel_type"], [LINE_ID])
+    return (
+        join_within_window(lines, leading_receipts, keys, rules),
+        join_within_window(leading_lines, receipts, keys, rules),
+    )
+
+
 def mutual_first_choices(options: DataFrame, cost: Sequence[Column | str], rivals: DataFrame | None = None) -> DataFrame:
     """The options that are cheapest both for their line and for their receipt line; ties go to the smaller id.
 

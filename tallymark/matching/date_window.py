@@ -12,19 +12,25 @@ _WINDOWS_PER_BLOCK = 8
 
 
 def join_within_window(lines: DataFrame, receipts: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
-    """Pair rows with equal ``keys`` whose ``transaction_date`` and ``receipt_date`` are close enough.
+    """``join_within_days`` by the rule of each line's channel. A line without a rule pairs with nothing."""
+    return join_within_days(lines, receipts, keys, rules.date_window(), max([0, *rules.date_windows.values()]))
+
+
+def join_within_days(
+    lines: DataFrame, receipts: DataFrame, keys: Sequence[str], days: Column, most_days: int
+) -> DataFrame:
+    """Pair rows with equal ``keys`` whose ``transaction_date`` and ``receipt_date`` are at most ``days`` apart.
 
     The calendar is cut into blocks that become part of the join key, so a line meets the receipts of
     a few weeks and not those of all history. Only a line near the edge of a block is sent to two.
-    A line whose channel has no rule pairs with nothing. The result has the absolute ``day_gap``.
+    The result has the absolute ``day_gap``.
     """
-    block_days = _WINDOWS_PER_BLOCK * (max([0, *rules.date_windows.values()]) + 1)
 
     def block(day: Column) -> Column:
-        return F.floor(day / block_days)
+        return F.floor(day / (_WINDOWS_PER_BLOCK * (most_days + 1)))
 
     day, window = F.unix_date("transaction_date"), F.col("_window")
-    reaching = lines.withColumn("_window", rules.date_window()).where(window >= 0)
+    reaching = lines.withColumn("_window", days).where(window >= 0)
     reaching = reaching.withColumn("_block", F.explode(F.sequence(block(day - window), block(day + window))))
     placed = receipts.withColumn("_block", block(F.unix_date("receipt_date")))
 

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import translate
-from tallymark.matching.choice import mutual_first_choices
+from tallymark.matching.choice import mutual_first_choices, shortlists
 from tallymark.matching.date_window import join_within_window, with_receipt_days
-from tallymark.matching.links import LINE_ID, RECEIPT_ID, as_evidence
+from tallymark.matching.links import as_evidence
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.joins import splittable_join
-from tallymark.operators.rows import first_per_group
 from tallymark.parsing.receipt_lines import is_online
 from tallymark.parsing.references import ACQUIRER, INVOICE, REFERENCE_KEY, by_reference
 from tallymark.sources.rules import Rules
@@ -47,7 +46,8 @@ def with_match_key(references: DataFrame, amount: str) -> DataFrame:
 
 
 def rule_name() -> Column:
-    return translate(F.col("match_priority"), {priority: rule for rule, priority in MatchRule.PRIORITIES.items()})
+    names = {priority: rule for rule, priority in MatchRule.PRIORITIES.items()}
+    return translate(F.col("match_priority"), names).alias("match_rule")
 
 
 def candidates(lines: DataFrame, receipts: DataFrame, rules: Rules, crowded: HotKeys) -> DataFrame:
@@ -61,31 +61,26 @@ def candidates(lines: DataFrame, receipts: DataFrame, rules: Rules, crowded: Hot
     if crowded:
         visits = with_receipt_days(crowded.hot(lines), crowded.hot(receipts), MATCH_KEY, rules)
         pairs = pairs.unionByName(splittable_join(visits, crowded.hot(receipts), [*MATCH_KEY, "receipt_date"]))
-    return pairs.withColumn("match_rule", rule_name())
+    return pairs.select("*", rule_name())
 
 
 def matches(lines: DataFrame, receipts: DataFrame, rules: Rules, crowded: HotKeys) -> DataFrame:
     """The candidates that both sides put first, by rule priority, then day gap, then id."""
-    return match_keyed(keyed_lines(lines), keyed_receipts(receipts), rules, crowded).withColumn("match_rule", rule_name())
+    return match_keyed(keyed_lines(lines), keyed_receipts(receipts), rules, crowded).select("*", rule_name())
 
 
 def match_keyed(lines: DataFrame, receipts: DataFrame, rules: Rules, crowded: HotKeys) -> DataFrame:
     """``matches`` for rows that have their ``MATCH_KEY`` already."""
-    options = join_within_window(crowded.ordinary(lines), crowded.ordinary(receipts), MATCH_KEY, rules)
-    if not crowded:
-        return mutual_first_choices(options, COST)
-    lines, receipts = crowded.hot(lines), crowded.hot(receipts)
-    options = options.unionByName(shortlist_for_lines(lines, receipts, rules))
-    return mutual_first_choices(options, COST, rivals=shortlist_for_receipts(lines, receipts, rules))
-
+    options, rivals = contenders(lines, receipts, rules, crowded)
+    return mutual_first_choices(options, COST, rivals)
 
-def shortlist_for_lines(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
-    """Pairs that include every keyed line's first choice: of one key and day, only the smallest id can be it."""
-    leading = first_per_group(receipts, [*MATCH_KEY, "receipt_date"], [RECEIPT_ID])
-    return join_within_window(lines, leading, MATCH_KEY, rules)
 
-
-def shortlist_for_receipts(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
-    """Pairs that include every keyed receipt line's first choice. Channels stay apart, as their windows differ."""
-    leading = first_per_group(lines, [*MATCH_KEY, "transaction_date", "channel_type"], [LINE_ID])
-    return join_within_window(leading, receipts, MATCH_KEY, rules)
+def contenders(
+    lines: DataFrame, receipts: DataFrame, rules: Rules, crowded: HotKeys
+) -> tuple[DataFrame, DataFrame | None]:
+    """Enough candidates of keyed rows to find every first choice: the options and the rivals."""
+    options = join_within_window(crowded.ordinary(lines), crowded.ordinary(receipts), MATCH_KEY, rules)
+    if not crowded:
+        return options, None
+    shortlisted, rivals = shortlists(crowded.hot(lines), crowded.hot(receipts), MATCH_KEY, rules)
+    return options.unionByName(shortlisted), rivals

@@ -21,6 +21,7 @@ EVIDENCE_COLUMNS = (
     "receipt_amount",
 )
 LINK_COLUMNS = (LINE_ID, *EVIDENCE_COLUMNS, "match_rule")
+PAIR_COLUMNS = (LINE_ID, RECEIPT_ID, "payment_batch_id", "receipt_ref", "market_code", "line_total")
 
 _EVIDENCE_NAMES = {
     "transaction_date": "receipt_date",

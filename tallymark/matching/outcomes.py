@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallymark.functions.money import total
 from tallymark.functions.text import translate
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.operators.joins import null_safe_join
+from tallymark.operators.joins import null_safe_join, splittable_join
 from tallymark.operators.rows import first_per_group
-from tallymark.parsing.batch_lines import parse_status, primary_reference
+from tallymark.parsing.batch_lines import DETAIL_COLUMNS, details, parse_status, primary_reference
 from tallymark.sources.schemas import PAYMENT_BATCH_LINE
 from tallymark.vocabulary import ExceptionType, MatchRule, ProviderStatus, Queue, Status
 
@@ -92,3 +92,9 @@ def with_batch_total(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add the total of each row's whole batch. An aggregate, unlike a window, spreads a huge batch over tasks."""
     totals = outcomes.groupBy("payment_batch_id").agg(total("line_total").alias("payment_batch_total"))
     return null_safe_join(rows, totals, ["payment_batch_id"], "left")
+
+
+def as_reconciled_lines(outcomes: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """The published form of the outcomes, with each line's texts and the total of its batch."""
+    texts = details(raw_lines, *DETAIL_COLUMNS)
+    return splittable_join(with_batch_total(outcomes, outcomes), texts, [LINE_ID], "left").select(*RECONCILED_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import splittable_join
+from tallymark.operators.shipping import ship_package
 from tallymark.operators.staging import stage
 
 MAX_TASK_EDGES = 100_000
@@ -36,6 +37,7 @@ def _roots(edges: DataFrame, max_task_edges: int) -> DataFrame:
         remaining = stage(_distinct_edges(_follow(_follow(remaining, "source", parents), "target", parents)), "edges")
         merges.append(parents)
 
+    ship_package()
     roots = stage(remaining.coalesce(1).mapInPandas(_merge_in_task, remaining.toDF("node", "parent").schema), "roots")
     for parents in reversed(merges):
         roots = _follow(parents, "parent", roots)

@@ -3,8 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so joins against it vanish from the plan."""
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -22,3 +22,9 @@ def first_exports(mapping: DataFrame) -> DataFrame:
     """For each token and ``reservation_ref``, the day on which the feed first delivered it."""
     entries = usable_entries(mapping).withColumnRenamed("merchant_reference", "reservation_ref")
     return entries.groupBy(*TOKEN_KEY, "reservation_ref").agg(F.min("export_date").alias("mapping_export_date"))
+
+
+def mapped_reservations(mapping: DataFrame) -> DataFrame:
+    """Each market and ``reservation_ref`` that any entry names, with or without a token."""
+    named = mapping.select(code("market_code").alias("market_code"), F.col("merchant_reference").alias("reservation_ref"))
+    return named.dropna().distinct()

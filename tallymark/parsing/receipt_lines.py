@@ -59,6 +59,10 @@ def is_chargeback() -> Column:
     return F.col("receipt_exception_type") == ExceptionType.CHARGEBACK
 
 
+def stated_reservation() -> Column:
+    return F.coalesce("direct_reservation_ref", "chargeback_target_ref")
+
+
 def normalise(raw: DataFrame) -> DataFrame:
     """Parse row by row, keeping repeats and any further columns. Works on streams too.
 
@@ -106,8 +110,7 @@ def resolve(lines: DataFrame, mapping: DataFrame) -> DataFrame:
         "left",
         scatter_nulls_by="receipt_line_id",
     )
-    stated = F.coalesce("direct_reservation_ref", "chargeback_target_ref")
-    reservation = F.when(is_online(), F.col("merchant_reference")).otherwise(stated)
+    reservation = F.when(is_online(), F.col("merchant_reference")).otherwise(stated_reservation())
     method = (
         F.when(F.isnotnull("merchant_reference"), "GATEWAY_MAPPING")
         .when(F.isnotnull("acquirer_reference"), "ACQUIRER_REFERENCE")
@@ -129,9 +132,10 @@ def parse(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     return resolve(classify(references(raw)), mapping).select(*PARSED_COLUMNS)
 
 
-def stated_facts(raw: DataFrame) -> DataFrame:
-    """Every line once, with only the columns that resolving and matching need."""
-    return classify(normalise(raw)).drop("export_date", *DETAIL_COLUMNS).distinct()
+def stated_facts(raw: DataFrame, *details: str) -> DataFrame:
+    """Every line once, with only the columns that resolving and matching need and the named details."""
+    unwanted = {"export_date", *DETAIL_COLUMNS} - set(details)
+    return classify(normalise(raw)).drop(*unwanted).distinct()
 
 
 def matching_facts(stated: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -90,5 +90,6 @@ class Cascade:
 
     @property
     def open_lines(self) -> DataFrame:
-        """The outcomes of the lines that no stage could link."""
-        return classify(self._after_variance.where(F.isnull("match_rule")))
+        """The lines that no stage could link, with their primary reference and status."""
+        unlinked = classify(self._after_variance.where(F.isnull("match_rule")))
+        return unlinked.select(*self.lines.columns, "primary_reference", "match_status")

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.matching.outcomes import RECONCILED_COLUMNS, with_batch_total
+from tallymark.matching.outcomes import as_reconciled_lines
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.staging import stage
@@ -16,17 +16,20 @@ from tallymark.sources.rules import Rules
 from tallymark.sources.tables import Exports
 
 
-def stage_facts(exports: Exports) -> list[DataFrame]:
-    """Parse the exports once into narrow tables of lines and of receipt lines."""
+def stage_lines(exports: Exports) -> DataFrame:
+    """Parse the batch lines once into a narrow table."""
+    return stage(batch_lines.matching_facts(exports.payment_batches), "lines")
 
-    def lines() -> DataFrame:
-        return stage(batch_lines.matching_facts(exports.payment_batches), "lines")
 
-    def receipts() -> DataFrame:
-        stated = receipt_lines.stated_facts(exports.receipts)
-        return stage(receipt_lines.matching_facts(stated, exports.gateway_mapping), "receipts")
+def stage_receipts(exports: Exports, *details: str) -> DataFrame:
+    """Parse and resolve the receipt lines once into a narrow table, which keeps the named detail columns."""
+    stated = receipt_lines.stated_facts(exports.receipts, *details)
+    return stage(receipt_lines.matching_facts(stated, exports.gateway_mapping), "receipts")
 
-    return concurrently(exports.spark, [lines, receipts])
+
+def stage_facts(exports: Exports, *receipt_details: str) -> list[DataFrame]:
+    """The staged lines and the staged receipt lines."""
+    return concurrently(exports.spark, [lambda: stage_lines(exports), lambda: stage_receipts(exports, *receipt_details)])
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,7 @@ class Reconciliation:
 
     @property
     def reconciled_lines(self) -> DataFrame:
-        described = self.with_line_details(self.outcomes, *batch_lines.DETAIL_COLUMNS)
-        return with_batch_total(described, self.outcomes).select(*RECONCILED_COLUMNS)
+        return as_reconciled_lines(self.outcomes, self.exports.payment_batches)
 
     def with_line_details(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add texts of the batch line, which matching leaves behind, to rows that have its id."""

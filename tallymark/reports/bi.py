@@ -11,6 +11,8 @@ from tallymark.matching.outcomes import has_status
 from tallymark.sources.schemas import PAYMENT_BATCH_LINE
 from tallymark.vocabulary import Status
 
+EXCEPTION_KEY = ("transaction_date", "market_code", "channel_type", "receipt_exception_type")
+
 
 def with_age(lines: DataFrame, as_of: date) -> DataFrame:
     """Add ``days_open`` and ``aging_bucket``."""
@@ -76,8 +78,8 @@ def aging_exposure(outcomes: DataFrame, as_of: date) -> DataFrame:
 
 
 def exception_summary(exception_lines: DataFrame) -> DataFrame:
-    """Receipt lines by day, market, channel and exception type. Works on streams too."""
-    return exception_lines.groupBy("transaction_date", "market_code", "channel_type", "receipt_exception_type").agg(
+    """Receipt lines by day, market, channel and exception type."""
+    return exception_lines.groupBy(*EXCEPTION_KEY).agg(
         F.count("*").alias("receipt_line_count"),
         total("gross_amount").alias("gross_amount"),
         total("net_amount").alias("net_amount"),

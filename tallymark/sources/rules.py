@@ -1,5 +1,6 @@
 """The adjustable business rules: a cancellation fee per market and a date window per channel."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -35,6 +36,11 @@ class Rules:
             date_windows={**self.date_windows, **proposal.date_windows},
         )
 
+    def fingerprint(self) -> str:
+        """A short name that is equal for equal rules."""
+        fees = sorted((market, f"{fee:.2f}") for market, fee in self.cancellation_fees.items())
+        return hashlib.sha256(repr((fees, sorted(self.date_windows.items()))).encode()).hexdigest()[:16]
+
     def cancellation_fee(self) -> Column:
         """The fee of the row's ``market_code``; null for a market without a rule."""
         return translate(F.col("market_code"), self.cancellation_fees).cast(AMOUNT)
