@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from tallymark.matching.date_window import join_within_window
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.hot_keys import HotKeys
+from tallymark.operators.limits import PAIRS_PER_KEY
 from tallymark.operators.rows import first_per_group
 from tallymark.parsing.references import REFERENCE_KEY, by_reference
 from tallymark.sources.rules import Rules
 
-MAX_PAIRS_PER_REFERENCE = 20_000
 
-
-def crowded_references(lines: DataFrame, receipts: DataFrame, max_pairs: int = MAX_PAIRS_PER_REFERENCE) -> HotKeys:
+def crowded_references(lines: DataFrame, receipts: DataFrame) -> HotKeys:
     """The references that so many lines and receipts share that their pairs must not be listed."""
-    return HotKeys.with_more_pairs(by_reference(lines), by_reference(receipts), REFERENCE_KEY, max_pairs)
+    return HotKeys.with_more_pairs(by_reference(lines), by_reference(receipts), REFERENCE_KEY, PAIRS_PER_KEY.of(lines))
 
 
 def shortlists(lines: DataFrame, receipts: DataFrame, keys: Sequence[str], rules: Rules) -> tuple[DataFrame, DataFrame]:

@@ -13,26 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import splittable_join
+from tallymark.operators.limits import ROWS_PER_GROUP
 from tallymark.operators.shipping import ship_package
 from tallymark.operators.staging import stage
 
-MAX_TASK_EDGES = 100_000
 
-
-def with_component(rows: DataFrame, node: str, edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, equal for exactly those rows whose nodes a chain of edges joins.
 
     ``edges`` has the non-null columns ``source`` and ``target``. A component is named after one of
     its nodes; a node without edges is a component of its own.
     """
-    return _follow(rows.withColumn("component", F.col(node)), "component", _roots(edges, max_task_edges))
+    return _follow(rows.withColumn("component", F.col(node)), "component", _roots(edges))
 
 
-def _roots(edges: DataFrame, max_task_edges: int) -> DataFrame:
+def _roots(edges: DataFrame) -> DataFrame:
     """The final ``parent`` of every ``node`` that has an edge."""
     remaining = stage(_distinct_edges(edges), "edges")
     merges = []
-    while remaining.count() > max_task_edges:
+    while remaining.count() > ROWS_PER_GROUP.of(edges):
         parents = stage(_choose_parents(remaining, seed=len(merges)), "parents")
         remaining = stage(_distinct_edges(_follow(_follow(remaining, "source", parents), "target", parents)), "edges")
         merges.append(parents)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.limits import LISTED_KEYS
 from tallymark.operators.staging import stage
 
 _DIGEST = "_key_digest"
@@ -16,18 +17,18 @@ class HotKeys:
     """A measured set of oversized keys, which divides any frame that has the key columns. False if empty.
 
     Keys are counted by their 64-bit hash, which keeps the counting pass narrow. A collision can only
-    send an ordinary key down the path for hot keys, and that path gives the same result. The set is
-    a staged table, so Spark broadcasts it only if its stored size allows.
+    send an ordinary key down the path for hot keys, and that path gives the same result. Up to
+    ``LISTED_KEYS`` keys become a filter; more stay a staged table that is joined.
     """
 
     keys: Sequence[str]
-    digests: DataFrame | None
+    digests: list[int] | DataFrame
 
     @classmethod
     def with_more_rows(cls, frame: DataFrame, keys: Sequence[str], limit: int) -> "HotKeys":
         """The keys that more than ``limit`` rows share."""
         counts = frame.groupBy(F.xxhash64(*keys).alias(_DIGEST)).count()
-        return cls._measured(keys, counts.where(F.col("count") > limit))
+        return cls._measured(keys, counts.where(F.col("count") > limit).select(_DIGEST))
 
     @classmethod
     def with_more_pairs(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int) -> "HotKeys":
@@ -35,21 +36,26 @@ class HotKeys:
         digest = F.xxhash64(*keys).alias(_DIGEST)
         sides = left.select(digest, F.lit(True).alias("is_left")).union(right.select(digest, F.lit(False)))
         pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
-        return cls._measured(keys, sides.groupBy(_DIGEST).agg(pairs.alias("pairs")).where(F.col("pairs") > limit))
+        counts = sides.groupBy(_DIGEST).agg(pairs.alias("pairs"))
+        return cls._measured(keys, counts.where(F.col("pairs") > limit).select(_DIGEST))
 
     @classmethod
-    def _measured(cls, keys: Sequence[str], oversized: DataFrame) -> "HotKeys":
-        digests = stage(oversized.select(_DIGEST), "hot-keys")
-        return cls(keys, None if digests.isEmpty() else digests)
+    def _measured(cls, keys: Sequence[str], digests: DataFrame) -> "HotKeys":
+        most = LISTED_KEYS.of(digests)
+        listed = [row[_DIGEST] for row in digests.orderBy(_DIGEST).take(most + 1)]
+        return cls(keys, listed if len(listed) <= most else stage(digests, "hot-keys"))
 
     def __bool__(self) -> bool:
-        return self.digests is not None
+        return self.digests != []
 
     def hot(self, frame: DataFrame) -> DataFrame:
-        return self._filter(frame, "left_semi") if self else frame.limit(0)
+        return self._select(frame, hot=True)
 
     def ordinary(self, frame: DataFrame) -> DataFrame:
-        return self._filter(frame, "left_anti") if self else frame
+        return self._select(frame, hot=False) if self else frame
 
-    def _filter(self, frame: DataFrame, how: str) -> DataFrame:
-        return frame.join(self.digests, F.xxhash64(*self.keys) == F.col(_DIGEST), how)
+    def _select(self, frame: DataFrame, hot: bool) -> DataFrame:
+        digest = F.xxhash64(*self.keys)
+        if isinstance(self.digests, DataFrame):
+            return frame.join(self.digests, digest == F.col(_DIGEST), "left_semi" if hot else "left_anti")
+        return frame.where(digest.isin(self.digests) == hot)

@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.joins import null_safe_join
+from tallymark.operators.limits import ROWS_PER_GROUP
 from tallymark.operators.staging import stage
 
-MAX_WINDOW_ROWS = 100_000
 
-
-def number_rows(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
+def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``, the row's position from 1 within its group. Null is a group value.
 
-    A window sorts a whole group in one task, so only groups of up to ``max_window_rows`` rows take
+    A window sorts a whole group in one task, so only groups of up to ``ROWS_PER_GROUP`` rows take
     one; larger groups are cut into ranges. ``frame`` is read more than once and should be staged.
     """
-    large = HotKeys.with_more_rows(frame, group, max_window_rows)
+    large = HotKeys.with_more_rows(frame, group, ROWS_PER_GROUP.of(frame))
     window = Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order)
     numbered = large.ordinary(frame).withColumn(name, F.row_number().over(window).cast("bigint"))
     return numbered.unionByName(_number_by_ranges(large.hot(frame), group, order, name)) if large else numbered

@@ -1,9 +1,12 @@
 """Repeating the exact matching on what is left until nothing more pairs.
 
-A thousand equal payments take a thousand repetitions, which must not be a thousand Spark jobs. The
+A thousand equal payments take a thousand turns, which must not be a thousand Spark jobs. So the
 leftovers are divided into contests, sets of records that compete only with each other, and tasks
-play each contest out. A contest too large for that shows a task only the front of its queues, and
-continues from there in the next pass.
+play each contest out. A contest too large for a task advances in one of three other ways:
+
+- If its lines are all alike and so are its receipts, they pair by their place in id order.
+- Otherwise a task plays just the front of its queues, and the next pass continues from there.
+- If even the heads of its queues are too many, it plays one turn as joins.
 """
 
 from collections.abc import Iterator
@@ -14,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.matching import exact
+from tallymark.matching.date_window import join_within_window
 from tallymark.matching.links import LINE_ID, PAIR_COLUMNS, RECEIPT_ID
 from tallymark.operators.components import with_component
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.joins import splittable_join
+from tallymark.operators.limits import ROWS_PER_GROUP
 from tallymark.operators.numbering import number_rows
-from tallymark.operators.rows import union_all
+from tallymark.operators.rows import first_per_group, union_all
 from tallymark.operators.shipping import ship_package
 from tallymark.operators.staging import stage
 from tallymark.plans.cascade import Cascade
@@ -27,24 +32,22 @@ from tallymark.recovery.contest import Seat, play
 from tallymark.reports.receipts import unlinked
 from tallymark.sources.rules import Rules
 
-MAX_TASK_SEATS = 200_000
-
 _QUEUE = ("contest", "key", "is_line", "day", "window")
 _RESULT = {"contest": "bigint", LINE_ID: "string", RECEIPT_ID: "string", "match_priority": "int", "turn": "int"}
 
 
-def matches_to_exhaustion(cascade: Cascade, max_task_seats: int = MAX_TASK_SEATS) -> DataFrame:
+def matches_to_exhaustion(cascade: Cascade) -> DataFrame:
     """All exact matches, each with the ``match_round`` in which it was the first choice of both its sides."""
     first = cascade.exactly_matched
     lines, receipts = cascade.open_after_exact, unlinked(cascade.receipts, first)
     seats, found = _seats(lines, receipts, cascade.rules), []
     while seats is not None:
         seats = _with_contests(seats)
-        large = HotKeys.with_more_rows(seats, ["contest"], max_task_seats)
+        large = HotKeys.with_more_rows(seats, ["contest"], ROWS_PER_GROUP.of(seats))
         whole = large.ordinary(seats).withColumns({"in_view": F.lit(True), "queue_has_more": F.lit(False)})
         results = _play_in_tasks(whole)
         if large:
-            results = results.unionByName(_advance_large_contests(large.hot(seats), cascade, max_task_seats))
+            results = results.unionByName(_advance_large_contests(large.hot(seats), cascade))
         results = splittable_join(results, seats.select("contest", "played").distinct(), ["contest"])
         found.append(stage(results.withColumn("match_round", F.col("played") + F.col("turn")), "later-matches"))
         seats = _still_seated(large.hot(seats), found[-1]) if large else None
@@ -59,7 +62,7 @@ def matches_to_exhaustion(cascade: Cascade, max_task_seats: int = MAX_TASK_SEATS
 def _seats(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
     """One row per record and match key, with the number of turns ``played`` so far."""
     line_seats = exact.keyed_lines(lines).select(*exact.MATCH_KEY, LINE_ID, "transaction_date", "channel_type")
-    receipt_seats = exact.keyed_receipts(receipts).select(*exact.MATCH_KEY, RECEIPT_ID, "receipt_date")
+    receipt_seats = exact.keyed_receipts(receipts).select(*exact.MATCH_KEY, RECEIPT_ID, "receipt_date").distinct()
     seats = union_all([line_seats, receipt_seats]).withColumns(
         {
             "id": F.coalesce(LINE_ID, RECEIPT_ID),
@@ -75,31 +78,49 @@ def _seats(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
 
 def _with_contests(seats: DataFrame) -> DataFrame:
     """Keep the keys that have both sides, and name each seat's contest. A hash collision only merges two contests."""
-    sides = seats.groupBy("key").agg((F.bool_or("is_line") & ~F.bool_and("is_line")).alias("has_both"))
-    contested = stage(splittable_join(seats, sides.where("has_both"), ["key"], "left_semi"), "contested")
-    contested = contested.withColumns({"source": F.xxhash64("key"), "target": F.xxhash64("id", "is_line")})
+    keys = seats.groupBy("key").agg(
+        (F.bool_or("is_line") & ~F.bool_and("is_line")).alias("has_both"), (F.max("window") > 0).alias("spans_days")
+    )
+    meeting_place = F.xxhash64("key", F.when(~F.col("spans_days"), F.col("day")))
+    contested = splittable_join(seats, keys.where("has_both"), ["key"]).select(
+        *seats.columns, meeting_place.alias("source"), F.xxhash64("id", "is_line").alias("target")
+    )
+    contested = stage(contested, "contested")
     grouped = with_component(contested, "source", contested).drop("source", "target")
     return stage(grouped.withColumnRenamed("component", "contest"), "contests")
 
 
-def _advance_large_contests(seats: DataFrame, cascade: Cascade, max_task_seats: int) -> DataFrame:
-    """Play the fronts of the queues in a task or, if even their heads are too many, one turn as joins."""
+def _advance_large_contests(seats: DataFrame, cascade: Cascade) -> DataFrame:
+    placed = stage(number_rows(stage(_measured(seats), "queues"), _QUEUE, [F.asc("id")], "place"), "places")
+
+    same_place = [*exact.MATCH_KEY, "contest", "place"]
+    in_step = join_within_window(*_sides(placed.where("is_uniform"), same_place), same_place, cascade.rules)
+    in_step = first_per_group(in_step, [LINE_ID], ["match_priority"]).withColumn("turn", F.col("place").cast("int"))
+
+    fronts = placed.where("NOT is_uniform AND depth > 0")
+    fronts = fronts.withColumns({"in_view": F.expr("place <= depth"), "queue_has_more": F.expr("length > depth")})
+    fronts = splittable_join(fronts, fronts.where("in_view").select("id", "is_line"), ["id", "is_line"], "left_semi")
+
+    lines, receipts = _sides(placed.where("NOT is_uniform AND depth = 0"), [*exact.MATCH_KEY, "contest"])
+    one_turn = exact.match_keyed(lines, receipts.drop("contest"), cascade.rules, cascade.crowded)
+    return union_all([in_step, _play_in_tasks(fronts), one_turn.withColumn("turn", F.lit(1))]).select(*_RESULT)
+
+
+def _measured(seats: DataFrame) -> DataFrame:
+    """Add each queue's ``length``, the ``depth`` to which a task can hold all queues, and ``is_uniform``."""
     queues = seats.groupBy(*_QUEUE).agg(F.count("*").alias("length"))
-    depths = queues.groupBy("contest").agg(F.floor(max_task_seats / F.count("*")).alias("depth"))
-    seats = stage(splittable_join(seats, splittable_join(queues, depths, ["contest"]), _QUEUE), "queues")
-
-    placed = number_rows(seats.where("depth > 0"), _QUEUE, [F.asc("id")], "place")
-    placed = placed.withColumns({"in_view": F.expr("place <= depth"), "queue_has_more": F.expr("length > depth")})
-    fronts = splittable_join(placed, placed.where("in_view").select("id", "is_line"), ["id", "is_line"], "left_semi")
-
-    sprawling = seats.where("depth = 0")
-    one_turn = exact.match_keyed(
-        sprawling.where("is_line").select(*exact.MATCH_KEY, LINE_ID, "transaction_date", "channel_type", "contest"),
-        sprawling.where("NOT is_line").select(*exact.MATCH_KEY, RECEIPT_ID, "receipt_date"),
-        cascade.rules,
-        cascade.crowded,
+    sides = seats.groupBy("contest", "is_line").agg(F.count_distinct("id").alias("records"))
+    by_contest = splittable_join(queues, sides, ["contest", "is_line"]).groupBy("contest")
+    contests = by_contest.agg(
+        F.floor(ROWS_PER_GROUP.of(seats) / F.count("*")).alias("depth"),
+        F.every(F.col("length") == F.col("records")).alias("is_uniform"),
     )
-    return _play_in_tasks(fronts).unionByName(one_turn.withColumn("turn", F.lit(1)).select(*_RESULT))
+    return splittable_join(seats, splittable_join(queues, contests, ["contest"]), _QUEUE)
+
+
+def _sides(seats: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    lines = seats.where("is_line").select(*key, LINE_ID, "transaction_date", "channel_type")
+    return lines, seats.where("NOT is_line").select(*key, RECEIPT_ID, "receipt_date")
 
 
 def _still_seated(seats: DataFrame, results: DataFrame) -> DataFrame:

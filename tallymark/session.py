@@ -8,6 +8,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The size of compressed files understates a table, so broadcast mostly by measured sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "4m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Ids share long prefixes and sort slowly, so hash the partitions that were measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One reconciliation generates more classes than the default cache of 100 holds.

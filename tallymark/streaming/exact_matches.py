@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.matching import exact
-from tallymark.matching.choice import MAX_PAIRS_PER_REFERENCE
 from tallymark.matching.links import LINE_ID, PAIR_COLUMNS, RECEIPT_ID
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.joins import splittable_join
+from tallymark.operators.limits import PAIRS_PER_KEY
 from tallymark.operators.rows import first_per_group, union_all
 from tallymark.operators.staging import stage
 from tallymark.parsing import batch_lines, receipt_lines
@@ -78,7 +78,7 @@ class ExactMatchStream(ExportStream):
         return [stage(splittable_join(table.read(), keys, exact.MATCH_KEY, "left_semi"), "touched") for table in keyed]
 
     def _offers(self, lines: DataFrame, receipts: DataFrame) -> DataFrame:
-        crowded = HotKeys.with_more_pairs(lines, receipts, exact.MATCH_KEY, MAX_PAIRS_PER_REFERENCE)
+        crowded = HotKeys.with_more_pairs(lines, receipts, exact.MATCH_KEY, PAIRS_PER_KEY.of(lines))
         pairs = union_all(part for part in exact.contenders(lines, receipts, self.rules, crowded) if part is not None)
         offers = pairs.select(
             *PAIR_COLUMNS,

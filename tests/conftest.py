@@ -1,11 +1,13 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from tallymark.plans.reconciliation import Reconciliation
 from tallymark.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.comparison import Sample
+from tests.support.tangled import tangled_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +26,47 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def test_data() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def tangled(tmp_path_factory) -> Sample:
+    """Small generated tables in which nearly every record is contested or odd."""
+    return Sample(tangled_tables(seed=1).write(tmp_path_factory.mktemp("tangled")))
+
+
+@pytest.fixture(scope="session")
+def realistic() -> Sample:
+    """The supplied tables, with some 15,000 lines."""
+    return Sample(str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+
+
+@pytest.fixture(scope="session", params=["tangled", "realistic"])
+def sample(request) -> Sample:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def reconcile():
+    """``Reconciliation.from_folder``, run only once per folder."""
+    return cache(Reconciliation.from_folder)
+
+
+@pytest.fixture
+def shared_matching(reconcile, monkeypatch):
+    """Let the queries of a test reuse the matching that other tests did on the same folder."""
+    monkeypatch.setattr(Reconciliation, "from_folder", reconcile)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -1,6 +1,7 @@
 """Comparing Spark results with the SQL definitions, run on DuckDB."""
 
 from collections import Counter
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -13,10 +14,11 @@ from tallymark.sources.schemas import TABLES
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-class Expected:
-    """The results of the SQL definitions over one data folder. Each is computed once."""
+class Sample:
+    """A data folder and what the SQL definitions give for it. Each result is computed once."""
 
-    def __init__(self, data_dir):
+    def __init__(self, data_dir: str):
+        self.path = data_dir
         self.db = duckdb.connect()
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
@@ -37,6 +39,11 @@ def rows(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def picked(records: Iterable[dict], columns: Sequence[str]) -> Counter:
+    """Expected records in the form that ``rows`` gives."""
+    return Counter(tuple(record[name] for name in columns) for record in records)
+
+
 def assert_same(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """The same columns, types and rows, in any row order. Only floating-point values may differ slightly."""
     types = [str(kind).lower() for kind in expected.types]
