@@ -10,7 +10,7 @@ from tallymark.matching import exact
 from tallymark.matching.date_window import with_receipt_days
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import has_status
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import having_keys, lacking_keys, splittable_join
 from tallymark.operators.rows import union_all
 from tallymark.operators.staging import stage
 from tallymark.parsing.gateway import mapped_reservations
@@ -73,8 +73,7 @@ def diagnose(open_lines: DataFrame, receipts: DataFrame, mapping: DataFrame, rul
 
 
 def _sharing_a_reference(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    wanted = by_reference(lines).select(*REFERENCE_KEY).distinct()
-    sharing = splittable_join(by_reference(receipts), wanted, REFERENCE_KEY, "left_semi")
+    sharing = having_keys(by_reference(receipts), by_reference(lines), REFERENCE_KEY)
     return stage(sharing.select(*receipts.columns).distinct(), "related-receipts")
 
 
@@ -108,13 +107,13 @@ def _with_exact_candidate(lines: DataFrame, receipts: DataFrame, rules: Rules) -
 
 
 def _with_equal_amount(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    amounts = by_reference(receipts).select(*REFERENCE_KEY, F.col("gross_amount").alias("line_total")).distinct()
-    return splittable_join(by_reference(lines), amounts, amounts.columns, "left_semi")
+    amounts = by_reference(receipts).withColumnRenamed("gross_amount", "line_total")
+    return having_keys(by_reference(lines), amounts, [*REFERENCE_KEY, "line_total"])
 
 
 def _without_mapping(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     online = lines.where(is_online() & F.isnotnull("reservation_ref"))
-    return splittable_join(online, mapped_reservations(mapping), ["reservation_ref", "market_code"], "left_anti")
+    return lacking_keys(online, mapped_reservations(mapping), ["reservation_ref", "market_code"])
 
 
 def _flagged(lines: DataFrame, flag: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.money import total_or_zero
 from tallymark.matching.links import RECEIPT_ID
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import lacking_keys, splittable_join
 from tallymark.parsing.gateway import TOKEN_KEY, usable_entries
 from tallymark.parsing.receipt_lines import is_chargeback, is_online
 
@@ -46,7 +46,7 @@ def doubtful_mappings(stated_receipts: DataFrame, mapping: DataFrame, max_day_ga
 def missing_mappings(stated_receipts: DataFrame, mapping: DataFrame, escalate_from: int) -> DataFrame:
     """Tokens that online payments carry but their market's mapping lacks; repeated ones are escalated."""
     with_token = stated_receipts.where(is_online() & F.isnotnull("gateway_token") & ~is_chargeback())
-    unmapped = splittable_join(with_token, usable_entries(mapping).select(*TOKEN_KEY).distinct(), TOKEN_KEY, "left_anti")
+    unmapped = lacking_keys(with_token, usable_entries(mapping), TOKEN_KEY)
     return unmapped.groupBy("market_code", "gateway_token").agg(
         F.count("*").alias("receipt_line_count"),
         total_or_zero("gross_amount").alias("gross_amount"),

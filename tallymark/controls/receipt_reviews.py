@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.money import AMOUNT, or_zero, total, total_where
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import has_status
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import lacking_keys, splittable_join
 from tallymark.parsing.receipt_lines import is_accepted, is_chargeback, is_rejected
 from tallymark.parsing.references import ACQUIRER, INVOICE, REFERENCE_KEY, RESERVATION, by_reference
 from tallymark.sources.rules import Rules
@@ -24,12 +24,12 @@ def rejections_without_later_payment(parsed_receipts: DataFrame) -> DataFrame:
     dated = _by_booking_reference(parsed_receipts.where(F.isnotnull("transaction_date")))
     successes = dated.where(is_accepted() & (F.col("gross_amount") > 0) & ~is_chargeback())
     last_successes = successes.groupBy(*REFERENCE_KEY).agg(F.max(moment).alias("last_success"))
-    retried = splittable_join(dated.where(is_rejected()), last_successes, REFERENCE_KEY).where(F.col("last_success") > moment)
+    compared = splittable_join(dated.where(is_rejected()), last_successes, REFERENCE_KEY)
 
     shown = ("receipt_ref", "transaction_date", "transaction_time", "market_code", "channel_type", "gross_amount")
-    has_reference = F.bool_or(F.coalesce("invoice_ref", "reservation_ref").isNotNull())
-    rejections = parsed_receipts.where(is_rejected()).groupBy(RECEIPT_ID, *shown).agg(has_reference.alias("has_reference"))
-    return rejections.join(retried.select(RECEIPT_ID).distinct(), RECEIPT_ID, "left_anti")
+    has_reference = F.bool_or(F.coalesce("invoice_ref", "reservation_ref").isNotNull()).alias("has_reference")
+    rejections = parsed_receipts.where(is_rejected()).groupBy(RECEIPT_ID, *shown).agg(has_reference)
+    return lacking_keys(rejections, compared.where(F.col("last_success") > moment), [RECEIPT_ID])
 
 
 def chargeback_origins(receipts: DataFrame, line_outcomes: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def chargeback_origins(receipts: DataFrame, line_outcomes: DataFrame) -> DataFra
         .when(F.col("allocated_line_count") == 0, "NOT_ALLOCATED")
         .otherwise("ALLOCATED")
     )
-    return splittable_join(chargebacks.distinct(), originals, REFERENCE_KEY, "left", scatter_nulls_by=RECEIPT_ID).select(
+    traced = splittable_join(chargebacks.distinct(), originals, REFERENCE_KEY, "left", scatter_nulls_by=RECEIPT_ID)
+    return traced.select(
         RECEIPT_ID,
         "receipt_ref",
         "transaction_date",

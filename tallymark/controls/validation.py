@@ -116,7 +116,10 @@ def check_coverage(
             *_each_occurs("batch", "reconciliation_outcome", *batch_outcomes),
             _check("multi_receipt_batches", F.count_if(F.col("linked_receipt_count") > 1), SOME),
         ),
-        _evaluate(layers["reconciliation_by_receipt"], *_each_occurs("receipt", "reconciliation_outcome", *receipt_outcomes)),
+        _evaluate(
+            layers["reconciliation_by_receipt"],
+            *_each_occurs("receipt", "reconciliation_outcome", *receipt_outcomes),
+        ),
         _evaluate(
             layers["receipt_exception_classification"],
             *_each_occurs("exception", "receipt_exception_type", ExceptionType.CHARGEBACK, ExceptionType.REJECTED_CARD),
@@ -132,7 +135,8 @@ def _evaluate(frame: DataFrame, *checks: Column) -> DataFrame:
 
 def _check(name: str, count: Column, expected: Range) -> Column:
     observed = F.coalesce(count, F.lit(0)).cast("bigint")
-    return F.struct(F.lit(name).alias("check_name"), observed.alias("observed"), expected.contains(observed).alias("passed"))
+    passed = expected.contains(observed)
+    return F.struct(F.lit(name).alias("check_name"), observed.alias("observed"), passed.alias("passed"))
 
 
 def _occurs(name: str, column: str, value: str) -> Column:

@@ -70,6 +70,7 @@ def adjusted_balances(open_lines: DataFrame, judged: DataFrame) -> DataFrame:
     )
     adjusted = or_zero("adjusted_amount")
     remaining = (F.col("line_total") - adjusted).cast(TOTAL)
+    status = F.when(adjusted == 0, "OPEN").when(remaining == 0, "CLOSED").otherwise("PARTLY_ADJUSTED")
     return open_lines.join(settled, LINE_ID, "left").select(
         LINE_ID,
         "payment_batch_id",
@@ -79,7 +80,7 @@ def adjusted_balances(open_lines: DataFrame, judged: DataFrame) -> DataFrame:
         or_zero("adjustment_count").alias("adjustment_count"),
         adjusted.alias("adjusted_amount"),
         remaining.alias("open_balance"),
-        F.when(adjusted == 0, "OPEN").when(remaining == 0, "CLOSED").otherwise("PARTLY_ADJUSTED").alias("balance_status"),
+        status.alias("balance_status"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymark.jobs.publishing import write_each
 from tallymark.operators.concurrency import concurrently
-from tallymark.operators.rows import no_rows
+from tallymark.operators.rows import no_rows, union_all
 from tallymark.parsing import batch_lines, gateway, receipt_lines
 from tallymark.plans import scope
 from tallymark.sources.schemas import TABLES
@@ -52,10 +52,8 @@ class Intake:
         Only for a day that has grown since it was loaded are the rows themselves compared.
         """
         stored = self.read(table)
-        counts = offered.select("export_date", F.lit(True).alias("is_offered")).union(stored.select("export_date", F.lit(False)))
-        counts = counts.groupBy("export_date").agg(
-            F.count_if("is_offered").alias("offered"), F.count_if(~F.col("is_offered")).alias("stored")
-        )
+        both = union_all([offered.withColumn("offered", F.lit(1)), stored.withColumn("stored", F.lit(1))])
+        counts = both.groupBy("export_date").agg(F.count("offered").alias("offered"), F.count("stored").alias("stored"))
         days = counts.where("offered > 0 AND offered != stored").collect()
         if not days:
             return None

@@ -32,14 +32,12 @@ class CorrectedReceipts:
         newest = stage(first_per_group(loaded, [RECEIPT_ID], [F.desc("landed_at"), F.desc("record_id")]), "versions")
 
         version, content = F.struct("landed_at", "record_id"), F.struct(*RECEIPT_LINE.names)
-        corrected = self.table.read().where(F.isnotnull("record_id")).select(RECEIPT_ID, version.alias("stored_version"))
+        corrected = self.table.read().where(F.isnotnull("record_id"))
         originals = self.table.read(before=1).join(newest, RECEIPT_ID, "left_semi")
-        compared = newest.join(corrected, RECEIPT_ID, "left").join(
-            originals.select(RECEIPT_ID, content.alias("original")), RECEIPT_ID, "left"
-        )
-        action = (
-            F.when(F.isnull("original"), "INSERTED").when(content == F.col("original"), "UNCHANGED").otherwise("UPDATED")
-        )
+        compared = newest.join(corrected.select(RECEIPT_ID, version.alias("stored_version")), RECEIPT_ID, "left")
+        compared = compared.join(originals.select(RECEIPT_ID, content.alias("original")), RECEIPT_ID, "left")
+        original = F.col("original")
+        action = F.when(original.isNull(), "INSERTED").when(content == original, "UNCHANGED").otherwise("UPDATED")
         newer = compared.where(F.isnull("stored_version") | (version > F.col("stored_version")))
         self.table.upsert(newer.withColumn("merge_action", action))
 

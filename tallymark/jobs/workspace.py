@@ -1,17 +1,16 @@
 """The datasets behind the analyst workspace: published once, then served by scope, in order, and by id."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.functions.labels import CHANNEL_LABELS, label
+from tallymark.functions.labels import CHANNEL_LABELS
 from tallymark.functions.ordering import nulls_last
 from tallymark.jobs.publishing import write_each
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.operators.staging import write_and_read
-from tallymark.plans.layers import OPERATIONAL_RESULTS, RUNTIME_SUMMARY, Layers, runtime_summary
+from tallymark.plans.layers import OPERATIONAL_RESULTS, RUNTIME_SUMMARY, Layers
 from tallymark.plans.reconciliation import Reconciliation
 from tallymark.reports import analyst, kpis
 from tallymark.sources.catalog import Dataset
@@ -31,16 +30,8 @@ SERVING_ORDER = {
     RUNTIME_SUMMARY: ("object_name",),
 }
 
-# Source columns that the evidence views leave out.
-_NOT_EVIDENCE = (
-    "customer_name",
-    "contract_type",
-    "card_brand",
-    "source_capture_method",
-    "acquirer_reference",
-    "net_amount",
-    "export_date",
-)
+_BATCH_DATASETS = ("reconciliation_by_payment_batch", "payment_batch_receipt_summary", "reconciled_payment_batch_lines")
+_RECEIPT_DATASETS = ("reconciliation_by_receipt", "receipt_payment_batch_summary", "reconciled_receipt_lines")
 
 
 @dataclass(frozen=True)
@@ -62,8 +53,7 @@ class Workspace:
     @classmethod
     def live(cls, run: Reconciliation) -> "Workspace":
         layers = Layers(run)
-        datasets = {**{name: layers[name] for name in OPERATIONAL_RESULTS}, **run.exports.by_name()}
-        return cls({**datasets, RUNTIME_SUMMARY: runtime_summary(run.cascade.lines, run.receipts, datasets)})
+        return cls(run.exports.by_name() | {name: layers[name] for name in (*OPERATIONAL_RESULTS, RUNTIME_SUMMARY)})
 
     @classmethod
     def from_warehouse(cls, dataset: Dataset) -> "Workspace":
@@ -80,8 +70,7 @@ class Workspace:
         spark, live = run.exports.spark, cls.live(run).datasets
         with VersionedFolder(spark, location).publish() as folder:
             stored = write_each(spark, live, folder, [name for name in live if name != RUNTIME_SUMMARY])
-            counts = runtime_summary(run.cascade.lines, run.receipts, stored)
-            stored[RUNTIME_SUMMARY] = write_and_read(counts, f"{folder}/{RUNTIME_SUMMARY}")
+            stored |= write_each(spark, Layers(run, stored=stored), folder, [RUNTIME_SUMMARY])
         return cls(stored)
 
     def scoped(self, scope: str) -> "Workspace":
@@ -92,7 +81,7 @@ class Workspace:
             return self
         channel = next(code for code, name in CHANNEL_LABELS.items() if name == scope)
         narrowed = {
-            name: rows.where(F.col(_channel_column(rows)) == channel)
+            name: rows.where(F.col(analyst.channel_column(rows)) == channel)
             for name, rows in self.datasets.items()
             if name != RUNTIME_SUMMARY
         }
@@ -103,9 +92,7 @@ class Workspace:
         return self.datasets[name].orderBy(*nulls_last(*SERVING_ORDER[name]))
 
     def evidence(self, source: str) -> DataFrame:
-        """The columns of a raw source that support a decision, with the channel in business words."""
-        rows = self.dataset(source).drop(*_NOT_EVIDENCE)
-        return rows.withColumn(_channel_column(rows), label(_channel_column(rows), CHANNEL_LABELS))
+        return analyst.source_evidence(self.dataset(source))
 
     def headline(self) -> DataFrame:
         return kpis.headline_by_scope(
@@ -121,8 +108,7 @@ class Workspace:
         return analyst.receipt_overview(self.dataset("reconciliation_by_receipt"))
 
     def batch(self, payment_batch_id: str) -> DrillDown:
-        names = ("reconciliation_by_payment_batch", "payment_batch_receipt_summary", "reconciled_payment_batch_lines")
-        summary, split, lines = (self.datasets[name].where(F.col("payment_batch_id") == payment_batch_id) for name in names)
+        summary, split, lines = self._rows_with("payment_batch_id", payment_batch_id, _BATCH_DATASETS)
         return DrillDown(
             overview=analyst.batch_overview(summary),
             breakdown=analyst.batch_breakdown(split).orderBy("is_total", "target"),
@@ -131,8 +117,7 @@ class Workspace:
         )
 
     def receipt(self, receipt_ref: str) -> DrillDown:
-        names = ("reconciliation_by_receipt", "receipt_payment_batch_summary", "reconciled_receipt_lines")
-        summary, split, lines = (self.datasets[name].where(F.col("receipt_ref") == receipt_ref) for name in names)
+        summary, split, lines = self._rows_with("receipt_ref", receipt_ref, _RECEIPT_DATASETS)
         return DrillDown(
             overview=analyst.receipt_overview(summary),
             breakdown=analyst.receipt_breakdown(split).orderBy("is_total", "target"),
@@ -140,6 +125,5 @@ class Workspace:
             sentence=analyst.receipt_sentences(split, summary),
         )
 
-
-def _channel_column(rows: DataFrame) -> str:
-    return "source_channel" if "source_channel" in rows.columns else "channel_type"
+    def _rows_with(self, column: str, value: str, datasets: Sequence[str]) -> list[DataFrame]:
+        return [self.datasets[name].where(F.col(column) == value) for name in datasets]

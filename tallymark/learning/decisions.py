@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.controls import diagnosis
+from tallymark.functions.text import translate
 from tallymark.learning import trees
 from tallymark.matching.links import LINE_ID
 from tallymark.matching.outcomes import has_status
@@ -17,6 +17,9 @@ from tallymark.reports.notes import latest_notes
 from tallymark.sources.rules import Rules
 from tallymark.vocabulary import Channel, Status
 
+# Analysts choose from a handful of decisions. Should free text get in, the model keeps to the most frequent.
+MAX_DECISIONS = 50
+
 
 def suggest(run: Reconciliation, notes: DataFrame, cutoff: date) -> DataFrame:
     """A decision, with its confidence, for each unmatched line that no note before ``cutoff`` has decided."""
@@ -25,19 +28,24 @@ def suggest(run: Reconciliation, notes: DataFrame, cutoff: date) -> DataFrame:
     lines = run.cascade.line_outcomes.join(latest_notes(decided, "decision"), LINE_ID, "left")
     lines = lines.where(~has_status(Status.MATCH) | F.isnotnull("decision"))
     lines = stage(lines.join(causes.select(LINE_ID, "cause", "related_receipt_lines"), LINE_ID, "left"), "review-lines")
-    examples, undecided = lines.where(F.isnotnull("decision")), lines.where(F.isnull("decision"))
+    undecided, decisions = lines.where(F.isnull("decision")), _usual_decisions(lines)
 
     decision, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if not examples.isEmpty():
-        indexer = StringIndexer(inputCol="decision", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-        labelled, decisions = indexer.transform(examples), indexer.labels
-        undecided = trees.with_probabilities(labelled, len(decisions), undecided, _questions(run.rules))
+    if decisions:
+        label = translate(F.col("decision"), {name: number for number, name in enumerate(decisions)})
+        examples = lines.withColumn("label", label).where(F.isnotnull("label"))
+        undecided = trees.with_probabilities(examples, len(decisions), undecided, _questions(run.rules))
         confidence = F.array_max("probabilities")
         decision = F.lit(decisions)[F.array_position("probabilities", confidence) - 1]
     suggestion = decision.alias("suggested_decision"), confidence.alias("confidence")
     return undecided.select(LINE_ID, "match_status", *suggestion)
 
 
+def _usual_decisions(lines: DataFrame) -> list[str]:
+    counts = lines.where(F.isnotnull("decision")).groupBy("decision").count()
+    return [row.decision for row in counts.orderBy(F.desc("count"), "decision").take(MAX_DECISIONS)]
+
+
 def _questions(rules: Rules) -> trees.Questions:
     variance = F.abs("variance_amount")
     percent_received = F.try_divide(100 * F.col("receipt_amount"), F.col("line_total"))

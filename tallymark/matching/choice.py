@@ -9,10 +9,14 @@ from tallymark.matching.date_window import join_within_window
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.limits import PAIRS_PER_KEY
+from tallymark.operators.numbering import number_rows
 from tallymark.operators.rows import first_per_group
+from tallymark.operators.staging import stage
 from tallymark.parsing.references import REFERENCE_KEY, by_reference
 from tallymark.sources.rules import Rules
 
+RANK_COLUMNS = ("payment_batch_rank", "receipt_rank")
+
 
 def crowded_references(lines: DataFrame, receipts: DataFrame) -> HotKeys:
     """The references that so many lines and receipts share that their pairs must not be listed."""
@@ -33,7 +37,9 @@ def shortlists(lines: DataFrame, receipts: DataFrame, keys: Sequence[str], rules
     )
 
 
-def mutual_first_choices(options: DataFrame, cost: Sequence[Column | str], rivals: DataFrame | None = None) -> DataFrame:
+def mutual_first_choices(
+    options: DataFrame, cost: Sequence[Column | str], rivals: DataFrame | None = None
+) -> DataFrame:
     """The options that are cheapest both for their line and for their receipt line; ties go to the smaller id.
 
     ``options`` must hold every line's first choice, and a bounded number of rows per line.
@@ -46,3 +52,10 @@ def mutual_first_choices(options: DataFrame, cost: Sequence[Column | str], rival
         ranked = ranked.unionByName(rivals.withColumn("_chosen_by_line", F.lit(False)))
     chosen_by_receipt = first_per_group(ranked, [RECEIPT_ID], [*cost, LINE_ID, F.desc("_chosen_by_line")])
     return chosen_by_receipt.where("_chosen_by_line").drop("_chosen_by_line")
+
+
+def with_ranks(candidates: DataFrame, cost: Sequence[Column | str]) -> DataFrame:
+    """Add ``RANK_COLUMNS``: each candidate's place among those of its line, and among those of its receipt line."""
+    for name, chooser, chosen in zip(RANK_COLUMNS, (LINE_ID, RECEIPT_ID), (RECEIPT_ID, LINE_ID)):
+        candidates = number_rows(stage(candidates, "candidates"), [chooser], [*cost, chosen], name)
+    return candidates

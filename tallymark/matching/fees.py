@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.money import AMOUNT
 from tallymark.matching.links import LINE_ID, LINK_COLUMNS, RECEIPT_ID
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import having_keys, splittable_join
 from tallymark.parsing.receipt_lines import is_online, is_rejected
 from tallymark.sources.rules import Rules
 from tallymark.vocabulary import Channel, MatchRule
@@ -38,7 +38,7 @@ def pairs(open_lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame
         .where(F.col("expected_receipt_amount") < fee)
         .select(*_SETTLEMENT, *_RECEIPT, *_RECEIPT_CLASSES)
     )
-    cancelled = splittable_join(refunds, fee_lines.select(*_BOOKING).distinct(), _BOOKING, "left_semi")
+    cancelled = having_keys(refunds, fee_lines, _BOOKING)
     return splittable_join(splittable_join(cancelled, settlements, _SETTLEMENT), fee_lines, _BOOKING).select(
         "refund_line_id",
         "fee_line_id",
@@ -77,5 +77,10 @@ def matches(fee_pairs: DataFrame) -> DataFrame:
     )
 
 
+def paired_lines(fee_pairs: DataFrame) -> DataFrame:
+    """The ids of the lines that are the refund or the fee of any pair."""
+    return fee_pairs.select(F.explode(F.array("refund_line_id", "fee_line_id")).alias(LINE_ID)).distinct()
+
+
 def links(fee_pairs: DataFrame) -> DataFrame:
     return matches(fee_pairs).withColumnRenamed("transaction_status", "receipt_status").select(*LINK_COLUMNS)

@@ -60,23 +60,29 @@ def is_open() -> Column:
     return has_status(*Status.OPEN)
 
 
-def classify(linked_lines: DataFrame) -> DataFrame:
-    """Add the conclusions to lines that carry their link's columns, null where they have none."""
-    rule, status = F.col("match_rule"), F.col("match_status")
+def with_status(linked_lines: DataFrame) -> DataFrame:
+    """Add ``match_status`` and ``reconciliation_target`` to lines with their link's columns, null without one."""
+    rule = F.col("match_rule")
     open_status = F.when(primary_reference().isNotNull(), Status.CHECK).otherwise(Status.MISSING_REFERENCE)
-    match_status = (
+    status = (
         F.when(rule.isNull(), open_status)
         .when(F.col("receipt_status") == ProviderStatus.REJECTED, Status.REJECTED)
         .when(rule == MatchRule.CANCELLATION_FEE, Status.CANCELLATION_FEE)
         .when(rule == MatchRule.AMOUNT_VARIANCE, Status.AMOUNT_VARIANCE)
         .otherwise(Status.MATCH)
     )
-    return linked_lines.withColumn("match_status", match_status).withColumns(
+    target = F.coalesce("receipt_ref", open_status)
+    return linked_lines.withColumns({"match_status": status, "reconciliation_target": target})
+
+
+def with_routing(lines: DataFrame) -> DataFrame:
+    """Add what follows from a line's status and references: its queue, review reason and primary reference."""
+    status = F.col("match_status")
+    return lines.withColumns(
         {
             "primary_reference": primary_reference(),
             "reference_parse_status": parse_status(),
             "workflow_queue": translate(status, _QUEUES),
-            "reconciliation_target": F.coalesce("receipt_ref", open_status),
             "review_reason": translate(status, _REVIEW_REASONS),
         }
     )

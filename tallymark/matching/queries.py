@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.matching import exact, variance
+from tallymark.matching import exact, fees, variance
+from tallymark.matching.choice import RANK_COLUMNS, with_ranks
 from tallymark.matching.links import as_matches
 from tallymark.plans.reconciliation import Reconciliation
 
 
 def exact_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line and receipt line that agree in reference, amount and date, once per rule."""
-    cascade = Reconciliation.from_folder(spark, data_dir).cascade
-    return as_matches(exact.candidates(cascade.lines, cascade.receipts, cascade.rules, cascade.crowded))
+    return as_matches(Reconciliation.from_folder(spark, data_dir).cascade.exact_candidates)
+
+
+def exact_matches_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact candidates with their rank on both sides, which shows why one lost."""
+    candidates = Reconciliation.from_folder(spark, data_dir).cascade.exact_candidates
+    return as_matches(with_ranks(candidates, exact.COST), *RANK_COLUMNS)
 
 
 def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,16 +24,37 @@ def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Reconciliation.from_folder(spark, data_dir).cascade.exact_matches
 
 
+def unmatched_after_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed lines that exact matching leaves to the later stages."""
+    run = Reconciliation.from_folder(spark, data_dir)
+    return run.as_parsed_lines(run.cascade.open_after_exact)
+
+
 def cancellation_fee_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund and fee lines of one booking that together explain one net online receipt."""
     return Reconciliation.from_folder(spark, data_dir).cascade.fee_pairs
 
 
+def cancellation_fee_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refund-and-fee pairs as matches, one for each of their two lines."""
+    return fees.matches(cancellation_fee_pairs(spark, data_dir))
+
+
+def unmatched_after_cancellation_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed lines that are still open when the search for over- and underpayments begins."""
+    run = Reconciliation.from_folder(spark, data_dir)
+    return run.as_parsed_lines(run.cascade.open_after_fees)
+
+
 def amount_variance_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines still open with the receipts that share a reference but differ in amount."""
-    cascade = Reconciliation.from_folder(spark, data_dir).cascade
-    pairs = variance.candidates(cascade.open_after_fees, cascade.receipts, cascade.rules, cascade.crowded)
-    return as_matches(pairs, "variance_amount")
+    return as_matches(Reconciliation.from_folder(spark, data_dir).cascade.variance_candidates, "variance_amount")
+
+
+def amount_variance_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variance candidates with their rank on both sides, which shows why one lost."""
+    candidates = Reconciliation.from_folder(spark, data_dir).cascade.variance_candidates
+    return as_matches(with_ranks(candidates, variance.cost()), "variance_amount", *RANK_COLUMNS)
 
 
 def amount_variance_matches(spark: SparkSession, data_dir: str) -> DataFrame:

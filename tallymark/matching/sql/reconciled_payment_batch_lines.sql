@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT line.*, link.* EXCLUDE (payment_batch_line_id, payment_batch_id, market_code, primary_reference, line_total),
-        if(line.primary_reference IS NULL, ['MISSING_REFERENCE', 'DATA_QUALITY_QUEUE'], ['CHECK', 'CHECK_QUEUE', 'CHECK'])
+        if(line.primary_reference IS NULL, ['MISSING_REFERENCE', 'DATA_QUALITY_QUEUE'],
+            ['CHECK', 'CHECK_QUEUE', 'CHECK'])
             AS open_verdict,
         CASE
             WHEN match_rule IS NULL THEN open_verdict

@@ -2,9 +2,11 @@
 WITH sharing AS (
     SELECT line, receipt FROM payment_batch_keys line JOIN parsed_receipt_lines receipt USING (market_code, invoice_ref)
     UNION
-    SELECT line, receipt FROM payment_batch_keys line JOIN parsed_receipt_lines receipt USING (market_code, reservation_ref)
+    SELECT line, receipt FROM payment_batch_keys line JOIN parsed_receipt_lines receipt
+        USING (market_code, reservation_ref)
     UNION
-    SELECT line, receipt FROM payment_batch_keys line JOIN parsed_receipt_lines receipt USING (market_code, acquirer_reference)
+    SELECT line, receipt FROM payment_batch_keys line JOIN parsed_receipt_lines receipt
+        USING (market_code, acquirer_reference)
 )
 SELECT line, receipt,
     struct_pack(

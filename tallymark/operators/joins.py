@@ -28,6 +28,16 @@ def splittable_join(
     return joined.drop(_SLOT)
 
 
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``. Spark can't split that side of the join, so it is reduced first."""
+    return splittable_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``having_keys`` leaves out."""
+    return splittable_join(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null. Spark shuffles such a join by derived keys, so it is splittable."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -11,7 +11,7 @@ from tallymark.operators.limits import ROWS_PER_GROUP
 from tallymark.operators.staging import stage
 
 
-def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, the row's position from 1 within its group. Null is a group value.
 
     A window sorts a whole group in one task, so only groups of up to ``ROWS_PER_GROUP`` rows take
@@ -23,7 +23,7 @@ def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column],
     return numbered.unionByName(_number_by_ranges(large.hot(frame), group, order, name)) if large else numbered
 
 
-def _number_by_ranges(frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def _number_by_ranges(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort over many tasks, then shift each task's positions by the rows of the group that lie before it."""
     in_order = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     positions = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

@@ -31,7 +31,8 @@ def write_and_read(frame: DataFrame, path: str) -> DataFrame:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path on shared storage that lasts until the application, or the current scratch scope, ends."""
-    parent = _scope_folder.get() or _application_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    parent = _scope_folder.get() or _application_folder(spark.sparkContext, configured)
     return f"{parent}/{purpose}-{uuid4().hex}"
 
 

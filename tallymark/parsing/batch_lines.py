@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import code, extract
 from tallymark.parsing import patterns
+from tallymark.sources.schemas import PAYMENT_BATCH_LINE
 
 # Texts that matching never reads. They stay out of its shuffles and are joined back where a result shows them.
 DETAIL_COLUMNS = ("customer_name", "customer_number", "item_description")
@@ -34,7 +35,12 @@ def normalise(raw: DataFrame) -> DataFrame:
 
 def parse(raw: DataFrame) -> DataFrame:
     """Every line once, with all its columns."""
-    return normalise(raw.drop("export_date").distinct()).withColumn("reference_parse_status", parse_status())
+    return in_parsed_layout(normalise(raw.drop("export_date").distinct()))
+
+
+def in_parsed_layout(lines: DataFrame) -> DataFrame:
+    references = ("reservation_ref", "invoice_ref", "acquirer_reference")
+    return lines.select(*PAYMENT_BATCH_LINE.names, *references, parse_status().alias("reference_parse_status"))
 
 
 def matching_facts(raw: DataFrame) -> DataFrame:

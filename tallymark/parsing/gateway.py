@@ -25,6 +25,5 @@ def first_exports(mapping: DataFrame) -> DataFrame:
 
 
 def mapped_reservations(mapping: DataFrame) -> DataFrame:
-    """Each market and ``reservation_ref`` that any entry names, with or without a token."""
-    named = mapping.select(code("market_code").alias("market_code"), F.col("merchant_reference").alias("reservation_ref"))
-    return named.dropna().distinct()
+    """The market and ``reservation_ref`` of every entry, with or without a token."""
+    return mapping.select(code("market_code"), "merchant_reference").toDF("market_code", "reservation_ref")

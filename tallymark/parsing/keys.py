@@ -1,4 +1,7 @@
-"""Reference-and-amount keys, and occurrence counters that tell repeated payments apart."""
+"""Reference-and-amount keys, and occurrence counters that tell repeated payments apart.
+
+The parsed lines are read several times here, so they should be staged or stored.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +12,6 @@ from pyspark.sql import functions as F
 from tallymark.functions.ordering import nulls_last
 from tallymark.operators.joins import null_safe_join
 from tallymark.operators.numbering import number_rows
-from tallymark.operators.staging import stage
 from tallymark.parsing.references import REFERENCE_COLUMNS, REFERENCE_KEY, unpivot_references
 
 _KIND_NAMES = ("invoice", "reservation", "acquirer")
@@ -54,7 +56,6 @@ def receipt_line_keys(parsed_receipts: DataFrame) -> DataFrame:
 
 def _with_keys(parsed: DataFrame, side: Side) -> DataFrame:
     """All three counters come from one sort of narrow rows; the long texts are shuffled only to receive them."""
-    parsed = stage(parsed, "parsed")
     counters = [
         F.max(F.when(F.col("reference_kind") == kind, F.col("occurrence"))).alias(f"occurrence_{name}")
         for kind, name in enumerate(_KIND_NAMES)

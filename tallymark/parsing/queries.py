@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymark.operators.staging import stage
 from tallymark.parsing import batch_lines, keys, receipt_lines
 from tallymark.sources.tables import read_table
 
@@ -24,9 +25,9 @@ def parsed_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch lines with their primary reference, reference-and-amount keys and occurrence counters."""
-    return keys.batch_line_keys(parsed_payment_batch_lines(spark, data_dir))
+    return keys.batch_line_keys(stage(parsed_payment_batch_lines(spark, data_dir), "parsed"))
 
 
 def receipt_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt lines with their primary reference, reference-and-amount keys and occurrence counters."""
-    return keys.receipt_line_keys(parsed_receipt_lines(spark, data_dir))
+    return keys.receipt_line_keys(stage(parsed_receipt_lines(spark, data_dir), "parsed"))

@@ -31,6 +31,17 @@ DETAIL_COLUMNS = (
     "terminal_id",
 )
 
+RESOLUTION_INPUTS = (
+    "receipt_line_id",
+    "market_code",
+    "channel_type",
+    "gateway_token",
+    "direct_reservation_ref",
+    "invoice_ref",
+    "acquirer_reference",
+    "chargeback_target_ref",
+)
+
 PARSED_COLUMNS = (
     *RECEIPT_LINE.names,
     "gateway_token",
@@ -98,7 +109,7 @@ def classify(lines: DataFrame) -> DataFrame:
 
 
 def resolve(lines: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add ``reservation_ref`` and ``reference_resolution_method`` to normalised lines.
+    """Add ``reservation_ref`` and ``reference_resolution_method`` to lines that have the ``RESOLUTION_INPUTS``.
 
     An online line gets its reservation from the gateway mapping alone, and one row per reservation
     if the mapping names several. Any other line names its reservation itself.
@@ -119,7 +130,8 @@ def resolve(lines: DataFrame, mapping: DataFrame) -> DataFrame:
         .when(F.isnotnull("chargeback_target_ref"), "CHARGEBACK_REFERENCE")
         .otherwise("UNRESOLVED")
     )
-    return mapped.select(*lines.columns, reservation.alias("reservation_ref"), method.alias("reference_resolution_method"))
+    resolved = mapped.withColumns({"reservation_ref": reservation, "reference_resolution_method": method})
+    return resolved.drop("online_token", "merchant_reference")
 
 
 def references(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ SELECT *,
         AS occurrence_invoice,
     rank() OVER (PARTITION BY market_code, reservation_ref, line_total ORDER BY transaction_date, payment_batch_line_id)
         AS occurrence_reservation,
-    rank() OVER (PARTITION BY market_code, acquirer_reference, line_total ORDER BY transaction_date, payment_batch_line_id)
+    rank() OVER (PARTITION BY market_code, acquirer_reference, line_total
+        ORDER BY transaction_date, payment_batch_line_id)
         AS occurrence_acquirer
 FROM parsed_payment_batch_lines

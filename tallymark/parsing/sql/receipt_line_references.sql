@@ -10,6 +10,7 @@ SELECT DISTINCT * EXCLUDE (export_date) REPLACE (
     regexp_extract_all(raw.your_reference, '^([A-Z0-9]{8,20})', 1)[1] AS gateway_token,
     regexp_extract_all(raw.your_reference, 'RES[: ]*([0-9]+)', 1)[1] AS direct_reservation_ref,
     regexp_extract_all(raw.your_reference, 'INV[: ]*([0-9]{12})', 1)[1] AS invoice_ref,
-    if(contains(upper(raw.transaction_type), 'CHARGEBACK'), regexp_extract_all(raw.your_reference, '[0-9]{10}')[1], NULL)
+    if(contains(upper(raw.transaction_type),
+        'CHARGEBACK'), regexp_extract_all(raw.your_reference, '[0-9]{10}')[1], NULL)
         AS chargeback_target_ref
 FROM raw_receipts raw

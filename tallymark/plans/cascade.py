@@ -4,18 +4,17 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymark.matching import exact, fees, variance
 from tallymark.matching.choice import crowded_references
 from tallymark.matching.links import LINE_ID, LINK_COLUMNS, as_matches
-from tallymark.matching.outcomes import classify, each_line_once
+from tallymark.matching.outcomes import each_line_once, has_status, is_open, with_routing, with_status
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.rows import union_all
 from tallymark.operators.staging import stage
 from tallymark.sources.rules import Rules
-from tallymark.vocabulary import MatchRule
+from tallymark.vocabulary import Status
 
 
 @dataclass(frozen=True)
@@ -39,31 +38,49 @@ class Cascade:
     @cached_property
     def _after_exact(self) -> DataFrame:
         """Every line, with its exact link if it has one."""
-        links = exact.matches(self.lines, self.receipts, self.rules, self.crowded).select(*LINK_COLUMNS)
-        return stage(splittable_join(self.lines, links, [LINE_ID], "left"), "after-exact")
-
-    @property
-    def exactly_matched(self) -> DataFrame:
-        return self._after_exact.where(F.isnotnull("match_rule"))
-
-    @property
-    def open_after_exact(self) -> DataFrame:
-        return self._after_exact.where(F.isnull("match_rule")).select(*self.lines.columns)
+        links = exact.matches(self.lines, self.receipts, self.rules, self.crowded)
+        return _stage_linked(self.lines, links.select(*LINK_COLUMNS))
 
     @cached_property
     def fee_pairs(self) -> DataFrame:
         return stage(fees.pairs(self.open_after_exact, self.receipts, self.rules), "fee-pairs")
 
-    @property
-    def open_after_fees(self) -> DataFrame:
-        return self.open_after_exact.join(fees.links(self.fee_pairs).select(LINE_ID).distinct(), LINE_ID, "left_anti")
-
     @cached_property
     def _after_variance(self) -> DataFrame:
         """The lines without an exact link, once per fee or variance link, or once without any."""
         variances = variance.matches(self.open_after_fees, self.receipts, self.rules, self.crowded)
         links = union_all([fees.links(self.fee_pairs), variances.select(*LINK_COLUMNS, "variance_amount")])
-        return stage(splittable_join(self.open_after_exact, links, [LINE_ID], "left"), "after-variance")
+        return _stage_linked(self.open_after_exact, links)
+
+    # What each stage considers, settles and leaves
+
+    @property
+    def exact_candidates(self) -> DataFrame:
+        return exact.candidates(self.lines, self.receipts, self.rules, self.crowded)
+
+    @property
+    def exactly_matched(self) -> DataFrame:
+        return self._after_exact.where(has_status(*Status.LINKED))
+
+    @cached_property
+    def open_after_exact(self) -> DataFrame:
+        return self._after_exact.where(is_open()).select(*self.lines.columns)
+
+    @property
+    def open_after_fees(self) -> DataFrame:
+        return self.open_after_exact.join(fees.paired_lines(self.fee_pairs), LINE_ID, "left_anti")
+
+    @property
+    def variance_candidates(self) -> DataFrame:
+        return variance.candidates(self.open_after_fees, self.receipts, self.rules, self.crowded)
+
+    @property
+    def open_lines(self) -> DataFrame:
+        """The lines that no stage could link, with their primary reference and status."""
+        unlinked = with_routing(self._after_variance.where(is_open()))
+        return unlinked.select(*self.lines.columns, "primary_reference", "match_status")
+
+    # Results in their published layouts
 
     @property
     def exact_matches(self) -> DataFrame:
@@ -71,8 +88,7 @@ class Cascade:
 
     @property
     def variance_matches(self) -> DataFrame:
-        matched = self._after_variance.where(F.col("match_rule") == MatchRule.AMOUNT_VARIANCE)
-        return as_matches(matched, "variance_amount")
+        return as_matches(self._after_variance.where(has_status(Status.AMOUNT_VARIANCE)), "variance_amount")
 
     @property
     def all_matches(self) -> DataFrame:
@@ -80,16 +96,14 @@ class Cascade:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        """Every line with its evidence and status, once per link."""
-        return classify(union_all([self.exactly_matched, self._after_variance]))
+        """Every line with its evidence, status and queue, once per link."""
+        return with_routing(union_all([self.exactly_matched, self._after_variance]))
 
     @property
     def line_outcomes(self) -> DataFrame:
         """Every line with its status, exactly once."""
         return each_line_once(self.outcomes)
 
-    @property
-    def open_lines(self) -> DataFrame:
-        """The lines that no stage could link, with their primary reference and status."""
-        unlinked = classify(self._after_variance.where(F.isnull("match_rule")))
-        return unlinked.select(*self.lines.columns, "primary_reference", "match_status")
+
+def _stage_linked(lines: DataFrame, links: DataFrame) -> DataFrame:
+    return stage(with_status(splittable_join(lines, links, [LINE_ID], "left")), "linked-lines")

@@ -33,10 +33,14 @@ _COUNTED_RESULTS = (
 
 
 class Layers(Mapping[str, DataFrame]):
-    """Every published result by name. Matching runs once, up front; a result is planned when it is looked up."""
+    """Every published result by name. Matching runs once, up front; a result is planned when it is looked up.
 
-    def __init__(self, run: Reconciliation, as_of: date = AS_OF):
+    Results in ``stored`` are read from there instead, also by the results that build on them.
+    """
+
+    def __init__(self, run: Reconciliation, as_of: date = AS_OF, stored: Mapping[str, DataFrame] | None = None):
         exports, outcomes, reports = run.exports, run.outcomes, Reports(run)
+        self._stored = stored or {}
         self._plans: dict[str, Callable[[], DataFrame]] = {
             "parsed_payment_batch_lines": lambda: batch_lines.parse(exports.payment_batches),
             "parsed_receipt_lines": lambda: receipt_lines.parse(exports.receipts, exports.gateway_mapping),
@@ -51,16 +55,21 @@ class Layers(Mapping[str, DataFrame]):
             "reconciliation_by_receipt": lambda: reports.receipt_summary,
             "receipt_payment_batch_summary": lambda: reports.receipt_split,
             "receipt_exception_classification": lambda: receipts.exceptions(self["parsed_receipt_lines"]),
-            "bi_payment_batch_enriched": lambda: bi.enriched(run.reconciled_lines, as_of),
+            "bi_payment_batch_enriched": lambda: bi.enriched(self["reconciled_payment_batch_lines"], as_of),
             "bi_reconciliation_daily_kpis": lambda: bi.daily_kpis(outcomes),
             "bi_exception_backlog": lambda: bi.exception_backlog(outcomes),
             "bi_channel_health": lambda: bi.channel_health(outcomes),
             "bi_aging_exposure": lambda: bi.aging_exposure(outcomes, as_of),
             "bi_receipt_exception_summary": lambda: bi.exception_summary(self["receipt_exception_classification"]),
+            RUNTIME_SUMMARY: lambda: _row_counts(
+                payment_batch_lines=run.cascade.lines,
+                receipt_lines=run.receipts,
+                **{name: self[name] for name in _COUNTED_RESULTS},
+            ),
         }
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._plans[name]()
+        return self._stored[name] if name in self._stored else self._plans[name]()
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._plans)
@@ -69,8 +78,6 @@ class Layers(Mapping[str, DataFrame]):
         return len(self._plans)
 
 
-def runtime_summary(lines: DataFrame, receipt_rows: DataFrame, results: Mapping[str, DataFrame]) -> DataFrame:
-    """The row counts of the parsed inputs and of the main results, in order of ``object_name``."""
-    objects = {"payment_batch_lines": lines, "receipt_lines": receipt_rows, **{name: results[name] for name in _COUNTED_RESULTS}}
-    counts = (rows.agg(F.lit(name).alias("object_name"), F.count("*").alias("row_count")) for name, rows in objects.items())
-    return union_all(counts).orderBy("object_name")
+def _row_counts(**objects: DataFrame) -> DataFrame:
+    counts = (rows.agg(F.lit(name), F.count("*")).toDF("object_name", "row_count") for name, rows in objects.items())
+    return union_all(counts)

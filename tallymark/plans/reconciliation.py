@@ -29,7 +29,8 @@ def stage_receipts(exports: Exports, *details: str) -> DataFrame:
 
 def stage_facts(exports: Exports, *receipt_details: str) -> list[DataFrame]:
     """The staged lines and the staged receipt lines."""
-    return concurrently(exports.spark, [lambda: stage_lines(exports), lambda: stage_receipts(exports, *receipt_details)])
+    steps = [lambda: stage_lines(exports), lambda: stage_receipts(exports, *receipt_details)]
+    return concurrently(exports.spark, steps)
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,11 @@ class Reconciliation:
     def reconciled_lines(self) -> DataFrame:
         return as_reconciled_lines(self.outcomes, self.exports.payment_batches)
 
+    def as_parsed_lines(self, lines: DataFrame) -> DataFrame:
+        """Some of the cascade's narrow lines with all the columns of the parsed layer."""
+        described = self.with_line_details(lines, *batch_lines.DETAIL_COLUMNS)
+        return batch_lines.in_parsed_layout(described)
+
     def with_line_details(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add texts of the batch line, which matching leaves behind, to rows that have its id."""
         return splittable_join(rows, batch_lines.details(self.exports.payment_batches, *columns), [LINE_ID], "left")

@@ -12,6 +12,26 @@ from tallymark.operators.joins import null_safe_join
 from tallymark.operators.numbering import number_rows
 from tallymark.vocabulary import UnlinkedTarget
 
+# Source columns that the evidence views leave out.
+_NOT_EVIDENCE = (
+    "customer_name",
+    "contract_type",
+    "card_brand",
+    "source_capture_method",
+    "acquirer_reference",
+    "net_amount",
+    "export_date",
+)
+
+
+def channel_column(rows: DataFrame) -> str:
+    return "source_channel" if "source_channel" in rows.columns else "channel_type"
+
+
+def source_evidence(raw: DataFrame) -> DataFrame:
+    """The untouched columns of a raw export that support a decision, with its channel in business words."""
+    return raw.drop(*_NOT_EVIDENCE).withColumn(channel_column(raw), label(channel_column(raw), CHANNEL_LABELS))
+
 
 def batch_overview(batch_summary: DataFrame) -> DataFrame:
     return batch_summary.select(
@@ -50,7 +70,8 @@ def receipt_breakdown(receipt_split: DataFrame) -> DataFrame:
 
 
 def number_batch_lines(outcomes: DataFrame) -> DataFrame:
-    return number_rows(outcomes, ["payment_batch_id"], nulls_last("transaction_date", LINE_ID, RECEIPT_ID), "line_number")
+    order = nulls_last("transaction_date", LINE_ID, RECEIPT_ID)
+    return number_rows(outcomes, ["payment_batch_id"], order, "line_number")
 
 
 def number_receipt_lines(receipts: DataFrame) -> DataFrame:
@@ -119,8 +140,9 @@ def _target_columns(target: str) -> list[Column | str]:
 
 
 def _grid(split: DataFrame, outcomes: DataFrame, owner: str, owner_total: str, target: str) -> DataFrame:
-    paired = null_safe_join(split, outcomes, [owner])
-    return paired.select(owner, "transaction_date", _channel(), owner_total, *_target_columns(target), _overall_outcome())
+    return null_safe_join(split, outcomes, [owner]).select(
+        owner, "transaction_date", _channel(), owner_total, *_target_columns(target), _overall_outcome()
+    )
 
 
 def _breakdown(split: DataFrame, owner: str, target: str) -> DataFrame:

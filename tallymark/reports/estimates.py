@@ -9,7 +9,11 @@ QUANTILE_ACCURACY = 2_000
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-_DISTINCT_COUNTS = {"payment_batches": "payment_batch_id", "customers": "customer_number", "reservations": "reservation_ref"}
+_DISTINCT_COUNTS = {
+    "payment_batches": "payment_batch_id",
+    "customers": "customer_number",
+    "reservations": "reservation_ref",
+}
 
 
 def amount_percentiles(open_lines: DataFrame) -> DataFrame:

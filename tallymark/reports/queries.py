@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.parsing import batch_lines
 from tallymark.parsing.queries import parsed_receipt_lines
 from tallymark.period import AS_OF
+from tallymark.plans.layers import RUNTIME_SUMMARY, Layers
 from tallymark.plans.reconciliation import Reconciliation
 from tallymark.plans.reports import Reports
 from tallymark.reports import analyst, audit, batches, bi, estimates, kpis, management, receipts, seeds
@@ -50,6 +51,11 @@ def receipt_exception_classification(spark: SparkSession, data_dir: str) -> Data
     return receipts.exceptions(parsed_receipt_lines(spark, data_dir))
 
 
+def reconciliation_runtime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row counts of the parsed inputs and of the main results."""
+    return Layers(Reconciliation.from_folder(spark, data_dir))[RUNTIME_SUMMARY]
+
+
 def matching_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and channel, how many lines each rule settles and how many each stage leaves."""
     return batches.funnel(Reconciliation.from_folder(spark, data_dir).cascade.line_outcomes)
@@ -184,6 +190,21 @@ def receipt_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyst.receipt_overview(reconciliation_by_receipt(spark, data_dir))
 
 
+def payment_batch_source_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported batch lines as analysts see them, repeats included."""
+    return analyst.source_evidence(read_table(spark, data_dir, "raw_payment_batches"))
+
+
+def receipt_source_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported receipt lines as analysts see them, repeats included."""
+    return analyst.source_evidence(read_table(spark, data_dir, "raw_receipts"))
+
+
+def gateway_source_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway's feed as analysts see it, repeats included."""
+    return analyst.source_evidence(read_table(spark, data_dir, "raw_gateway_reference_mapping"))
+
+
 def batch_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target of every batch beside the batch's overall outcome."""
     reports = Reports.from_folder(spark, data_dir)

@@ -59,7 +59,8 @@ def with_links(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
         sorted_list(F.collect_set("payment_batch_id")).alias("linked_payment_batches"),
     )
     figures = ("linked_payment_batch_line_count", "linked_payment_batch_total")
-    return splittable_join(receipts, support, [RECEIPT_ID], "left").withColumns({name: or_zero(name) for name in figures})
+    supported = splittable_join(receipts, support, [RECEIPT_ID], "left")
+    return supported.withColumns({name: or_zero(name) for name in figures})
 
 
 def unlinked(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def unlinked(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def targets(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The links from each receipt line to each batch. A line with conflicting mappings counts once per mapping."""
-    conflicts = receipts.where(is_online()).groupBy(RECEIPT_ID).agg(F.count("*").alias("mappings")).where("mappings > 1")
+    mapping_counts = receipts.where(is_online()).groupBy(RECEIPT_ID).agg(F.count("*").alias("mappings"))
+    conflicts = mapping_counts.where("mappings > 1")
     links = splittable_join(outcomes.where(F.isnotnull(RECEIPT_ID)), conflicts, [RECEIPT_ID], "left")
     weight = F.coalesce("mappings", F.lit(1)).cast("int")
     return links.groupBy(
@@ -151,5 +153,6 @@ def split(receipt_targets: DataFrame, unlinked_receipts: DataFrame) -> DataFrame
         F.count("*").alias("line_count"),
         total("gross_amount").alias("linked_amount"),
     )
-    parts = to_batches.unionByName(rest.withColumn("line_statuses", F.col("payment_batch_id")))
-    return parts.select(*RECEIPT_KEY, "transaction_date", "payment_batch_id", "line_count", "linked_amount", "line_statuses")
+    return to_batches.unionByName(rest.withColumn("line_statuses", F.col("payment_batch_id"))).select(
+        *RECEIPT_KEY, "transaction_date", "payment_batch_id", "line_count", "linked_amount", "line_statuses"
+    )

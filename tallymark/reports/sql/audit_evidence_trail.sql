@@ -1,4 +1,5 @@
-SELECT payment_batch_line_id, receipt_line_id, link.payment_batch_id, link.receipt_ref, link.invoice_ref, reservation_ref,
+SELECT payment_batch_line_id, receipt_line_id, link.payment_batch_id, link.receipt_ref, link.invoice_ref,
+    reservation_ref,
     match_rule, match_status, receipt_exception_type,
     raw_line.item_description AS source_description, raw_receipt.your_reference AS provider_reference,
     entry.gateway_token, min(entry.export_date) AS mapping_export_date, note_id, reviewer, decision

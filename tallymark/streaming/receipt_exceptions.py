@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.matching.links import RECEIPT_ID
-from tallymark.operators.joins import null_safe_join
 from tallymark.parsing import receipt_lines
 from tallymark.reports.bi import EXCEPTION_KEY, exception_summary
 from tallymark.sources.stored import GrowingTable, KeyedTable
+from tallymark.streaming.counting import add_to_totals, first_arrivals
 from tallymark.streaming.runtime import ExportStream
 from tallymark.vocabulary import ExceptionType
 
@@ -22,15 +21,10 @@ class ReceiptExceptionStream(ExportStream):
 
     def arrivals(self) -> DataFrame:
         lines = receipt_lines.classify(receipt_lines.normalise(self.source("raw_receipts")))
-        return lines.where(F.col("receipt_exception_type") != ExceptionType.STANDARD).dropDuplicates([RECEIPT_ID])
+        return first_arrivals(lines.where(F.col("receipt_exception_type") != ExceptionType.STANDARD))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        totals = exception_summary(self.review_queue.append(batch, batch_id))
-        if self.totals.exists(before=batch_id):
-            so_far = null_safe_join(self.totals.read(before=batch_id), totals, EXCEPTION_KEY, "left_semi")
-            sums = [F.sum(name).alias(name) for name in totals.columns if name not in EXCEPTION_KEY]
-            totals = totals.unionByName(so_far).groupBy(*EXCEPTION_KEY).agg(*sums)
-        self.totals.upsert(totals, batch_id)
+        add_to_totals(self.totals, exception_summary(self.review_queue.append(batch, batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()

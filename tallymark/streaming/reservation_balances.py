@@ -9,34 +9,38 @@ from tallymark.operators.rows import union_all
 from tallymark.parsing import batch_lines, receipt_lines
 from tallymark.sources.stored import KeyedTable
 from tallymark.sources.tables import read_table
+from tallymark.streaming.counting import add_to_totals, first_arrivals
 from tallymark.streaming.runtime import ExportStream
 
 _BOOKING = ("market_code", "reservation_ref")
 
 
 class ReservationBalanceStream(ExportStream):
-    """Spark's state store remembers the items seen and the running sums; each batch upserts the sums that moved."""
+    """Spark's state store lets each line and each accepted receipt line through once; a batch books them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, location: str):
         super().__init__(spark, data_dir, location)
+        self.mapping = read_table(spark, data_dir, "raw_gateway_reference_mapping")
         self.balances = KeyedTable(spark, f"{location}/balances", _BOOKING)
 
     def arrivals(self) -> DataFrame:
-        mapping = read_table(self.spark, self.data_dir, "raw_gateway_reference_mapping")
+        lines = batch_lines.normalise(self.source("raw_payment_batches")).select(LINE_ID, *_BOOKING, "line_total")
         accepted = receipt_lines.normalise(self.source("raw_receipts")).where(receipt_lines.is_accepted())
-        expected = batch_lines.normalise(self.source("raw_payment_batches")).select(*_BOOKING, LINE_ID, "line_total")
-        received = receipt_lines.resolve(accepted, mapping).select(*_BOOKING, RECEIPT_ID, "gross_amount")
-        items = union_all([expected.dropna(), received.dropna()]).dropDuplicates([LINE_ID, RECEIPT_ID, *_BOOKING])
-        sums = items.groupBy(*_BOOKING).agg(
+        receipts = accepted.select(*receipt_lines.RESOLUTION_INPUTS, "gross_amount")
+        return first_arrivals(union_all([lines.dropna(), receipts]))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        received = receipt_lines.resolve(batch.where(F.isnotnull(RECEIPT_ID)).drop("reservation_ref"), self.mapping)
+        items = [batch.select(*_BOOKING, "line_total").dropna(), received.select(*_BOOKING, "gross_amount").dropna()]
+        bookings = union_all(items).groupBy(*_BOOKING)
+        movements = bookings.agg(
             F.count("line_total").alias("line_count"),
             total_or_zero("line_total").alias("expected_amount"),
             F.count("gross_amount").alias("receipt_line_count"),
             total_or_zero("gross_amount").alias("received_amount"),
         )
-        return sums.withColumn("balance", F.col("expected_amount") - F.col("received_amount"))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.balances.upsert(batch, batch_id)
+        balance = F.col("expected_amount") - F.col("received_amount")
+        add_to_totals(self.balances, movements.withColumn("balance", balance), batch_id)
 
     def result(self) -> DataFrame:
         """The reservations that are out of balance."""

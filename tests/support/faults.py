@@ -14,10 +14,10 @@ def stopped_before_commit_of(table: str) -> Iterator[None]:
     """The block must fail after it has written the files of ``table``, just before it makes them visible."""
     create_marker = filesystem.create_marker
 
-    def fail_for_table(spark, location):
+    def fail_there(spark, location):
         if f"/{table}/" in location:
             raise InterruptedError("stopped by the test")
         create_marker(spark, location)
 
-    with patch.object(filesystem, "create_marker", fail_for_table), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(filesystem, "create_marker", fail_there), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -98,7 +98,8 @@ class Tables:
 
     def write(self, folder: Path) -> str:
         """Make a new data folder."""
-        for name, rule in {"market_rules": self.rules.cancellation_fees, "channel_rules": self.rules.date_windows}.items():
+        rule_tables = {"market_rules": self.rules.cancellation_fees, "channel_rules": self.rules.date_windows}
+        for name, rule in rule_tables.items():
             add_file(folder, name, [dict(zip(TABLES[name].names, item)) for item in rule.items()])
         add_file(folder, "review_notes", self.notes)
         add_file(folder, "mapping_updates", self.updates)

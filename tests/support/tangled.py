@@ -9,17 +9,22 @@ import io
 from random import Random
 
 from tallymark.sources.schemas import RECEIPT_LINE
-from tests.support.tables import IN_PERSON, ONLINE, Tables, day, entry, line, moment, money, receipt, token
+from tests.support.tables import IN_PERSON, ONLINE, Tables, day, entry, line, moment, money, receipt, res, token
 
 AMOUNTS = (100, 100, 100, 100.03, 55, 145, 45, 45, -100, -100, -55, -55, 200, 0, 999.99, 1000, 2500, -1204.5)
 AWKWARD_TEXTS = ('say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "  padded  ", "", "延長 ✔", "#1\t")
 TYPES = ("Payment",) * 8 + ("Refund", "refund less fee", " First chargeback ", "CHARGEBACK")
+# Lines and receipts that agree only in total, which chance would hardly produce.
+SPLIT_PAYMENTS = (([90], [30, 60]), ([30, 60, None], [90]), ([10, 80], [30, 60]))
 
 
 def tangled_tables(seed: int, size: int = 400, references: int = 14, days: int = 8) -> Tables:
     generator = _Generator(seed, references, days)
     lines = [generator.line(number) for number in range(size)]
     receipts = [generator.receipt(number) for number in range(size)]
+    for booking, (owed, paid) in enumerate(SPLIT_PAYMENTS, 7000):
+        lines += [line(f"{booking}-{part}", res(booking), amount) for part, amount in enumerate(owed)]
+        receipts += [receipt(f"{booking}-{part}", res(booking), amount) for part, amount in enumerate(paid)]
     mapping = [generator.entry() for _ in range(4 * references)]
     return Tables(
         *(generator.with_copies(rows) for rows in (lines, receipts, mapping)),
@@ -62,8 +67,9 @@ class _Generator(Random):
         }
 
     def stated_references(self) -> str:
+        reservation = f"{self.number():010d}"
         parts = [
-            self.often(f"RES {self.number():010d}", f"RES:{self.number():010d}7", f"res {self.number():010d}", null=0.2),
+            self.often(f"RES {reservation}", f"RES:{reservation}7", f"res {reservation}", null=0.2),
             self.often(f"INV{self.number():012d}", null=0.5),
             self.often(f"RA: {self.number():06d}", null=0.7),
             self.often("Cancellation-fee", *AWKWARD_TEXTS, null=0.6),

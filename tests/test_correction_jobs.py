@@ -69,8 +69,8 @@ def test_mapping_updates_can_be_applied_twice_and_in_any_order(spark, realistic,
         store.apply(updates.where(F.col("update_id") % 2 == parity))
     assert_same(store.read(), realistic.table("apply_mapping_updates"))
 
-    applied = store.mapping.read().where("origin != 'FEED'")
-    assert rows(applied, "update_id", "reason", "approval_date") <= rows(updates, "update_id", "reason", "approval_date")
+    evidence = ("update_id", "reason", "reviewer", "approval_date")
+    assert rows(store.mapping.read().where("origin != 'FEED'"), *evidence) <= rows(updates, *evidence)
     refused = store.refused.read().collect()
     assert refused
     assert len({row.update_id for row in refused}) == len(refused)

@@ -15,12 +15,14 @@ def test_three_runs_leave_what_one_full_reconciliation_gives(spark, realistic, t
     summary = queries.daily_reconciliation_run(spark, realistic.path, str(tmp_path))
     assert_same(summary, realistic.table("daily_reconciliation_run"))
 
-    cycle, reconciled = DailyCycle(spark, str(tmp_path), STANDARD_RULES), realistic.table("reconciled_payment_batch_lines")
+    cycle = DailyCycle(spark, str(tmp_path), STANDARD_RULES)
+    reconciled = realistic.table("reconciled_payment_batch_lines")
+    to_review = reconciled.filter("workflow_queue IN ('REVIEW', 'REJECTED')")
     assert_same(cycle.intake.read("raw_receipts"), realistic.db.table("raw_receipts"))
     assert_same(cycle.reconciled_lines(), reconciled)
     assert_same(cycle.published("allocatable_batches"), realistic.table("allocatable_batches"))
     assert_same(cycle.published("aging_queue"), realistic.table("open_balance_aging_queue"))
-    assert_same(cycle.published("exception_review_queue"), reconciled.filter("workflow_queue IN ('REVIEW', 'REJECTED')"))
+    assert_same(cycle.published("exception_review_queue"), to_review)
     assert 0 < spark.read.parquet(cycle.outcomes.folder.current()).count() < len(reconciled) / 20
 
 

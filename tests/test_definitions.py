@@ -4,6 +4,8 @@ import pytest
 
 from tallymark import definitions
 from tallymark.catalogue import all_queries
+from tallymark.period import AS_OF, MONTH_ENDS
+from tallymark.sources.tables import EXPORT_TABLES
 from tests.support.comparison import assert_same
 
 # Storing jobs and streams are compared in their own tests, together with what they store.
@@ -22,6 +24,21 @@ def test_query_equals_its_definition(spark, sample, name):
     assert_same(DEFINED[name](spark, sample.path), expected)
 
 
+def test_each_month_end_of_the_history_equals_a_reconciliation_of_what_was_known(spark, realistic):
+    month_ends = []
+    for as_of in MONTH_ENDS:
+        known = ", ".join(f"{table} AS (FROM main.{table} WHERE export_date <= '{as_of}')" for table in EXPORT_TABLES)
+        enriched = definitions.definition("bi_payment_batch_enriched").replace(str(AS_OF), str(as_of))
+        month_ends.append(
+            f"""(WITH {known}
+            SELECT DATE '{as_of}' AS as_of_date, market_code, aging_bucket, count() AS open_line_count,
+                ifnull(sum(line_total), 0) AS open_amount
+            FROM ({enriched}) WHERE match_rule IS NULL GROUP BY ALL)"""
+        )
+    history = all_queries()["open_balance_history"](spark, realistic.path)
+    assert_same(history, realistic.db.sql(" UNION ALL ".join(month_ends)))
+
+
 def test_a_definition_is_self_contained(tangled):
     whole = tangled.db.sql(definitions.definition("bi_channel_health"))
     assert sorted(whole.fetchall(), key=str) == sorted(tangled.table("bi_channel_health").fetchall(), key=str)

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymark.catalogue import all_queries
-from tallymark.matching import exact, variance
 from tallymark.matching.links import as_matches
 from tallymark.operators.joins import null_safe_join, splittable_join
 from tallymark.operators.limits import LISTED_KEYS, PAIRS_PER_KEY, ROWS_PER_GROUP
@@ -32,12 +31,11 @@ def executed_plan(frame) -> str:
 def test_crowded_references_match_like_any_other(spark, tangled, configure, max_pairs, max_listed):
     configure({PAIRS_PER_KEY.setting: max_pairs, LISTED_KEYS.setting: max_listed})
     cascade = Reconciliation.from_folder(spark, tangled.path).cascade
-    context = (cascade.receipts, cascade.rules, cascade.crowded)
 
     assert cascade.crowded
     assert_same(cascade.all_matches, tangled.table("all_reconciliation_matches"))
-    assert_same(as_matches(exact.candidates(cascade.lines, *context)), tangled.table("exact_match_candidates"))
-    variances = as_matches(variance.candidates(cascade.open_after_fees, *context), "variance_amount")
+    assert_same(as_matches(cascade.exact_candidates), tangled.table("exact_match_candidates"))
+    variances = as_matches(cascade.variance_candidates, "variance_amount")
     assert_same(variances, tangled.table("amount_variance_candidates"))
 
 

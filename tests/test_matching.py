@@ -92,8 +92,12 @@ CASES = {
 @pytest.fixture(scope="module")
 def outcomes(spark, tmp_path_factory):
     """The cases share no reference, so one reconciliation serves them all."""
-    parts = ([row for case in CASES.values() for row in getattr(case, part)] for part in ("lines", "receipts", "mapping"))
-    run = Reconciliation.from_folder(spark, Tables(*parts).write(tmp_path_factory.mktemp("cases")))
+    tables = Tables()
+    for case in CASES.values():
+        tables.lines += case.lines
+        tables.receipts += case.receipts
+        tables.mapping += case.mapping
+    run = Reconciliation.from_folder(spark, tables.write(tmp_path_factory.mktemp("cases")))
     return run.outcomes.select("payment_batch_line_id", "match_status", "match_rule", "receipt_line_id").collect()
 
 

@@ -45,7 +45,8 @@ def test_neighbours_across_bands_and_signs(spark):
         expected |= {(group, amount, nearest) for nearest in below[-1:] + above[:1]}
 
     seeking = spark.createDataFrame(seekers, "g int, wanted decimal(18,2)")
-    joined = join_neighbours(seeking, spark.createDataFrame(targets, "g int, got decimal(18,2)"), ["g"], "wanted", "got")
+    offered = spark.createDataFrame(targets, "g int, got decimal(18,2)")
+    joined = join_neighbours(seeking, offered, ["g"], "wanted", "got")
     assert rows(joined, "g", "wanted", "got") == dict.fromkeys(expected, 1)
 
 

@@ -37,15 +37,13 @@ def test_the_database_holds_the_raw_tables_unchanged_and_every_layer(spark, tang
         assert_same(database.read(spark, str(tmp_path), name), tangled.db.table(name))
     for name in Layers(reconcile(spark, tangled.path)):
         assert_same(database.read(spark, str(tmp_path), name), tangled.table(name))
-    summary = database.read(spark, str(tmp_path), "reconciliation_runtime_summary")
-    assert_same(summary, tangled.table("build_reconciliation_database"))
 
 
 def test_warehouse_exports(spark, sample, tmp_path):
     run_job(spark, sample, "export_warehouse_seed", tmp_path)
     records = exported_records(spark, tmp_path, "reconciled_payment_batch_lines")
-    expected = sample.records("reconciled_payment_batch_lines")
-    assert sorted(row["item_description"] for row in records) == sorted(row["item_description"] or "" for row in expected)
+    expected = [row["item_description"] or "" for row in sample.records("reconciled_payment_batch_lines")]
+    assert sorted(row["item_description"] for row in records) == sorted(expected)
 
 
 def test_a_warehouse_load_replaces_the_earlier_one(spark, realistic, tangled, tmp_path):
@@ -65,7 +63,8 @@ def test_dashboard_seeds_are_in_order_across_their_files(spark, realistic, tmp_p
         WHERE side = 'PAYMENT_BATCH' ORDER BY transaction_date, object_id, target_code"""
     )
     records = exported_records(spark, tmp_path, dashboards.BATCH_SEED)
-    assert [(row["transaction_date"], row["payment_batch_id"], row["linked_to"]) for row in records] == expected.fetchall()
+    found = [(row["transaction_date"], row["payment_batch_id"], row["linked_to"]) for row in records]
+    assert found == expected.fetchall()
 
 
 def test_an_analytics_load_replaces_the_earlier_one(spark, realistic, tangled, tmp_path):
@@ -103,7 +102,8 @@ def test_drilling_down(tangled, workspace):
     for view, name in (("overview", "overview"), ("breakdown", "breakdown_total"), ("lines", "line_detail")):
         assert_same(getattr(batch, view), tangled.table(f"batch_{name}").filter("payment_batch_id = 'B2'"))
         assert_same(getattr(receipt, view), tangled.table(f"receipt_{name}").filter("receipt_ref = 'S1'"))
-    assert_same(receipt.sentence, tangled.table("distribution_sentences").filter("side = 'RECEIPT' AND object_id = 'S1'"))
+    sentences = tangled.table("distribution_sentences")
+    assert_same(receipt.sentence, sentences.filter("side = 'RECEIPT' AND object_id = 'S1'"))
 
 
 def test_a_scope_narrows_every_dataset_and_datasets_come_by_date(workspace):

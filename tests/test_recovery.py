@@ -48,7 +48,8 @@ def test_thousands_of_equal_payments_pair_in_id_order(spark, tmp_path, configure
 
 
 def test_settlement_groups(spark, sample):
-    reconciled = [row for row in sample.records("reconciled_payment_batch_lines") if row["payment_batch_id"] is not None]
+    every_row = sample.records("reconciled_payment_batch_lines")
+    reconciled = [row for row in every_row if row["payment_batch_id"] is not None]
     lines = defaultdict(dict)
     for row in reconciled:
         lines[row["payment_batch_id"]][row["payment_batch_line_id"]] = row

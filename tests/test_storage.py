@@ -21,14 +21,14 @@ PAIR = "k string, v int"
 
 
 def test_every_awkward_text_passes_through_csv_unchanged(spark, tmp_path):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\x00", "﻿", "0", "é😀", "null"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\x00", "\ufeff", "0", "é😀", "null"]
     texts = [None, "x" * 50_000, *map("".join, product(pieces, repeat=3))]
-    frame = spark.createDataFrame([(text, number, text) for number, text in enumerate(texts)], "a string, n int, b string")
+    frame = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string")
     assert rows(write_and_read_csv(frame, str(tmp_path / "out"))) == rows(frame)
 
 
 def test_other_programs_read_the_same_csv_values(spark, tmp_path):
-    values = [' padded ', 'a "quote", a comma', "line\nbreak", "back\\slash\\", "007"]
+    values = [" padded ", 'a "quote", a comma', "line\nbreak", "back\\slash\\", "007"]
     write_and_read_csv(spark.createDataFrame([values]).coalesce(1), str(tmp_path / "out"))
     with next(tmp_path.glob("out/*.csv")).open(encoding="utf-8", newline="") as file:
         assert list(csv.reader(file))[1] == values
@@ -86,7 +86,8 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
 
 def test_a_merge_writes_only_what_differs(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
-    table.merge(spark.createDataFrame([("same", None), ("changed", 1), ("fewer", 1), ("fewer", 1), ("absent", 1)], PAIR))
+    stored = [("same", None), ("changed", 1), ("fewer", 1), ("fewer", 1), ("absent", 1)]
+    table.merge(spark.createDataFrame(stored, PAIR))
     table.merge(spark.createDataFrame([("same", None), ("changed", 2), ("fewer", 1), ("new", 1)], PAIR))
     assert {row.k for row in spark.read.parquet(table.folder.current()).collect()} == {"changed", "fewer", "new"}
     assert table.read().count() == 5
