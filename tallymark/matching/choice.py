@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.matching.date_window import join_within_window
@@ -10,7 +10,7 @@ from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.limits import PAIRS_PER_KEY
 from tallymark.operators.numbering import number_rows
-from tallymark.operators.rows import first_per_group
+from tallymark.operators.rows import first_per_group, within
 from tallymark.operators.staging import stage
 from tallymark.parsing.references import REFERENCE_KEY, by_reference
 from tallymark.sources.rules import Rules
@@ -46,7 +46,7 @@ def mutual_first_choices(
     ``rivals`` are further pairs that only matter as a receipt line's first choice. One line may be
     the favourite of any number of receipts, so rivals bypass the ranking by line.
     """
-    by_line = Window.partitionBy(F.xxhash64(LINE_ID), LINE_ID).orderBy(*cost, RECEIPT_ID)
+    by_line = within([LINE_ID], [*cost, RECEIPT_ID])
     ranked = options.withColumn("_chosen_by_line", F.row_number().over(by_line) == 1)
     if rivals is not None:
         ranked = ranked.unionByName(rivals.withColumn("_chosen_by_line", F.lit(False)))

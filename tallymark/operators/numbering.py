@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.joins import null_safe_join
 from tallymark.operators.limits import ROWS_PER_GROUP
+from tallymark.operators.rows import within
 from tallymark.operators.staging import stage
 
 
@@ -18,8 +19,7 @@ def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column |
     one; larger groups are cut into ranges. ``frame`` is read more than once and should be staged.
     """
     large = HotKeys.with_more_rows(frame, group, ROWS_PER_GROUP.of(frame))
-    window = Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order)
-    numbered = large.ordinary(frame).withColumn(name, F.row_number().over(window).cast("bigint"))
+    numbered = large.ordinary(frame).withColumn(name, F.row_number().over(within(group, order)).cast("bigint"))
     return numbered.unionByName(_number_by_ranges(large.hot(frame), group, order, name)) if large else numbered
 
 

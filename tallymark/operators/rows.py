@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,17 +18,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def first_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row of each group, the first in ``order``.
+
+    Spark applies the limit before the shuffle too, so a hot group sends only one row from each task.
+    """
+    return frame.withColumn("_rank", F.row_number().over(within(group, order))).where("_rank = 1").drop("_rank")
+
+
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
 ) -> DataFrame:
-    """The first ``count`` rows of each group, with their position in the column ``rank``.
-
-    Spark applies the limit before the shuffle too, so a hot group sends only ``count`` rows from
-    each task. The leading hash lets the sort tell groups apart without comparing their texts.
-    """
-    position = F.row_number().over(Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order))
-    return frame.withColumn(rank, position).where(F.col(rank) <= count)
+    """The rows in the first ``count`` places of each group, with their place in ``rank``. Ties share a place."""
+    return frame.withColumn(rank, F.dense_rank().over(within(group, order))).where(F.col(rank) <= count)
 
 
-def first_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return top_per_group(frame, group, order, 1, "_rank").drop("_rank")
+def within(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    """An ordered window per group. The leading hash lets the sort tell groups apart without comparing texts."""
+    return Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order)

@@ -5,11 +5,11 @@ leftovers are divided into contests, sets of records that compete only with each
 play each contest out. A contest too large for a task advances in one of three other ways:
 
 - If its lines are all alike and so are its receipts, they pair by their place in id order.
-- Otherwise a task plays just the front of its queues, and the next pass continues from there.
-- If even the heads of its queues are too many, it plays one turn as joins.
+- Otherwise a task plays just the front of its queues, and the next one continues from there.
+- If even the heads of its queues are too many, it plays one turn as joins and is divided anew.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
 
 import pandas as pd
@@ -21,7 +21,7 @@ from tallymark.matching.date_window import join_within_window
 from tallymark.matching.links import LINE_ID, PAIR_COLUMNS, RECEIPT_ID
 from tallymark.operators.components import with_component
 from tallymark.operators.hot_keys import HotKeys
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import having_keys, splittable_join
 from tallymark.operators.limits import ROWS_PER_GROUP
 from tallymark.operators.numbering import number_rows
 from tallymark.operators.rows import first_per_group, union_all
@@ -33,32 +33,42 @@ from tallymark.reports.receipts import unlinked
 from tallymark.sources.rules import Rules
 
 _QUEUE = ("contest", "key", "is_line", "day", "window")
-_RESULT = {"contest": "bigint", LINE_ID: "string", RECEIPT_ID: "string", "match_priority": "int", "turn": "int"}
+_RESULT = {"contest": "bigint", LINE_ID: "string", RECEIPT_ID: "string", "match_priority": "int", "match_round": "int"}
 
 
 def matches_to_exhaustion(cascade: Cascade) -> DataFrame:
     """All exact matches, each with the ``match_round`` in which it was the first choice of both its sides."""
     first = cascade.exactly_matched
     lines, receipts = cascade.open_after_exact, unlinked(cascade.receipts, first)
-    seats, found = _seats(lines, receipts, cascade.rules), []
-    while seats is not None:
-        seats = _with_contests(seats)
-        large = HotKeys.with_more_rows(seats, ["contest"], ROWS_PER_GROUP.of(seats))
-        whole = large.ordinary(seats).withColumns({"in_view": F.lit(True), "queue_has_more": F.lit(False)})
-        results = _play_in_tasks(whole)
-        if large:
-            results = results.unionByName(_advance_large_contests(large.hot(seats), cascade))
-        results = splittable_join(results, seats.select("contest", "played").distinct(), ["contest"])
-        found.append(stage(results.withColumn("match_round", F.col("played") + F.col("turn")), "later-matches"))
-        seats = _still_seated(large.hot(seats), found[-1]) if large else None
-
-    receipt_refs = receipts.select(RECEIPT_ID, "receipt_ref").distinct()
-    later = union_all(found).join(lines, LINE_ID).join(receipt_refs, RECEIPT_ID)
+    later = union_all(_later_matches(_seats(lines, receipts, cascade.rules), cascade)).select(*_RESULT)
+    later = later.join(lines, LINE_ID).join(receipts.select(RECEIPT_ID, "receipt_ref").distinct(), RECEIPT_ID)
     return first.select(*PAIR_COLUMNS, "match_rule", F.lit(1).alias("match_round")).unionByName(
         later.select(*PAIR_COLUMNS, exact.rule_name(), "match_round")
     )
 
 
+def _later_matches(seats: DataFrame, cascade: Cascade) -> Iterator[DataFrame]:
+    while True:
+        seats = _with_contests(seats)
+        large = HotKeys.with_more_rows(seats, ["contest"], ROWS_PER_GROUP.of(seats))
+        whole = {"in_view": F.lit(True), "queue_has_more": F.lit(False)}
+        yield _play_in_tasks(large.ordinary(seats).withColumns(whole))
+        if not large:
+            return
+
+        measured = stage(_measured(large.hot(seats)), "queues")
+        placed = stage(number_rows(measured.where("is_uniform OR depth > 0"), _QUEUE, ["id"], "place"), "places")
+        yield _pair_by_place(placed.where("is_uniform"), cascade.rules)
+        yield from _play_front_by_front(placed.where("NOT is_uniform"))
+
+        sprawling = measured.where("NOT is_uniform AND depth = 0").select(*seats.columns)
+        if sprawling.isEmpty():
+            return
+        one_turn = stage(_play_one_turn(sprawling, cascade), "matches")
+        yield one_turn
+        seats = _still_seated(sprawling, one_turn).drop("contest")
+
+
 def _seats(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
     """One row per record and match key, with the number of turns ``played`` so far."""
     line_seats = exact.keyed_lines(lines).select(*exact.MATCH_KEY, LINE_ID, "transaction_date", "channel_type")
@@ -90,45 +100,54 @@ def _with_contests(seats: DataFrame) -> DataFrame:
     return stage(grouped.withColumnRenamed("component", "contest"), "contests")
 
 
-def _advance_large_contests(seats: DataFrame, cascade: Cascade) -> DataFrame:
-    placed = stage(number_rows(stage(_measured(seats), "queues"), _QUEUE, [F.asc("id")], "place"), "places")
+def _measured(seats: DataFrame) -> DataFrame:
+    """Add the ``depth`` to which a task can hold all queues of the contest, and whether it ``is_uniform``."""
+    sides = seats.groupBy("contest", "is_line").agg(
+        F.count("*").alias("seats"),
+        F.count_distinct("id").alias("records"),
+        F.count_distinct("key", "day", "window").alias("queues"),
+    )
+    contests = sides.groupBy("contest").agg(
+        F.floor(ROWS_PER_GROUP.of(seats) / F.sum("queues")).alias("depth"),
+        F.every(F.col("seats") / F.col("queues") == F.col("records")).alias("is_uniform"),
+    )
+    return splittable_join(seats, contests, ["contest"])
 
-    same_place = [*exact.MATCH_KEY, "contest", "place"]
-    in_step = join_within_window(*_sides(placed.where("is_uniform"), same_place), same_place, cascade.rules)
-    in_step = first_per_group(in_step, [LINE_ID], ["match_priority"]).withColumn("turn", F.col("place").cast("int"))
 
-    fronts = placed.where("NOT is_uniform AND depth > 0")
-    fronts = fronts.withColumns({"in_view": F.expr("place <= depth"), "queue_has_more": F.expr("length > depth")})
-    fronts = splittable_join(fronts, fronts.where("in_view").select("id", "is_line"), ["id", "is_line"], "left_semi")
+def _pair_by_place(seats: DataFrame, rules: Rules) -> DataFrame:
+    same_place = [*exact.MATCH_KEY, "place", "in_contest"]
+    lines, receipts = _sides(seats.withColumn("in_contest", F.col("contest")), same_place)
+    pairs = join_within_window(lines, receipts, same_place, rules)
+    best_rule = first_per_group(pairs, [LINE_ID], ["match_priority"])
+    return best_rule.withColumn("match_round", F.expr("played + place").cast("int"))
 
-    lines, receipts = _sides(placed.where("NOT is_uniform AND depth = 0"), [*exact.MATCH_KEY, "contest"])
-    one_turn = exact.match_keyed(lines, receipts.drop("contest"), cascade.rules, cascade.crowded)
-    return union_all([in_step, _play_in_tasks(fronts), one_turn.withColumn("turn", F.lit(1))]).select(*_RESULT)
 
+def _play_front_by_front(seats: DataFrame) -> Iterator[DataFrame]:
+    while not seats.isEmpty():
+        ends = seats.groupBy(*_QUEUE).agg(F.min("place").alias("head"), F.max("place").alias("tail"))
+        view = {"in_view": F.expr("place < head + depth"), "queue_has_more": F.expr("tail >= head + depth")}
+        viewed = splittable_join(seats, ends, _QUEUE).withColumns(view)
+        matches = stage(_play_in_tasks(having_keys(viewed, viewed.where("in_view"), ["id", "is_line"])), "matches")
+        yield matches
+        seats = stage(_still_seated(seats, matches), "places")
 
-def _measured(seats: DataFrame) -> DataFrame:
-    """Add each queue's ``length``, the ``depth`` to which a task can hold all queues, and ``is_uniform``."""
-    queues = seats.groupBy(*_QUEUE).agg(F.count("*").alias("length"))
-    sides = seats.groupBy("contest", "is_line").agg(F.count_distinct("id").alias("records"))
-    by_contest = splittable_join(queues, sides, ["contest", "is_line"]).groupBy("contest")
-    contests = by_contest.agg(
-        F.floor(ROWS_PER_GROUP.of(seats) / F.count("*")).alias("depth"),
-        F.every(F.col("length") == F.col("records")).alias("is_uniform"),
-    )
-    return splittable_join(seats, splittable_join(queues, contests, ["contest"]), _QUEUE)
+
+def _play_one_turn(seats: DataFrame, cascade: Cascade) -> DataFrame:
+    matches = exact.match_keyed(*_sides(seats, exact.MATCH_KEY), cascade.rules, cascade.crowded)
+    return matches.withColumn("match_round", F.col("played") + 1)
 
 
-def _sides(seats: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    lines = seats.where("is_line").select(*key, LINE_ID, "transaction_date", "channel_type")
+def _sides(seats: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    lines = seats.where("is_line").select(*key, LINE_ID, "transaction_date", "channel_type", "contest", "played")
     return lines, seats.where("NOT is_line").select(*key, RECEIPT_ID, "receipt_date")
 
 
-def _still_seated(seats: DataFrame, results: DataFrame) -> DataFrame:
+def _still_seated(seats: DataFrame, matches: DataFrame) -> DataFrame:
     """The unmatched seats of the contests that went on. One without any match has no candidates left."""
-    matched = results.select(F.inline(F.array(_record(LINE_ID, True), _record(RECEIPT_ID, False))))
-    progress = results.groupBy("contest").agg(F.max("match_round").alias("played"))
+    matched = matches.select(F.inline(F.array(_record(LINE_ID, True), _record(RECEIPT_ID, False))))
+    progress = matches.groupBy("contest").agg(F.max("match_round").alias("played"))
     unmatched = splittable_join(seats.drop("played"), matched, ["id", "is_line"], "left_anti")
-    return splittable_join(unmatched, progress, ["contest"]).drop("contest")
+    return splittable_join(unmatched, progress, ["contest"])
 
 
 def _record(id_column: str, is_line: bool) -> Column:
@@ -137,13 +156,16 @@ def _record(id_column: str, is_line: bool) -> Column:
 
 def _play_in_tasks(seats: DataFrame) -> DataFrame:
     ship_package()
-    by_contest = seats.select("contest", *Seat._fields).repartition("contest").sortWithinPartitions("contest")
+    by_contest = seats.select("contest", "played", *Seat._fields).repartition("contest").sortWithinPartitions("contest")
     return by_contest.mapInPandas(_play_contests, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
 
 
 def _play_contests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-    contests = groupby(rows, key=lambda row: row[0])
-    results = ((contest, *match) for contest, seats in contests for match in play(Seat(*row[1:]) for row in seats))
-    for chunk in batched(results, 10_000):
+    matches = (
+        (contest, *match, played + turn)
+        for (contest, played), seats in groupby(rows, key=lambda row: row[:2])
+        for *match, turn in play(Seat(*row[2:]) for row in seats)
+    )
+    for chunk in batched(matches, 10_000):
         yield pd.DataFrame(chunk, columns=list(_RESULT))
