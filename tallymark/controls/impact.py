@@ -17,15 +17,16 @@ from tallymark.operators.staging import stage
 from tallymark.parsing import receipt_lines
 from tallymark.plans.cascade import Cascade
 from tallymark.plans.reconciliation import Reconciliation
+from tallymark.plans.timeline import Timeline
 from tallymark.sources.rules import Rules
 from tallymark.vocabulary import Status
 
 
-def reanalyse(run: Reconciliation, cutoff: date) -> DataFrame:
+def reanalyse(timeline: Timeline, cutoff: date) -> DataFrame:
     """The lines known by ``cutoff`` whose status or receipt line the later exports have changed."""
-    earlier = Reconciliation(run.exports.known_by(cutoff), run.rules)
     before, after = concurrently(
-        run.exports.spark, [lambda: earlier.cascade.line_outcomes, lambda: run.cascade.line_outcomes]
+        timeline.exports.spark,
+        [lambda: timeline.cascade_at(cutoff).line_outcomes, lambda: timeline.cascade_at(date.max).line_outcomes],
     )
     same_receipt = F.col("receipt_line_before").eqNullSafe(F.col("receipt_line_after"))
     changed = _side_by_side(before, after).where((F.col("status_before") != F.col("status_after")) | ~same_receipt)
@@ -42,13 +43,13 @@ def reanalyse(run: Reconciliation, cutoff: date) -> DataFrame:
     )
 
 
-def balance_history(run: Reconciliation, as_of_dates: Iterable[date]) -> DataFrame:
+def balance_history(timeline: Timeline, as_of_dates: Iterable[date]) -> DataFrame:
     """The aging of open balances as it stood on each date, from what had been exported by then."""
 
     def as_it_stood(as_of: date) -> DataFrame:
-        return aged_balances(Reconciliation(run.exports.known_by(as_of), run.rules).cascade.open_lines, as_of)
+        return aged_balances(timeline.cascade_at(as_of).open_lines, as_of)
 
-    return union_all(concurrently(run.exports.spark, [partial(as_it_stood, as_of) for as_of in set(as_of_dates)]))
+    return union_all(concurrently(timeline.exports.spark, [partial(as_it_stood, day) for day in set(as_of_dates)]))
 
 
 def of_mapping(run: Reconciliation, corrected_mapping: DataFrame) -> DataFrame:

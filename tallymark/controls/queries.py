@@ -12,6 +12,7 @@ from tallymark.parsing import receipt_lines
 from tallymark.period import AS_OF, MONTH_ENDS, PREVIOUS_CLOSE
 from tallymark.plans.layers import Layers
 from tallymark.plans.reconciliation import Reconciliation, stage_receipts
+from tallymark.plans.timeline import Timeline
 from tallymark.sources.rules import Rules
 from tallymark.sources.tables import Exports, read_table
 
@@ -28,7 +29,7 @@ def open_balance_aging_queue(spark: SparkSession, data_dir: str, as_of: date = A
 
 def open_balance_history(spark: SparkSession, data_dir: str, as_of_dates: Iterable[date] = MONTH_ENDS) -> DataFrame:
     """The aging of open balances as it stood at each month end."""
-    return impact.balance_history(Reconciliation.from_folder(spark, data_dir), as_of_dates)
+    return impact.balance_history(Timeline.from_folder(spark, data_dir), as_of_dates)
 
 
 def material_or_aged_open_items(
@@ -130,7 +131,7 @@ def validate_source_coverage(
 
 def historical_reanalysis(spark: SparkSession, data_dir: str, cutoff: date = PREVIOUS_CLOSE) -> DataFrame:
     """Lines of an earlier reconciliation whose result the later exports have changed."""
-    return impact.reanalyse(Reconciliation.from_folder(spark, data_dir), cutoff)
+    return impact.reanalyse(Timeline.from_folder(spark, data_dir), cutoff)
 
 
 def mapping_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:

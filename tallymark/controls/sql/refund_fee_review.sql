@@ -7,8 +7,8 @@ SELECT * EXCLUDE (reservations), CASE
     END AS finding
 FROM (
     SELECT receipt_line_id, receipt_ref, market_code, gross_amount, cancellation_fee_amount AS retained_fee,
-        (gross_amount - cancellation_fee_amount)::DECIMAL(18, 2) AS implied_refund, ifnull(pairs, 0) AS pair_count,
-        count(reservation_ref) AS reservations
+        try_cast(gross_amount - cancellation_fee_amount AS DECIMAL(18, 2)) AS implied_refund,
+        ifnull(pairs, 0) AS pair_count, count(reservation_ref) AS reservations
     FROM parsed_receipt_lines
     LEFT JOIN market_rules USING (market_code)
     LEFT JOIN (SELECT receipt_line_id, count() AS pairs FROM cancellation_fee_pairs GROUP BY ALL)

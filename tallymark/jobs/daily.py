@@ -11,10 +11,10 @@ from tallymark.functions.money import total_or_zero
 from tallymark.jobs.intake import FACT_TABLES, Intake
 from tallymark.jobs.publishing import write_each
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.matching.outcomes import as_reconciled_lines, is_open
+from tallymark.matching.outcomes import as_reconciled_lines, is_open, with_batch_total
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.rows import union_all
-from tallymark.operators.staging import scratch_scope, stage
+from tallymark.operators.staging import scratch_scope, stage, stage_together
 from tallymark.parsing import receipt_lines
 from tallymark.plans.cascade import Cascade
 from tallymark.plans.scope import HANDLES, Scope
@@ -59,7 +59,8 @@ class DailyCycle:
 
     def reconciled_lines(self) -> DataFrame:
         """The stored lines in their published form. Batch totals move with every line, so they aren't stored."""
-        return as_reconciled_lines(self.outcomes.read(), self.intake.read("raw_payment_batches"))
+        outcomes = self.outcomes.read()
+        return self._in_published_form(outcomes, outcomes)
 
     def published(self, name: str) -> DataFrame:
         """The last run's ``allocatable_batches``, ``aging_queue``, ``exception_review_queue`` or ``summary``."""
@@ -85,9 +86,8 @@ class DailyCycle:
     def _cascade(self, scope: Scope) -> Cascade:
         """A row that came in several loads counts once."""
         lines, stated, mapping = (scope.restrict(self.intake.read(table)) for table in FACT_TABLES)
-        facts = {"lines": lines.distinct(), "receipts": receipt_lines.matching_facts(stated.distinct(), mapping)}
-        staged = concurrently(self.spark, [partial(stage, rows, name) for name, rows in facts.items()])
-        return Cascade.over(*staged, self.rules)
+        resolved = receipt_lines.matching_facts(stated.distinct(), mapping)
+        return Cascade.over(*stage_together(lines=lines.distinct(), receipts=resolved), self.rules)
 
     def _confirm_evidence(self) -> None:
         ready = self.outcomes.read().where(F.col("workflow_queue") == Queue.READY)
@@ -95,16 +95,21 @@ class DailyCycle:
             raise MissingEvidence(f"Line {unsupported[LINE_ID]} is ready for allocation without a receipt line.")
 
     def _publish(self, notes: DataFrame, as_of: date) -> dict[str, DataFrame]:
-        outcomes, needs_review = self.outcomes.read(), F.col("workflow_queue").isin(Queue.REVIEW, Queue.REJECTED)
+        outcomes = self.outcomes.read()
+        backlog = stage(outcomes.where(F.col("workflow_queue") != Queue.READY), "backlog")
+        to_review = backlog.where(F.col("workflow_queue").isin(Queue.REVIEW, Queue.REJECTED))
         lists = {
             "allocatable_batches": batches.allocatable(outcomes),
-            "aging_queue": aging_queue(outcomes.where(is_open()), notes, as_of),
-            "exception_review_queue": self.reconciled_lines().where(needs_review),
+            "aging_queue": aging_queue(backlog.where(is_open()), notes, as_of),
+            "exception_review_queue": self._in_published_form(to_review, outcomes),
             "summary": summary(outcomes, self.receipt_lines.read()),
         }
         with self.publications.publish() as folder:
             return write_each(self.spark, lists, folder)
 
+    def _in_published_form(self, rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+        return as_reconciled_lines(with_batch_total(rows, outcomes), self.intake.read("raw_payment_batches"))
+
 
 def summary(outcomes: DataFrame, linked_receipts: DataFrame) -> DataFrame:
     """Rows, linked rows and amounts: of batch lines by status, and of receipt lines by exception type."""

@@ -15,7 +15,10 @@ from tallymark.operators.joins import null_safe_join
 from tallymark.operators.rows import union_all
 from tallymark.operators.staging import stage
 from tallymark.parsing.references import REFERENCE_COLUMNS
-from tallymark.plans.reconciliation import Reconciliation
+from tallymark.plans.cascade import Cascade
+from tallymark.plans.timeline import Timeline
+from tallymark.sources.rules import Rules
+from tallymark.sources.tables import Exports
 from tallymark.vocabulary import Channel, Status
 
 # How long before the cut-off the examples were open. Most late files come within three weeks.
@@ -23,19 +26,19 @@ LOOKBACK_DAYS = (21, 35)
 NO_HISTORY_PROBABILITY = 0.5
 
 
-def clearance_scores(run: Reconciliation, cutoff: date) -> DataFrame:
+def clearance_scores(exports: Exports, rules: Rules, cutoff: date) -> DataFrame:
     """The lines open at ``cutoff``, each with the probability that it ends up matched.
 
     The reconciliation is replayed as it stood some weeks earlier. The lines open then, described by
     what was known then, are the examples, and their status at the cut-off is the label. Nothing
     exported after the cut-off is read.
     """
+    timeline = Timeline(exports.known_by(cutoff), rules)
     days = [cutoff, *(cutoff - timedelta(days=lookback) for lookback in LOOKBACK_DAYS)]
-    runs = {day: Reconciliation(run.exports.known_by(day), run.rules) for day in days}
-    open_now, *open_earlier = concurrently(run.exports.spark, [partial(_situation, runs[day], day) for day in days])
+    (current, open_now), *earlier = concurrently(exports.spark, [partial(_situation, timeline, day) for day in days])
 
-    cleared = runs[cutoff].cascade.line_outcomes.select(LINE_ID, has_status(Status.MATCH).alias("label"))
-    examples = stage(union_all(open_earlier).join(cleared, LINE_ID), "clearance-examples")
+    cleared = current.line_outcomes.select(LINE_ID, has_status(Status.MATCH).alias("label"))
+    examples = stage(union_all(open_then for _, open_then in earlier).join(cleared, LINE_ID), "clearance-examples")
     if examples.isEmpty():
         scored = open_now.withColumn("clear_probability", F.lit(NO_HISTORY_PROBABILITY))
     else:
@@ -43,14 +46,16 @@ def clearance_scores(run: Reconciliation, cutoff: date) -> DataFrame:
     return scored.select(LINE_ID, "market_code", "line_total", "match_status", "clear_probability")
 
 
-def _situation(run: Reconciliation, as_of: date) -> DataFrame:
-    """The open lines with their age, why they are open, and how much of their batch's day is open with them."""
-    open_lines = run.cascade.open_lines
-    causes = diagnosis.diagnose(open_lines, run.receipts, run.exports.gateway_mapping, run.rules)
+def _situation(timeline: Timeline, as_of: date) -> tuple[Cascade, DataFrame]:
+    """A day's matching, and its open lines with their age, their cause and how much of their batch is open."""
+    cascade = timeline.cascade_at(as_of)
+    causes = diagnosis.diagnose(cascade.open_lines, cascade.receipts, timeline.mapping_at(as_of), cascade.rules)
+    described = cascade.open_lines.join(causes.select(LINE_ID, "cause"), LINE_ID, "left")
+
     batch_day = ("payment_batch_id", "transaction_date")
-    shares = run.outcomes.groupBy(*batch_day).agg((100 * F.count_if(is_open()) / F.count("*")).alias("percent_open"))
-    described = null_safe_join(open_lines.join(causes.select(LINE_ID, "cause"), LINE_ID, "left"), shares, batch_day)
-    return stage(described.withColumn("age", F.datediff(F.lit(as_of), "transaction_date")), "open-lines")
+    shares = cascade.outcomes.groupBy(*batch_day).agg(F.avg(100 * is_open().cast("int")).alias("percent_open"))
+    age = F.datediff(F.lit(as_of), "transaction_date")
+    return cascade, stage(null_safe_join(described, shares, batch_day).withColumn("age", age), "open-lines")
 
 
 def _questions() -> trees.Questions:

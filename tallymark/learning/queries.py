@@ -10,7 +10,8 @@ from tallymark.parsing import receipt_lines
 from tallymark.period import AS_OF, FIRST_DAY, PREVIOUS_CLOSE
 from tallymark.plans.reconciliation import Reconciliation
 from tallymark.plans.reports import Reports
-from tallymark.sources.tables import read_table
+from tallymark.sources.rules import Rules
+from tallymark.sources.tables import Exports, read_table
 from tallymark.vocabulary import Status
 
 # The receipts of the last two days are still arriving.
@@ -26,7 +27,7 @@ def review_decision_suggestions(spark: SparkSession, data_dir: str, cutoff: date
 
 def open_line_clearance_scores(spark: SparkSession, data_dir: str, cutoff: date = PREVIOUS_CLOSE) -> DataFrame:
     """For each line open at the cut-off, the probability that late files will clear it."""
-    return clearance.clearance_scores(Reconciliation.from_folder(spark, data_dir), cutoff)
+    return clearance.clearance_scores(Exports.from_folder(spark, data_dir), Rules.from_folder(spark, data_dir), cutoff)
 
 
 def daily_receipt_forecast(

@@ -100,7 +100,7 @@ def with_batch_total(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     return null_safe_join(rows, totals, ["payment_batch_id"], "left")
 
 
-def as_reconciled_lines(outcomes: DataFrame, raw_lines: DataFrame) -> DataFrame:
-    """The published form of the outcomes, with each line's texts and the total of its batch."""
+def as_reconciled_lines(totalled_outcomes: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """The published form of outcomes that have their batch total, with each line's texts joined back."""
     texts = details(raw_lines, *DETAIL_COLUMNS)
-    return splittable_join(with_batch_total(outcomes, outcomes), texts, [LINE_ID], "left").select(*RECONCILED_COLUMNS)
+    return splittable_join(totalled_outcomes, texts, [LINE_ID], "left").select(*RECONCILED_COLUMNS)

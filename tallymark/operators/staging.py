@@ -8,12 +8,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymark.operators.concurrency import concurrently
 from tallymark.sources.filesystem import resolve
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -24,6 +25,12 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(frame, scratch_path(frame.sparkSession, purpose))
 
 
+def stage_together(**frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames side by side. The keywords are their purposes."""
+    spark = next(iter(frames.values())).sparkSession
+    return concurrently(spark, [partial(stage, frame, purpose) for purpose, frame in frames.items()])
+
+
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -43,9 +43,10 @@ def in_parsed_layout(lines: DataFrame) -> DataFrame:
     return lines.select(*PAYMENT_BATCH_LINE.names, *references, parse_status().alias("reference_parse_status"))
 
 
-def matching_facts(raw: DataFrame) -> DataFrame:
-    """Every line once, with only the columns that matching needs."""
-    return normalise(raw).drop("export_date", *DETAIL_COLUMNS).distinct()
+def matching_facts(raw: DataFrame, *kept: str) -> DataFrame:
+    """Every line once, with only the columns that matching needs and the named ones."""
+    unwanted = {"export_date", *DETAIL_COLUMNS} - set(kept)
+    return normalise(raw).drop(*unwanted).distinct()
 
 
 def details(raw: DataFrame, *columns: str) -> DataFrame:

@@ -144,9 +144,9 @@ def parse(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     return resolve(classify(references(raw)), mapping).select(*PARSED_COLUMNS)
 
 
-def stated_facts(raw: DataFrame, *details: str) -> DataFrame:
-    """Every line once, with only the columns that resolving and matching need and the named details."""
-    unwanted = {"export_date", *DETAIL_COLUMNS} - set(details)
+def stated_facts(raw: DataFrame, *kept: str) -> DataFrame:
+    """Every line once, with only the columns that resolving and matching need and the named ones."""
+    unwanted = {"export_date", *DETAIL_COLUMNS} - set(kept)
     return classify(normalise(raw)).drop(*unwanted).distinct()
 
 

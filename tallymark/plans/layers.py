@@ -62,8 +62,8 @@ class Layers(Mapping[str, DataFrame]):
             "bi_aging_exposure": lambda: bi.aging_exposure(outcomes, as_of),
             "bi_receipt_exception_summary": lambda: bi.exception_summary(self["receipt_exception_classification"]),
             RUNTIME_SUMMARY: lambda: _row_counts(
-                payment_batch_lines=run.cascade.lines,
-                receipt_lines=run.receipts,
+                payment_batch_lines=self._stored.get("payment_batch_keys", run.cascade.lines),
+                receipt_lines=self._stored.get("receipt_keys", run.receipts),
                 **{name: self[name] for name in _COUNTED_RESULTS},
             ),
         }

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.matching.outcomes import as_reconciled_lines
+from tallymark.matching.outcomes import as_reconciled_lines, with_batch_total
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.staging import stage
@@ -59,7 +59,7 @@ class Reconciliation:
 
     @property
     def reconciled_lines(self) -> DataFrame:
-        return as_reconciled_lines(self.outcomes, self.exports.payment_batches)
+        return as_reconciled_lines(with_batch_total(self.outcomes, self.outcomes), self.exports.payment_batches)
 
     def as_parsed_lines(self, lines: DataFrame) -> DataFrame:
         """Some of the cascade's narrow lines with all the columns of the parsed layer."""

@@ -1,11 +1,15 @@
 """Figures from mergeable sketches, whose size doesn't grow with the data."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.functions.money import AMOUNT
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a quantile's rank by less than 0.1% of the values.
+QUANTILE_SKETCH_SIZE = 4096
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -17,14 +21,21 @@ _DISTINCT_COUNTS = {
 
 
 def amount_percentiles(open_lines: DataFrame) -> DataFrame:
-    """The spread of absolute line amounts per market and status, as a basis for materiality thresholds."""
+    """The spread of absolute line amounts per market and status, as a basis for materiality thresholds.
+
+    Amounts are sketched as whole cents, so that every estimate is an amount that really occurs.
+    """
     amount = F.abs("line_total")
-    spread = open_lines.where(amount.isNotNull()).groupBy("market_code", "match_status").agg(
+    groups = open_lines.where(amount.isNotNull()).groupBy("market_code", "match_status")
+    spread = groups.agg(
         F.count("*").alias("line_count"),
-        F.percentile_approx(amount, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.kll_sketch_agg_bigint((amount * 100).cast("bigint"), QUANTILE_SKETCH_SIZE).alias("cents"),
         F.max(amount).alias("max_amount"),
     )
-    quantiles = [F.least(F.col("quantiles")[index], "max_amount").alias(name) for index, name in enumerate(QUANTILES)]
+    quantiles = [
+        (F.kll_sketch_get_quantile_bigint("cents", F.lit(rank)) * Decimal("0.01")).cast(AMOUNT).alias(name)
+        for name, rank in QUANTILES.items()
+    ]
     return spread.select("market_code", "match_status", "line_count", *quantiles, "max_amount")
 
 

@@ -2,9 +2,12 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from tallymark.reports import queries
-from tallymark.reports.estimates import QUANTILES
+from tallymark.reports.estimates import QUANTILES, amount_percentiles
 
 
 def test_percentiles(spark, sample, shared_matching):
@@ -23,6 +26,16 @@ def test_percentiles(spark, sample, shared_matching):
             assert any(abs(position - quantile * len(values)) <= 0.005 * len(values) + 1 for position in positions)
 
 
+def test_percentiles_of_more_amounts_than_a_sketch_holds_up_to_the_largest(spark):
+    count, largest = 300_000, Decimal("9999999999999999.99")
+    amount = (F.col("id") * Decimal("0.01") - largest).cast("decimal(18,2)")
+    groups = {"market_code": F.lit("GB"), "match_status": F.lit("CHECK")}
+    row = amount_percentiles(spark.range(count).withColumns({"line_total": amount, **groups})).first()
+    assert row.max_amount == largest
+    for name, quantile in QUANTILES.items():
+        assert abs(count - int((largest - row[name]) * 100) - quantile * count) < 0.005 * count
+
+
 def test_distinct_counts(spark, sample):
     periods = defaultdict(list)
     for row in sample.records("parsed_payment_batch_lines"):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallymark.learning import clearance, decisions, queries
 from tallymark.learning.resemblance import CLUES, IDENTIFYING_CLUES, Resemblance, rank_receipts
-from tallymark.plans.reconciliation import Reconciliation
 from tallymark.sources.tables import read_table
 from tests.support.comparison import rows
 from tests.support.tables import Tables, day, inv, line, receipt
@@ -58,7 +57,7 @@ def test_lines_that_clear_later_score_higher_and_later_rows_are_not_read(spark,
     assert (np.sign(np.subtract.outer(by_fate[True], by_fate[False])).mean() + 1) / 2 > 0.8
 
     run = reconcile(spark, realistic.path)
-    blind = clearance.clearance_scores(Reconciliation(run.exports.known_by(day(0)), run.rules), day(0))
+    blind = clearance.clearance_scores(run.exports.known_by(day(0)), run.rules, day(0))
     assert rows(blind) == rows(scores)
 
 
