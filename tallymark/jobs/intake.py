@@ -48,8 +48,8 @@ class Intake:
     def _new_rows(self, table: str, offered: DataFrame) -> DataFrame | None:
         """Find new rows by counting per export day, which reads one column and gives one row per day.
 
-        A file that is sent again or late keeps its day, so the newest loaded day alone would miss it.
-        Only for a day that has grown since it was loaded are the rows themselves compared.
+        A day's rows are never changed, but a file that is sent again or late adds to them, so the newest
+        loaded day alone would miss it. Only for a day that has grown are the rows themselves compared.
         """
         stored = self.read(table)
         both = union_all([offered.withColumn("offered", F.lit(1)), stored.withColumn("stored", F.lit(1))])

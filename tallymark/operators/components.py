@@ -1,19 +1,21 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the neighbour with the smallest hash. The graph shrinks by a
-constant factor per step, long chains included, and a hub costs no more than an aggregation and a
-splittable join. The last few edges are finished in one task, after they have been counted.
+First every target merges into one of its sources. Then, step by step, every node merges into the
+neighbour with the smallest hash. The graph shrinks by a constant factor per step, long chains
+included, and a hub costs no more than a pre-reduced shuffle and a splittable join. The last few
+edges are finished in one task, after they have been counted.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.limits import ROWS_PER_GROUP
+from tallymark.operators.rows import first_per_group
 from tallymark.operators.shipping import ship_package
 from tallymark.operators.staging import stage
 
@@ -21,18 +23,19 @@ from tallymark.operators.staging import stage
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, equal for exactly those rows whose nodes a chain of edges joins.
 
-    ``edges`` has the non-null columns ``source`` and ``target``. A component is named after one of
-    its nodes; a node without edges is a component of its own.
+    ``edges`` has the non-null columns ``source`` and ``target``. Their direction doesn't affect the
+    result, but the work is least if most targets have a single source. A component is named after one
+    of its nodes; a node without edges is a component of its own.
     """
     return _follow(rows.withColumn("component", F.col(node)), "component", _roots(edges))
 
 
 def _roots(edges: DataFrame) -> DataFrame:
     """The final ``parent`` of every ``node`` that has an edge."""
-    remaining = stage(_distinct_edges(edges), "edges")
+    remaining = stage(edges.select("source", "target").where("source != target").distinct(), "edges")
     merges = []
     while remaining.count() > ROWS_PER_GROUP.of(edges):
-        parents = stage(_choose_parents(remaining, seed=len(merges)), "parents")
+        parents = stage(_random_parents(remaining, len(merges)) if merges else _source_parents(remaining), "parents")
         remaining = stage(_distinct_edges(_follow(_follow(remaining, "source", parents), "target", parents)), "edges")
         merges.append(parents)
 
@@ -48,14 +51,20 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+def _source_parents(edges: DataFrame) -> DataFrame:
+    return _best_offers(edges, F.col("source"), F.xxhash64("source"))
+
+
+def _random_parents(edges: DataFrame, seed: int) -> DataFrame:
     source_rank, target_rank = F.xxhash64(F.lit(seed), "source"), F.xxhash64(F.lit(seed), "target")
-    offers = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.when(source_rank <= target_rank, F.col("source")).otherwise(F.col("target")).alias("parent"),
-        F.least(source_rank, target_rank).alias("rank"),
-    )
-    return offers.groupBy("node").agg(F.min_by("parent", "rank").alias("parent"))
+    lower_end = F.when(source_rank <= target_rank, F.col("source")).otherwise(F.col("target"))
+    return _best_offers(edges, lower_end, F.least(source_rank, target_rank))
+
+
+def _best_offers(edges: DataFrame, parent: Column, rank: Column) -> DataFrame:
+    """Each edge offers one of its ends as the parent of both, and each node takes the offer of lowest rank."""
+    offers = edges.select(F.explode(F.array("source", "target")), parent, rank).toDF("node", "parent", "rank")
+    return first_per_group(offers, ["node"], ["rank"]).drop("rank")
 
 
 def _follow(frame: DataFrame, column: str, parents: DataFrame) -> DataFrame:

@@ -24,12 +24,7 @@ OPERATIONAL_RESULTS = (
     "receipt_payment_batch_summary",
     "receipt_exception_classification",
 )
-_COUNTED_RESULTS = (
-    "reconciled_payment_batch_lines",
-    "reconciliation_by_payment_batch",
-    "reconciliation_by_receipt",
-    "receipt_exception_classification",
-)
+_COUNTED_RESULTS = ("reconciliation_by_payment_batch", "reconciliation_by_receipt", "receipt_exception_classification")
 
 
 class Layers(Mapping[str, DataFrame]):
@@ -64,6 +59,7 @@ class Layers(Mapping[str, DataFrame]):
             RUNTIME_SUMMARY: lambda: _row_counts(
                 payment_batch_lines=self._stored.get("payment_batch_keys", run.cascade.lines),
                 receipt_lines=self._stored.get("receipt_keys", run.receipts),
+                reconciled_payment_batch_lines=self._stored.get("reconciled_payment_batch_lines", outcomes),
                 **{name: self[name] for name in _COUNTED_RESULTS},
             ),
         }

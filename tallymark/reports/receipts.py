@@ -8,11 +8,13 @@ from tallymark.functions.text import codes_present, sorted_list
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import has_status
 from tallymark.operators.joins import splittable_join
+from tallymark.operators.rows import within
 from tallymark.parsing.receipt_lines import is_chargeback, is_online, is_rejected
 from tallymark.sources.schemas import RECEIPT_LINE
 from tallymark.vocabulary import ReceiptOutcome, Status, UnlinkedTarget
 
 RECEIPT_KEY = ("receipt_ref", "market_code", "channel_type")
+_TARGET = (RECEIPT_ID, "receipt_ref", "receipt_date", "market_code", "receipt_channel", "payment_batch_id")
 
 RECONCILED_COLUMNS = (
     *RECEIPT_LINE.names,
@@ -71,21 +73,23 @@ def unlinked(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
 def targets(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The links from each receipt line to each batch. A line with conflicting mappings counts once per mapping."""
     mapping_counts = receipts.where(is_online()).groupBy(RECEIPT_ID).agg(F.count("*").alias("mappings"))
-    conflicts = mapping_counts.where("mappings > 1")
-    links = splittable_join(outcomes.where(F.isnotnull(RECEIPT_ID)), conflicts, [RECEIPT_ID], "left")
-    weight = F.coalesce("mappings", F.lit(1)).cast("int")
-    return links.groupBy(
-        RECEIPT_ID,
-        "receipt_ref",
-        F.col("receipt_date").alias("transaction_date"),
-        "market_code",
-        F.col("receipt_channel").alias("channel_type"),
-        "payment_batch_id",
-    ).agg(
-        F.sum(weight).alias("linked_payment_batch_line_count"),
-        total(weight * F.col("line_total")).alias("linked_amount"),
+    # One shuffle by receipt line serves this join, the grouping, and the window of ``summary``.
+    links = _links_per_batch(outcomes).repartition(RECEIPT_ID)
+    weighted = links.join(mapping_counts.where("mappings > 1"), RECEIPT_ID, "left").fillna({"mappings": 1})
+    grouped = weighted.groupBy(*_TARGET).agg(
+        F.sum(F.col("mappings") * F.col("links")).alias("linked_payment_batch_line_count"),
+        total(F.col("mappings") * F.col("line_total")).alias("linked_amount"),
         codes_present("match_status", Status.LINKED).alias("linked_statuses"),
     )
+    return grouped.withColumnsRenamed({"receipt_date": "transaction_date", "receipt_channel": "channel_type"})
+
+
+def _links_per_batch(outcomes: DataFrame) -> DataFrame:
+    """A receipt line has at most one exact and one variance link. Its cancellation links are summed per batch."""
+    linked, may_be_many = outcomes.where(F.isnotnull(RECEIPT_ID)), has_status(Status.CANCELLATION_FEE)
+    single = linked.where(~may_be_many).select(*_TARGET, "match_status", "line_total", F.lit(1).alias("links"))
+    many = linked.where(may_be_many).groupBy(*_TARGET, "match_status")
+    return single.unionByName(many.agg(F.sum("line_total").alias("line_total"), F.count("*").alias("links")))
 
 
 def summary(receipts: DataFrame, receipt_targets: DataFrame) -> DataFrame:
@@ -100,11 +104,13 @@ def summary(receipts: DataFrame, receipt_targets: DataFrame) -> DataFrame:
         F.count_if(is_chargeback()).alias("chargeback_line_count"),
         F.count_if(is_rejected()).alias("rejected_line_count"),
     )
-    keyed_targets = receipt_targets.dropna(subset=list(RECEIPT_KEY))
-    linked_lines = keyed_targets.groupBy(*RECEIPT_KEY).agg(F.count_distinct(RECEIPT_ID).alias("linked_lines"))
-    per_batch = keyed_targets.groupBy(*RECEIPT_KEY, "payment_batch_id").agg(F.sum("linked_amount").alias("amount"))
-    linked_batches = per_batch.groupBy(*RECEIPT_KEY).agg(
+    # A line that supports several batches is counted with the first of them only.
+    is_first = F.row_number().over(within([RECEIPT_ID], ["payment_batch_id"])) == 1
+    by_batch = receipt_targets.withColumn("is_first", is_first).groupBy(*RECEIPT_KEY, "payment_batch_id")
+    per_batch = by_batch.agg(F.sum("linked_amount").alias("amount"), F.count_if("is_first").alias("lines"))
+    support = per_batch.groupBy(*RECEIPT_KEY).agg(
         F.sum("amount").alias("linked_amount"),
+        F.sum("lines").alias("linked_lines"),
         F.count("payment_batch_id").alias("batch_count"),
         sorted_list(F.collect_list("payment_batch_id")).alias("linked_payment_batches"),
     )
@@ -116,8 +122,7 @@ def summary(receipts: DataFrame, receipt_targets: DataFrame) -> DataFrame:
         .when(unreconciled > 0, ReceiptOutcome.UNLINKED)
         .otherwise(ReceiptOutcome.LINKED)
     )
-    joined = content.join(linked_lines, list(RECEIPT_KEY), "left").join(linked_batches, list(RECEIPT_KEY), "left")
-    return joined.select(
+    return content.join(support, list(RECEIPT_KEY), "left").select(
         *RECEIPT_KEY,
         "transaction_date",
         "receipt_line_count",

@@ -87,3 +87,11 @@ def test_null_keys_are_scattered(skewed, configure):
 
 def test_first_per_group_limits_before_the_shuffle(skewed):
     assert "Partial" in executed_plan(first_per_group(skewed, ["key"], ["id"])).split("WindowGroupLimit")[2]
+
+
+@pytest.mark.usefixtures("shared_matching")
+@pytest.mark.parametrize("name", ["settlement_groups", "booking_case_files"])
+def test_large_graphs_are_grouped_like_small_ones(spark, realistic, configure, name):
+    in_one_task = rows(all_queries()[name](spark, realistic.path))
+    configure({ROWS_PER_GROUP.setting: 50})
+    assert rows(all_queries()[name](spark, realistic.path)) == in_one_task

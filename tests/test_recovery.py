@@ -1,18 +1,23 @@
 """The recovery jobs that SQL can't state, against brute force and hand-made cases."""
 
 from collections import Counter, defaultdict
+from itertools import product
+from random import Random
 
 import pytest
 
 from tallymark.operators.limits import ROWS_PER_GROUP
 from tallymark.parsing.references import REFERENCE_COLUMNS
 from tallymark.recovery import queries
+from tallymark.recovery.contest import Seat, play
 from tests.support import brute_force
 from tests.support.comparison import Sample, picked, rows
 from tests.support.tables import ONLINE, Tables, inv, line, receipt, res
 
 pytestmark = pytest.mark.usefixtures("shared_matching")
 
+CANDIDATE_COLUMNS = ("payment_batch_line_id", "receipt_line_id", "match_priority", "payment_batch_date", "receipt_date")
+
 
 def assert_exhausts_like_brute_force(spark, sample):
     found = queries.exact_matches_to_exhaustion(spark, sample.path)
@@ -21,6 +26,26 @@ def assert_exhausts_like_brute_force(spark, sample):
     assert rows(found) == picked(expected, found.columns)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_playing_random_contests(seed):
+    random = Random(seed)
+    for _ in range(200):
+        seats = []
+        for number, is_line in product(range(random.randrange(1, 25)), (True, False)):
+            day, window = random.randrange(4), random.choice([0, 2]) if is_line else 0
+            # A line has one key per rule, while a receipt line with conflicting mappings has several.
+            priorities = random.sample([1, 2, 3], 2) if is_line else random.choices([1, 2, 3], k=3)
+            keys = {(f"{priority}-{random.randrange(3)}", priority) for priority in priorities}
+            seats += [Seat(str(number), is_line, *key, day, window, True, False) for key in keys]
+        candidates = [
+            dict(zip(CANDIDATE_COLUMNS, (one.id, other.id, one.match_priority, one.day, other.day)))
+            for one, other in product(seats, repeat=2)
+            if one.is_line and not other.is_line and one.key == other.key and abs(one.day - other.day) <= one.window
+        ]
+        expected = picked(brute_force.repeated_mutual_choices(candidates), [*CANDIDATE_COLUMNS[:3], "match_round"])
+        assert Counter(play(seats)) == expected
+
+
 def test_exhaustion(spark, sample):
     assert_exhausts_like_brute_force(spark, sample)
 
