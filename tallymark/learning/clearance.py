@@ -53,7 +53,7 @@ def _situation(timeline: Timeline, as_of: date) -> tuple[Cascade, DataFrame]:
     described = cascade.open_lines.join(causes.select(LINE_ID, "cause"), LINE_ID, "left")
 
     batch_day = ("payment_batch_id", "transaction_date")
-    shares = cascade.outcomes.groupBy(*batch_day).agg(F.avg(100 * is_open().cast("int")).alias("percent_open"))
+    shares = cascade.line_outcomes.groupBy(*batch_day).agg(F.avg(100 * is_open().cast("int")).alias("percent_open"))
     age = F.datediff(F.lit(as_of), "transaction_date")
     return cascade, stage(null_safe_join(described, shares, batch_day).withColumn("age", age), "open-lines")
 

@@ -46,7 +46,7 @@ def daily_receipt_forecast(
 def learned_match_suggestions(spark: SparkSession, data_dir: str, top: int = 3, max_lag_days: int = 10) -> DataFrame:
     """For each open line, the accepted and unlinked receipt lines that resemble it most."""
     run = Reconciliation.from_folder(spark, data_dir)
-    settled = run.outcomes.where(has_status(Status.MATCH, Status.AMOUNT_VARIANCE))
+    settled = run.cascade.line_outcomes.where(has_status(Status.MATCH, Status.AMOUNT_VARIANCE))
     model = resemblance.Resemblance.learn(settled, run.receipts, max_lag_days)
     payments = Reports(run).unlinked_receipts.where(receipt_lines.is_accepted() & ~receipt_lines.is_chargeback())
     return resemblance.rank_receipts(run.cascade.open_lines, payments, model, top)

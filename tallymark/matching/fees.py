@@ -1,45 +1,55 @@
-"""Cancellations: a refund line and a fee line of one booking that together explain one net online receipt."""
+"""Cancellations: a refund line and a fee line of one booking that together explain one net online receipt.
+
+Dates don't matter, and every combination counts. Only ``pairs`` lists them; which lines and receipt
+lines take part in any is found without doing so.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import AMOUNT
-from tallymark.matching.links import LINE_ID, LINK_COLUMNS, RECEIPT_ID
+from tallymark.matching.links import EVIDENCE_COLUMNS, LINE_ID, LINK_COLUMNS, RECEIPT_ID, as_evidence
 from tallymark.operators.joins import having_keys, splittable_join
+from tallymark.operators.rows import first_per_group, union_all
 from tallymark.parsing.receipt_lines import is_online, is_rejected
 from tallymark.sources.rules import Rules
 from tallymark.vocabulary import Channel, MatchRule
 
 _BOOKING = ("reservation_ref", "market_code", "payment_batch_id")
-_SETTLEMENT = ("reservation_ref", "market_code", "expected_receipt_amount")
+_SETTLEMENT = ("reservation_ref", "market_code", "receipt_amount")
 _RECEIPT = (RECEIPT_ID, "receipt_ref", "receipt_date")
 _RECEIPT_CLASSES = ("transaction_status", "receipt_exception_type", "reference_resolution_method")
 
 
+def first_links(open_lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
+    """One link for each line that is in any pair, to the smallest of its receipt lines."""
+    fee_lines = _fee_lines(open_lines, rules)
+    leading = first_per_group(_settlements(receipts, rules), _SETTLEMENT, [RECEIPT_ID])
+    settled = splittable_join(_refunds(open_lines, rules), leading, _SETTLEMENT)
+    legs = [
+        having_keys(settled, fee_lines, _BOOKING),
+        splittable_join(fee_lines, first_per_group(settled, _BOOKING, [RECEIPT_ID]), _BOOKING),
+    ]
+    line_id = F.coalesce("fee_line_id", "refund_line_id").alias(LINE_ID)
+    return union_all(legs).select(line_id, *EVIDENCE_COLUMNS, F.lit(MatchRule.CANCELLATION_FEE).alias("match_rule"))
+
+
+def paired_receipts(fee_linked_lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
+    """The ids of the receipt lines that are in any pair, given the lines that carry their first link."""
+    return having_keys(_settlements(receipts, rules), fee_linked_lines, _SETTLEMENT).select(RECEIPT_ID)
+
+
 def pairs(open_lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
-    """Every combination of a refund line, a fee line and a receipt line over their sum. Dates don't matter.
+    """Every combination of a refund line, a fee line and a receipt line over their sum.
 
     Refunds without a fee line are removed before they meet the receipts, so that no intermediate
     result is larger than the answer.
     """
-    fee = rules.cancellation_fee()
-    fee_lines = open_lines.where(F.col("line_total") == fee).select(*_BOOKING, F.col(LINE_ID).alias("fee_line_id"))
-    refunds = open_lines.where(F.col("line_total") < 0).select(
-        *_BOOKING,
-        F.col(LINE_ID).alias("refund_line_id"),
-        F.col("transaction_date").alias("payment_batch_date"),
-        F.col("line_total").alias("refund_amount"),
-        fee.alias("fee_amount"),
-        (F.col("line_total") + fee).try_cast(AMOUNT).alias("expected_receipt_amount"),
-    )
-    settlements = (
-        receipts.where(is_online() & ~is_rejected())
-        .withColumnsRenamed({"transaction_date": "receipt_date", "gross_amount": "expected_receipt_amount"})
-        .where(F.col("expected_receipt_amount") < fee)
-        .select(*_SETTLEMENT, *_RECEIPT, *_RECEIPT_CLASSES)
-    )
-    cancelled = having_keys(refunds, fee_lines, _BOOKING)
-    return splittable_join(splittable_join(cancelled, settlements, _SETTLEMENT), fee_lines, _BOOKING).select(
+    fee_lines = _fee_lines(open_lines, rules)
+    cancelled = having_keys(_refunds(open_lines, rules), fee_lines, _BOOKING)
+    settled = splittable_join(cancelled, _settlements(receipts, rules), _SETTLEMENT)
+    combinations = splittable_join(settled, fee_lines, _BOOKING)
+    return combinations.withColumnRenamed("receipt_status", "transaction_status").select(
         "refund_line_id",
         "fee_line_id",
         "payment_batch_id",
@@ -47,8 +57,8 @@ def pairs(open_lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame
         "market_code",
         "reservation_ref",
         "refund_amount",
-        "fee_amount",
-        "expected_receipt_amount",
+        rules.cancellation_fee().alias("fee_amount"),
+        F.col("receipt_amount").alias("expected_receipt_amount"),
         *_RECEIPT,
         *_RECEIPT_CLASSES,
     )
@@ -77,10 +87,27 @@ def matches(fee_pairs: DataFrame) -> DataFrame:
     )
 
 
-def paired_lines(fee_pairs: DataFrame) -> DataFrame:
-    """The ids of the lines that are the refund or the fee of any pair."""
-    return fee_pairs.select(F.explode(F.array("refund_line_id", "fee_line_id")).alias(LINE_ID)).distinct()
-
-
 def links(fee_pairs: DataFrame) -> DataFrame:
     return matches(fee_pairs).withColumnRenamed("transaction_status", "receipt_status").select(*LINK_COLUMNS)
+
+
+def _fee_lines(open_lines: DataFrame, rules: Rules) -> DataFrame:
+    is_fee = F.col("line_total") == rules.cancellation_fee()
+    return open_lines.where(is_fee).select(*_BOOKING, F.col(LINE_ID).alias("fee_line_id"))
+
+
+def _refunds(open_lines: DataFrame, rules: Rules) -> DataFrame:
+    """Refund lines with the ``receipt_amount`` that they lead to once the fee is kept."""
+    return open_lines.where(F.col("line_total") < 0).select(
+        *_BOOKING,
+        F.col(LINE_ID).alias("refund_line_id"),
+        F.col("transaction_date").alias("payment_batch_date"),
+        F.col("line_total").alias("refund_amount"),
+        (F.col("line_total") + rules.cancellation_fee()).try_cast(AMOUNT).alias("receipt_amount"),
+    )
+
+
+def _settlements(receipts: DataFrame, rules: Rules) -> DataFrame:
+    """A refund plus the fee is less than the fee, which rules out most receipts before any shuffle."""
+    possible = is_online() & ~is_rejected() & (F.col("gross_amount") < rules.cancellation_fee())
+    return as_evidence(receipts.where(possible), "reservation_ref", "market_code")

@@ -7,7 +7,6 @@ from tallymark.functions.money import total
 from tallymark.functions.text import translate
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.joins import null_safe_join, splittable_join
-from tallymark.operators.rows import first_per_group
 from tallymark.parsing.batch_lines import DETAIL_COLUMNS, details, parse_status, primary_reference
 from tallymark.sources.schemas import PAYMENT_BATCH_LINE
 from tallymark.vocabulary import ExceptionType, MatchRule, ProviderStatus, Queue, Status
@@ -88,12 +87,6 @@ def with_routing(lines: DataFrame) -> DataFrame:
     )
 
 
-def each_line_once(outcomes: DataFrame) -> DataFrame:
-    """One row per line, with its smallest receipt line id. Only cancellation lines repeat, so only they shuffle."""
-    may_repeat = has_status(Status.CANCELLATION_FEE)
-    return outcomes.where(~may_repeat).unionByName(first_per_group(outcomes.where(may_repeat), [LINE_ID], [RECEIPT_ID]))
-
-
 def with_batch_total(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add the total of each row's whole batch. An aggregate, unlike a window, spreads a huge batch over tasks."""
     totals = outcomes.groupBy("payment_batch_id").agg(total("line_total").alias("payment_batch_total"))

@@ -4,11 +4,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymark.matching import exact, fees, variance
 from tallymark.matching.choice import crowded_references
-from tallymark.matching.links import LINE_ID, LINK_COLUMNS, as_matches
-from tallymark.matching.outcomes import each_line_once, has_status, is_open, with_routing, with_status
+from tallymark.matching.links import LINE_ID, LINK_COLUMNS, RECEIPT_ID, as_matches
+from tallymark.matching.outcomes import has_status, is_open, with_routing, with_status
+from tallymark.operators.concurrency import concurrently
 from tallymark.operators.hot_keys import HotKeys
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.rows import union_all
@@ -42,14 +44,14 @@ class Cascade:
         return _stage_linked(self.lines, links.select(*LINK_COLUMNS))
 
     @cached_property
-    def fee_pairs(self) -> DataFrame:
-        return stage(fees.pairs(self.open_after_exact, self.receipts, self.rules), "fee-pairs")
+    def _fee_links(self) -> DataFrame:
+        return stage(fees.first_links(self.open_after_exact, self.receipts, self.rules), "fee-links")
 
     @cached_property
     def _after_variance(self) -> DataFrame:
-        """The lines without an exact link, once per fee or variance link, or once without any."""
+        """The lines without an exact link, each once, with a fee or variance link if it has one."""
         variances = variance.matches(self.open_after_fees, self.receipts, self.rules, self.crowded)
-        links = union_all([fees.links(self.fee_pairs), variances.select(*LINK_COLUMNS, "variance_amount")])
+        links = union_all([self._fee_links, variances.select(*LINK_COLUMNS, "variance_amount")])
         return _stage_linked(self.open_after_exact, links)
 
     # What each stage considers, settles and leaves
@@ -66,9 +68,13 @@ class Cascade:
     def open_after_exact(self) -> DataFrame:
         return self._after_exact.where(is_open()).select(*self.lines.columns)
 
+    @cached_property
+    def fee_pairs(self) -> DataFrame:
+        return fees.pairs(self.open_after_exact, self.receipts, self.rules)
+
     @property
     def open_after_fees(self) -> DataFrame:
-        return self.open_after_exact.join(fees.paired_lines(self.fee_pairs), LINE_ID, "left_anti")
+        return self.open_after_exact.join(self._fee_links, LINE_ID, "left_anti")
 
     @property
     def variance_candidates(self) -> DataFrame:
@@ -80,6 +86,13 @@ class Cascade:
         unlinked = with_routing(self._after_variance.where(is_open()))
         return unlinked.select(*self.lines.columns, "primary_reference", "match_status")
 
+    @property
+    def receipt_uses(self) -> DataFrame:
+        """The id of every linked receipt line with the ``match_status`` of each stage that uses it."""
+        linked = self.line_outcomes.where(has_status(*Status.LINKED))
+        paired = fees.paired_receipts(linked.where(has_status(Status.CANCELLATION_FEE)), self.receipts, self.rules)
+        return linked.select(RECEIPT_ID, "match_status").union(paired.select("*", F.lit(Status.CANCELLATION_FEE)))
+
     # Results in their published layouts
 
     @property
@@ -95,15 +108,21 @@ class Cascade:
         return union_all([self.exact_matches, fees.matches(self.fee_pairs), self.variance_matches])
 
     @cached_property
-    def outcomes(self) -> DataFrame:
-        """Every line with its evidence, status and queue, once per link."""
-        return with_routing(union_all([self.exactly_matched, self._after_variance]))
-
-    @property
     def line_outcomes(self) -> DataFrame:
-        """Every line with its status, exactly once."""
-        return each_line_once(self.outcomes)
-
+        """Every line exactly once, with its status, its queue and the smallest of its receipt lines."""
+        return with_routing(union_all([self.exactly_matched, self._after_variance]))
 
-def _stage_linked(lines: DataFrame, links: DataFrame) -> DataFrame:
-    return stage(with_status(splittable_join(lines, links, [LINE_ID], "left")), "linked-lines")
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Like ``line_outcomes``, but with a cancellation line once for each pair that it is in."""
+        lines = self.open_after_exact
+        once, repeated = concurrently(
+            lines.sparkSession,
+            [lambda: self._after_variance, lambda: _stage_linked(lines, fees.links(self.fee_pairs), "inner")],
+        )
+        others = once.where(~has_status(Status.CANCELLATION_FEE))
+        return with_routing(union_all([self.exactly_matched, repeated, others]))
+
+
+def _stage_linked(lines: DataFrame, links: DataFrame, how: str = "left") -> DataFrame:
+    return stage(with_status(splittable_join(lines, links, [LINE_ID], how)), "linked-lines")

@@ -54,7 +54,7 @@ class Reconciliation:
 
     @property
     def outcomes(self) -> DataFrame:
-        """The reconciled lines without their texts and batch total, which few reports need."""
+        """The reconciled lines without their texts and batch total, which most reports do without."""
         return self.cascade.outcomes
 
     @property

@@ -40,7 +40,7 @@ class Reports:
 
     @cached_property
     def unlinked_receipts(self) -> DataFrame:
-        return receipts.unlinked(self.reconciliation.receipts, self.reconciliation.outcomes)
+        return receipts.unlinked(self.reconciliation.receipts, self.reconciliation.cascade.receipt_uses)
 
     @cached_property
     def receipt_summary(self) -> DataFrame:
@@ -48,4 +48,5 @@ class Reports:
 
     @cached_property
     def receipt_split(self) -> DataFrame:
-        return receipts.split(self.receipt_targets, self.unlinked_receipts)
+        rest = receipts.unlinked(self.reconciliation.receipts, self.reconciliation.outcomes)
+        return receipts.split(self.receipt_targets, rest)

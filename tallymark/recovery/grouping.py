@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.money import total_or_zero
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.matching.outcomes import each_line_once, has_status
+from tallymark.matching.outcomes import has_status
 from tallymark.operators.components import with_component
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.rows import union_all
@@ -15,12 +15,11 @@ from tallymark.parsing.receipt_lines import is_online
 from tallymark.vocabulary import Status
 
 
-def settlement_groups(outcomes: DataFrame) -> DataFrame:
+def settlement_groups(outcomes: DataFrame, line_outcomes: DataFrame) -> DataFrame:
     """Each batch with the group of batches and receipts that matches tie it to, to be signed off as one."""
-    batched = outcomes.where(F.isnotnull("payment_batch_id"))
     batch_node, receipt_node = F.concat(F.lit("B"), "payment_batch_id"), F.concat(F.lit("R"), "receipt_ref")
-    ties = batched.select(batch_node.alias("source"), receipt_node.alias("target")).dropna()
-    batches = each_line_once(batched).groupBy("payment_batch_id")
+    ties = outcomes.select(batch_node.alias("source"), receipt_node.alias("target")).dropna()
+    batches = line_outcomes.where(F.isnotnull("payment_batch_id")).groupBy("payment_batch_id")
     batches = batches.agg(F.sum("line_total").alias("amount"), F.every(has_status(Status.MATCH)).alias("is_ready"))
     nodes = union_all([batches.withColumn("node", batch_node), ties.select(F.col("target").alias("node")).distinct()])
     members = stage(with_component(nodes, "node", ties), "settlement-members")

@@ -22,8 +22,8 @@ def exact_matches_to_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame
 
 def split_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations whose unsettled lines and receipts agree in total."""
-    run = Reconciliation.from_folder(spark, data_dir)
-    return totals.split_payments(run.outcomes, run.receipts)
+    cascade = Reconciliation.from_folder(spark, data_dir).cascade
+    return totals.split_payments(cascade.line_outcomes, cascade.receipts, cascade.receipt_uses)
 
 
 def lump_sum_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def unreferenced_line_suggestions(spark: SparkSession, data_dir: str) -> DataFra
 
 def settlement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches and receipts that any chain of matches ties together, so that each group is signed off as one."""
-    return grouping.settlement_groups(Reconciliation.from_folder(spark, data_dir).outcomes)
+    cascade = Reconciliation.from_folder(spark, data_dir).cascade
+    return grouping.settlement_groups(cascade.outcomes, cascade.line_outcomes)
 
 
 def booking_case_files(spark: SparkSession, data_dir: str) -> DataFrame:

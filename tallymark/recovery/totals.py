@@ -21,11 +21,11 @@ _ACCOUNT = ("payer", "payer_kind", "market_code", "channel_type")
 _SUM_KEY = ("receipt_amount", "market_code", "channel_type")
 
 
-def split_payments(outcomes: DataFrame, receipts: DataFrame) -> DataFrame:
+def split_payments(line_outcomes: DataFrame, receipts: DataFrame, receipt_uses: DataFrame) -> DataFrame:
     """Reservations whose unsettled lines and receipt lines, three or more in all, have equal totals."""
     booking = ("market_code", "reservation_ref")
-    lines = outcomes.where(has_status(Status.CHECK, Status.AMOUNT_VARIANCE)).select(*booking, "line_total")
-    settled = outcomes.where(~has_status(Status.AMOUNT_VARIANCE))
+    lines = line_outcomes.where(has_status(Status.CHECK, Status.AMOUNT_VARIANCE)).select(*booking, "line_total")
+    settled = receipt_uses.where(~has_status(Status.AMOUNT_VARIANCE))
     payments = unlinked(receipts.where(is_accepted() & ~is_chargeback()), settled).select(*booking, "gross_amount")
     members = union_all([lines.dropna(), payments.dropna()])
     groups = members.groupBy(*booking).agg(

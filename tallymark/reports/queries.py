@@ -63,7 +63,7 @@ def matching_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocatable_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches whose lines all have clean evidence, ready for automatic allocation."""
-    return batches.allocatable(Reconciliation.from_folder(spark, data_dir).outcomes)
+    return batches.allocatable(Reconciliation.from_folder(spark, data_dir).cascade.line_outcomes)
 
 
 def audit_evidence_trail(spark: SparkSession, data_dir: str) -> DataFrame:

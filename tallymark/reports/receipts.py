@@ -65,9 +65,9 @@ def with_links(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return supported.withColumns({name: or_zero(name) for name in figures})
 
 
-def unlinked(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The receipt lines that support no batch line."""
-    return splittable_join(receipts, outcomes.select(RECEIPT_ID).dropna(), [RECEIPT_ID], "left_anti")
+def unlinked(receipts: DataFrame, links: DataFrame) -> DataFrame:
+    """The receipt lines that none of the links names."""
+    return splittable_join(receipts, links.select(RECEIPT_ID).dropna(), [RECEIPT_ID], "left_anti")
 
 
 def targets(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:

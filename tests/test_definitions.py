@@ -5,6 +5,7 @@ import pytest
 from tallymark import definitions
 from tallymark.catalogue import all_queries
 from tallymark.period import AS_OF, MONTH_ENDS
+from tallymark.plans.reports import Reports
 from tallymark.sources.tables import EXPORT_TABLES
 from tests.support.comparison import assert_same
 
@@ -24,6 +25,14 @@ def test_query_equals_its_definition(spark, sample, name):
     assert_same(DEFINED[name](spark, sample.path), expected)
 
 
+def test_each_line_once_and_the_unlinked_receipts(spark, sample, reconcile):
+    run = reconcile(spark, sample.path)
+    results = {"line_outcomes": run.cascade.line_outcomes, "unlinked_receipt_lines": Reports(run).unlinked_receipts}
+    for name, found in results.items():
+        shared = [column for column in found.columns if column in sample.table(name).columns]
+        assert_same(found.select(*shared), sample.table(name).select(*shared))
+
+
 def test_each_month_end_of_the_history_equals_a_reconciliation_of_what_was_known(spark, realistic):
     month_ends = []
     for as_of in MONTH_ENDS:

@@ -9,8 +9,9 @@ from tallymark.operators.joins import null_safe_join, splittable_join
 from tallymark.operators.limits import LISTED_KEYS, PAIRS_PER_KEY, ROWS_PER_GROUP
 from tallymark.operators.rows import first_per_group
 from tallymark.plans.reconciliation import Reconciliation
+from tallymark.plans.reports import Reports
 from tests.support.comparison import assert_same, rows
-from tests.support.tables import Tables, inv, line, receipt
+from tests.support.tables import ONLINE, Tables, entry, inv, line, receipt, res, token
 
 EAGER_SKEW_SPLITTING = {
     "spark.sql.shuffle.partitions": 32,
@@ -63,6 +64,17 @@ def test_one_invoice_on_every_row_is_matched_without_its_billions_of_pairs(spark
     }
 
 
+def test_statuses_are_found_without_a_trillion_cancellation_pairs(spark, tmp_path):
+    numbers = range(10_000)
+    lines = [line(f"{amount}:{n}", res(1), amount) for amount in (-100, 45) for n in numbers]
+    receipts = [receipt(f"{n:04d}", token(1), -55, channel=ONLINE) for n in numbers]
+    folder = Tables(lines, [*receipts, receipt("other", token(1))], [entry(token(1), 1)]).write(tmp_path)
+
+    run = Reconciliation.from_folder(spark, folder)
+    assert rows(run.cascade.line_outcomes, "match_status", "receipt_line_id") == {("CANCELLATION_FEE", "0000"): 20_000}
+    assert rows(Reports(run).unlinked_receipts, "receipt_line_id") == {("other",): 1}
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key."""
