@@ -44,8 +44,8 @@ def load_warehouse_dataset(
     spark: SparkSession, data_dir: str, location: str | None = None, dataset: str | None = None
 ) -> DataFrame:
     """Load the raw and the result exports into eleven warehouse tables, and report what each holds."""
-    run = Reconciliation.from_folder(spark, data_dir)
-    return warehouse.load(run, _dataset(spark, dataset), location or scratch_path(spark, "warehouse"))
+    target = _target(spark, location, dataset, usual_name="reconciliation")
+    return warehouse.load(Reconciliation.from_folder(spark, data_dir), *target)
 
 
 def export_dashboard_seed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -58,8 +58,8 @@ def load_analytics_schema(
     spark: SparkSession, data_dir: str, location: str | None = None, dataset: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Load sources and seeds into a typed schema with six management views, and report what each object holds."""
-    run = Reconciliation.from_folder(spark, data_dir)
-    return dashboards.load_schema(run, _dataset(spark, dataset), location or scratch_path(spark, "analytics"), as_of)
+    target = _target(spark, location, dataset, usual_name="analytics")
+    return dashboards.load_schema(Reconciliation.from_folder(spark, data_dir), *target, as_of)
 
 
 def analyst_snapshot(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -121,5 +121,10 @@ def apply_operational_adjustments(
     return adjustments.publish(open_lines, filed, as_of, location or scratch_path(spark, "balances"))
 
 
-def _dataset(spark: SparkSession, name: str | None) -> Dataset:
-    return Dataset(spark, name or f"tallymark_trial_{uuid4().hex}")
+def _target(spark: SparkSession, location: str | None, dataset: str | None, usual_name: str) -> tuple[Dataset, str]:
+    """A trial run gets a dataset of its own, so that no real table comes to point at scratch space."""
+    if location:
+        return Dataset(spark, dataset or usual_name), location
+    if dataset:
+        raise ValueError(f"The dataset {dataset} needs a location that outlasts this application.")
+    return Dataset(spark, f"{usual_name}_trial_{uuid4().hex}"), scratch_path(spark, usual_name)
