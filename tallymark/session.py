@@ -4,26 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These take effect only when an application starts.
+STARTUP_SETTINGS = {
+    # One reconciliation generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# These apply unless the cluster, the command line or the caller has chosen a value.
+DEFAULT_SETTINGS = {
     # The size of compressed files understates a table, so broadcast mostly by measured sizes.
     "spark.sql.autoBroadcastJoinThreshold": "4m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Ids share long prefixes and sort slowly, so hash the partitions that were measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # One reconciliation generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.icu.caseMappings.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallymark").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallymark").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -4,6 +4,7 @@ from tallymark import cli
 from tallymark.catalogue import all_queries
 from tallymark.controls import validation
 from tallymark.plans.layers import Layers
+from tallymark.session import DEFAULT_SETTINGS, build_session
 from tallymark.sources.schemas import GATEWAY_MAPPING_ENTRY, PAYMENT_BATCH_LINE, RECEIPT_LINE
 from tests.support.comparison import assert_same, rows
 from tests.support.tables import ONLINE, Tables, entry, inv, line, receipt, token
@@ -18,6 +19,13 @@ def test_every_query_is_a_documented_command(capsys):
         assert "data_dir" in capsys.readouterr().out
 
 
+def test_settings_that_were_chosen_outrank_the_defaults(spark, configure):
+    chosen, untouched = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.icu.caseMappings.enabled"
+    configure({chosen: "1k"})
+    assert build_session().conf.get(chosen) == "1k"
+    assert spark.conf.get(untouched) == DEFAULT_SETTINGS[untouched]
+
+
 def test_a_query_with_options_writes_its_result(spark, tangled, tmp_path):
     options = ["--materiality", "999999", "--review-days", "9999", "--as-of", "2026-06-30"]
     assert cli.main(["material_or_aged_open_items", tangled.path, *options, "--output", str(tmp_path / "out")]) == 0

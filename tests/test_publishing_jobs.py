@@ -54,6 +54,11 @@ def test_a_warehouse_load_replaces_the_earlier_one(spark, realistic, tangled, tm
     assert_same(Workspace.from_warehouse(Dataset(spark, "warehouse")).headline(), tangled.table("analyst_snapshot"))
 
 
+def test_a_named_dataset_is_never_loaded_into_scratch_space(spark, tangled):
+    with pytest.raises(ValueError, match="needs a location"):
+        queries.load_warehouse_dataset(spark, tangled.path, dataset="warehouse")
+
+
 def test_dashboard_seeds_are_in_order_across_their_files(spark, realistic, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     run_job(spark, realistic, "export_dashboard_seed", tmp_path)
