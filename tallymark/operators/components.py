@@ -39,7 +39,7 @@ def _roots(edges: DataFrame) -> DataFrame:
         remaining = stage(_distinct_edges(_follow(_follow(remaining, "source", parents), "target", parents)), "edges")
         merges.append(parents)
 
-    ship_package()
+    ship_package(remaining.sparkSession)
     roots = stage(remaining.coalesce(1).mapInPandas(_merge_in_task, remaining.toDF("node", "parent").schema), "roots")
     for parents in reversed(merges):
         roots = _follow(parents, "parent", roots)

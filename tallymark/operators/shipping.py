@@ -1,10 +1,34 @@
-"""Making this package's few Python task functions run on executors that don't have it installed."""
+"""Making this package's Python task functions run on executors that don't have it installed."""
 
-from pyspark import cloudpickle
+import io
+import zipfile
+from functools import cache
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
 
 import tallymark
+from tallymark.operators.staging import application_folder
+from tallymark.sources.filesystem import write_file
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Put the package on the import path of every executor, present and future. Call it before making a UDF."""
+    _ship(spark.sparkContext, application_folder(spark))
 
 
-def ship_package() -> None:
-    """From now on, send the code of a task function and of its helpers along with the task."""
-    cloudpickle.register_pickle_by_value(tallymark)
+@cache
+def _ship(context: SparkContext, folder: str) -> None:
+    package = Path(tallymark.__file__).parent
+    if not package.is_dir():
+        # It was imported from an archive, which is how --py-files has already shipped it.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = f"{folder}/tallymark-{uuid4().hex}.zip"
+    write_file(context, location, content.getvalue())
+    context.addPyFile(location)

@@ -20,9 +20,26 @@ from tallymark.sources.filesystem import resolve
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``frame`` now and return a frame that reads the stored result."""
-    return write_and_read(frame, scratch_path(frame.sparkSession, purpose))
+def stage(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Compute ``frame`` now and return a frame that reads the stored result. ``options`` go to the writer."""
+    return write_and_read(frame, scratch_path(frame.sparkSession, purpose), **options)
+
+
+def stage_bucketed(frame: DataFrame, key: str, purpose: str, **options: str) -> DataFrame:
+    """Stage ``frame`` in buckets of ``key``, so that no later join or grouping by that key shuffles it again.
+
+    Spark learns of buckets only through the catalog. The entry is needed just until the frame is resolved.
+    """
+    spark = frame.sparkSession
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(setting)) for setting in settings)
+    name = f"tallymark_staged_{uuid4().hex}"
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, purpose), **options)
+    try:
+        return spark.table(name).toDF(*frame.columns)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def stage_together(**frames: DataFrame) -> list[DataFrame]:
@@ -31,16 +48,19 @@ def stage_together(**frames: DataFrame) -> list[DataFrame]:
     return concurrently(spark, [partial(stage, frame, purpose) for purpose, frame in frames.items()])
 
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def write_and_read(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path on shared storage that lasts until the application, or the current scratch scope, ends."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    parent = _scope_folder.get() or _application_folder(spark.sparkContext, configured)
-    return f"{parent}/{purpose}-{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The folder on shared storage that lasts as long as the application."""
+    return _application_folder(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
 
 
 @contextmanager

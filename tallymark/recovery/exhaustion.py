@@ -155,7 +155,7 @@ def _record(id_column: str, is_line: bool) -> Column:
 
 
 def _play_in_tasks(seats: DataFrame) -> DataFrame:
-    ship_package()
+    ship_package(seats.sparkSession)
     by_contest = seats.select("contest", "played", *Seat._fields).repartition("contest").sortWithinPartitions("contest")
     return by_contest.mapInPandas(_play_contests, ", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
 

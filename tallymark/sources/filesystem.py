@@ -33,3 +33,13 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file; fail if it exists."""
     filesystem, path = resolve(spark.sparkContext, location)
     filesystem.create(path, False).close()
+
+
+def write_file(context: SparkContext, location: str, content: bytes) -> None:
+    """Create a small file; fail if it exists."""
+    filesystem, path = resolve(context, location)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallymark.operators.staging import scratch_path, scratch_scope
 from tallymark.sources import filesystem
@@ -19,15 +20,14 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class ExportStream(ABC):
-    """A stream over the exports in ``data_dir`` that keeps its checkpoint and its tables at ``location``.
+class StoringStream(ABC):
+    """A stream that keeps its checkpoint and its tables at ``location``.
 
     ``store`` writes under the batch's id, so a batch that is replayed after a stop changes nothing twice.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, location: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.data_dir = data_dir
         self.location = location
 
     @abstractmethod
@@ -54,16 +54,6 @@ class ExportStream(ABC):
         self.start(interval).awaitTermination()
         return self.result()
 
-    def source(self, name: str) -> DataFrame:
-        """The files of a source table as they arrive, under its declared schema."""
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        # Without this, a late file that keeps its old modification time would be skipped.
-        reader = reader.option("maxFileAge", "36500d")
-        if filesystem.is_folder(self.spark, table_path(self.data_dir, name)):
-            return reader.parquet(table_path(self.data_dir, name))
-        # A stream accepts a single file only when a pattern names it.
-        return reader.parquet(table_path(self.data_dir, f"{{{name}}}"))
-
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         """Compute the batch once, and read it back in the application's own session, which adapts to skew."""
         with scratch_scope(self.spark):
@@ -72,6 +62,30 @@ class ExportStream(ABC):
             self.store(self.spark.read.schema(batch.schema).parquet(path), batch_id)
 
 
+class ExportStream(StoringStream):
+    """A stream over the exports in ``data_dir``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, location: str):
+        super().__init__(spark, location)
+        self.data_dir = data_dir
+
+    def source(self, name: str) -> DataFrame:
+        """The files of a source table as they arrive, under its declared schema."""
+        return parquet_stream(self.spark, table_path(self.data_dir, name), TABLES[name])
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet file, or the files of a folder as they arrive."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    # Without this, a late file that keeps its old modification time would be skipped.
+    reader = reader.option("maxFileAge", "36500d")
+    if filesystem.is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream accepts a single file only when a pattern names it.
+    folder, separator, name = path.rpartition("/")
+    return reader.parquet(f"{folder}{separator}{{{name}}}")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State that never expires would outgrow the heap, so use RocksDB unless the session has made a choice."""
