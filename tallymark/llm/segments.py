@@ -1,5 +1,6 @@
 """Maximal scoring segments, and how surprising they are."""
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -47,16 +48,12 @@ class ExtremeValueLaw:
     decay: float
 
     @classmethod
-    def fit(cls, scores: np.ndarray, counts: np.ndarray, tokens: int, tail: float = 0.05) -> "ExtremeValueLaw":
-        """Fit the highest ``tail`` of a histogram of the scores that chance gave in so many ``tokens``.
+    def fit(cls, segments: int, total_score: float, tokens: int) -> "ExtremeValueLaw":
+        """The most likely law, if chance gave so many ``segments`` with this ``total_score`` in so many ``tokens``.
 
-        One imagined peak with an excess of 1, as theory has it for log-odds, keeps this defined without any.
+        One imagined segment with a score of 1, as theory has it for log-odds, keeps this defined without any.
         """
-        threshold = np.quantile(scores, 1 - tail, weights=counts, method="inverted_cdf") if len(scores) else 0.0
-        above = scores > threshold
-        peaks = counts[above].sum() + 1
-        decay = peaks / (counts[above] @ (scores[above] - threshold) + 1)
-        return cls(float(np.log(peaks / (tokens + 1)) + decay * threshold), float(decay))
+        return cls(math.log((segments + 1) / (tokens + 1)), (segments + 1) / (total_score + 1))
 
     def surprise(self, scores: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Minus the logarithm of how many such segments chance would give."""

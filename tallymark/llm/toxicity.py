@@ -1,9 +1,10 @@
 """Finding toxic passages, and judging documents by them.
 
-Each word scores its log-odds between toxic and clean documents, under Dirichlet priors and less a fixed cost, so that
-ordinary text drifts downwards. One linear scan finds all maximal scoring segments. An extreme-value law, fitted to
-clean text, says which of them are significant for a text of that length, and their summed surprise is calibrated to
-a probability. A short outburst therefore counts in a long document too, where an average would lose it.
+Each word scores its log-odds between toxic and clean documents, or those of its stem, under Dirichlet priors and less
+a fixed cost, so that ordinary text drifts downwards. One linear scan finds all maximal scoring segments. An
+extreme-value law, fitted to clean text, says which of them are significant for a text of that length, and their
+summed surprise is calibrated to a probability. A short outburst therefore counts in a long document too, where an
+average would lose it.
 """
 
 import math
@@ -24,6 +25,9 @@ from tallymark.operators.staging import stage
 
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
+# A stem is the start of a word, in one of these lengths, followed by the mark. It covers inflections never seen.
+_STEM_LENGTHS = range(3, 9)
+_STEM_MARK = "*"
 _RESULT_SCHEMA = (
     "n_tokens long, passages array<struct<start: long, end: long, score: double, p_value: double>>, "
     "evidence double, score double"
@@ -34,9 +38,9 @@ _PRIOR_CALIBRATION = Logistic(intercept=-4.0, slope=3.0)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The telling ``words`` with their ``log_odds``; all others are neutral. See ``fit_toxicity`` for the rest."""
+    """The telling words and stems with their ``log_odds``; others are neutral. See ``fit_toxicity`` for the rest."""
 
-    words: pa.Array
+    terms: pa.Array
     log_odds: np.ndarray
     word_cost: float
     significance: float
@@ -61,13 +65,14 @@ class ToxicityModel:
 
     def _segments(self, tokens: Words) -> tuple[np.ndarray, ...]:
         """Document, start, end and score of all maximal segments. Neutral words only lower the running total."""
-        entries = pc.index_in(tokens.values, self.words).fill_null(-1).to_numpy()
-        positions = np.flatnonzero(entries >= 0)
+        codes, words = distinct(tokens.values)
+        log_odds = self._best_log_odds(words.view(pa.large_string()))[codes]
+        positions = np.flatnonzero(log_odds)
         documents = part_of(positions, tokens.offsets)
         found = []
         for first, last in pairwise(run_offsets(documents)):
             places = positions[first:last] - tokens.offsets[documents[first]]
-            gains = self.log_odds[entries[positions[first:last]]]
+            gains = log_odds[positions[first:last]]
             after = np.cumsum(gains) - (places + 1) * self.word_cost
             columns = places, places + 1, after - gains + self.word_cost, after
             for start, end, low, high in maximal_segments(map(Segment, *(column.tolist() for column in columns))):
@@ -75,6 +80,11 @@ class ToxicityModel:
         *places, scores = np.array(found, float).reshape(-1, 4).T.copy()
         return *(column.astype(np.int64) for column in places), scores
 
+    def _best_log_odds(self, words: pa.Array) -> np.ndarray:
+        stems = (pc.utf8_replace_slice(words, length, 2**31, _STEM_MARK) for length in _STEM_LENGTHS)
+        entries = [pc.index_in(terms, self.terms).fill_null(-1).to_numpy() for terms in (words, *stems)]
+        return np.append(self.log_odds, 0)[entries].max(axis=0)
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -95,13 +105,15 @@ def fit_toxicity(
     sample = F.broadcast(_sampled_labels(labels, max_labelled))
     labelled = docs.select("doc_id", valid_text().alias("text")).join(sample, "doc_id")
     examples = stage(labelled.select("text", "toxic").distinct(), "labelled-texts", compression="zstd")
-    lexicon = _lexicon(examples, prior_count).where(F.col("log_odds") > word_cost).toArrow().sort_by("word")
-    words, log_odds = lexicon["word"].combine_chunks().cast(pa.large_binary()), lexicon["log_odds"].to_numpy()
-    model = ToxicityModel(words, log_odds, word_cost, 1.0, ExtremeValueLaw(0.0, 1.0), _PRIOR_CALIBRATION)
-
-    clean = stage(_assessed(examples.where("toxic = 0"), model).select("n_tokens", "passages"), "chance-segments")
-    scores, counts = _histogram(clean.select(F.inline("passages")), F.round("score", 2))
-    law = ExtremeValueLaw.fit(scores, counts, clean.agg(F.sum("n_tokens")).first()[0] or 0)
+    lexicon = _lexicon(examples, prior_count).where(F.col("log_odds") > word_cost).toArrow().sort_by("term")
+    terms, log_odds = lexicon["term"].combine_chunks().cast(pa.large_string()), lexicon["log_odds"].to_numpy()
+    model = ToxicityModel(terms, log_odds, word_cost, 1.0, ExtremeValueLaw(0.0, 1.0), _PRIOR_CALIBRATION)
+
+    chance = _assessed(examples.where("toxic = 0"), model)
+    # Decimals add up to the same in any order.
+    score = F.aggregate("passages.score", F.lit(0.0), lambda so_far, own: so_far + own).cast("decimal(20,6)")
+    totals = chance.agg(F.sum(F.size("passages")), F.sum(score).cast("double"), F.sum("n_tokens")).first()
+    law = ExtremeValueLaw.fit(*(total or 0 for total in totals))
     model = replace(model, law=law, significance=significance)
 
     outcomes = _histogram(_assessed(examples, model), F.round("evidence", 2), F.col("toxic"))
@@ -135,15 +147,18 @@ def _sampled_labels(labels: DataFrame, most: int) -> DataFrame:
 
 
 def _lexicon(examples: DataFrame, prior_count: float) -> DataFrame:
-    """``word`` and ``log_odds``, for the words whose difference is too large to be chance in such a vocabulary."""
+    """``term`` and ``log_odds``, for the terms whose difference is too large to be chance in such a vocabulary.
+
+    A stem is counted without its most toxic word, so that one insult doesn't taint all words that start like it.
+    """
     sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     counted = map_batches(
-        examples, lambda batches: map(_word_counts, in_slices(batches, "text")), "word binary, clean long, toxic long"
+        examples, lambda batches: map(_word_counts, in_slices(batches, "text")), "word string, clean long, toxic long"
     )
     counts = stage(counted.groupBy("word").agg(*sums), "word-counts")
     totals = counts.agg(*sums, F.count("*").alias("words")).first()
     if not (totals["clean"] and totals["toxic"]):
-        return counts.select("word", F.lit(0.0).alias("log_odds")).limit(0)
+        return counts.select(F.col("word").alias("term"), F.lit(0.0).alias("log_odds")).limit(0)
     share = {name: totals[name] / (totals["clean"] + totals["toxic"]) for name in ("clean", "toxic")}
 
     def log_rate(name: str) -> Column:
@@ -153,8 +168,13 @@ def _lexicon(examples: DataFrame, prior_count: float) -> DataFrame:
         expected = (F.col("clean") + F.col("toxic")) * share[name]
         return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0)
 
-    telling = counts.where(deviance("clean") + deviance("toxic") >= math.log(totals["words"]))
-    return telling.select("word", (log_rate("toxic") - log_rate("clean")).alias("log_odds"))
+    starts = counts.withColumn("size", F.explode(F.lit(list(_STEM_LENGTHS)))).where(F.length("word") >= F.col("size"))
+    stems = starts.groupBy(F.concat(F.left("word", "size"), F.lit(_STEM_MARK)).alias("term")).agg(
+        F.sum("clean").alias("clean"), (F.sum("toxic") - F.max("toxic")).alias("toxic")
+    )
+    terms = counts.withColumnRenamed("word", "term").unionByName(stems)
+    telling = terms.where(deviance("clean") + deviance("toxic") >= math.log(totals["words"]))
+    return telling.select("term", (log_rate("toxic") - log_rate("clean")).alias("log_odds"))
 
 
 def _word_counts(examples: pa.RecordBatch) -> dict:
@@ -165,7 +185,7 @@ def _word_counts(examples: pa.RecordBatch) -> dict:
     uses = uses[run_offsets(uses)[:-1]]
     codes, is_toxic = uses & 0xFFFFFFFF, examples["toxic"].to_numpy()[uses >> 32] == 1
     clean, toxic = (np.bincount(codes[chosen], minlength=len(words)) for chosen in (~is_toxic, is_toxic))
-    return {"word": words, "clean": clean, "toxic": toxic}
+    return {"word": words.view(pa.large_string()), "clean": clean, "toxic": toxic}
 
 
 def _histogram(frame: DataFrame, *bins: Column) -> np.ndarray:
