@@ -1,10 +1,16 @@
 """Equi-joins whose hot keys Spark can split over many tasks."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.operators.limits import PAIRS_PER_KEY, PAIRS_PER_TASK
+from tallymark.operators.staging import stage
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 _SLOT = "_join_slot"
 
 
@@ -28,6 +34,39 @@ def splittable_join(
     return joined.drop(_SLOT)
 
 
+def spreading_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose *output* is spread over the tasks, for results that must list all pairs of a key.
+
+    Spark splits tasks by their input, so it overlooks a key with few rows and very many pairs. Here pairs are counted
+    first, and a key with more than ``PAIRS_PER_KEY`` becomes a grid of tiles: a row goes to one line of its own side,
+    and is copied along the other. Both sides are read twice.
+    """
+    tile = max(PAIRS_PER_KEY.of(left), 1)
+    left, right = (side.dropna(subset=list(keys)).withColumn(_SLOT, F.xxhash64(*keys)) for side in (left, right))
+    sides = left.select(_SLOT, F.lit(1.0).alias("left"), F.lit(0.0).alias("right"))
+    sides = sides.union(right.select(_SLOT, F.lit(0.0), F.lit(1.0)))
+    counts = sides.groupBy(_SLOT).agg(F.sum("left").alias("left"), F.sum("right").alias("right"))
+    large = stage(counts.where(F.col("left") * F.col("right") > tile), "large-keys")
+    if not (pairs := large.agg(F.sum(F.col("left") * F.col("right"))).first()[0]):
+        return left.join(right, [_SLOT, *keys]).drop(_SLOT)
+
+    def parts(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) / F.greatest(F.lit(math.sqrt(tile)), tile / F.col(other))).alias(f"_{own}_parts")
+
+    grids = large.select(_SLOT, parts("left", "right"), parts("right", "left"))
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks, cell = max(usual_tasks, math.ceil(pairs / PAIRS_PER_TASK.of(left))), [_SLOT, "_left_part", "_right_part"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(grids, _SLOT, "left").fillna(1, ["_left_parts", "_right_parts"])
+        placed = sized.withColumn(f"_{own}_part", F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_parts")))
+        copied = placed.withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)))
+        # A stated number of tasks keeps Spark from merging these small inputs again.
+        return copied.drop("_left_parts", "_right_parts").repartition(tasks, *cell, *keys)
+
+    return tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), [*cell, *keys]).drop(*cell)
+
+
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``. Spark can't split that side of the join, so it is reduced first."""
     return splittable_join(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -24,3 +24,7 @@ ROWS_PER_GROUP = Limit("spark.tallymark.maxRowsPerGroup", 100_000)
 PAIRS_PER_KEY = Limit("spark.tallymark.maxPairsPerKey", 20_000)
 # The hot keys that may be written into a plan as a filter.
 LISTED_KEYS = Limit("spark.tallymark.maxListedKeys", 1_000)
+# The pairs that one task may list where a result has to name them all.
+PAIRS_PER_TASK = Limit("spark.tallymark.maxPairsPerTask", 5_000_000)
+# The 8-byte key hashes that may be broadcast to filter a stored table.
+BROADCAST_KEYS = Limit("spark.tallymark.maxBroadcastKeys", 4_000_000)

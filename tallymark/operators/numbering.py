@@ -1,4 +1,4 @@
-"""Gapless row numbers within groups of any size."""
+"""Gapless row numbers and running totals within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -23,13 +23,36 @@ def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column |
     return numbered.unionByName(_number_by_ranges(large.hot(frame), group, order, name)) if large else numbered
 
 
-def _number_by_ranges(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort over many tasks, then shift each task's positions by the rows of the group that lie before it."""
+def running_total(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: str, name: str
+) -> DataFrame:
+    """Add ``name``, the sum of the non-null ``amount`` up to and including the row. Otherwise like ``number_rows``."""
+
+    def so_far(*within_group: str) -> Column:
+        return F.sum(amount).over(within(within_group, order).rowsBetween(Window.unboundedPreceding, 0))
+
+    large = HotKeys.with_more_rows(frame, group, ROWS_PER_GROUP.of(frame))
+    summed = large.ordinary(frame).withColumn(name, so_far(*group))
+    if not large:
+        return summed
+    sliced = _sorted_slices(large.hot(frame), group, order)
+    slices = sliced.groupBy(*group, "_slice").agg(F.sum(amount).alias("_own"))
+    shift = F.sum("_own").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("_own")
+    shifts = slices.select(*group, "_slice", shift.alias("_shift"))
+    shifted = null_safe_join(sliced.withColumn(name, so_far(*group, "_slice")), shifts, [*group, "_slice"])
+    return summed.unionByName(shifted.select(*frame.columns, (F.col(name) + F.col("_shift")).alias(name)))
+
+
+def _sorted_slices(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     in_order = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     positions = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    # Staging pins the sampled range bounds, so both readers below see the same slices.
-    sliced = stage(in_order.withColumns(positions), "sorted-slices")
+    # Staging pins the sampled range bounds, so that all readers see the same slices.
+    return stage(in_order.withColumns(positions), "sorted-slices")
+
 
+def _number_by_ranges(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort over many tasks, then shift each task's positions by the rows of the group that lie before it."""
+    sliced = _sorted_slices(frame, group, order)
     slices = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
     shifts = stage(slices.select(*group, "_slice", (rows_so_far - F.col("_last")).alias("_shift")), "slice-shifts")
