@@ -44,7 +44,7 @@ def inventory(exports: Exports, expected_channels: Iterable[str]) -> DataFrame:
 
 
 def _delivered_files(exports: Exports, source: str) -> DataFrame:
-    rows = exports.by_name()[source].withColumns({"source": F.lit(source), "channel_type": code("channel_type")})
+    rows = exports.table(source).withColumns({"source": F.lit(source), "channel_type": code("channel_type")})
     lines = F.count_distinct(_SOURCE_IDS[source])
     return rows.groupBy(_FILE).agg(F.count("*").alias("row_count"), lines.alias("line_count"))
 

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.jobs.publishing import write_each
-from tallymark.operators.concurrency import concurrently
 from tallymark.operators.rows import no_rows, union_all
+from tallymark.operators.staging import stage
 from tallymark.parsing import batch_lines, gateway, receipt_lines
 from tallymark.plans import scope
 from tallymark.sources.schemas import TABLES
@@ -18,6 +17,8 @@ from tallymark.sources.versions import Version, VersionedFolder
 
 FACT_TABLES = ("line_facts", "receipt_facts", "mapping_facts")
 
+_DELIVERIES = "deliveries"
+
 
 class Intake:
     """A sequence of loads. One load holds new rows of all three exports and commits as a whole."""
@@ -25,8 +26,9 @@ class Intake:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = VersionedFolder(spark, location)
-        nothing = Exports.load(lambda name: no_rows(spark, TABLES[name]))
-        self._schemas = {name: rows.schema for name, rows in {**nothing.by_name(), **_facts(nothing)}.items()}
+        nothing = Exports(lambda name: no_rows(spark, TABLES[name]))
+        stored = {**nothing.by_name(), **_facts(nothing), _DELIVERIES: _deliveries(nothing)}
+        self._schemas = {name: rows.schema for name, rows in stored.items()}
 
     def read(self, table: str, loads: Sequence[Version] | None = None) -> DataFrame:
         """A raw table or a table of facts, from all loads or from the given ones."""
@@ -35,33 +37,37 @@ class Intake:
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def take_in(self, exports: Exports, run_date: date) -> None:
-        """Load the rows exported up to ``run_date`` that aren't stored yet. Only the first load may be empty."""
-        offered = exports.known_by(run_date).by_name()
-        found = concurrently(self.spark, [partial(self._new_rows, name, rows) for name, rows in offered.items()])
-        if all(rows is None for rows in found) and self.folder.versions():
+        """Load the rows exported up to ``run_date`` that aren't stored yet.
+
+        A file that comes late, again or in place of another changes an old day, so every day's content is held
+        against what earlier loads were offered. Only on days that differ are the rows themselves compared.
+        """
+        offered = exports.known_by(run_date)
+        unseen = stage(_deliveries(offered).subtract(self.read(_DELIVERIES)), _DELIVERIES)
+        days = unseen.select("source", "export_date").collect()
+        if not days and self.folder.versions():
             return
-        additions = {name: offered[name].limit(0) if rows is None else rows for name, rows in zip(EXPORT_TABLES, found)}
+
+        def new_rows(table: str) -> DataFrame:
+            differs = F.col("export_date").isin([day for source, day in days if source == table])
+            rows, known = offered.table(table).where(differs), self.read(table).where(differs)
+            return rows if known.isEmpty() else rows.exceptAll(known)
+
         with self.folder.publish("load") as load:
-            stored = write_each(self.spark, additions, load)
-            write_each(self.spark, _facts(Exports.load(stored.get)), load)
+            stored = write_each(self.spark, {name: new_rows(name) for name in EXPORT_TABLES}, load)
+            write_each(self.spark, {**_facts(Exports(stored.get)), _DELIVERIES: unseen}, load)
 
-    def _new_rows(self, table: str, offered: DataFrame) -> DataFrame | None:
-        """Find new rows by counting per export day, which reads one column and gives one row per day.
 
-        A day's rows are never changed, but a file that is sent again or late adds to them, so the newest
-        loaded day alone would miss it. Only for a day that has grown are the rows themselves compared.
-        """
-        stored = self.read(table)
-        both = union_all([offered.withColumn("offered", F.lit(1)), stored.withColumn("stored", F.lit(1))])
-        counts = both.groupBy("export_date").agg(F.count("offered").alias("offered"), F.count("stored").alias("stored"))
-        days = counts.where("offered > 0 AND offered != stored").collect()
-        if not days:
-            return None
-        rows = offered.where(F.col("export_date").isin([day.export_date for day in days if not day.stored]))
-        if grown := [day.export_date for day in days if day.stored]:
-            on_grown_days = F.col("export_date").isin(grown)
-            rows = rows.unionByName(offered.where(on_grown_days).exceptAll(stored.where(on_grown_days)))
-        return rows
+def _deliveries(exports: Exports) -> DataFrame:
+    """Per source and export day, the number of rows and a hash of their content that ignores their order."""
+
+    def of_source(source: str, rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so where they stand is hashed too.
+        content = F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)"))
+        days = rows.groupBy(F.lit(source).alias("source"), "export_date")
+        return days.agg(F.count("*").alias("row_count"), content.alias("content"))
+
+    return union_all(of_source(source, rows) for source, rows in exports.by_name().items())
 
 
 def _facts(exports: Exports) -> dict[str, DataFrame]:

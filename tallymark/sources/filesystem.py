@@ -1,5 +1,8 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names."""
 
+from contextlib import closing
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -37,9 +40,31 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 def write_file(context: SparkContext, location: str, content: bytes) -> None:
     """Create a small file; fail if it exists."""
+    _write(*resolve(context, location), content)
+
+
+def replace_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Give a small file new content by one rename, so that a reader sees all of the old or all of the new."""
+    context, draft = spark.sparkContext, f"{location}.{uuid4().hex}.draft"
     filesystem, path = resolve(context, location)
-    stream = filesystem.create(path, False)
-    try:
+    _, draft_path = resolve(context, draft)
+    if filesystem.getScheme() == "file":
+        # Local files otherwise have a checksum file beside them, and the two can't be renamed together.
+        filesystem = filesystem.getRawFileSystem()
+    _write(filesystem, draft_path, content)
+    if not filesystem.rename(draft_path, path):
+        hadoop = context._jvm.org.apache.hadoop.fs
+        options = context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(path.toUri(), filesystem.getConf()).rename(draft_path, path, options)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    filesystem, path = resolve(spark.sparkContext, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def _write(filesystem: JavaObject, path: JavaObject, content: bytes) -> None:
+    with closing(filesystem.create(path, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()

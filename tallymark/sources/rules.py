@@ -1,9 +1,10 @@
 """The adjustable business rules: a cancellation fee per market and a date window per channel."""
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,8 @@ class Rules:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Rules":
-        return cls(
-            cancellation_fees=_as_mapping(read_table(spark, data_dir, "market_rules")),
-            date_windows=_as_mapping(read_table(spark, data_dir, "channel_rules")),
-        )
+        """The rule tables of a data folder. Each is read when one of its rules is first needed."""
+        return cls(_RuleTable(spark, data_dir, "market_rules"), _RuleTable(spark, data_dir, "channel_rules"))
 
     def amended(self, proposal: "Rules") -> "Rules":
         """These rules with each rule of the proposal replacing or adding its entry."""
@@ -57,8 +56,23 @@ STANDARD_RULES = Rules(
 )
 
 
-def _as_mapping(table: DataFrame) -> dict:
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table holds one row per {table.columns[0]}, but this one has over {MAX_RULES}.")
-    return dict(sorted(rows))
+class _RuleTable(Mapping):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self._open = partial(read_table, spark, data_dir, name)
+
+    @cached_property
+    def _rules(self) -> dict:
+        table = self._open()
+        rows = table.take(MAX_RULES + 1)
+        if len(rows) > MAX_RULES:
+            raise ValueError(f"A rule table holds one row per {table.columns[0]}, but this one has over {MAX_RULES}.")
+        return dict(sorted(rows))
+
+    def __getitem__(self, code: str):
+        return self._rules[code]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._rules)
+
+    def __len__(self) -> int:
+        return len(self._rules)

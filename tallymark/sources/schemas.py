@@ -95,4 +95,20 @@ TABLES = {
         note_text=TEXT,
         decision=TEXT,
     ),
+    "operational_adjustments": layout(
+        adjustment_id=LONG,
+        payment_batch_line_id=TEXT,
+        adjustment_type=TEXT,
+        amount=AMOUNT,
+        effective_date=DATE,
+        approved_by=TEXT,
+    ),
+    "lump_sum_receipts": layout(
+        lump_sum_id=LONG,
+        received_date=DATE,
+        customer_number=TEXT,
+        payment_batch_id=TEXT,
+        amount=AMOUNT,
+        remittance_text=TEXT,
+    ),
 }

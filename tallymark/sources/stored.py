@@ -3,6 +3,9 @@
 Both take a version number with each write, such as a stream's batch id. Writing a number that is
 already committed does nothing, and ``read(before=number)`` shows the table as that write found it.
 A job that updates several tables can so be replayed after a stop at any point.
+
+When a table has too many versions, its newest ones are merged into one. An older version joins in only if
+it is no larger than they are together, so a long history is not rewritten for the sake of a few small changes.
 """
 
 from collections.abc import Sequence
@@ -12,21 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallymark.operators.joins import null_safe_join
+from tallymark.operators.key_sets import KeySet
 from tallymark.operators.rows import union_all
 from tallymark.operators.staging import stage
+from tallymark.sources import filesystem
 from tallymark.sources.versions import Version, VersionedFolder
 
 MAX_PENDING_CHANGES = 16
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_ROWS, _SNAPSHOT, _CHANGES = "rows", "snapshot", "changes"
+# Followed by a number, the kind of a version that holds everything from that version on.
+_SINCE = "since"
 _CHANGE_FIELDS = (StructField("_removed", BooleanType()), StructField("_version", LongType()))
 
 
 class _StoredTable:
     """The first write fixes a table's columns."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, max_pending_changes: int = MAX_PENDING_CHANGES):
         self.spark = spark
+        self.max_pending_changes = max_pending_changes
         self.folder = VersionedFolder(spark, location)
         self._schema: StructType | None = None
 
@@ -47,44 +55,58 @@ class _StoredTable:
         schema = StructType([*self._schema, *further_fields])
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
+    def _live_versions(self, before: int | None = None) -> list[Version]:
+        """The versions that no later one includes."""
+        live = []
+        for version in self.folder.versions(before):
+            live = [*(earlier for earlier in live if earlier.number < _first_included(version)), version]
+        return live
+
+    def _due_for_merging(self, live: list[Version]) -> list[Version]:
+        if len(live) <= self.max_pending_changes:
+            return []
+        sizes = [filesystem.size_of(self.spark, version.path) for version in live]
+        first = len(live) // 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return live[first:]
+
 
 class GrowingTable(_StoredTable):
     """A table to which rows are only added."""
 
     def read(self) -> DataFrame:
-        return self._read(self.folder.versions())
+        return self._read(self._live_versions())
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add the rows as ``version`` unless that is stored already, and return what is stored under it."""
         if version >= self.folder.next_number():
-            self._write(rows, "rows", version)
-        return self._read(self.folder.versions(before=version + 1)[-1:])
+            if len(due := self._due_for_merging(self._live_versions())) > 1:
+                self._write(self._read(due), f"{_SINCE}{_first_included(due[0])}", due[-1].number)
+            self._write(rows, _ROWS, version)
+        return self._read([own for own in self.folder.versions(before=version + 1) if own.kind == _ROWS][-1:])
 
 
 class KeyedTable(_StoredTable):
     """A table in which an upsert replaces all rows of the keys that it names. Null is a key value.
 
-    An upsert writes only its own rows, and reading lays them over the last snapshot. After
-    ``max_pending_changes`` upserts the next one writes a new snapshot, which keeps reading cheap.
+    An upsert writes only its own rows, and reading lays them over the last snapshot.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, key: Sequence[str], max_pending_changes: int = MAX_PENDING_CHANGES
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, max_pending_changes)
         self.key = key
-        self.max_pending_changes = max_pending_changes
 
-    def read(self, before: int | None = None) -> DataFrame:
-        live = self._live_versions(before)
-        snapshot = self._read(live[:1])
+    def read(self, before: int | None = None, only: KeySet | None = None) -> DataFrame:
+        """The table, or ``only`` some of it, chosen by columns that no upsert changes and no removal lacks."""
+        live, restrict = self._live_versions(before), only.restrict if only else lambda rows: rows
+        snapshot = restrict(self._read(live[:1]))
         if len(live) == 1:
             return snapshot
-        changes = self._read(live[1:], *_CHANGE_FIELDS)
-        if len(live) > 2:
-            recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_recency", recency).where("_recency = 1")
-        return self._overlay(snapshot, changes)
+        changes = restrict(self._read(live[1:], *_CHANGE_FIELDS))
+        return self._overlay(snapshot, self._latest(changes) if len(live) > 2 else changes)
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed_keys: DataFrame | None = None) -> None:
         """Store ``rows`` in place of their keys' earlier rows, and drop those ``removed_keys`` that got none."""
@@ -95,30 +117,39 @@ class KeyedTable(_StoredTable):
         changes = rows.withColumn("_removed", F.lit(False))
         if removed_keys is not None:
             changes = union_all([changes, removed_keys.select(*self.key, F.lit(True).alias("_removed"))])
+        changes = changes.withColumn("_version", F.lit(number).cast("long"))
 
         live = self._live_versions()
+        due = self._due_for_merging(live)
         if not live:
             self._write(rows, _SNAPSHOT, number)
-        elif len(live) > self.max_pending_changes:
+        elif due == live:
             self._write(self._overlay(self.read(), stage(changes, "changes")), _SNAPSHOT, number)
+        elif due:
+            merged = self._latest(self._read(due, *_CHANGE_FIELDS).unionByName(changes))
+            self._write(merged, f"{_SINCE}{_first_included(due[0])}", number)
         else:
-            self._write(changes.withColumn("_version", F.lit(number).cast("long")), _CHANGES, number)
+            self._write(changes, _CHANGES, number)
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Upsert only those keys whose rows differ from the stored ones."""
         if self.exists():
-            stored = null_safe_join(self.read(), rows.select(*self.key), self.key, "left_semi")
+            stored = self.read(only=KeySet.of(rows, self.key))
             signed = rows.withColumn("_sign", F.lit(1)).unionByName(stored.withColumn("_sign", F.lit(-1)))
             differences = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
             rows = null_safe_join(rows, differences.select(*self.key), self.key, "left_semi")
         self.upsert(rows, version)
 
-    def _live_versions(self, before: int | None = None) -> list[Version]:
-        """The last snapshot, followed by the changes made since."""
-        versions = self.folder.versions(before)
-        start = max((index for index, version in enumerate(versions) if version.kind == _SNAPSHOT), default=0)
-        return versions[start:]
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
     def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = null_safe_join(table, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changes.where(~F.col("_removed")).select(*table.columns))
+
+
+def _first_included(version: Version) -> int:
+    if version.kind == _SNAPSHOT:
+        return 0
+    return int(version.kind.removeprefix(_SINCE)) if version.kind.startswith(_SINCE) else version.number

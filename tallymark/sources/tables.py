@@ -1,8 +1,8 @@
 """The source tables of a data folder, where each is the Parquet file or folder ``<name>.parquet``."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +20,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-@dataclass(frozen=True)
 class Exports:
-    """The three raw exports that a reconciliation starts from, untouched and with their repeats."""
+    """The three raw exports that a reconciliation starts from, untouched and with their repeats.
 
-    payment_batches: DataFrame
-    receipts: DataFrame
-    gateway_mapping: DataFrame
+    ``read`` gives an export by its table name. It is asked only for those that a job uses.
+    """
 
-    @classmethod
-    def load(cls, read: Callable[[str], DataFrame]) -> "Exports":
-        """Take each export from a function of its table name."""
-        return cls(*map(read, EXPORT_TABLES))
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self.table = cache(read)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Exports":
-        return cls.load(lambda name: read_table(spark, data_dir, name))
+        return cls(lambda name: read_table(spark, data_dir, name))
+
+    @property
+    def payment_batches(self) -> DataFrame:
+        return self.table("raw_payment_batches")
+
+    @property
+    def receipts(self) -> DataFrame:
+        return self.table("raw_receipts")
+
+    @property
+    def gateway_mapping(self) -> DataFrame:
+        return self.table("raw_gateway_reference_mapping")
 
     @property
     def spark(self) -> SparkSession:
-        return self.payment_batches.sparkSession
+        return self.receipts.sparkSession
 
     def by_name(self) -> dict[str, DataFrame]:
-        return dict(zip(EXPORT_TABLES, (self.payment_batches, self.receipts, self.gateway_mapping)))
+        return {name: self.table(name) for name in EXPORT_TABLES}
 
     def known_by(self, cutoff: date) -> "Exports":
         """What had been exported up to and including a day."""
-        return Exports.load(lambda name: self.by_name()[name].where(F.col("export_date") <= cutoff))
+        return Exports(lambda name: self.table(name).where(F.col("export_date") <= cutoff))

@@ -37,6 +37,8 @@ def tangled(tmp_path_factory) -> Sample:
 @pytest.fixture(scope="session")
 def realistic() -> Sample:
     """The supplied tables, with some 15,000 lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Sample(str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
 
 

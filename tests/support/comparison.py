@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallymark import definitions
 from tallymark.sources.schemas import TABLES
+from tests.support.tables import day
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -56,5 +59,17 @@ def assert_same(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
         assert row == tuple(pytest.approx(v, rel=1e-9, abs=1e-6) if isinstance(v, float) else v for v in other)
 
 
+def assert_table(actual: DataFrame, expected: str) -> None:
+    """The rows of a table written out with bars under its column names, in any order."""
+    columns, *wanted = (tuple(cell.strip() for cell in row.split("|")) for row in expected.strip().splitlines())
+    assert sorted(tuple(map(_as_written, row)) for row in actual.select(*columns).collect()) == sorted(wanted)
+
+
+def _as_written(value) -> str:
+    if isinstance(value, date):
+        return str((value - day(0)).days)
+    return "-" if value is None else f"{value.normalize():f}" if isinstance(value, Decimal) else str(value)
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])

@@ -86,6 +86,16 @@ def entry(gateway_token, reservation: int | None, market="GB", exported=0, **col
     }
 
 
+def transfer(number: int, amount, customer=None, batch=None, on=0) -> dict:
+    return {
+        "lump_sum_id": number,
+        "received_date": day(on),
+        "customer_number": customer,
+        "payment_batch_id": batch,
+        "amount": money(amount),
+    }
+
+
 @dataclass
 class Tables:
     lines: list[dict] = field(default_factory=list)
@@ -94,6 +104,8 @@ class Tables:
     notes: list[dict] = field(default_factory=list)
     updates: list[dict] = field(default_factory=list)
     file_lines: list[dict] = field(default_factory=list)
+    adjustments: list[dict] = field(default_factory=list)
+    transfers: list[dict] = field(default_factory=list)
     rules: Rules = field(default_factory=lambda: STANDARD_RULES)
 
     def write(self, folder: Path) -> str:
@@ -104,6 +116,8 @@ class Tables:
         add_file(folder, "review_notes", self.notes)
         add_file(folder, "mapping_updates", self.updates)
         add_file(folder, "receipt_file_lines", self.file_lines)
+        add_file(folder, "operational_adjustments", self.adjustments)
+        add_file(folder, "lump_sum_receipts", self.transfers)
         return self.deliver(folder)
 
     def deliver(self, folder: Path) -> str:

@@ -31,6 +31,7 @@ def tangled_tables(seed: int, size: int = 400, references: int = 14, days: int =
         notes=[generator.note(number, lines) for number in range(size)],
         updates=[generator.update(number) for number in range(references)],
         file_lines=[generator.file_line(number, receipts) for number in range(size // 4)],
+        adjustments=generator.with_copies([generator.adjustment(number, lines) for number in range(size)]),
     )
 
 
@@ -117,6 +118,16 @@ class _Generator(Random):
             "decision": self.often("WRITE_OFF", "AWAIT_RECEIPT", "REVERSE_LINE", null=0.3),
         }
 
+    def adjustment(self, number: int, lines: list[dict]) -> dict:
+        return {
+            "adjustment_id": number,
+            "payment_batch_line_id": self.often(self.choice(lines[:80])["payment_batch_line_id"]),
+            "adjustment_type": self.often("WRITE_OFF", "WRITE_OFF", " reversal ", "CORRECTION", "GOODWILL"),
+            "amount": money(self.often(-100, -55, -45, -10, 0, 10, 55, 100)),
+            "effective_date": day(self.often(0, 1, 30, 31)),
+            "approved_by": self.often("finance", "finance", "finance", " "),
+        }
+
     def update(self, number: int) -> dict:
         return {
             "update_id": number,

@@ -8,6 +8,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tallymark.catalogue import all_queries
+from tallymark.operators.key_sets import KeySet
+from tallymark.operators.limits import BROADCAST_KEYS
 from tallymark.sources.catalog import Dataset
 from tallymark.sources.csv_files import read_csv, read_export, write_and_read_csv
 from tallymark.sources.rules import MAX_RULES, Rules
@@ -15,7 +18,7 @@ from tallymark.sources.schemas import GATEWAY_MAPPING_ENTRY
 from tallymark.sources.stored import GrowingTable, KeyedTable
 from tallymark.sources.versions import VersionedFolder
 from tests.support.comparison import rows
-from tests.support.tables import Tables, day, money
+from tests.support.tables import ONLINE, Tables, add_file, day, money, receipt, token
 
 PAIR = "k string, v int"
 
@@ -84,6 +87,41 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
     assert rows(table.read(before=1)) == {("a", 1): 2, ("b", 1): 1, (None, 1): 1}
 
 
+def test_small_changes_are_merged_without_rewriting_a_long_history(spark, tmp_path):
+    history = spark.range(50_000).selectExpr("CAST(id AS string) AS k", "0 AS v")
+    keyed, growing = KeyedTable(spark, str(tmp_path / "keyed"), ["k"], 2), GrowingTable(spark, str(tmp_path / "grown"), 2)
+    keyed.upsert(history)
+    growing.append(history, 0)
+    for version in range(1, 6):
+        change = spark.sql(f"SELECT '{version % 2}' AS k, {version} AS v")
+        keyed.upsert(change, removed_keys=spark.sql(f"SELECT '{version + 1}' AS k"))
+        assert rows(growing.append(change, version)) == rows(change)
+
+    assert rows(keyed.read().where("length(k) = 1")) == dict.fromkeys(zip("01789", [4, 5, 0, 0, 0]), 1)
+    assert rows(growing.read(), "v") == {(0,): 50_000, **{(version,): 1 for version in range(1, 6)}}
+    for table in (keyed, growing):
+        folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+        assert len(folders) <= 3 and min(folders).startswith("0000000000")
+
+
+def test_looking_up_a_few_keys_shuffles_no_history(spark, tmp_path, configure):
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    table.upsert(spark.range(1_000).selectExpr("nullif(CAST(id AS string), '0') AS k", "0 AS v"))
+    wanted = spark.createDataFrame([("7", 0), (None, 0), ("absent", 0)], PAIR)
+    found = table.read(only=KeySet.of(wanted, ["k"]))
+
+    assert rows(found) == {("7", 0): 1, (None, 0): 1}
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    configure({BROADCAST_KEYS.setting: 2})
+    assert rows(table.read(only=KeySet.of(wanted, ["k"]))) == rows(found)
+
+
+def test_a_job_opens_only_the_tables_that_it_uses(spark, tmp_path):
+    add_file(tmp_path, "raw_receipts", [receipt("R", token(1), channel=ONLINE)])
+    add_file(tmp_path, "raw_gateway_reference_mapping", [])
+    assert all_queries()["missing_gateway_mappings"](spark, str(tmp_path)).count() == 1
+
+
 def test_a_merge_writes_only_what_differs(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     stored = [("same", None), ("changed", 1), ("fewer", 1), ("fewer", 1), ("absent", 1)]
@@ -118,4 +156,4 @@ def test_replacing_a_table_deletes_no_files(spark, tmp_path):
 def test_an_oversized_rule_table_is_refused(spark, tmp_path):
     folder = Tables(rules=Rules(date_windows={str(number): 1 for number in range(MAX_RULES + 1)})).write(tmp_path)
     with pytest.raises(ValueError, match="one row per channel_type"):
-        Rules.from_folder(spark, folder)
+        Rules.from_folder(spark, folder).date_window()
