@@ -80,12 +80,12 @@ def amount_variance_review(spark: SparkSession, data_dir: str, rounding: Decimal
 def refund_fee_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund net of a cancellation fee, checked against the lines that should explain it."""
     cascade = Reconciliation.from_folder(spark, data_dir).cascade
-    return receipt_reviews.confirm_refund_fees(cascade.receipts, cascade.fee_pairs, cascade.rules)
+    return receipt_reviews.confirm_refund_fees(cascade.receipts, cascade.cancellations.support(), cascade.rules)
 
 
 def reused_receipt_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt lines that the matching stages used more than once."""
-    return receipt_reviews.reused_receipts(Reconciliation.from_folder(spark, data_dir).outcomes)
+    return receipt_reviews.reused_receipts(Reconciliation.from_folder(spark, data_dir).cascade.receipt_support())
 
 
 # Sources

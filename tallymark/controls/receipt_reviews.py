@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import AMOUNT, or_zero, total, total_where
+from tallymark.functions.weights import weighted_count
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import has_status
 from tallymark.operators.joins import lacking_keys, splittable_join
@@ -90,12 +91,12 @@ def explain_variances(variance_matches: DataFrame, rules: Rules, rounding: Decim
     )
 
 
-def confirm_refund_fees(receipts: DataFrame, fee_pairs: DataFrame, rules: Rules) -> DataFrame:
+def confirm_refund_fees(receipts: DataFrame, fee_support: DataFrame, rules: Rules) -> DataFrame:
     """Check each refund that the provider marked as net of a fee against the lines that should explain it."""
     marked = receipts.where(F.col("receipt_exception_type") == ExceptionType.REFUND_WITH_FEE)
     shown = (RECEIPT_ID, "receipt_ref", "market_code", "gross_amount")
     refunds = marked.groupBy(*shown).agg(F.count("reservation_ref").alias("reservations"))
-    pair_counts = fee_pairs.groupBy(RECEIPT_ID).agg(F.count("*").alias("pair_count"))
+    pair_counts = fee_support.groupBy(RECEIPT_ID).agg(_in_pairs(weighted_count()).alias("pair_count"))
     fee = rules.cancellation_fee()
     finding = (
         F.when(F.col("pair_count") == 1, "CONFIRMED")
@@ -113,27 +114,30 @@ def confirm_refund_fees(receipts: DataFrame, fee_pairs: DataFrame, rules: Rules)
     )
 
 
-def reused_receipts(outcomes: DataFrame) -> DataFrame:
+def reused_receipts(support: DataFrame) -> DataFrame:
     """Receipt lines that several matches rely on, with the money claimed beyond what they carry."""
     receipt = (RECEIPT_ID, "receipt_ref", "market_code", "gross_amount")
-    links = outcomes.where(F.isnotnull(RECEIPT_ID)).withColumnRenamed("receipt_amount", "gross_amount")
+    links = support.withColumnRenamed("receipt_amount", "gross_amount")
     # An exact match is one-to-one, so only a receipt line of a later stage can have a second use.
     later_stage = links.where(has_status(Status.CANCELLATION_FEE, Status.AMOUNT_VARIANCE)).select(RECEIPT_ID).distinct()
     suspects = splittable_join(links, later_stage, [RECEIPT_ID], "left_semi")
 
-    per_line = suspects.groupBy(*receipt, LINE_ID, "line_total", "match_status").agg(F.count("*").alias("links"))
-    fee_legs = F.sum(F.when(has_status(Status.CANCELLATION_FEE), F.col("links")).otherwise(0))
-    uses = per_line.groupBy(*receipt).agg(
+    uses = suspects.groupBy(*receipt).agg(
         F.count_if(has_status(Status.MATCH, Status.REJECTED)).alias("exact_uses"),
-        (fee_legs / 2).cast("bigint").alias("fee_pair_uses"),
+        _in_pairs(weighted_count(has_status(Status.CANCELLATION_FEE))).alias("fee_pair_uses"),
         F.count_if(has_status(Status.AMOUNT_VARIANCE)).alias("variance_uses"),
-        F.count("*").alias("linked_line_count"),
+        F.sum("line_count").alias("linked_line_count"),
         total("line_total").alias("claimed_amount"),
     )
     reused = uses.where("exact_uses + fee_pair_uses + variance_uses > 1")
     return reused.withColumn("excess_amount", F.col("claimed_amount") - F.col("gross_amount"))
 
 
+def _in_pairs(links: Column) -> Column:
+    """A cancellation pair has two links, its refund's and its fee's."""
+    return F.call_function("div", links, F.lit(2))
+
+
 def _by_booking_reference(records: DataFrame) -> DataFrame:
     """Invoices and reservations name a booking; an acquirer reference names only one card transaction."""
     return by_reference(records).where(F.col("reference_kind") != ACQUIRER)

@@ -3,27 +3,28 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.controls.open_items import aging_queue
-from tallymark.functions.money import total_or_zero
+from tallymark.functions.money import total, total_or_zero
 from tallymark.jobs.intake import FACT_TABLES, Intake
 from tallymark.jobs.publishing import write_each
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import as_reconciled_lines, is_open, with_batch_total
 from tallymark.operators.concurrency import concurrently
+from tallymark.operators.key_sets import KeySet
 from tallymark.operators.rows import union_all
 from tallymark.operators.staging import scratch_scope, stage, stage_together
 from tallymark.parsing import receipt_lines
 from tallymark.plans.cascade import Cascade
 from tallymark.plans.scope import HANDLES, Scope
-from tallymark.reports import batches, receipts
+from tallymark.reports import receipts
 from tallymark.sources.rules import Rules
 from tallymark.sources.stored import KeyedTable
 from tallymark.sources.tables import Exports
 from tallymark.sources.versions import Version, VersionedFolder
-from tallymark.vocabulary import Queue
+from tallymark.vocabulary import Queue, Status
 
 
 class MissingEvidence(RuntimeError):
@@ -44,6 +45,7 @@ class DailyCycle:
         results = f"{location}/results/{rules.fingerprint()}"
         self.outcomes = KeyedTable(spark, f"{results}/lines", [LINE_ID])
         self.receipt_lines = KeyedTable(spark, f"{results}/receipt_lines", [RECEIPT_ID])
+        self.batches = KeyedTable(spark, f"{results}/batches", ["payment_batch_id"])
         self.publications = VersionedFolder(spark, f"{location}/published")
 
     def run(self, exports: Exports, notes: DataFrame, run_date: date, as_of: date | None = None) -> DataFrame:
@@ -58,9 +60,9 @@ class DailyCycle:
             return self._publish(notes, as_of or run_date)["summary"]
 
     def reconciled_lines(self) -> DataFrame:
-        """The stored lines in their published form. Batch totals move with every line, so they aren't stored."""
-        outcomes = self.outcomes.read()
-        return self._in_published_form(outcomes, outcomes)
+        """The stored lines in their published form. A batch's total moves with every line, so it is kept apart."""
+        totalled = with_batch_total(self.outcomes.read(), self.batches.read())
+        return as_reconciled_lines(totalled, self.intake.read("raw_payment_batches"))
 
     def published(self, name: str) -> DataFrame:
         """The last run's ``allocatable_batches``, ``aging_queue``, ``exception_review_queue`` or ``summary``."""
@@ -68,7 +70,8 @@ class DailyCycle:
 
     def _reconcile_pending_loads(self) -> None:
         loads = self.intake.folder.versions()
-        first_pending = min(self.outcomes.folder.next_number(), self.receipt_lines.folder.next_number())
+        # The figures of the batches are committed last.
+        first_pending = self.batches.folder.next_number()
         pending = [load for load in loads if load.number >= first_pending]
         if not pending:
             return
@@ -76,9 +79,11 @@ class DailyCycle:
         cascade = self._cascade(scope)
         results = {
             self.outcomes: cascade.outcomes,
-            self.receipt_lines: receipts.with_links(cascade.receipts, cascade.outcomes),
+            self.receipt_lines: receipts.with_links(cascade.receipts, cascade.receipt_support("payment_batch_id")),
         }
         concurrently(self.spark, [partial(table.merge, rows, loads[-1].number) for table, rows in results.items()])
+        touched = None if pending == loads else KeySet.of(cascade.lines, self.batches.key)
+        self.batches.upsert(_batch_figures(self.outcomes.read(only=touched)), loads[-1].number)
 
     def _handles(self, loads: list[Version]) -> DataFrame:
         return union_all(self.intake.read(table, loads).select(HANDLES) for table in FACT_TABLES)
@@ -95,33 +100,45 @@ class DailyCycle:
             raise MissingEvidence(f"Line {unsupported[LINE_ID]} is ready for allocation without a receipt line.")
 
     def _publish(self, notes: DataFrame, as_of: date) -> dict[str, DataFrame]:
-        outcomes = self.outcomes.read()
-        backlog = stage(outcomes.where(F.col("workflow_queue") != Queue.READY), "backlog")
+        backlog = stage(self.outcomes.read().where(F.col("workflow_queue") != Queue.READY), "backlog")
         to_review = backlog.where(F.col("workflow_queue").isin(Queue.REVIEW, Queue.REJECTED))
+        texts = KeySet.of(to_review, [LINE_ID]).restrict(self.intake.read("raw_payment_batches"))
+        batches = self.batches.read()
         lists = {
-            "allocatable_batches": batches.allocatable(outcomes),
+            "allocatable_batches": batches.where("is_ready").drop("is_ready", "statuses"),
             "aging_queue": aging_queue(backlog.where(is_open()), notes, as_of),
-            "exception_review_queue": self._in_published_form(to_review, outcomes),
-            "summary": summary(outcomes, self.receipt_lines.read()),
+            "exception_review_queue": as_reconciled_lines(with_batch_total(to_review, batches), texts),
+            "summary": _summary(batches, self.receipt_lines.read()),
         }
         with self.publications.publish() as folder:
             return write_each(self.spark, lists, folder)
 
-    def _in_published_form(self, rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-        return as_reconciled_lines(with_batch_total(rows, outcomes), self.intake.read("raw_payment_batches"))
 
+def _batch_figures(outcomes: DataFrame) -> DataFrame:
+    """All that the published lists need to know of a batch, so that they needn't go through its lines again."""
+    statuses = outcomes.groupBy("payment_batch_id", F.col("match_status").alias("status")).agg(
+        F.min("transaction_date").alias("transaction_date"),
+        F.count("*").alias("row_count"),
+        F.count(RECEIPT_ID).alias("linked_count"),
+        F.sum("line_total").alias("amount"),
+        F.count_distinct("receipt_ref").alias("receipts"),
+    )
+    is_match = F.col("status") == Status.MATCH
+    return statuses.groupBy("payment_batch_id").agg(
+        F.min("transaction_date").alias("transaction_date"),
+        F.sum("row_count").alias("line_count"),
+        total("amount").alias("payment_batch_total"),
+        F.sum(F.when(is_match, F.col("receipts"))).alias("receipt_count"),
+        F.every(is_match).alias("is_ready"),
+        F.collect_list(F.struct("status", "row_count", "linked_count", "amount")).alias("statuses"),
+    )
 
-def summary(outcomes: DataFrame, linked_receipts: DataFrame) -> DataFrame:
-    """Rows, linked rows and amounts: of batch lines by status, and of receipt lines by exception type."""
-
-    def figures(source: str, rows: DataFrame, status: str, is_linked: Column, amount: str) -> DataFrame:
-        return rows.groupBy(F.lit(source).alias("source"), F.col(status).alias("status")).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_linked).alias("linked_count"),
-            total_or_zero(amount).alias("amount"),
-        )
 
-    has_links = F.col("linked_payment_batch_line_count") > 0
-    return figures("PAYMENT_BATCH", outcomes, "match_status", F.isnotnull(RECEIPT_ID), "line_total").unionByName(
-        figures("RECEIPT", linked_receipts, "receipt_exception_type", has_links, "gross_amount")
+def _summary(batches: DataFrame, linked_receipts: DataFrame) -> DataFrame:
+    """Rows, linked rows and amounts: of batch lines by status, and of receipt lines by exception type."""
+    is_linked = (F.col("linked_payment_batch_line_count") > 0).cast("int")
+    parts = batches.select(F.lit("PAYMENT_BATCH").alias("source"), F.inline("statuses")).union(
+        linked_receipts.select(F.lit("RECEIPT"), "receipt_exception_type", F.lit(1), is_linked, "gross_amount")
     )
+    counts = (F.sum(name).alias(name) for name in ("row_count", "linked_count"))
+    return parts.groupBy("source", "status").agg(*counts, total_or_zero("amount").alias("amount"))

@@ -5,19 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import Join, splittable_join
 from tallymark.sources.rules import Rules
 
 _WINDOWS_PER_BLOCK = 8
 
 
-def join_within_window(lines: DataFrame, receipts: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
+def join_within_window(
+    lines: DataFrame, receipts: DataFrame, keys: Sequence[str], rules: Rules, join: Join = splittable_join
+) -> DataFrame:
     """``join_within_days`` by the rule of each line's channel. A line without a rule pairs with nothing."""
-    return join_within_days(lines, receipts, keys, rules.date_window(), max([0, *rules.date_windows.values()]))
+    return join_within_days(lines, receipts, keys, rules.date_window(), max([0, *rules.date_windows.values()]), join)
 
 
 def join_within_days(
-    lines: DataFrame, receipts: DataFrame, keys: Sequence[str], days: Column, most_days: int
+    lines: DataFrame,
+    receipts: DataFrame,
+    keys: Sequence[str],
+    days: Column,
+    most_days: int,
+    join: Join = splittable_join,
 ) -> DataFrame:
     """Pair rows with equal ``keys`` whose ``transaction_date`` and ``receipt_date`` are at most ``days`` apart.
 
@@ -34,7 +41,7 @@ def join_within_days(
     reaching = reaching.withColumn("_block", F.explode(F.sequence(block(day - window), block(day + window))))
     placed = receipts.withColumn("_block", block(F.unix_date("receipt_date")))
 
-    pairs = splittable_join(reaching, placed, [*keys, "_block"])
+    pairs = join(reaching, placed, [*keys, "_block"])
     pairs = pairs.withColumn("day_gap", F.abs(F.datediff("receipt_date", "transaction_date")))
     return pairs.where(F.col("day_gap") <= window).drop("_window", "_block")
 

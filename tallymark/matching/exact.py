@@ -12,7 +12,7 @@ from tallymark.matching.choice import mutual_first_choices, shortlists
 from tallymark.matching.date_window import join_within_window, with_receipt_days
 from tallymark.matching.links import as_evidence
 from tallymark.operators.hot_keys import HotKeys
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import spreading_join
 from tallymark.parsing.receipt_lines import is_online
 from tallymark.parsing.references import ACQUIRER, INVOICE, REFERENCE_KEY, by_reference
 from tallymark.sources.rules import Rules
@@ -54,13 +54,13 @@ def candidates(lines: DataFrame, receipts: DataFrame, rules: Rules, crowded: Hot
     """Every line with each receipt line and rule that it could match by.
 
     Lines of a crowded reference first look up the days that have receipts, so that they are compared
-    only with receipts that do pair.
+    only with receipts that do pair, and these pairs are spread over the tasks.
     """
     lines, receipts = keyed_lines(lines), keyed_receipts(receipts).distinct()
     pairs = join_within_window(crowded.ordinary(lines), crowded.ordinary(receipts), MATCH_KEY, rules)
     if crowded:
         visits = with_receipt_days(crowded.hot(lines), crowded.hot(receipts), MATCH_KEY, rules)
-        pairs = pairs.unionByName(splittable_join(visits, crowded.hot(receipts), [*MATCH_KEY, "receipt_date"]))
+        pairs = pairs.unionByName(spreading_join(visits, crowded.hot(receipts), [*MATCH_KEY, "receipt_date"]))
     return pairs.select("*", rule_name())
 
 

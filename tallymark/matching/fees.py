@@ -1,67 +1,151 @@
 """Cancellations: a refund line and a fee line of one booking that together explain one net online receipt.
 
-Dates don't matter, and every combination counts. Only ``pairs`` lists them; which lines and receipt
-lines take part in any is found without doing so.
+Dates don't matter, and every combination counts, so a booking's pairs grow with the cube of its size. Only ``pairs``
+lists them. All else is counted from *claims*: a claim is the equal refunds of one booking, with the numbers of fee
+lines and of receipt lines that they pair with.
 """
 
+import math
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import AMOUNT
+from tallymark.functions.weights import WEIGHT
 from tallymark.matching.links import EVIDENCE_COLUMNS, LINE_ID, LINK_COLUMNS, RECEIPT_ID, as_evidence
-from tallymark.operators.joins import having_keys, splittable_join
-from tallymark.operators.rows import first_per_group, union_all
+from tallymark.operators.hot_keys import HotKeys
+from tallymark.operators.joins import Join, having_keys, splittable_join, spreading_join
+from tallymark.operators.limits import PAIRS_PER_KEY
+from tallymark.operators.staging import stage
 from tallymark.parsing.receipt_lines import is_online, is_rejected
 from tallymark.sources.rules import Rules
 from tallymark.vocabulary import Channel, MatchRule
 
 _BOOKING = ("reservation_ref", "market_code", "payment_batch_id")
+_EQUAL_LINES = (*_BOOKING, "line_total")
 _SETTLEMENT = ("reservation_ref", "market_code", "receipt_amount")
 _RECEIPT = (RECEIPT_ID, "receipt_ref", "receipt_date")
 _RECEIPT_CLASSES = ("transaction_status", "receipt_exception_type", "reference_resolution_method")
 
 
-def first_links(open_lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
-    """One link for each line that is in any pair, to the smallest of its receipt lines."""
-    fee_lines = _fee_lines(open_lines, rules)
-    leading = first_per_group(_settlements(receipts, rules), _SETTLEMENT, [RECEIPT_ID])
-    settled = splittable_join(_refunds(open_lines, rules), leading, _SETTLEMENT)
-    legs = [
-        having_keys(settled, fee_lines, _BOOKING),
-        splittable_join(fee_lines, first_per_group(settled, _BOOKING, [RECEIPT_ID]), _BOOKING),
-    ]
-    line_id = F.coalesce("fee_line_id", "refund_line_id").alias(LINE_ID)
-    return union_all(legs).select(line_id, *EVIDENCE_COLUMNS, F.lit(MatchRule.CANCELLATION_FEE).alias("match_rule"))
-
-
-def paired_receipts(fee_linked_lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
-    """The ids of the receipt lines that are in any pair, given the lines that carry their first link."""
-    return having_keys(_settlements(receipts, rules), fee_linked_lines, _SETTLEMENT).select(RECEIPT_ID)
-
-
-def pairs(open_lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
-    """Every combination of a refund line, a fee line and a receipt line over their sum.
-
-    Refunds without a fee line are removed before they meet the receipts, so that no intermediate
-    result is larger than the answer.
-    """
-    fee_lines = _fee_lines(open_lines, rules)
-    cancelled = having_keys(_refunds(open_lines, rules), fee_lines, _BOOKING)
-    settled = splittable_join(cancelled, _settlements(receipts, rules), _SETTLEMENT)
-    combinations = splittable_join(settled, fee_lines, _BOOKING)
-    return combinations.withColumnRenamed("receipt_status", "transaction_status").select(
-        "refund_line_id",
-        "fee_line_id",
-        "payment_batch_id",
-        "payment_batch_date",
-        "market_code",
-        "reservation_ref",
-        "refund_amount",
-        rules.cancellation_fee().alias("fee_amount"),
-        F.col("receipt_amount").alias("expected_receipt_amount"),
-        *_RECEIPT,
-        *_RECEIPT_CLASSES,
-    )
+@dataclass(frozen=True)
+class Cancellations:
+    """The claims among some open lines. ``join`` is the one that suits pairs of lines and receipts here."""
+
+    open_lines: DataFrame
+    settlements: DataFrame
+    claims: DataFrame
+    join: Join
+
+    @classmethod
+    def among(cls, open_lines: DataFrame, receipts: DataFrame, rules: Rules, crowded: HotKeys) -> "Cancellations":
+        fee, amount = rules.cancellation_fee(), F.col("line_total")
+        # A refund plus the fee is less than the fee, which rules out most receipts before any shuffle.
+        possible = receipts.where(is_online() & ~is_rejected() & (F.col("gross_amount") < fee))
+        settlements = as_evidence(possible, "reservation_ref", "market_code")
+        paid = settlements.groupBy(*_SETTLEMENT).agg(
+            F.count("*").alias("receipt_lines"), F.min(F.struct(*EVIDENCE_COLUMNS)).alias("first")
+        )
+        fees = open_lines.where(amount == fee).groupBy(*_BOOKING, amount.alias("fee_amount"))
+        refunds = open_lines.where(amount < 0).groupBy(*_BOOKING, amount.alias("refund_amount"))
+        cancelled = splittable_join(
+            refunds.agg(F.count("*").alias("refund_lines")), fees.agg(F.count("*").alias("fee_lines")), _BOOKING
+        ).withColumn("receipt_amount", (F.col("refund_amount") + F.col("fee_amount")).try_cast(AMOUNT))
+        claims = stage(splittable_join(cancelled, paid, _SETTLEMENT), "claims")
+        return cls(open_lines, settlements, claims, spreading_join if crowded else splittable_join)
+
+    @cached_property
+    def are_prolific(self) -> bool:
+        """Whether a line is in very many pairs. If none is, lists stay in proportion to their input."""
+        most = math.isqrt(PAIRS_PER_KEY.of(self.claims))
+        return not self._weights().where(F.col(WEIGHT) > most).isEmpty()
+
+    def first_links(self) -> DataFrame:
+        """Every open line once. One that is in a pair has the link to its smallest receipt line, and its weight."""
+        links = _with_rule(self._weights().select(*_EQUAL_LINES, "first.*", WEIGHT))
+        return splittable_join(self.open_lines, links, _EQUAL_LINES, "left", scatter_nulls_by=LINE_ID)
+
+    def distinct_links(self) -> DataFrame:
+        """Each line once with each receipt line that it is in any pair with."""
+        amounts = self._legs().select(*_EQUAL_LINES, "receipt_amount").distinct()
+        expecting = stage(self.join(self.open_lines, amounts, _EQUAL_LINES), "expecting-lines")
+        return _with_rule(self.join(expecting, self.settlements, _SETTLEMENT))
+
+    def receipt_shares(self, linked_lines: DataFrame) -> DataFrame:
+        """The equal ones of the ``linked_lines`` of a channel, once per ``receipt_ref``, with their weight there."""
+        cells = linked_lines.groupBy(*_EQUAL_LINES, "channel_type").agg(
+            F.count("*").alias("lines"), F.min("transaction_date").alias("transaction_date")
+        )
+        expecting = splittable_join(cells, self._legs().drop("receipt_lines", "first"), _EQUAL_LINES)
+        paid = self.settlements.groupBy(*_SETTLEMENT, "receipt_ref").agg(F.count("*").alias("receipt_lines"))
+        return self.join(expecting, paid, _SETTLEMENT).withColumn(WEIGHT, F.expr("lines * partners * receipt_lines"))
+
+    def support(self, *by: str) -> DataFrame:
+        """What rests on each receipt line, per reservation and ``by`` columns of the booking.
+
+        ``line_count`` and ``line_total`` count each line once; the weight and ``amount`` once per pair.
+        """
+        pairs = F.col("refund_lines") * F.col("fee_lines")
+        # Under a negative fee, the fee lines can be the refunds themselves.
+        other_fees = F.when(F.col("fee_amount") != F.col("refund_amount"), F.col("fee_lines")).otherwise(0)
+        claimed = self.claims.groupBy(*_SETTLEMENT, *by).agg(
+            F.sum(F.col("refund_lines") + other_fees).alias("line_count"),
+            F.sum(F.expr("refund_lines * refund_amount") + other_fees * F.col("fee_amount")).alias("line_total"),
+            F.sum(2 * pairs).alias(WEIGHT),
+            F.sum(pairs * F.col("receipt_amount")).alias("amount"),
+        )
+        return (self.join if by else splittable_join)(self.settlements, claimed, _SETTLEMENT)
+
+    def paired_receipts(self) -> DataFrame:
+        """The ids of the receipt lines that are in any pair."""
+        return having_keys(self.settlements, self.claims, _SETTLEMENT).select(RECEIPT_ID)
+
+    def ties(self) -> DataFrame:
+        """Pairs of ``payment_batch_id`` and ``receipt_ref`` that connect just what all pairs would connect."""
+        ends = self.claims.select(*_SETTLEMENT, "payment_batch_id").unionByName(
+            self.settlements.select(*_SETTLEMENT, "receipt_ref"), allowMissingColumns=True
+        )
+        names = ("payment_batch_id", "receipt_ref")
+        hubs = ends.groupBy(*_SETTLEMENT).agg(*(F.min(name).alias(f"first_{name}") for name in names)).dropna()
+        tied = splittable_join(ends, hubs, _SETTLEMENT)
+        return tied.select(*(F.coalesce(name, f"first_{name}").alias(name) for name in names))
+
+    def pairs(self) -> DataFrame:
+        """Every combination of a refund line, a fee line and a receipt line over their sum."""
+        lines, claims = self.open_lines.select(LINE_ID, *_EQUAL_LINES, "transaction_date"), self.claims.drop("first")
+        refunds = lines.toDF("refund_line_id", *_BOOKING, "refund_amount", "payment_batch_date")
+        fees = lines.drop("transaction_date").toDF("fee_line_id", *_BOOKING, "fee_amount")
+        join = spreading_join if self.are_prolific else splittable_join
+
+        cancelled = splittable_join(refunds.where("refund_amount < 0"), claims, [*_BOOKING, "refund_amount"])
+        combinations = join(join(cancelled, self.settlements, _SETTLEMENT), fees, [*_BOOKING, "fee_amount"])
+        return combinations.withColumnRenamed("receipt_status", "transaction_status").select(
+            "refund_line_id",
+            "fee_line_id",
+            "payment_batch_id",
+            "payment_batch_date",
+            "market_code",
+            "reservation_ref",
+            "refund_amount",
+            "fee_amount",
+            F.col("receipt_amount").alias("expected_receipt_amount"),
+            *_RECEIPT,
+            *_RECEIPT_CLASSES,
+        )
+
+    def _weights(self) -> DataFrame:
+        weight = F.sum(F.col("partners") * F.col("receipt_lines")).alias(WEIGHT)
+        return self._legs().groupBy(*_EQUAL_LINES).agg(F.min("first").alias("first"), weight)
+
+    def _legs(self) -> DataFrame:
+        """Each claim once for its refunds and once for its fee lines, with the number of ``partners`` of each."""
+        legs = [
+            F.struct(F.col(f"{own}_amount").alias("line_total"), F.col(f"{other}_lines").alias("partners"))
+            for own, other in (("refund", "fee"), ("fee", "refund"))
+        ]
+        return self.claims.select(*_BOOKING, "receipt_amount", "receipt_lines", "first", F.inline(F.array(*legs)))
 
 
 def matches(fee_pairs: DataFrame) -> DataFrame:
@@ -91,23 +175,5 @@ def links(fee_pairs: DataFrame) -> DataFrame:
     return matches(fee_pairs).withColumnRenamed("transaction_status", "receipt_status").select(*LINK_COLUMNS)
 
 
-def _fee_lines(open_lines: DataFrame, rules: Rules) -> DataFrame:
-    is_fee = F.col("line_total") == rules.cancellation_fee()
-    return open_lines.where(is_fee).select(*_BOOKING, F.col(LINE_ID).alias("fee_line_id"))
-
-
-def _refunds(open_lines: DataFrame, rules: Rules) -> DataFrame:
-    """Refund lines with the ``receipt_amount`` that they lead to once the fee is kept."""
-    return open_lines.where(F.col("line_total") < 0).select(
-        *_BOOKING,
-        F.col(LINE_ID).alias("refund_line_id"),
-        F.col("transaction_date").alias("payment_batch_date"),
-        F.col("line_total").alias("refund_amount"),
-        (F.col("line_total") + rules.cancellation_fee()).try_cast(AMOUNT).alias("receipt_amount"),
-    )
-
-
-def _settlements(receipts: DataFrame, rules: Rules) -> DataFrame:
-    """A refund plus the fee is less than the fee, which rules out most receipts before any shuffle."""
-    possible = is_online() & ~is_rejected() & (F.col("gross_amount") < rules.cancellation_fee())
-    return as_evidence(receipts.where(possible), "reservation_ref", "market_code")
+def _with_rule(links: DataFrame) -> DataFrame:
+    return links.withColumn("match_rule", F.lit(MatchRule.CANCELLATION_FEE))

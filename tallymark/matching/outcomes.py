@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.money import total
 from tallymark.functions.text import translate
+from tallymark.functions.weights import weighted_total
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.joins import null_safe_join, splittable_join
-from tallymark.parsing.batch_lines import DETAIL_COLUMNS, details, parse_status, primary_reference
+from tallymark.parsing.batch_lines import DETAIL_COLUMNS, normalise, parse_status, primary_reference
 from tallymark.sources.schemas import PAYMENT_BATCH_LINE
 from tallymark.vocabulary import ExceptionType, MatchRule, ProviderStatus, Queue, Status
 
@@ -87,13 +87,21 @@ def with_routing(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_batch_total(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add the total of each row's whole batch. An aggregate, unlike a window, spreads a huge batch over tasks."""
-    totals = outcomes.groupBy("payment_batch_id").agg(total("line_total").alias("payment_batch_total"))
-    return null_safe_join(rows, totals, ["payment_batch_id"], "left")
+def batch_totals(weighted_lines: DataFrame) -> DataFrame:
+    """The total of each whole batch. An aggregate, unlike a window, spreads a huge batch over tasks."""
+    return weighted_lines.groupBy("payment_batch_id").agg(weighted_total("line_total").alias("payment_batch_total"))
 
 
-def as_reconciled_lines(totalled_outcomes: DataFrame, raw_lines: DataFrame) -> DataFrame:
-    """The published form of outcomes that have their batch total, with each line's texts joined back."""
-    texts = details(raw_lines, *DETAIL_COLUMNS)
-    return splittable_join(totalled_outcomes, texts, [LINE_ID], "left").select(*RECONCILED_COLUMNS)
+def with_batch_total(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    return null_safe_join(rows, totals.select("payment_batch_id", "payment_batch_total"), ["payment_batch_id"], "left")
+
+
+def as_reconciled_lines(totalled_outcomes: DataFrame, raw_lines: DataFrame, has_hot_lines: bool = True) -> DataFrame:
+    """The published form of outcomes that have their batch total, with each line's texts joined back.
+
+    Unless some line has so many rows that its join must be splittable, one shuffle of the long texts both removes
+    their copies and serves the join.
+    """
+    texts = normalise(raw_lines).select(LINE_ID, *DETAIL_COLUMNS).dropDuplicates([LINE_ID])
+    join = splittable_join if has_hot_lines else DataFrame.join
+    return join(totalled_outcomes, texts, [LINE_ID], "left").select(*RECONCILED_COLUMNS)

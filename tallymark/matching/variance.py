@@ -8,7 +8,7 @@ from tallymark.matching.choice import mutual_first_choices
 from tallymark.matching.date_window import join_within_window, with_receipt_days
 from tallymark.matching.links import LINE_ID, RECEIPT_ID, as_evidence
 from tallymark.operators.hot_keys import HotKeys
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import spreading_join
 from tallymark.operators.neighbours import join_neighbours
 from tallymark.operators.rows import first_per_group
 from tallymark.operators.staging import stage
@@ -29,7 +29,7 @@ def candidates(open_lines: DataFrame, receipts: DataFrame, rules: Rules, crowded
     """Every open line with each receipt line that could be its over- or underpayment, once.
 
     Lines of a crowded reference first look up the days and the other amounts that occur, so that they
-    are compared only with receipts that do pair.
+    are compared only with receipts that do pair, and these pairs are spread over the tasks.
     """
     lines, receipts = _keyed_lines(open_lines, rules), _keyed_receipts(receipts)
     pairs = _all_pairs(crowded.ordinary(lines), crowded.ordinary(receipts), rules)
@@ -37,8 +37,8 @@ def candidates(open_lines: DataFrame, receipts: DataFrame, rules: Rules, crowded
         lines, receipts = crowded.hot(lines), crowded.hot(receipts)
         price = [*_RECEIPT_DAY, "receipt_amount"]
         visits = with_receipt_days(lines, receipts, _KEY, rules)
-        visits = splittable_join(visits, receipts.select(*price).distinct(), _RECEIPT_DAY).where(_amounts_differ())
-        pairs = pairs.unionByName(splittable_join(visits, receipts, price))
+        visits = spreading_join(visits, receipts.select(*price).distinct(), _RECEIPT_DAY).where(_amounts_differ())
+        pairs = pairs.unionByName(spreading_join(stage(visits, "priced-visits"), receipts, price))
     return _with_variance(pairs.drop("reference", "reference_kind", "sign").distinct())
 
 

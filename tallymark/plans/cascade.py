@@ -6,9 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.functions.weights import WEIGHT
 from tallymark.matching import exact, fees, variance
 from tallymark.matching.choice import crowded_references
-from tallymark.matching.links import LINE_ID, LINK_COLUMNS, RECEIPT_ID, as_matches
+from tallymark.matching.links import EVIDENCE_COLUMNS, LINE_ID, LINK_COLUMNS, RECEIPT_ID, as_matches
 from tallymark.matching.outcomes import has_status, is_open, with_routing, with_status
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.hot_keys import HotKeys
@@ -18,6 +19,18 @@ from tallymark.operators.staging import stage
 from tallymark.sources.rules import Rules
 from tallymark.vocabulary import Status
 
+_SHARE_COLUMNS = (
+    "payment_batch_id",
+    "market_code",
+    "channel_type",
+    "transaction_date",
+    "line_total",
+    "match_status",
+    "receipt_ref",
+    "reconciliation_target",
+    WEIGHT,
+)
+
 
 @dataclass(frozen=True)
 class Cascade:
@@ -44,15 +57,20 @@ class Cascade:
         return _stage_linked(self.lines, links.select(*LINK_COLUMNS))
 
     @cached_property
-    def _fee_links(self) -> DataFrame:
-        return stage(fees.first_links(self.open_after_exact, self.receipts, self.rules), "fee-links")
+    def cancellations(self) -> fees.Cancellations:
+        return fees.Cancellations.among(self.open_after_exact, self.receipts, self.rules, self.crowded)
+
+    @cached_property
+    def _after_fees(self) -> DataFrame:
+        return self.cancellations.first_links()
 
     @cached_property
     def _after_variance(self) -> DataFrame:
         """The lines without an exact link, each once, with a fee or variance link if it has one."""
         variances = variance.matches(self.open_after_fees, self.receipts, self.rules, self.crowded)
-        links = union_all([self._fee_links, variances.select(*LINK_COLUMNS, "variance_amount")])
-        return _stage_linked(self.open_after_exact, links)
+        links = variances.select(*LINK_COLUMNS, "variance_amount")
+        others = splittable_join(self.open_after_fees, links, [LINE_ID], "left")
+        return stage(with_status(union_all([others, self._after_fees.where(F.isnotnull(WEIGHT))])), "linked-lines")
 
     # What each stage considers, settles and leaves
 
@@ -70,11 +88,11 @@ class Cascade:
 
     @cached_property
     def fee_pairs(self) -> DataFrame:
-        return fees.pairs(self.open_after_exact, self.receipts, self.rules)
+        return self.cancellations.pairs()
 
-    @property
+    @cached_property
     def open_after_fees(self) -> DataFrame:
-        return self.open_after_exact.join(self._fee_links, LINE_ID, "left_anti")
+        return self._after_fees.where(F.isnull(WEIGHT)).select(*self.lines.columns)
 
     @property
     def variance_candidates(self) -> DataFrame:
@@ -88,10 +106,41 @@ class Cascade:
 
     @property
     def receipt_uses(self) -> DataFrame:
-        """The id of every linked receipt line with the ``match_status`` of each stage that uses it."""
-        linked = self.line_outcomes.where(has_status(*Status.LINKED))
-        paired = fees.paired_receipts(linked.where(has_status(Status.CANCELLATION_FEE)), self.receipts, self.rules)
-        return linked.select(RECEIPT_ID, "match_status").union(paired.select("*", F.lit(Status.CANCELLATION_FEE)))
+        """The id of every linked receipt line, with a ``match_status`` once for each stage that uses it."""
+        paired = self.cancellations.paired_receipts().select("*", F.lit(Status.CANCELLATION_FEE))
+        return self._one_to_one.select(RECEIPT_ID, "match_status").union(paired)
+
+    # What reports need of all links, with the cancellation pairs counted and not listed
+
+    @cached_property
+    def _one_to_one(self) -> DataFrame:
+        return self.line_outcomes.where(has_status(Status.MATCH, Status.REJECTED, Status.AMOUNT_VARIANCE))
+
+    @cached_property
+    def receipt_shares(self) -> DataFrame:
+        """Lines by the ``receipt_ref`` or open queue that they go to, with their weight there."""
+        cancelled = has_status(Status.CANCELLATION_FEE)
+        target = F.coalesce("receipt_ref", F.lit(Status.CHECK))
+        shares = self.cancellations.receipt_shares(self._after_variance.where(cancelled))
+        shares = shares.withColumns({"match_status": F.lit(Status.CANCELLATION_FEE), "reconciliation_target": target})
+        return self.line_outcomes.where(~cancelled).select(*_SHARE_COLUMNS).union(shares.select(*_SHARE_COLUMNS))
+
+    def receipt_support(self, *by: str) -> DataFrame:
+        """What rests on each receipt line, by stage and optionally by batch, as ``Cancellations.support`` has it."""
+        one_line = {"line_count": F.lit(1), "amount": F.col("line_total")}
+        fee_support = self.cancellations.support(*by).withColumn("match_status", F.lit(Status.CANCELLATION_FEE))
+        columns = (*EVIDENCE_COLUMNS, "market_code", *by, "match_status", "line_count", "line_total", WEIGHT, "amount")
+        return self._one_to_one.withColumns(one_line).select(*columns).union(fee_support.select(*columns))
+
+    @property
+    def settlement_ties(self) -> DataFrame:
+        """Pairs of ``payment_batch_id`` and ``receipt_ref`` that connect whatever the links connect."""
+        return self._one_to_one.select("payment_batch_id", "receipt_ref").unionByName(self.cancellations.ties())
+
+    @property
+    def distinct_links(self) -> DataFrame:
+        """Every linked line once with each of its receipt lines."""
+        return union_all([self._one_to_one, with_status(self.cancellations.distinct_links())])
 
     # Results in their published layouts
 
@@ -109,18 +158,18 @@ class Cascade:
 
     @cached_property
     def line_outcomes(self) -> DataFrame:
-        """Every line exactly once, with its status, its queue and the smallest of its receipt lines."""
-        return with_routing(union_all([self.exactly_matched, self._after_variance]))
+        """Every line exactly once: its status, queue, smallest receipt line, and as weight its rows in ``outcomes``."""
+        return with_routing(union_all([self.exactly_matched, self._after_variance])).fillna({WEIGHT: 1})
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """Like ``line_outcomes``, but with a cancellation line once for each pair that it is in."""
-        lines = self.open_after_exact
+        lines = self.cancellations.open_lines
         once, repeated = concurrently(
             lines.sparkSession,
             [lambda: self._after_variance, lambda: _stage_linked(lines, fees.links(self.fee_pairs), "inner")],
         )
-        others = once.where(~has_status(Status.CANCELLATION_FEE))
+        others = once.where(~has_status(Status.CANCELLATION_FEE)).drop(WEIGHT)
         return with_routing(union_all([self.exactly_matched, repeated, others]))
 
 

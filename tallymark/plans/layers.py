@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.functions.weights import WEIGHT, weighted_count
 from tallymark.operators.rows import union_all
 from tallymark.parsing import batch_lines, keys, receipt_lines
 from tallymark.period import AS_OF
@@ -25,6 +26,7 @@ OPERATIONAL_RESULTS = (
     "receipt_exception_classification",
 )
 _COUNTED_RESULTS = ("reconciliation_by_payment_batch", "reconciliation_by_receipt", "receipt_exception_classification")
+_COUNT_COLUMNS = ("object_name", "row_count")
 
 
 class Layers(Mapping[str, DataFrame]):
@@ -34,7 +36,7 @@ class Layers(Mapping[str, DataFrame]):
     """
 
     def __init__(self, run: Reconciliation, as_of: date = AS_OF, stored: Mapping[str, DataFrame] | None = None):
-        exports, outcomes, reports = run.exports, run.outcomes, Reports(run)
+        exports, outcomes, reports = run.exports, run.cascade.line_outcomes, Reports(run)
         self._stored = stored or {}
         self._plans: dict[str, Callable[[], DataFrame]] = {
             "parsed_payment_batch_lines": lambda: batch_lines.parse(exports.payment_batches),
@@ -75,5 +77,7 @@ class Layers(Mapping[str, DataFrame]):
 
 
 def _row_counts(**objects: DataFrame) -> DataFrame:
-    counts = (rows.agg(F.lit(name), F.count("*")).toDF("object_name", "row_count") for name, rows in objects.items())
-    return union_all(counts)
+    return union_all(
+        rows.agg(F.lit(name), weighted_count() if WEIGHT in rows.columns else F.count("*")).toDF(*_COUNT_COLUMNS)
+        for name, rows in objects.items()
+    )

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.matching.outcomes import as_reconciled_lines, with_batch_total
+from tallymark.matching.outcomes import as_reconciled_lines, batch_totals, with_batch_total
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.staging import stage
@@ -54,12 +54,13 @@ class Reconciliation:
 
     @property
     def outcomes(self) -> DataFrame:
-        """The reconciled lines without their texts and batch total, which most reports do without."""
+        """The reconciled lines without their texts and batch total."""
         return self.cascade.outcomes
 
     @property
     def reconciled_lines(self) -> DataFrame:
-        return as_reconciled_lines(with_batch_total(self.outcomes, self.outcomes), self.exports.payment_batches)
+        totalled = with_batch_total(self.outcomes, batch_totals(self.cascade.line_outcomes))
+        return as_reconciled_lines(totalled, self.exports.payment_batches, self.cascade.cancellations.are_prolific)
 
     def as_parsed_lines(self, lines: DataFrame) -> DataFrame:
         """Some of the cascade's narrow lines with all the columns of the parsed layer."""

@@ -22,21 +22,25 @@ class Reports:
 
     @cached_property
     def batch_summary(self) -> DataFrame:
-        return batches.summary(self.reconciliation.outcomes)
+        return batches.summary(self.reconciliation.cascade.receipt_shares)
 
     @cached_property
     def batch_split(self) -> DataFrame:
-        return batches.split(self.reconciliation.outcomes)
+        return batches.split(self.reconciliation.cascade.receipt_shares)
+
+    @cached_property
+    def batch_support(self) -> DataFrame:
+        return self.reconciliation.cascade.receipt_support("payment_batch_id")
 
     @cached_property
     def receipt_lines(self) -> DataFrame:
-        linked = receipts.with_links(self.reconciliation.receipts, self.reconciliation.outcomes)
+        linked = receipts.with_links(self.reconciliation.receipts, self.batch_support)
         described = self.reconciliation.with_receipt_details(linked, *receipt_lines.DETAIL_COLUMNS)
         return described.select(*receipts.RECONCILED_COLUMNS)
 
     @cached_property
     def receipt_targets(self) -> DataFrame:
-        return receipts.targets(self.reconciliation.receipts, self.reconciliation.outcomes)
+        return receipts.targets(self.reconciliation.receipts, self.batch_support)
 
     @cached_property
     def unlinked_receipts(self) -> DataFrame:
@@ -48,5 +52,4 @@ class Reports:
 
     @cached_property
     def receipt_split(self) -> DataFrame:
-        rest = receipts.unlinked(self.reconciliation.receipts, self.reconciliation.outcomes)
-        return receipts.split(self.receipt_targets, rest)
+        return receipts.split(self.receipt_targets, self.unlinked_receipts)

@@ -15,10 +15,10 @@ from tallymark.parsing.receipt_lines import is_online
 from tallymark.vocabulary import Status
 
 
-def settlement_groups(outcomes: DataFrame, line_outcomes: DataFrame) -> DataFrame:
+def settlement_groups(settlement_ties: DataFrame, line_outcomes: DataFrame) -> DataFrame:
     """Each batch with the group of batches and receipts that matches tie it to, to be signed off as one."""
     batch_node, receipt_node = F.concat(F.lit("B"), "payment_batch_id"), F.concat(F.lit("R"), "receipt_ref")
-    ties = outcomes.select(batch_node.alias("source"), receipt_node.alias("target")).dropna()
+    ties = settlement_ties.select(batch_node.alias("source"), receipt_node.alias("target")).dropna()
     batches = line_outcomes.where(F.isnotnull("payment_batch_id")).groupBy("payment_batch_id")
     batches = batches.agg(F.sum("line_total").alias("amount"), F.every(has_status(Status.MATCH)).alias("is_ready"))
     nodes = union_all([batches.withColumn("node", batch_node), ties.select(F.col("target").alias("node")).distinct()])

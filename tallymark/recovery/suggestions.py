@@ -7,7 +7,7 @@ from tallymark.functions.money import or_zero
 from tallymark.matching.date_window import join_within_window
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import has_status
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import splittable_join, spreading_join
 from tallymark.operators.staging import stage
 from tallymark.parsing.patterns import INVOICE_DIGITS, RESERVATION_DIGITS
 from tallymark.parsing.receipt_lines import is_accepted, is_chargeback
@@ -38,8 +38,8 @@ def near_references(open_lines: DataFrame, unlinked_receipts: DataFrame, rules:
     alike = splittable_join(_stencils(lines, "line_reference"), _stencils(receipts, "suggested_reference"), stencil)
     slips = alike.where((typed != meant) & (changed | (typed == F.reverse(meant))))
 
-    corrected = splittable_join(lines, slips, ["line_reference", *_PAYMENT])
-    return join_within_window(corrected, receipts, ["suggested_reference", *_PAYMENT], rules).select(
+    corrected = stage(splittable_join(lines, slips, ["line_reference", *_PAYMENT]), "corrected-references")
+    return join_within_window(corrected, receipts, ["suggested_reference", *_PAYMENT], rules, spreading_join).select(
         LINE_ID,
         RECEIPT_ID,
         F.when(F.col("reference_kind") == INVOICE, "INVOICE").otherwise("RESERVATION").alias("reference_kind"),

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import extract
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.matching.outcomes import has_status
 from tallymark.operators.joins import splittable_join
 from tallymark.parsing import gateway, patterns
 from tallymark.reports.notes import latest_notes
 from tallymark.sources.tables import Exports
-from tallymark.vocabulary import MatchRule, Status
+from tallymark.vocabulary import MatchRule
 
 _MATCH_COLUMNS = (
     LINE_ID,
@@ -25,12 +24,9 @@ _MATCH_COLUMNS = (
 )
 
 
-def evidence_trail(outcomes: DataFrame, exports: Exports, notes: DataFrame) -> DataFrame:
+def evidence_trail(distinct_links: DataFrame, exports: Exports, notes: DataFrame) -> DataFrame:
     """Each link with both source texts, the token mapping that it relied on, and the line's latest note."""
-    links = outcomes.where(F.isnotnull(RECEIPT_ID)).select(*_MATCH_COLUMNS, "market_code")
-    may_repeat = has_status(Status.CANCELLATION_FEE)
-    links = links.where(~may_repeat).unionByName(links.where(may_repeat).distinct())
-
+    links = distinct_links.select(*_MATCH_COLUMNS, "market_code")
     provider_texts = exports.receipts.select(RECEIPT_ID, F.col("your_reference").alias("provider_reference")).distinct()
     through_token = F.col("match_rule").isin(MatchRule.GATEWAY, MatchRule.CANCELLATION_FEE)
     trail = splittable_join(links, provider_texts, [RECEIPT_ID]).withColumn(

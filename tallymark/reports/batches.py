@@ -1,11 +1,12 @@
-"""Reports from the side of the payment batches. They take the outcomes of the matching cascade."""
+"""Reports from the side of the payment batches. They take the weighted outcomes of the matching cascade."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import total, total_or_zero, total_where
 from tallymark.functions.text import codes_present, sorted_list
-from tallymark.matching.outcomes import has_status, is_open, with_batch_total
+from tallymark.functions.weights import weighted_count, weighted_total
+from tallymark.matching.outcomes import batch_totals, has_status, is_open, with_batch_total
 from tallymark.vocabulary import BatchOutcome, MatchRule, Status
 
 BATCH_KEY = ("payment_batch_id", "market_code", "channel_type")
@@ -24,17 +25,17 @@ _EXACT_RULE_COUNTS = {
 }
 
 
-def summary(outcomes: DataFrame) -> DataFrame:
+def summary(receipt_shares: DataFrame) -> DataFrame:
     """Each batch, per market and channel: its total, lines by status, linked receipts and overall outcome.
 
     Lines are first summed per receipt, which spreads a huge batch over all tasks. What then meets in
     one task is the list of receipts that the batch's row has to show.
     """
-    per_receipt = outcomes.groupBy(*BATCH_KEY, "receipt_ref").agg(
+    per_receipt = receipt_shares.groupBy(*BATCH_KEY, "receipt_ref").agg(
         F.min("transaction_date").alias("transaction_date"),
-        F.count("*").alias("line_count"),
-        F.sum("line_total").alias("amount"),
-        *(F.count_if(has_status(status)).alias(name) for name, status in _STATUS_COUNTS.items()),
+        weighted_count().alias("line_count"),
+        weighted_total("line_total").alias("amount"),
+        *(weighted_count(has_status(status)).alias(name) for name, status in _STATUS_COUNTS.items()),
     )
     outcome = (
         F.when(F.sum("check_line_count") + F.sum("missing_reference_line_count") > 0, BatchOutcome.CHECK)
@@ -54,15 +55,15 @@ def summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def split(outcomes: DataFrame) -> DataFrame:
+def split(receipt_shares: DataFrame) -> DataFrame:
     """How each batch divides over its receipts and the two open queues."""
-    targets = outcomes.groupBy(*BATCH_KEY, "reconciliation_target").agg(
+    targets = receipt_shares.groupBy(*BATCH_KEY, "reconciliation_target").agg(
         F.min("transaction_date").alias("transaction_date"),
-        F.count("*").alias("line_count"),
-        total("line_total").alias("linked_amount"),
+        weighted_count().alias("line_count"),
+        weighted_total("line_total").alias("linked_amount"),
         codes_present("match_status", Status.ALL).alias("line_statuses"),
     )
-    return with_batch_total(targets, outcomes).select(
+    return with_batch_total(targets, batch_totals(receipt_shares)).select(
         *BATCH_KEY,
         "transaction_date",
         "payment_batch_total",

@@ -1,4 +1,4 @@
-"""Line-level BI views: daily figures, backlog, channel health and aging."""
+"""Line-level BI views: daily figures, backlog, channel health and aging. A line counts with its weight."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.aging import aging_bucket, days_open
 from tallymark.functions.money import AMOUNT, rounded_percentage, total
+from tallymark.functions.weights import weighted_count, weighted_total
 from tallymark.matching.outcomes import has_status
 from tallymark.sources.schemas import PAYMENT_BATCH_LINE
 from tallymark.vocabulary import Status
@@ -36,44 +37,44 @@ def enriched(reconciled_lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def daily_kpis(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("transaction_date").agg(
-        F.count("*").alias("payment_batch_line_count"),
-        total("line_total").alias("payment_batch_total"),
-        total(_auto_reconciled_amount()).alias("auto_reconciled_amount"),
-        total(_review_amount()).alias("review_amount"),
-        F.count_if(has_status(Status.MATCH)).alias("match_line_count"),
-        F.count_if(has_status(Status.CHECK)).alias("check_line_count"),
-        F.count_if(has_status(Status.REJECTED)).alias("rejected_line_count"),
+def daily_kpis(line_outcomes: DataFrame) -> DataFrame:
+    return line_outcomes.groupBy("transaction_date").agg(
+        weighted_count().alias("payment_batch_line_count"),
+        weighted_total("line_total").alias("payment_batch_total"),
+        weighted_total(_auto_reconciled_amount()).alias("auto_reconciled_amount"),
+        weighted_total(_review_amount()).alias("review_amount"),
+        weighted_count(has_status(Status.MATCH)).alias("match_line_count"),
+        weighted_count(has_status(Status.CHECK)).alias("check_line_count"),
+        weighted_count(has_status(Status.REJECTED)).alias("rejected_line_count"),
     )
 
 
-def exception_backlog(outcomes: DataFrame) -> DataFrame:
-    backlog = outcomes.where(~has_status(Status.MATCH))
+def exception_backlog(line_outcomes: DataFrame) -> DataFrame:
+    backlog = line_outcomes.where(~has_status(Status.MATCH))
     return backlog.groupBy("match_status", "workflow_queue", "market_code", "channel_type").agg(
-        F.count("*").alias("payment_batch_line_count"),
-        total("line_total").alias("payment_batch_amount"),
-        total(_review_amount()).alias("review_amount"),
+        weighted_count().alias("payment_batch_line_count"),
+        weighted_total("line_total").alias("payment_batch_amount"),
+        weighted_total(_review_amount()).alias("review_amount"),
     )
 
 
-def channel_health(outcomes: DataFrame) -> DataFrame:
-    matched = F.count_if(has_status(Status.MATCH))
-    return outcomes.groupBy("channel_type").agg(
-        F.count("*").alias("payment_batch_line_count"),
-        total("line_total").alias("payment_batch_amount"),
+def channel_health(line_outcomes: DataFrame) -> DataFrame:
+    matched = weighted_count(has_status(Status.MATCH))
+    return line_outcomes.groupBy("channel_type").agg(
+        weighted_count().alias("payment_batch_line_count"),
+        weighted_total("line_total").alias("payment_batch_amount"),
         matched.alias("matched_line_count"),
-        F.count_if(has_status(Status.CHECK)).alias("check_line_count"),
-        F.count_if(has_status(Status.REJECTED)).alias("rejected_line_count"),
-        rounded_percentage(matched, F.count("*")).alias("match_rate_pct"),
+        weighted_count(has_status(Status.CHECK)).alias("check_line_count"),
+        weighted_count(has_status(Status.REJECTED)).alias("rejected_line_count"),
+        rounded_percentage(matched, weighted_count()).alias("match_rate_pct"),
     )
 
 
-def aging_exposure(outcomes: DataFrame, as_of: date) -> DataFrame:
-    backlog = with_age(outcomes.where(~has_status(Status.MATCH)), as_of)
+def aging_exposure(line_outcomes: DataFrame, as_of: date) -> DataFrame:
+    backlog = with_age(line_outcomes.where(~has_status(Status.MATCH)), as_of)
     return backlog.groupBy("aging_bucket", "match_status", "workflow_queue").agg(
-        F.count("*").alias("payment_batch_line_count"),
-        total(_review_amount()).alias("review_amount"),
+        weighted_count().alias("payment_batch_line_count"),
+        weighted_total(_review_amount()).alias("review_amount"),
     )
 
 

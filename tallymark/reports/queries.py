@@ -69,7 +69,7 @@ def allocatable_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_evidence_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with its untouched source texts, its token mapping and the latest note."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return audit.evidence_trail(run.outcomes, run.exports, read_table(spark, data_dir, "review_notes"))
+    return audit.evidence_trail(run.cascade.distinct_links, run.exports, read_table(spark, data_dir, "review_notes"))
 
 
 # Line-level BI views
@@ -82,17 +82,17 @@ def bi_payment_batch_enriched(spark: SparkSession, data_dir: str, as_of: date =
 
 def bi_reconciliation_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: line volume, auto-reconciled and review amounts, and lines by status."""
-    return bi.daily_kpis(Reconciliation.from_folder(spark, data_dir).outcomes)
+    return bi.daily_kpis(Reconciliation.from_folder(spark, data_dir).cascade.line_outcomes)
 
 
 def bi_exception_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are not cleanly matched, by status, queue, market and channel."""
-    return bi.exception_backlog(Reconciliation.from_folder(spark, data_dir).outcomes)
+    return bi.exception_backlog(Reconciliation.from_folder(spark, data_dir).cascade.line_outcomes)
 
 
 def bi_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, status counts and match rate of each payment channel."""
-    return bi.channel_health(Reconciliation.from_folder(spark, data_dir).outcomes)
+    return bi.channel_health(Reconciliation.from_folder(spark, data_dir).cascade.line_outcomes)
 
 
 def bi_receipt_exception_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def bi_receipt_exception_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 def bi_aging_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Lines that are not cleanly matched, by aging bucket, status and queue."""
-    return bi.aging_exposure(Reconciliation.from_folder(spark, data_dir).outcomes, as_of)
+    return bi.aging_exposure(Reconciliation.from_folder(spark, data_dir).cascade.line_outcomes, as_of)
 
 
 # Dashboard seeds and the management views over them
@@ -237,7 +237,7 @@ def batch_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every receipt, each with its linked batches, statuses and exception type."""
     run = Reconciliation.from_folder(spark, data_dir)
-    numbered = receipts.with_links(analyst.number_receipt_lines(run.receipts), run.outcomes)
+    numbered = receipts.with_links(analyst.number_receipt_lines(run.receipts), Reports(run).batch_support)
     return analyst.receipt_line_detail(run.with_receipt_details(numbered, "transaction_type", "your_reference"))
 
 

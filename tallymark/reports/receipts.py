@@ -1,14 +1,14 @@
-"""Reports from the side of the receipts. They take parsed receipt lines and the outcomes of the cascade."""
+"""Reports from the side of the receipts. They take parsed receipt lines and what the cascade rests on them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import TOTAL, or_zero, total
 from tallymark.functions.text import codes_present, sorted_list
-from tallymark.matching.links import LINE_ID, RECEIPT_ID
-from tallymark.matching.outcomes import has_status
+from tallymark.functions.weights import WEIGHT
+from tallymark.matching.links import RECEIPT_ID
 from tallymark.operators.joins import splittable_join
-from tallymark.operators.rows import within
+from tallymark.operators.rows import union_all
 from tallymark.parsing.receipt_lines import is_chargeback, is_online, is_rejected
 from tallymark.sources.schemas import RECEIPT_LINE
 from tallymark.vocabulary import ReceiptOutcome, Status, UnlinkedTarget
@@ -48,15 +48,11 @@ def exceptions(parsed_receipts: DataFrame) -> DataFrame:
     )
 
 
-def with_links(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def with_links(receipts: DataFrame, batch_support: DataFrame) -> DataFrame:
     """Add the number, total, statuses and batches of the batch lines that each receipt line supports."""
-    link = [RECEIPT_ID, LINE_ID, "payment_batch_id", "match_status"]
-    linked, may_repeat = outcomes.where(F.isnotnull(RECEIPT_ID)), has_status(Status.CANCELLATION_FEE)
-    merged_repeats = linked.where(may_repeat).groupBy(*link).agg(F.sum("line_total").alias("line_total"))
-    links = linked.where(~may_repeat).select(*link, "line_total").unionByName(merged_repeats)
-    support = links.groupBy(RECEIPT_ID).agg(
-        F.count("*").alias("linked_payment_batch_line_count"),
-        total("line_total").alias("linked_payment_batch_total"),
+    support = batch_support.groupBy(RECEIPT_ID).agg(
+        F.sum("line_count").alias("linked_payment_batch_line_count"),
+        total("amount").alias("linked_payment_batch_total"),
         codes_present("match_status", Status.LINKED).alias("linked_statuses"),
         sorted_list(F.collect_set("payment_batch_id")).alias("linked_payment_batches"),
     )
@@ -65,33 +61,24 @@ def with_links(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return supported.withColumns({name: or_zero(name) for name in figures})
 
 
-def unlinked(receipts: DataFrame, links: DataFrame) -> DataFrame:
-    """The receipt lines that none of the links names."""
-    return splittable_join(receipts, links.select(RECEIPT_ID).dropna(), [RECEIPT_ID], "left_anti")
+def unlinked(receipts: DataFrame, uses: DataFrame) -> DataFrame:
+    """The receipt lines that ``uses``, which has a receipt line at most once per stage and mapping, doesn't name."""
+    return splittable_join(receipts, uses.select(RECEIPT_ID), [RECEIPT_ID], "left_anti")
 
 
-def targets(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def targets(receipts: DataFrame, batch_support: DataFrame) -> DataFrame:
     """The links from each receipt line to each batch. A line with conflicting mappings counts once per mapping."""
     mapping_counts = receipts.where(is_online()).groupBy(RECEIPT_ID).agg(F.count("*").alias("mappings"))
-    # One shuffle by receipt line serves this join, the grouping, and the window of ``summary``.
-    links = _links_per_batch(outcomes).repartition(RECEIPT_ID)
-    weighted = links.join(mapping_counts.where("mappings > 1"), RECEIPT_ID, "left").fillna({"mappings": 1})
-    grouped = weighted.groupBy(*_TARGET).agg(
-        F.sum(F.col("mappings") * F.col("links")).alias("linked_payment_batch_line_count"),
-        total(F.col("mappings") * F.col("line_total")).alias("linked_amount"),
+    links = splittable_join(batch_support, mapping_counts.where("mappings > 1"), [RECEIPT_ID], "left")
+    mappings = F.coalesce("mappings", F.lit(1))
+    grouped = links.groupBy(*_TARGET).agg(
+        F.sum(mappings * F.col(WEIGHT)).alias("linked_payment_batch_line_count"),
+        total(mappings * F.col("amount")).alias("linked_amount"),
         codes_present("match_status", Status.LINKED).alias("linked_statuses"),
     )
     return grouped.withColumnsRenamed({"receipt_date": "transaction_date", "receipt_channel": "channel_type"})
 
 
-def _links_per_batch(outcomes: DataFrame) -> DataFrame:
-    """A receipt line has at most one exact and one variance link. Its cancellation links are summed per batch."""
-    linked, may_be_many = outcomes.where(F.isnotnull(RECEIPT_ID)), has_status(Status.CANCELLATION_FEE)
-    single = linked.where(~may_be_many).select(*_TARGET, "match_status", "line_total", F.lit(1).alias("links"))
-    many = linked.where(may_be_many).groupBy(*_TARGET, "match_status")
-    return single.unionByName(many.agg(F.sum("line_total").alias("line_total"), F.count("*").alias("links")))
-
-
 def summary(receipts: DataFrame, receipt_targets: DataFrame) -> DataFrame:
     """Each receipt, per market and channel: its total, linked batches, problem lines and overall outcome.
 
@@ -104,13 +91,11 @@ def summary(receipts: DataFrame, receipt_targets: DataFrame) -> DataFrame:
         F.count_if(is_chargeback()).alias("chargeback_line_count"),
         F.count_if(is_rejected()).alias("rejected_line_count"),
     )
-    # A line that supports several batches is counted with the first of them only.
-    is_first = F.row_number().over(within([RECEIPT_ID], ["payment_batch_id"])) == 1
-    by_batch = receipt_targets.withColumn("is_first", is_first).groupBy(*RECEIPT_KEY, "payment_batch_id")
-    per_batch = by_batch.agg(F.sum("linked_amount").alias("amount"), F.count_if("is_first").alias("lines"))
-    support = per_batch.groupBy(*RECEIPT_KEY).agg(
+    per_batch = receipt_targets.groupBy(*RECEIPT_KEY, "payment_batch_id").agg(F.sum("linked_amount").alias("amount"))
+    per_line = receipt_targets.select(*RECEIPT_KEY, RECEIPT_ID).distinct()
+    support = union_all([per_batch, per_line]).groupBy(*RECEIPT_KEY).agg(
         F.sum("amount").alias("linked_amount"),
-        F.sum("lines").alias("linked_lines"),
+        F.count(RECEIPT_ID).alias("linked_lines"),
         F.count("payment_batch_id").alias("batch_count"),
         sorted_list(F.collect_list("payment_batch_id")).alias("linked_payment_batches"),
     )

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tallymark.jobs import queries
 from tallymark.jobs.daily import DailyCycle, MissingEvidence
+from tallymark.jobs.intake import Intake
 from tallymark.plans.scope import Scope
 from tallymark.sources.rules import STANDARD_RULES, Rules
 from tallymark.sources.tables import Exports, read_table
@@ -63,6 +64,15 @@ def test_late_files_rematch_old_lines_despite_stops_and_repeats(spark, tmp_path)
         run()
 
 
+def test_a_day_that_is_replaced_by_as_many_other_rows_is_loaded(spark, tmp_path):
+    intake = Intake(spark, str(tmp_path / "loads"))
+    for delivery, line_id in enumerate("abb"):
+        folder = Tables([line(line_id, inv(1))]).write(tmp_path / str(delivery))
+        intake.take_in(Exports.from_folder(spark, folder), day(0))
+    assert rows(intake.read("raw_payment_batches"), "payment_batch_line_id") == {("a",): 1, ("b",): 1}
+    assert len(intake.folder.versions()) == 2
+
+
 @pytest.mark.parametrize(("max_steps", "expected"), [(4, 4), (2, 5)], ids=["followed to its end", "given up"])
 def test_a_scope_follows_a_chain_of_handles(spark, max_steps, expected):
     chain = spark.createDataFrame([([1],), ([1, 2],), ([3, 2],), ([4, 3],), ([8, 9],)], "handles array<long>")

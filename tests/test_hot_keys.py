@@ -10,6 +10,7 @@ from tallymark.operators.limits import LISTED_KEYS, PAIRS_PER_KEY, ROWS_PER_GROU
 from tallymark.operators.rows import first_per_group
 from tallymark.plans.reconciliation import Reconciliation
 from tallymark.plans.reports import Reports
+from tallymark.reports import batches
 from tests.support.comparison import assert_same, rows
 from tests.support.tables import ONLINE, Tables, entry, inv, line, receipt, res, token
 
@@ -38,6 +39,7 @@ def test_crowded_references_match_like_any_other(spark, tangled, configure, max_
     assert_same(as_matches(cascade.exact_candidates), tangled.table("exact_match_candidates"))
     variances = as_matches(cascade.variance_candidates, "variance_amount")
     assert_same(variances, tangled.table("amount_variance_candidates"))
+    assert_same(batches.split(cascade.receipt_shares), tangled.table("payment_batch_receipt_summary"))
 
 
 @pytest.mark.usefixtures("shared_matching")
@@ -64,17 +66,71 @@ def test_one_invoice_on_every_row_is_matched_without_its_billions_of_pairs(spark
     }
 
 
-def test_statuses_are_found_without_a_trillion_cancellation_pairs(spark, tmp_path):
-    numbers = range(10_000)
-    lines = [line(f"{amount}:{n}", res(1), amount) for amount in (-100, 45) for n in numbers]
-    receipts = [receipt(f"{n:04d}", token(1), -55, channel=ONLINE) for n in numbers]
-    folder = Tables(lines, [*receipts, receipt("other", token(1))], [entry(token(1), 1)]).write(tmp_path)
+def one_cancelled_booking(size: int) -> Tables:
+    lines = [line(f"{amount}:{n}", res(1), amount) for amount in (-100, 45) for n in range(size)]
+    refund = {"channel": ONLINE, "transaction_type": "Refund less fee"}
+    receipts = [receipt(f"{n:04d}", token(1), -55, **refund) for n in range(size)]
+    return Tables(lines, [*receipts, receipt("other", token(1), ref="S2")], [entry(token(1), 1)])
 
-    run = Reconciliation.from_folder(spark, folder)
+
+@pytest.fixture(scope="module")
+def trillion_pairs(tmp_path_factory) -> str:
+    return one_cancelled_booking(10_000).write(tmp_path_factory.mktemp("trillion"))
+
+
+def test_statuses_are_found_without_a_trillion_cancellation_pairs(spark, trillion_pairs, reconcile):
+    run = reconcile(spark, trillion_pairs)
     assert rows(run.cascade.line_outcomes, "match_status", "receipt_line_id") == {("CANCELLATION_FEE", "0000"): 20_000}
     assert rows(Reports(run).unlinked_receipts, "receipt_line_id") == {("other",): 1}
 
 
+# Each of the 10**12 pairs is two rows, which add up to -55. Each receipt line is in 10**8 pairs.
+ROWS, TOTAL = 2 * 10**12, -55 * 10**12
+COUNTED_FIGURES = {
+    "reconciliation_by_payment_batch": ("line_count payment_batch_total linked_receipts", {(ROWS, TOTAL, "S1"): 1}),
+    "payment_batch_receipt_summary": ("line_count linked_amount payment_batch_total", {(ROWS, TOTAL, TOTAL): 1}),
+    "reconciliation_by_receipt": ("reconciled_receipt_line_count linked_payment_batch_total", {(10**4, TOTAL): 1, (0, 0): 1}),
+    "receipt_payment_batch_summary": ("line_count linked_amount", {(10**4, TOTAL): 1, (1, 100): 1}),
+    "receipt_payment_batch_targets": ("linked_payment_batch_line_count", {(2 * 10**8,): 10**4}),
+    "reconciled_receipt_lines": ("linked_payment_batch_line_count", {(20_000,): 10**4, (0,): 1}),
+    "bi_channel_health": ("payment_batch_line_count payment_batch_amount", {(ROWS, TOTAL): 1}),
+    "bi_reconciliation_daily_kpis": ("payment_batch_line_count payment_batch_total", {(ROWS, TOTAL): 1}),
+    "bi_exception_backlog": ("payment_batch_line_count payment_batch_amount review_amount", {(ROWS, TOTAL, 0): 1}),
+    "bi_aging_exposure": ("aging_bucket payment_batch_line_count", {("8-30 days", ROWS): 1}),
+    "mgmt_daily_kpis": ("matched_amount open_amount", {(TOTAL, 0): 1}),
+    "refund_fee_review": ("pair_count finding", {(10**8, "AMBIGUOUS"): 10**4}),
+    "reused_receipt_control": ("fee_pair_uses linked_line_count claimed_amount", {(10**8, 20_000, -550_000): 10**4}),
+    "settlement_groups": ("group_batches group_receipts group_amount", {(1, 1, -550_000): 1}),
+    "reconciliation_runtime_summary": ("row_count", {(n,): 1 for n in (20_000, 10_001, ROWS, 1, 2, 0)}),
+}
+
+
+@pytest.mark.usefixtures("shared_matching")
+@pytest.mark.parametrize("name", COUNTED_FIGURES)
+def test_reports_count_a_trillion_pairs_without_listing_them(spark, trillion_pairs, name):
+    columns, expected = COUNTED_FIGURES[name]
+    assert rows(all_queries()[name](spark, trillion_pairs), *columns.split()) == expected
+
+
+def one_reference(text: str, size: int = 1_500) -> Tables:
+    return Tables([line(str(n), inv(1)) for n in range(size)], [receipt(str(n), text) for n in range(size)])
+
+
+@pytest.mark.parametrize(
+    ("name", "tables", "pairs"),
+    [
+        ("exact_match_candidates", lambda: one_reference(inv(1)), 1_500**2),
+        ("near_reference_suggestions", lambda: one_reference(inv(2)), 1_500**2),
+        ("cancellation_fee_pairs", lambda: one_cancelled_booking(100), 100**3),
+    ],
+)
+def test_the_pairs_of_one_key_are_listed_by_many_tasks(spark, tmp_path, configure, name, tables, pairs):
+    configure({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"})
+    listed = all_queries()[name](spark, tables().write(tmp_path))
+    per_task = [count for _, count in listed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs and max(per_task) < pairs / 5
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key."""
