@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.controls import diagnosis
-from tallymark.functions.text import translate
 from tallymark.learning import trees
 from tallymark.matching.links import LINE_ID
 from tallymark.matching.outcomes import has_status
+from tallymark.operators.joins import splittable_join
 from tallymark.operators.staging import stage
 from tallymark.parsing.references import REFERENCE_COLUMNS
 from tallymark.plans.reconciliation import Reconciliation
@@ -17,8 +17,9 @@ from tallymark.reports.notes import latest_notes
 from tallymark.sources.rules import Rules
 from tallymark.vocabulary import Channel, Status
 
-# Analysts choose from a handful of decisions. Should free text get in, the model keeps to the most frequent.
-MAX_DECISIONS = 50
+# The tree tells decisions apart by a hash in this range, so that any number of them costs the same. Two that share a
+# hash only give it no reason to part their lines; suggestions are counted from the decisions themselves.
+_DECISION_HASHES = 251
 
 
 def suggest(run: Reconciliation, notes: DataFrame, cutoff: date) -> DataFrame:
@@ -28,22 +29,22 @@ def suggest(run: Reconciliation, notes: DataFrame, cutoff: date) -> DataFrame:
     lines = run.cascade.line_outcomes.join(latest_notes(decided, "decision"), LINE_ID, "left")
     lines = lines.where(~has_status(Status.MATCH) | F.isnotnull("decision"))
     lines = stage(lines.join(causes.select(LINE_ID, "cause", "related_receipt_lines"), LINE_ID, "left"), "review-lines")
-    undecided, decisions = lines.where(F.isnull("decision")), _usual_decisions(lines)
-
-    decision, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if decisions:
-        label = translate(F.col("decision"), {name: number for number, name in enumerate(decisions)})
-        examples = lines.withColumn("label", label).where(F.isnotnull("label"))
-        undecided = trees.with_probabilities(examples, len(decisions), undecided, _questions(run.rules))
-        confidence = F.array_max("probabilities")
-        decision = F.lit(decisions)[F.array_position("probabilities", confidence) - 1]
-    suggestion = decision.alias("suggested_decision"), confidence.alias("confidence")
-    return undecided.select(LINE_ID, "match_status", *suggestion)
-
-
-def _usual_decisions(lines: DataFrame) -> list[str]:
-    counts = lines.where(F.isnotnull("decision")).groupBy("decision").count()
-    return [row.decision for row in counts.orderBy(F.desc("count"), "decision").take(MAX_DECISIONS)]
+    examples = lines.where(F.isnotnull("decision"))
+    if examples.isEmpty():
+        lines = lines.withColumn("leaf", F.lit(0))
+    else:
+        examples = examples.withColumn("label", F.pmod(F.xxhash64("decision"), F.lit(_DECISION_HASHES)))
+        lines = trees.with_leaf(examples, _DECISION_HASHES, lines, _questions(run.rules))
+    lines = stage(lines.select(LINE_ID, "match_status", "decision", "leaf"), "sorted-review-lines")
+    suggested = splittable_join(lines.where(F.isnull("decision")), _usual_decisions(lines), ["leaf"], "left")
+    return suggested.select(LINE_ID, "match_status", "suggested_decision", "confidence")
+
+
+def _usual_decisions(lines: DataFrame) -> DataFrame:
+    """The most frequent decision in each leaf, and its share there."""
+    counts = lines.where(F.isnotnull("decision")).groupBy("leaf", "decision").count()
+    usual = F.min(F.struct(-F.col("count"), "decision"))["decision"].alias("suggested_decision")
+    return counts.groupBy("leaf").agg(usual, (F.max("count") / F.sum("count")).alias("confidence"))
 
 
 def _questions(rules: Rules) -> trees.Questions:

@@ -43,10 +43,13 @@ def daily_receipt_forecast(
     return forecast.forecast(lines, first_day, last_day, horizon_days)
 
 
-def learned_match_suggestions(spark: SparkSession, data_dir: str, top: int = 3, max_lag_days: int = 10) -> DataFrame:
-    """For each open line, the accepted and unlinked receipt lines that resemble it most."""
+def learned_match_suggestions(spark: SparkSession, data_dir: str, top: int = 3, near_lag_days: int = 10) -> DataFrame:
+    """For each open line, the accepted and unlinked receipt lines that resemble it most, however late they came.
+
+    Each lag of up to ``near_lag_days`` has a learned score of its own, and all longer ones share one.
+    """
     run = Reconciliation.from_folder(spark, data_dir)
     settled = run.cascade.line_outcomes.where(has_status(Status.MATCH, Status.AMOUNT_VARIANCE))
-    model = resemblance.Resemblance.learn(settled, run.receipts, max_lag_days)
+    model = resemblance.Resemblance.learn(settled, run.receipts, near_lag_days)
     payments = Reports(run).unlinked_receipts.where(receipt_lines.is_accepted() & ~receipt_lines.is_chargeback())
     return resemblance.rank_receipts(run.cascade.open_lines, payments, model, top)

@@ -8,7 +8,6 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +26,13 @@ def exceeds(name: str, value: Column, thresholds: Iterable[int]) -> dict[str, Co
     return {f"{name} over {threshold}": value > threshold for threshold in thresholds}
 
 
-def with_probabilities(examples: DataFrame, classes: int, rows: DataFrame, questions: Questions) -> DataFrame:
-    """Learn the examples' ``label``, a number below ``classes``, and add the array ``probabilities`` to ``rows``."""
+def with_leaf(examples: DataFrame, classes: int, rows: DataFrame, questions: Questions) -> DataFrame:
+    """Learn to part the examples by ``label``, a number below ``classes``, and add the ``leaf`` of each of ``rows``."""
     labelled = _with_features(examples, questions).select(
-        "features", F.col("label").cast("double").alias("label", metadata=_nominal(max(classes, 2)))
+        "features", F.col("label").cast("double").alias("label", metadata=_nominal(classes))
     )
-    model = DecisionTreeClassifier(maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF_ROWS).fit(labelled)
-    scored = model.transform(_with_features(rows, questions))
-    return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+    tree = DecisionTreeClassifier(maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF_ROWS, leafCol="leaf")
+    return tree.fit(labelled).transform(_with_features(rows, questions)).select(*rows.columns, "leaf")
 
 
 def with_mean(examples: DataFrame, rows: DataFrame, questions: Questions, name: str) -> DataFrame:

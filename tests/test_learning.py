@@ -12,7 +12,7 @@ from tallymark.learning import clearance, decisions, queries
 from tallymark.learning.resemblance import CLUES, IDENTIFYING_CLUES, Resemblance, rank_receipts
 from tallymark.sources.tables import read_table
 from tests.support.comparison import rows
-from tests.support.tables import Tables, day, inv, line, receipt
+from tests.support.tables import Tables, day, inv, line, moment, receipt
 
 pytestmark = pytest.mark.usefixtures("shared_matching")
 
@@ -37,6 +37,15 @@ def test_suggested_decisions_beat_the_most_frequent_one_on_later_notes(spark, re
     assert accuracy > np.mean([most_frequent == decided for _, decided in judged]) + 0.10
 
 
+def test_the_rarest_of_many_decisions_is_suggested_where_it_fits(spark, tmp_path):
+    decided = [(f"DECISION_{number % 60}", 100) for number in range(60 * 20)] + [("RAREST", -100)] * 16
+    lines = [line(str(number), "", amount) for number, (_, amount) in enumerate(decided)]
+    notes = [{"note_id": n, LINE: str(n), "noted_at": moment(0), "decision": own} for n, (own, _) in enumerate(decided)]
+    folder = Tables([*lines, line("undecided", "", -100)], notes=notes).write(tmp_path)
+    found = queries.review_decision_suggestions(spark, folder)
+    assert rows(found) == {("undecided", "MISSING_REFERENCE", "RAREST", 1.0): 1}
+
+
 def test_notes_from_the_cutoff_on_have_no_influence(spark, tangled, reconcile):
     run, notes = reconcile(spark, tangled.path), read_table(spark, tangled.path, "review_notes")
     earlier = notes.where(F.to_date("noted_at") < day(1)).repartition(3)
@@ -94,10 +103,13 @@ def brute_force_scores(open_line, pool: list, model: Resemblance) -> dict[str, f
     own, scores = clues_of(open_line, "line_total"), defaultdict(lambda: -math.inf)
     frequency = Counter(item for row in pool for item in clues_of(row, "gross_amount").items())
     for row in pool:
-        other, lag = clues_of(row, "gross_amount"), (row.transaction_date - open_line.transaction_date).days
+        other = clues_of(row, "gross_amount")
         agreeing = {clue for clue, _ in own.items() & other.items()}
-        if lag in model.lags and agreeing & set(IDENTIFYING_CLUES):
-            odds = model.lags[lag] * len(model.lags)
+        if agreeing & set(IDENTIFYING_CLUES):
+            odds = 1
+            if row.transaction_date and open_line.transaction_date:
+                lag = (row.transaction_date - open_line.transaction_date).days
+                odds = model.lags.get(lag, min(model.far, *model.lags.values())) * (len(model.lags) + 1)
             for clue in own.keys() & other.keys():
                 rarity = len(pool) / frequency[clue, own[clue]] if clue in agreeing else 0
                 odds *= max(1 - model.agreement[clue], model.agreement[clue] * rarity)
@@ -107,23 +119,34 @@ def brute_force_scores(open_line, pool: list, model: Resemblance) -> dict[str, f
 
 def test_ranked_receipts_are_exactly_the_best_of_all_pairs(spark, tangled, reconcile):
     cascade = reconcile(spark, tangled.path).cascade
-    model = Resemblance.learn(cascade.outcomes, cascade.receipts, max_lag_days=4)
+    model = Resemblance.learn(cascade.outcomes, cascade.receipts, near_lag_days=4)
     found = defaultdict(list)
     for row in rank_receipts(cascade.open_lines, cascade.receipts, model, top=2).orderBy("suggestion_rank").collect():
         found[row[LINE]].append(row[RECEIPT])
 
-    receipts = cascade.receipts.dropna(subset="transaction_date").collect()
-    for open_line in cascade.open_lines.dropna(subset=["market_code", "transaction_date"]).collect():
+    receipts = cascade.receipts.collect()
+    for open_line in cascade.open_lines.dropna(subset="market_code").collect():
         pool = [row for row in receipts if row.market_code == open_line.market_code]
         scores = brute_force_scores(open_line, pool, model)
         assert found.pop(open_line[LINE], []) == sorted(scores, key=lambda name: (-round(scores[name], 9), name))[:2]
     assert not found
 
 
+def test_late_and_undated_receipts_are_ranked_too(spark, tmp_path):
+    lines = [line("waited", inv(1), 10), line("dated", inv(2), 20), line("undated", inv(3), 30, on=None)]
+    receipts = [receipt("late", inv(1), 10, on=50), receipt("undated", inv(2), 20, on=None), receipt("R", inv(3), 30)]
+    found = queries.learned_match_suggestions(spark, Tables(lines, receipts).write(tmp_path))
+    assert rows(found, LINE, RECEIPT, "suggestion_rank", "lag_days") == {
+        ("waited", "late", 1, 50): 1,
+        ("dated", "undated", 1, None): 1,
+        ("undated", "R", 1, None): 1,
+    }
+
+
 def test_held_out_matches_are_found_again_without_their_references(spark, realistic, reconcile):
     cascade = reconcile(spark, realistic.path).cascade
     held_out = F.col("transaction_date") > day(15)
-    model = Resemblance.learn(cascade.exactly_matched.where(~held_out), cascade.receipts, max_lag_days=10)
+    model = Resemblance.learn(cascade.exactly_matched.where(~held_out), cascade.receipts, near_lag_days=10)
     truth = cascade.exactly_matched.where(held_out)
     blanked = truth.withColumns(dict.fromkeys(["invoice_ref", "reservation_ref"], F.lit(None).cast("string")))
 
