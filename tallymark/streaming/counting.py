@@ -3,25 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.joins import null_safe_join
+from tallymark.operators.key_sets import KeySet
 from tallymark.sources.stored import KeyedTable
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first comes, however much later its copies follow.
-
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregation combines them
-    before the shuffle. In a stream the current time is that of the batch, also when it is replayed.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+def first_arrivals(stream: DataFrame, *ids: str) -> DataFrame:
+    """Each line in the batch in which it first comes, however much later its copies follow. Only ids are kept."""
+    return stream.dropDuplicates(list(ids))
 
 
 def add_to_totals(totals: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     """Add one row of increments per key to the stored totals. All columns but the key are added up."""
     if totals.exists(before=batch_id):
-        so_far = null_safe_join(totals.read(before=batch_id), increments, totals.key, "left_semi")
+        so_far = totals.read(before=batch_id, only=KeySet.of(increments, totals.key))
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in totals.key]
         increments = increments.unionByName(so_far).groupBy(*totals.key).agg(*sums)
     totals.upsert(increments, batch_id)

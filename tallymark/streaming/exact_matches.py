@@ -9,7 +9,7 @@ from tallymark.matching import exact
 from tallymark.matching.links import LINE_ID, PAIR_COLUMNS, RECEIPT_ID
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.hot_keys import HotKeys
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.key_sets import KeySet
 from tallymark.operators.limits import PAIRS_PER_KEY
 from tallymark.operators.rows import first_per_group, union_all
 from tallymark.operators.staging import stage
@@ -57,8 +57,8 @@ class ExactMatchStream(ExportStream):
         # A line is revisited if its own choice changed, or if a receipt line turned to it or away from it.
         turned = of_receipts.select(F.explode(F.array(LINE_ID, f"earlier.{LINE_ID}")).alias(LINE_ID)).dropna()
         revisited = of_lines.select(LINE_ID).union(turned).distinct()
-        chosen = self.line_choices.read().join(revisited, LINE_ID, "left_semi")
-        mutual = chosen.join(self.receipt_choices.read(), [LINE_ID, RECEIPT_ID], "left_semi")
+        chosen = stage(_stored_choices(self.line_choices, revisited, batch_id), "chosen")
+        mutual = chosen.join(_stored_choices(self.receipt_choices, chosen, batch_id), [LINE_ID, RECEIPT_ID], "left_semi")
         self.matches.upsert(mutual.select(*_MATCH_COLUMNS), batch_id, removed_keys=revisited)
 
     def result(self) -> DataFrame:
@@ -74,8 +74,8 @@ class ExactMatchStream(ExportStream):
         arrived = concurrently(self.spark, [partial(table.append, rows, batch_id) for table, rows in keyed.items()])
         if not self.lines.exists(before=batch_id):
             return arrived
-        keys = stage(union_all(rows.select(*exact.MATCH_KEY) for rows in arrived).distinct(), "touched-keys")
-        return [stage(splittable_join(table.read(), keys, exact.MATCH_KEY, "left_semi"), "touched") for table in keyed]
+        keys = KeySet.of(union_all(rows.select(*exact.MATCH_KEY) for rows in arrived), exact.MATCH_KEY)
+        return [stage(keys.restrict(table.read()), "touched") for table in keyed]
 
     def _offers(self, lines: DataFrame, receipts: DataFrame) -> DataFrame:
         crowded = HotKeys.with_more_pairs(lines, receipts, exact.MATCH_KEY, PAIRS_PER_KEY.of(lines))
@@ -90,10 +90,17 @@ class ExactMatchStream(ExportStream):
         return stage(offers, "offers")
 
 
+def _stored_choices(choices: KeyedTable, records: DataFrame, batch_id: int) -> DataFrame:
+    """The choices of ``records`` after this batch. Those of a first batch need no narrowing down."""
+    return choices.read(only=KeySet.of(records, choices.key) if choices.exists(before=batch_id) else None)
+
+
 def _improve(choices: KeyedTable, offers: DataFrame, partner: str, batch_id: int) -> DataFrame:
     """Store the offers that beat their record's choice so far, and return them with that ``earlier`` choice."""
     rank = F.struct(*exact.COST, partner)
-    stored = choices.read(before=batch_id) if choices.exists(before=batch_id) else offers.limit(0)
+    stored = offers.limit(0)
+    if choices.exists(before=batch_id):
+        stored = choices.read(before=batch_id, only=KeySet.of(offers, choices.key))
     best = first_per_group(offers, choices.key, [*exact.COST, partner])
     compared = best.join(stored.select(*choices.key, rank.alias("earlier")), list(choices.key), "left")
     improved = stage(compared.where(F.isnull("earlier") | (rank < F.col("earlier"))), "improved-choices")

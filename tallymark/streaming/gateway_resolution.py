@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.matching.links import RECEIPT_ID
-from tallymark.operators.joins import having_keys, splittable_join
+from tallymark.operators.joins import splittable_join
+from tallymark.operators.key_sets import KeySet
 from tallymark.operators.rows import union_all
+from tallymark.operators.staging import stage
 from tallymark.parsing import gateway, receipt_lines
 from tallymark.parsing.gateway import TOKEN_KEY
 from tallymark.sources.stored import GrowingTable, KeyedTable
@@ -34,9 +36,9 @@ class GatewayResolutionStream(ExportStream):
         new_entries = self.entries.append(batch.where(F.isnull(RECEIPT_ID)).select(*_ENTRY_COLUMNS), batch_id)
         lines, entries = batch.where(F.isnotnull(RECEIPT_ID)).select(*_LINE_COLUMNS), self.entries.read()
         if self.resolutions.exists(before=batch_id):
-            awaiting = having_keys(self.resolutions.read(before=batch_id), new_entries, TOKEN_KEY)
-            lines = lines.unionByName(awaiting.select(*_LINE_COLUMNS))
-            entries = having_keys(entries, lines, TOKEN_KEY)
+            awaiting = self.resolutions.read(before=batch_id, only=KeySet.of(new_entries, TOKEN_KEY))
+            lines = stage(lines.unionByName(awaiting.select(*_LINE_COLUMNS)), "lines-to-resolve")
+            entries = KeySet.of(lines, TOKEN_KEY).restrict(entries)
         resolved = splittable_join(lines.distinct(), gateway.first_exports(entries), TOKEN_KEY, "left")
         self.resolutions.upsert(resolved, batch_id)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymark.matching.links import RECEIPT_ID
 from tallymark.parsing import receipt_lines
 from tallymark.reports.bi import EXCEPTION_KEY, exception_summary
 from tallymark.sources.stored import GrowingTable, KeyedTable
@@ -21,7 +22,7 @@ class ReceiptExceptionStream(ExportStream):
 
     def arrivals(self) -> DataFrame:
         lines = receipt_lines.classify(receipt_lines.normalise(self.source("raw_receipts")))
-        return first_arrivals(lines.where(F.col("receipt_exception_type") != ExceptionType.STANDARD))
+        return first_arrivals(lines.where(F.col("receipt_exception_type") != ExceptionType.STANDARD), RECEIPT_ID)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         add_to_totals(self.totals, exception_summary(self.review_queue.append(batch, batch_id)), batch_id)

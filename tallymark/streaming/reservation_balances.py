@@ -27,7 +27,7 @@ class ReservationBalanceStream(ExportStream):
         lines = batch_lines.normalise(self.source("raw_payment_batches")).select(LINE_ID, *_BOOKING, "line_total")
         accepted = receipt_lines.normalise(self.source("raw_receipts")).where(receipt_lines.is_accepted())
         receipts = accepted.select(*receipt_lines.RESOLUTION_INPUTS, "gross_amount")
-        return first_arrivals(union_all([lines.dropna(), receipts]))
+        return first_arrivals(union_all([lines.dropna(), receipts]), LINE_ID, RECEIPT_ID)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         received = receipt_lines.resolve(batch.where(F.isnotnull(RECEIPT_ID)).drop("reservation_ref"), self.mapping)
