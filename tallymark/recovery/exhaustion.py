@@ -1,37 +1,40 @@
 """Repeating the exact matching on what is left until nothing more pairs.
 
 A thousand equal payments take a thousand turns, which must not be a thousand Spark jobs. So the
-leftovers are divided into contests, sets of records that compete only with each other, and tasks
-play each contest out. A contest too large for a task advances in one of three other ways:
+leftovers are divided into contests, sets of records that compete only with each other:
 
-- If its lines are all alike and so are its receipts, they pair by their place in id order.
-- Otherwise a task plays just the front of its queues, and the next one continues from there.
+- If a contest's lines are all alike and so are its receipts, they pair by their place in id order.
+  That is a join, whatever their number, and it covers nearly all contests.
+- In a mixed contest each turn depends on the one before, so a task plays it out.
+- If it is too large for that, its queues are numbered once and cut into pages. A task plays their
+  fronts, and the next one continues from there with the following pages.
 - If even the heads of its queues are too many, it plays one turn as joins and is divided anew.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, count, groupby
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.matching import exact
 from tallymark.matching.date_window import join_within_window
 from tallymark.matching.links import LINE_ID, PAIR_COLUMNS, RECEIPT_ID
 from tallymark.operators.components import with_component
-from tallymark.operators.hot_keys import HotKeys
-from tallymark.operators.joins import having_keys, splittable_join
+from tallymark.operators.joins import having_keys, lacking_keys, splittable_join
 from tallymark.operators.limits import ROWS_PER_GROUP
 from tallymark.operators.numbering import number_rows
 from tallymark.operators.rows import first_per_group, union_all
 from tallymark.operators.shipping import ship_package
-from tallymark.operators.staging import stage
+from tallymark.operators.staging import scratch_path, stage
 from tallymark.plans.cascade import Cascade
 from tallymark.recovery.contest import Seat, play
 from tallymark.reports.receipts import unlinked
 from tallymark.sources.rules import Rules
+from tallymark.sources.stored import GrowingTable
 
+_RECORD = ("id", "is_line")
 _QUEUE = ("contest", "key", "is_line", "day", "window")
 _RESULT = {"contest": "bigint", LINE_ID: "string", RECEIPT_ID: "string", "match_priority": "int", "match_round": "int"}
 
@@ -50,23 +53,22 @@ def matches_to_exhaustion(cascade: Cascade) -> DataFrame:
 def _later_matches(seats: DataFrame, cascade: Cascade) -> Iterator[DataFrame]:
     while True:
         seats = _with_contests(seats)
-        large = HotKeys.with_more_rows(seats, ["contest"], ROWS_PER_GROUP.of(seats))
+        measured = stage(_measured(seats), "queues")
+        yield _pair_by_place(stage(_placed(measured.where("is_uniform")), "places"), cascade.rules)
+
         whole = {"in_view": F.lit(True), "queue_has_more": F.lit(False)}
-        yield _play_in_tasks(large.ordinary(seats).withColumns(whole))
-        if not large:
+        yield _play_in_tasks(measured.where("NOT is_uniform AND NOT is_large").withColumns(whole))
+        large = measured.where("NOT is_uniform AND is_large")
+        if large.isEmpty():
             return
 
-        measured = stage(_measured(large.hot(seats)), "queues")
-        placed = stage(number_rows(measured.where("is_uniform OR depth > 0"), _QUEUE, ["id"], "place"), "places")
-        yield _pair_by_place(placed.where("is_uniform"), cascade.rules)
-        yield from _play_front_by_front(placed.where("NOT is_uniform"))
-
-        sprawling = measured.where("NOT is_uniform AND depth = 0").select(*seats.columns)
+        yield from _play_page_by_page(_placed(large.where("depth > 0")))
+        sprawling = large.where("depth = 0").select(*seats.columns)
         if sprawling.isEmpty():
             return
         one_turn = stage(_play_one_turn(sprawling, cascade), "matches")
         yield one_turn
-        seats = _still_seated(sprawling, one_turn).drop("contest")
+        seats = _going_on(lacking_keys(sprawling, _records(one_turn), _RECORD), one_turn).drop("contest")
 
 
 def _seats(lines: DataFrame, receipts: DataFrame, rules: Rules) -> DataFrame:
@@ -101,7 +103,7 @@ def _with_contests(seats: DataFrame) -> DataFrame:
 
 
 def _measured(seats: DataFrame) -> DataFrame:
-    """Add the ``depth`` to which a task can hold all queues of the contest, and whether it ``is_uniform``."""
+    """Add the ``depth`` to which a task can hold all queues of the contest, ``is_uniform`` and ``is_large``."""
     sides = seats.groupBy("contest", "is_line").agg(
         F.count("*").alias("seats"),
         F.count_distinct("id").alias("records"),
@@ -110,10 +112,15 @@ def _measured(seats: DataFrame) -> DataFrame:
     contests = sides.groupBy("contest").agg(
         F.floor(ROWS_PER_GROUP.of(seats) / F.sum("queues")).alias("depth"),
         F.every(F.col("seats") / F.col("queues") == F.col("records")).alias("is_uniform"),
+        (F.sum("seats") > ROWS_PER_GROUP.of(seats)).alias("is_large"),
     )
     return splittable_join(seats, contests, ["contest"])
 
 
+def _placed(seats: DataFrame) -> DataFrame:
+    return number_rows(seats, _QUEUE, ["id"], "place")
+
+
 def _pair_by_place(seats: DataFrame, rules: Rules) -> DataFrame:
     same_place = [*exact.MATCH_KEY, "place", "in_contest"]
     lines, receipts = _sides(seats.withColumn("in_contest", F.col("contest")), same_place)
@@ -122,14 +129,53 @@ def _pair_by_place(seats: DataFrame, rules: Rules) -> DataFrame:
     return best_rule.withColumn("match_round", F.expr("played + place").cast("int"))
 
 
-def _play_front_by_front(seats: DataFrame) -> Iterator[DataFrame]:
-    while not seats.isEmpty():
-        ends = seats.groupBy(*_QUEUE).agg(F.min("place").alias("head"), F.max("place").alias("tail"))
-        view = {"in_view": F.expr("place < head + depth"), "queue_has_more": F.expr("tail >= head + depth")}
-        viewed = splittable_join(seats, ends, _QUEUE).withColumns(view)
-        matches = stage(_play_in_tasks(having_keys(viewed, viewed.where("in_view"), ["id", "is_line"])), "matches")
+def _play_page_by_page(seats: DataFrame) -> Iterator[DataFrame]:
+    """Each step reads only the pages that are due, and stages only the front, so the work grows with the seats."""
+    pages = _pages(seats)
+    start = F.max("page").alias("last_page"), F.lit(0).alias("next_page"), F.lit(0).alias("waiting")
+    queues = stage(pages.groupBy(*_QUEUE, "depth", "played").agg(*start), "queue-offsets")
+    # A record can be matched through one queue before its page of another is read; ``gone`` has those seats.
+    front, gone = pages.limit(0), GrowingTable(seats.sparkSession, scratch_path(seats.sparkSession, "gone"))
+    is_due = F.expr("waiting < depth AND next_page <= last_page")
+
+    for step in count():
+        if queues.isEmpty():
+            return
+        due = queues.where(is_due).withColumnRenamed("next_page", "page")
+        on_due_pages = F.col("page").isin([page for (page,) in due.select("page").distinct().collect()])
+        arrivals = having_keys(pages.where(on_due_pages), due, [*_QUEUE, "page"])
+        if step:
+            arrivals = lacking_keys(arrivals, gone.read().where(on_due_pages), _RECORD)
+        front = stage(front.unionByName(arrivals), "front")
+        queues = _with_waiting(queues.withColumn("next_page", F.col("next_page") + is_due.cast("int")), front)
+        queues = stage(queues.withColumn("queue_has_more", F.expr("next_page <= last_page")), "queue-offsets")
+
+        stalled = queues.where("queue_has_more AND waiting = 0").select("contest", F.col("played").alias("match_round"))
+        seated = splittable_join(_all_seats(front), lacking_keys(queues, stalled, ["contest"]), _QUEUE)
+        matches = stage(_play_in_tasks(seated.withColumn("in_view", F.expr("page < next_page"))), "matches")
         yield matches
-        seats = stage(_still_seated(seats, matches), "places")
+
+        gone.append(_all_seats(having_keys(front, _records(matches), _RECORD)).sortWithinPartitions("page"), step)
+        front = lacking_keys(front, _records(matches), _RECORD)
+        queues = stage(_with_waiting(_going_on(queues, union_all([matches, stalled])), front), "queue-offsets")
+
+
+def _pages(seats: DataFrame) -> DataFrame:
+    """The seats in order of their ``page``, so that a scan can skip the others, each with all seats of its record."""
+    paged = stage(seats.withColumn("page", F.expr("(place - 1) DIV depth")), "places")
+    seat = F.struct("key", "match_priority", "day", "window", "page")
+    records = paged.groupBy(*_RECORD).agg(F.collect_list(seat).alias("all_seats"))
+    pages = splittable_join(paged, records, _RECORD).select(*_QUEUE, "depth", "played", "page", "id", "all_seats")
+    return stage(pages.orderBy("page"), "pages")
+
+
+def _all_seats(front: DataFrame) -> DataFrame:
+    return front.select("contest", *_RECORD, F.inline("all_seats")).distinct()
+
+
+def _with_waiting(queues: DataFrame, front: DataFrame) -> DataFrame:
+    counts = front.groupBy(*_QUEUE).agg(F.count("*").alias("waiting"))
+    return queues.drop("waiting").join(counts, list(_QUEUE), "left").fillna({"waiting": 0})
 
 
 def _play_one_turn(seats: DataFrame, cascade: Cascade) -> DataFrame:
@@ -142,16 +188,14 @@ def _sides(seats: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     return lines, seats.where("NOT is_line").select(*key, RECEIPT_ID, "receipt_date")
 
 
-def _still_seated(seats: DataFrame, matches: DataFrame) -> DataFrame:
-    """The unmatched seats of the contests that went on. One without any match has no candidates left."""
-    matched = matches.select(F.inline(F.array(_record(LINE_ID, True), _record(RECEIPT_ID, False))))
+def _going_on(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of the contests that went on, with the turns ``played``. One without a match has no candidates left."""
     progress = matches.groupBy("contest").agg(F.max("match_round").alias("played"))
-    unmatched = splittable_join(seats.drop("played"), matched, ["id", "is_line"], "left_anti")
-    return splittable_join(unmatched, progress, ["contest"])
+    return splittable_join(rows.drop("played"), progress, ["contest"])
 
 
-def _record(id_column: str, is_line: bool) -> Column:
-    return F.struct(F.col(id_column).alias("id"), F.lit(is_line).alias("is_line"))
+def _records(matches: DataFrame) -> DataFrame:
+    return matches.selectExpr(f"stack(2, {LINE_ID}, true, {RECEIPT_ID}, false) AS (id, is_line)")
 
 
 def _play_in_tasks(seats: DataFrame) -> DataFrame:

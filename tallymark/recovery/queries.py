@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.plans.reconciliation import Reconciliation, stage_facts
 from tallymark.plans.reports import Reports
-from tallymark.recovery import exhaustion, grouping, occurrences, suggestions, totals
+from tallymark.recovery import exhaustion, grouping, lump_sums, occurrences, suggestions, totals, transfers
 from tallymark.sources.rules import Rules
-from tallymark.sources.tables import Exports
+from tallymark.sources.tables import Exports, read_table
 
 
 def occurrence_paired_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +26,21 @@ def split_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.split_payments(cascade.line_outcomes, cascade.receipts, cascade.receipt_uses)
 
 
-def lump_sum_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlinked receipt lines explained by the open lines of a customer or a batch that add up to them."""
+def lump_sum_receipt_matching(spark: SparkSession, data_dir: str, neighbours: int = 8) -> DataFrame:
+    """Unlinked receipt lines explained by open lines of a customer or a batch that add up to them.
+
+    Besides whole days, every selection from ``neighbours`` consecutive lines is tried. One more doubles the work.
+    """
+    run = Reconciliation.from_folder(spark, data_dir)
+    open_lines = run.with_line_details(run.cascade.open_lines, "customer_number")
+    return lump_sums.lump_sums(open_lines, Reports(run).unlinked_receipts, run.rules, neighbours)
+
+
+def bank_transfer_matching(spark: SparkSession, data_dir: str, window_days: int = 45) -> DataFrame:
+    """Each bank transfer with the open lines of its payer that add up to it, or the reason why none do."""
     run = Reconciliation.from_folder(spark, data_dir)
     open_lines = run.with_line_details(run.cascade.open_lines, "customer_number")
-    return totals.lump_sums(open_lines, Reports(run).unlinked_receipts, run.rules)
+    return transfers.explain_transfers(open_lines, read_table(spark, data_dir, "lump_sum_receipts"), window_days)
 
 
 def near_reference_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +58,7 @@ def unreferenced_line_suggestions(spark: SparkSession, data_dir: str) -> DataFra
 def settlement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches and receipts that any chain of matches ties together, so that each group is signed off as one."""
     cascade = Reconciliation.from_folder(spark, data_dir).cascade
-    return grouping.settlement_groups(cascade.outcomes, cascade.line_outcomes)
+    return grouping.settlement_groups(cascade.settlement_ties, cascade.line_outcomes)
 
 
 def booking_case_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,15 @@
-"""Payments that agree only in total: paid in pieces, or several lines paid at once."""
+"""Payments of one reservation that agree only in total: paid in pieces, or several lines paid at once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.money import AMOUNT, total
-from tallymark.matching.choice import mutual_first_choices, shortlists
-from tallymark.matching.links import LINE_ID, RECEIPT_ID
+from tallymark.functions.money import total
 from tallymark.matching.outcomes import has_status
-from tallymark.operators.joins import splittable_join
-from tallymark.operators.rows import first_per_group, union_all
-from tallymark.operators.staging import stage
+from tallymark.operators.rows import union_all
 from tallymark.parsing.receipt_lines import is_accepted, is_chargeback
 from tallymark.reports.receipts import unlinked
-from tallymark.sources.rules import Rules
 from tallymark.vocabulary import Status
 
-# Whose open lines may have been paid together.
-_PAYER_COLUMNS = {"CUSTOMER": "customer_number", "PAYMENT_BATCH": "payment_batch_id"}
-_ACCOUNT = ("payer", "payer_kind", "market_code", "channel_type")
-_SUM_KEY = ("receipt_amount", "market_code", "channel_type")
-
 
 def split_payments(line_outcomes: DataFrame, receipts: DataFrame, receipt_uses: DataFrame) -> DataFrame:
     """Reservations whose unsettled lines and receipt lines, three or more in all, have equal totals."""
@@ -37,71 +27,3 @@ def split_payments(line_outcomes: DataFrame, receipts: DataFrame, receipt_uses:
     shape = F.when(F.col("line_count") == 1, "SPLIT").when(F.col("receipt_line_count") == 1, "GROUPED")
     balanced = groups.where("total_amount = received AND line_count + receipt_line_count > 2")
     return balanced.drop("received").withColumn("shape", shape.otherwise("MANY_TO_MANY"))
-
-
-def lump_sums(open_lines: DataFrame, unlinked_receipts: DataFrame, rules: Rules) -> DataFrame:
-    """Explain unlinked receipt lines by sets of open lines that add up to them; one row per line of a set.
-
-    Among enough open lines some arbitrary subset hits any amount, so that would be no evidence. The
-    sets are those that people do pay at once: all that a customer, or a batch, has open on one day
-    or up to one day. The receipt must be of the same market and channel, within the date window of
-    that day. No line or receipt line is used twice. ``open_lines`` need their ``customer_number``.
-    """
-    payers = F.map_from_arrays(F.lit(list(_PAYER_COLUMNS)), F.array(*_PAYER_COLUMNS.values()))
-    owed = open_lines.where(F.col("line_total") != 0).select("*", F.explode(payers).alias("payer_kind", "payer"))
-    owed = stage(owed.dropna(subset=[*_ACCOUNT, "transaction_date"]), "owed")
-    payments = unlinked_receipts.where(is_accepted() & ~is_chargeback()).withColumnsRenamed(
-        {"transaction_date": "receipt_date", "gross_amount": "receipt_amount"}
-    )
-    options, rivals = shortlists(
-        _payable_sets(owed), payments.select(*_SUM_KEY, RECEIPT_ID, "receipt_ref", "receipt_date"), _SUM_KEY, rules
-    )
-    paid_sets = mutual_first_choices(options, ["day_gap"], rivals)
-    return _disjoint_members(paid_sets.withColumnsRenamed({LINE_ID: "set_id", "transaction_date": "last_date"}), owed)
-
-
-def _payable_sets(owed: DataFrame) -> DataFrame:
-    """Each set of two or more lines, shaped like a single line so that it can be matched like one."""
-    days = owed.groupBy(*_ACCOUNT, "transaction_date").agg(
-        F.count("*").alias("line_count"), F.sum("line_total").alias("amount"), F.min(LINE_ID).alias("first_line")
-    )
-    so_far = Window.partitionBy(*_ACCOUNT).orderBy("transaction_date")
-    one_day = days.withColumns({"span": F.lit("DAY"), "first_date": F.col("transaction_date")})
-    to_date = days.withColumns(
-        {
-            "span": F.lit("TO_DATE"),
-            "first_date": F.min("transaction_date").over(so_far),
-            "line_count": F.sum("line_count").over(so_far),
-            "amount": F.sum("amount").over(so_far),
-        }
-    )
-    sets = one_day.unionByName(to_date.where("first_date < transaction_date")).where("line_count > 1 AND amount != 0")
-    basis = F.concat_ws("_", "payer_kind", "span")
-    return sets.withColumns(
-        {
-            "basis": basis,
-            LINE_ID: F.concat_ws(":", basis, "first_line"),
-            "receipt_amount": F.col("amount").try_cast(AMOUNT),
-        }
-    )
-
-
-def _disjoint_members(paid_sets: DataFrame, owed: DataFrame) -> DataFrame:
-    """Where paid sets overlap, a line stays with the closest one, and a set that loses a line is given up."""
-    set_days = paid_sets.withColumn("transaction_date", F.explode(F.sequence("first_date", "last_date")))
-    account_day, closest = [*_ACCOUNT, "transaction_date"], ["day_gap", "set_id"]
-    members = splittable_join(owed, first_per_group(set_days, account_day, closest), account_day)
-    kept = stage(first_per_group(members, [LINE_ID], closest), "lump-sum-lines")
-    intact = kept.groupBy("set_id", "line_count").count().where("count = line_count")
-    return splittable_join(kept, intact, ["set_id"], "left_semi").select(
-        RECEIPT_ID,
-        "receipt_ref",
-        "market_code",
-        "receipt_amount",
-        "basis",
-        "line_count",
-        "day_gap",
-        LINE_ID,
-        "payment_batch_id",
-        "line_total",
-    )

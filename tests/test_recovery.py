@@ -12,7 +12,7 @@ from tallymark.recovery import queries
 from tallymark.recovery.contest import Seat, play
 from tests.support import brute_force
 from tests.support.comparison import Sample, picked, rows
-from tests.support.tables import ONLINE, Tables, inv, line, receipt, res
+from tests.support.tables import ONLINE, Tables, inv, line, receipt, res, transfer
 
 pytestmark = pytest.mark.usefixtures("shared_matching")
 
@@ -130,6 +130,58 @@ def test_lump_sums(spark, tmp_path):
     ]
 
 
+def test_a_lump_sum_for_some_of_a_payers_lines_shows_how_many_sets_fit(spark, tmp_path):
+    owed = {"plain": [10, 21, 500], "doubtful": [1_000, 3_000, 1_500, 2_500], "large": [7_000 + n for n in range(2_000)]}
+    lines = [
+        line(f"{payer} {amount:04d}", "", amount, batch=None, customer_number=payer)
+        for payer, amounts in owed.items()
+        for amount in amounts
+    ]
+    receipts = [receipt(str(amount), "transfer", amount) for amount in (31, 4_000, 8_998 + 8_999)]
+    found = queries.lump_sum_receipt_matching(spark, Tables(lines, receipts).write(tmp_path)).collect()
+
+    certain = {(row.receipt_line_id, row.payment_batch_line_id) for row in found if row.fitting_sets == 1}
+    assert certain == {("31", "plain 0010"), ("31", "plain 0021"), ("17997", "large 8998"), ("17997", "large 8999")}
+    assert [row.fitting_sets for row in found if row.receipt_line_id == "4000"] == [2, 2]
+
+
+def test_each_finding_about_a_bank_transfer(spark, tmp_path):
+    amounts = {"a": (10, 0), "b": (21, -45), "c": (500, 0), "refund": (-3, None), "too old": (7, -46), "later": (8, 1)}
+    lines = [line(name, "", amount, on, batch=None, customer_number="K") for name, (amount, on) in amounts.items()]
+    lines += [line(f"twin {n}", "", 5, on=-n) for n in range(3)]
+    lines += [line(f"broker {n:03d}", "", 2**n / 100, -(n // 3), batch=None, customer_number="L") for n in range(45)]
+    transfers = {
+        "EXPLAINED": [transfer(1, 28, " K ")],
+        "AMBIGUOUS": [transfer(2, 10, batch="B1"), transfer(3, (1 + 2**41) / 100, "L"), transfer(4, (2**36 - 8) / 100, "L")],
+        "LINES_TAKEN": [transfer(5, 28, "K")],
+        "NO_FITTING_SET": [transfer(6, 15, "K")],
+        "NO_OPEN_LINES": [transfer(7, 10, "unknown")],
+        "INCOMPLETE": [transfer(8, 10), transfer(9, None, "K"), transfer(10, 10, "K", on=None)],
+    }
+    folder = Tables(lines, transfers=[own for alike in transfers.values() for own in alike]).write(tmp_path)
+    found = queries.bank_transfer_matching(spark, folder).collect()
+
+    expected = {own["lump_sum_id"]: finding for finding, alike in transfers.items() for own in alike}
+    assert {row.lump_sum_id: row.finding for row in found} == expected
+    paid = defaultdict(set)
+    for row in found:
+        paid[row.lump_sum_id, row.fitting_sets].add(row.payment_batch_line_id)
+    assert paid[1, 1] == {"a", "b", "refund"} and paid[2, 3] == {"twin 0", "twin 1"}
+    assert paid[3, 1] == {"broker 000", "broker 041"} and paid[4, 1] == {f"broker {n:03d}" for n in range(3, 36)}
+
+
+def test_the_fitting_sets_of_a_small_payer_are_all_that_there_are(spark, tmp_path):
+    amounts, ways = Random(0).choices([-7, 2, 3, 5, 11, 20], k=17), Counter({0: 1})
+    for amount in amounts:
+        ways += Counter({total + amount: count for total, count in ways.items()})
+    lines, dues = [line(str(number), "", amount) for number, amount in enumerate(amounts)], range(-9, 150, 7)
+    folder = Tables(lines, transfers=[transfer(due, due, batch="B1") for due in dues]).write(tmp_path)
+    found = queries.bank_transfer_matching(spark, folder).collect()
+
+    assert {row.lump_sum_id: row.fitting_sets for row in found} == {due: ways[due] for due in dues}
+    assert max(Counter(row.payment_batch_line_id for row in found if row.line_total).values()) == 1
+
+
 def test_lump_sums_add_up_and_use_only_open_records_once(spark, sample):
     found = queries.lump_sum_receipt_matching(spark, sample.path).collect()
     open_ids = {row["payment_batch_line_id"] for row in sample.records("line_outcomes") if row["match_rule"] is None}
