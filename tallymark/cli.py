@@ -137,6 +137,7 @@ _PARSING_BY_TYPE = {int: int, Decimal: Decimal, date: date.fromisoformat}
 _PARSING_BY_NAME = {
     "scope": {"choices": SCOPES},
     "run_dates": {"type": date.fromisoformat, "nargs": "+", "help": "the dates to run for, in order"},
+    "cutoffs": {"type": date.fromisoformat, "nargs": "+", "help": "the last export day of each publication"},
     "as_of_dates": {"type": date.fromisoformat, "nargs": "+", "help": "default: the month ends of the period"},
     "proposal": {"type": _proposal, "help": 'such as {"date_windows": {"E_COMMERCE": 5}, "cancellation_fees": {}}'},
     "volumes": {"type": _volumes, "help": 'inclusive ranges, such as {"batch_rows": [1000, 5000]}'},

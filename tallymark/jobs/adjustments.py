@@ -1,4 +1,4 @@
-"""Operational adjustments, such as write-offs and reversals, which settle open balances without a receipt.
+"""Operational adjustments, by which finance changes the open balance of a line without a receipt.
 
 Adjustments never change the reconciliation itself. They are laid over its open lines, so one that a
 late receipt has overtaken stops applying and is reported.
@@ -10,75 +10,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import TOTAL, or_zero, total
+from tallymark.functions.text import code, null_if_empty
 from tallymark.jobs.publishing import write_each
 from tallymark.matching.links import LINE_ID
 from tallymark.operators.joins import splittable_join
-from tallymark.operators.rows import no_rows
+from tallymark.operators.numbering import running_total
+from tallymark.operators.rows import no_rows, union_all
 from tallymark.operators.staging import stage
 from tallymark.sources import filesystem
-from tallymark.sources.csv_files import read_csv
-from tallymark.sources.schemas import AMOUNT, DATE, TEXT, layout
+from tallymark.sources.csv_files import MALFORMED, read_csv_leniently
+from tallymark.sources.schemas import TABLES
+from tallymark.sources.tables import read_table, table_path
 from tallymark.sources.versions import VersionedFolder
 
-# ``amount`` is the part of the line that is settled, with the line's sign.
-SCHEMA = layout(
-    adjustment_id=TEXT,
-    payment_batch_line_id=TEXT,
-    adjustment_type=TEXT,
-    amount=AMOUNT,
-    effective_date=DATE,
-    approved_by=TEXT,
-)
+TABLE = "operational_adjustments"
+# ``amount`` is the signed change of the balance, so writing off a positive line is negative.
+SCHEMA = TABLES[TABLE]
+CORRECTION, SETTLING_TYPES = "CORRECTION", ("WRITE_OFF", "REVERSAL")
 APPLIED = "APPLIED"
 
 
-def read_files(spark: SparkSession, folder: str | None) -> DataFrame:
-    """The adjustments in a folder of CSV files. They are optional: without files there are none."""
-    return read_csv(spark, folder, SCHEMA) if folder and filesystem.names_in(spark, folder) else no_rows(spark, SCHEMA)
+def read_filed(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+    """The adjustments of the data folder's table and of a folder of CSV files. Both are optional."""
+    filed = [no_rows(spark, SCHEMA).withColumn(MALFORMED, F.lit(None).cast("string"))]
+    if filesystem.names_in(spark, table_path(data_dir, TABLE)):
+        filed.append(read_table(spark, data_dir, TABLE))
+    if csv_folder and filesystem.names_in(spark, csv_folder):
+        filed.append(read_csv_leniently(spark, csv_folder, SCHEMA))
+    return union_all(filed)
 
 
 def judge(adjustments: DataFrame, open_lines: DataFrame, as_of: date) -> DataFrame:
     """Each distinct adjustment with its ``verdict``: APPLIED, or the first reason why not.
 
-    A line's adjustments stand or fall together. If their sum is more than the line, or has the other
-    sign, none applies, because nothing says which of them is wrong.
+    Corrections change what a line is worth, in either direction. Write-offs and reversals then settle that worth in
+    order of date and id. From the first that would take it past zero on, they wait for review, so a reversal that was
+    entered twice closes its line once.
     """
-    distinct = adjustments.distinct()
-    versions = distinct.groupBy("adjustment_id").agg(F.count("*").alias("versions"))
-    balances = open_lines.select(LINE_ID, or_zero("line_total").alias("balance"))
-    checked = splittable_join(distinct, versions, ["adjustment_id"], "left", scatter_nulls_by=LINE_ID)
-    checked = splittable_join(checked, balances, [LINE_ID], "left", scatter_nulls_by="adjustment_id")
-    objection = (
-        F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in SCHEMA.names)), "INCOMPLETE")
-        .when(F.col("versions") > 1, "CONFLICTING_VERSIONS")
-        .when(F.col("effective_date") > as_of, "NOT_YET_EFFECTIVE")
-        .when(F.isnull("balance"), "LINE_NOT_OPEN")
-    )
-    checked = stage(checked.withColumn("objection", objection), "adjustments")
+    checked = stage(_with_objections(adjustments, open_lines, as_of), "adjustments")
+    settles = F.isnull("verdict") & (F.col("adjustment_type") != CORRECTION)
+    corrections = checked.where(F.isnull("verdict") & ~settles).groupBy(LINE_ID).agg(F.sum("amount").alias("change"))
+    settling = splittable_join(checked.where(settles), corrections, [LINE_ID], "left")
+    settling = stage(settling.withColumn("worth", F.col("balance") + or_zero("change")), "settling")
 
-    claims = checked.where(F.isnull("objection")).groupBy(LINE_ID).agg(F.sum("amount").alias("claimed"))
-    fits = F.col("claimed").between(F.least("balance", F.lit(0)), F.greatest("balance", F.lit(0)))
-    verdict = F.coalesce("objection", F.when(fits, APPLIED).otherwise("EXCEEDS_BALANCE"))
-    judged = splittable_join(checked, claims, [LINE_ID], "left", scatter_nulls_by="adjustment_id")
-    return judged.select(*SCHEMA.names, verdict.alias("verdict"))
+    towards_zero = F.signum("amount") != F.signum("worth")
+    in_turn = running_total(settling.where(towards_zero), [LINE_ID], ["effective_date", "adjustment_id"], "amount", "sum")
+    judged = [
+        checked.where(~settles),
+        settling.where(~towards_zero).withColumn("verdict", F.lit("WRONG_SIGN")),
+        in_turn.withColumn("verdict", F.when(F.abs("sum") > F.abs("worth"), "EXCEEDS_BALANCE")),
+    ]
+    return union_all(judged).select(*SCHEMA.names, MALFORMED, F.coalesce("verdict", F.lit(APPLIED)).alias("verdict"))
 
 
 def adjusted_balances(open_lines: DataFrame, judged: DataFrame) -> DataFrame:
-    """Every open line with what its applied adjustments settle and what remains."""
-    settled = judged.where(F.col("verdict") == APPLIED).groupBy(LINE_ID).agg(
-        F.count("*").alias("adjustment_count"), total("amount").alias("adjusted_amount")
-    )
-    adjusted = or_zero("adjusted_amount")
-    remaining = (F.col("line_total") - adjusted).cast(TOTAL)
-    status = F.when(adjusted == 0, "OPEN").when(remaining == 0, "CLOSED").otherwise("PARTLY_ADJUSTED")
-    return open_lines.join(settled, LINE_ID, "left").select(
+    """Every open line with the change that its applied adjustments make, and what remains."""
+    applied = judged.where(F.col("verdict") == APPLIED).groupBy(LINE_ID)
+    changes = applied.agg(F.count("*").alias("adjustment_count"), total("amount").alias("adjusted_amount"))
+    remaining = (F.col("line_total") + or_zero("adjusted_amount")).cast(TOTAL)
+    status = F.when(F.isnull("adjustment_count"), "OPEN").when(remaining == 0, "CLOSED").otherwise("PARTLY_ADJUSTED")
+    return open_lines.join(changes, LINE_ID, "left").select(
         LINE_ID,
         "payment_batch_id",
         "market_code",
         "match_status",
         "line_total",
         or_zero("adjustment_count").alias("adjustment_count"),
-        adjusted.alias("adjusted_amount"),
+        or_zero("adjusted_amount").alias("adjusted_amount"),
         remaining.alias("open_balance"),
         status.alias("balance_status"),
     )
@@ -86,7 +84,27 @@ def adjusted_balances(open_lines: DataFrame, judged: DataFrame) -> DataFrame:
 
 def publish(open_lines: DataFrame, adjustments: DataFrame, as_of: date, location: str) -> DataFrame:
     """Publish the tables ``balances`` and ``refused``, and return the balances."""
-    judged = judge(adjustments, open_lines, as_of)
+    judged = stage(judge(adjustments, open_lines, as_of), "judged")
     tables = {"balances": adjusted_balances(open_lines, judged), "refused": judged.where(F.col("verdict") != APPLIED)}
     with VersionedFolder(open_lines.sparkSession, location).publish() as folder:
         return write_each(open_lines.sparkSession, tables, folder)["balances"]
+
+
+def _with_objections(adjustments: DataFrame, open_lines: DataFrame, as_of: date) -> DataFrame:
+    """Add the line's ``balance``, and a ``verdict`` where an adjustment fails whatever the others do."""
+    tidied = {"adjustment_type": code("adjustment_type"), "approved_by": null_if_empty(F.trim("approved_by"))}
+    distinct = adjustments.withColumns(tidied).distinct()
+    versions = distinct.where(F.isnull(MALFORMED)).groupBy("adjustment_id").agg(F.count("*").alias("versions"))
+    balances = open_lines.select(LINE_ID, F.col("line_total").alias("balance"))
+    checked = splittable_join(distinct, versions, ["adjustment_id"], "left", scatter_nulls_by=LINE_ID)
+    checked = splittable_join(checked, balances, [LINE_ID], "left", scatter_nulls_by="adjustment_id")
+    objection = (
+        F.when(F.isnotnull(MALFORMED), "MALFORMED")
+        .when(F.isnull("approved_by"), "NOT_APPROVED")
+        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in SCHEMA.names)) | (F.col("amount") == 0), "INCOMPLETE")
+        .when(~F.col("adjustment_type").isin(CORRECTION, *SETTLING_TYPES), "UNKNOWN_TYPE")
+        .when(F.col("versions") > 1, "CONFLICTING_VERSIONS")
+        .when(F.col("effective_date") > as_of, "NOT_YET_EFFECTIVE")
+        .when(F.isnull("balance"), "NO_OPEN_BALANCE")
+    )
+    return checked.withColumn("verdict", objection)

@@ -5,17 +5,22 @@ Each takes the ``location`` to store at. Without one it stores in scratch space,
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymark.jobs import adjustments, dashboards, database, receipt_files, warehouse
 from tallymark.jobs.daily import DailyCycle
+from tallymark.jobs.escalations import EscalationRegister, Thresholds
+from tallymark.jobs.handover import hand_over
+from tallymark.jobs.manifest import ExportFolder
 from tallymark.jobs.mapping_updates import MappingStore
 from tallymark.jobs.receipt_corrections import CorrectedReceipts
 from tallymark.jobs.workspace import Workspace
 from tallymark.operators.staging import scratch_path
-from tallymark.period import AS_OF
+from tallymark.period import AS_OF, MONTH_ENDS, PREVIOUS_CLOSE
 from tallymark.plans.reconciliation import Reconciliation
 from tallymark.sources.catalog import Dataset
 from tallymark.sources.rules import Rules
@@ -23,6 +28,8 @@ from tallymark.sources.tables import Exports, read_table
 
 # The last two days before the close, and then whatever remains.
 CLOSING_RUNS = (AS_OF - timedelta(days=2), AS_OF - timedelta(days=1), date.max)
+# The previous close, and then everything.
+CLOSING_PUBLICATIONS = (PREVIOUS_CLOSE, date.max)
 
 
 def build_reconciliation_database(
@@ -37,7 +44,9 @@ def build_reconciliation_database(
 def export_warehouse_seed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the eight operational results as CSV, and report what the files hold."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return warehouse.describe_exports(warehouse.export_results(run, location or scratch_path(spark, "exports")))
+    files = warehouse.export_results(run, location or scratch_path(spark, "exports"))
+    _announce_manifest(spark, location)
+    return warehouse.describe_exports(files)
 
 
 def load_warehouse_dataset(
@@ -51,7 +60,25 @@ def load_warehouse_dataset(
 def export_dashboard_seed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the three dashboard seeds as CSV in date order, and report what they hold per label."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return dashboards.describe_seeds(dashboards.export_seeds(run, location or scratch_path(spark, "seeds")))
+    files = dashboards.export_seeds(run, location or scratch_path(spark, "seeds"))
+    _announce_manifest(spark, location)
+    return dashboards.describe_seeds(files)
+
+
+def publish_export_manifest(
+    spark: SparkSession, data_dir: str, location: str | None = None, cutoffs: Sequence[date] = CLOSING_PUBLICATIONS
+) -> DataFrame:
+    """Publish all warehouse and dashboard exports behind one manifest, and report what its files hold.
+
+    There is one publication per cut-off, from the rows exported up to it. The manifest leads to the last.
+    """
+    folder = ExportFolder(spark, location or scratch_path(spark, "handover"))
+    exports, rules = Exports.from_folder(spark, data_dir), Rules.from_folder(spark, data_dir)
+    reports = [hand_over(Reconciliation(exports.known_by(cutoff), rules), folder) for cutoff in cutoffs]
+    _announce_manifest(spark, location)
+    first = reports[0].select("consumer", "export_name", F.col("row_count").alias("first_row_count"))
+    compared = reports[-1].join(first, ["consumer", "export_name"])
+    return compared.select("consumer", "export_name", "header", "first_row_count", "row_count", "control_total")
 
 
 def load_analytics_schema(
@@ -86,6 +113,24 @@ def daily_reconciliation_run(
     return cycle.published("summary")
 
 
+def escalation_register(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    run_dates: Sequence[date] = MONTH_ENDS[1:],
+    materiality: Decimal = Decimal("1000.00"),
+    review_days: int = 60,
+    escalate_from: int = 2,
+    rounding: Decimal = Decimal("0.05"),
+) -> DataFrame:
+    """Update the register of all six escalation triggers for each date in turn, and return it, cleared items too."""
+    register = EscalationRegister(spark, location or scratch_path(spark, "escalations"))
+    exports, rules = Exports.from_folder(spark, data_dir), Rules.from_folder(spark, data_dir)
+    for run_date in run_dates:
+        register.run(exports, rules, run_date, Thresholds(materiality, review_days, escalate_from, rounding))
+    return register.read()
+
+
 def load_receipt_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the follow-up receipt files into a typed table, and quarantine each bad line with its reason."""
     file_lines = read_table(spark, data_dir, "receipt_file_lines")
@@ -115,12 +160,20 @@ def apply_operational_adjustments(
     adjustment_dir: str | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Apply the CSV files of write-offs and reversals in ``adjustment_dir``, if any, to the open balances."""
+    """Apply the filed write-offs, reversals and corrections, if any, to the open balances.
+
+    They come from the table ``operational_adjustments`` and from the CSV files in ``adjustment_dir``.
+    """
     open_lines = Reconciliation.from_folder(spark, data_dir).cascade.open_lines
-    filed = adjustments.read_files(spark, adjustment_dir)
+    filed = adjustments.read_filed(spark, data_dir, adjustment_dir)
     return adjustments.publish(open_lines, filed, as_of, location or scratch_path(spark, "balances"))
 
 
+def _announce_manifest(spark: SparkSession, location: str | None) -> None:
+    if location:
+        print(f"Manifest: {ExportFolder(spark, location).manifest}")
+
+
 def _target(spark: SparkSession, location: str | None, dataset: str | None, usual_name: str) -> tuple[Dataset, str]:
     """A trial run gets a dataset of its own, so that no real table comes to point at scratch space."""
     if location:

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tallymark.jobs import adjustments, database, queries, receipt_files
 from tallymark.jobs.mapping_updates import MappingStore
 from tallymark.jobs.receipt_corrections import CorrectedReceipts
+from tallymark.operators.limits import ROWS_PER_GROUP
 from tallymark.sources.schemas import RECEIPT_LINE
 from tallymark.sources.tables import read_table
 from tests.support.comparison import assert_same, rows
 from tests.support.tables import Tables, as_arrow, day, inv, line, moment, money, receipt
 
 
-@pytest.mark.parametrize("name", ["load_receipt_files", "merge_receipt_corrections", "apply_mapping_updates"])
+@pytest.mark.usefixtures("shared_matching")
+@pytest.mark.parametrize(
+    "name",
+    ["load_receipt_files", "merge_receipt_corrections", "apply_mapping_updates", "apply_operational_adjustments"],
+)
 def test_job_equals_its_definition(spark, sample, name):
     assert_same(getattr(queries, name)(spark, sample.path), sample.table(name))
 
@@ -78,20 +83,27 @@ def test_mapping_updates_can_be_applied_twice_and_in_any_order(spark, realistic,
 
 
 def test_adjustments_settle_open_balances_or_are_refused(spark, tmp_path, shared_matching):
-    amounts = {"closed": 100, "partly": 100, "refund": -100, "too much": 100, "untouched": 100}
+    amounts = {"closed": 100, "corrected": 100, "partly": 100, "refund": -100, "too much": 100, "untouched": 100}
     lines = [line(name, "no reference", amount) for name, amount in amounts.items()]
     folder = Tables([*lines, line("paid", inv(1))], [receipt("R", inv(1))]).write(tmp_path / "data")
     filed = {
-        "1,closed,WRITE_OFF,60,2026-06-01,x": None,
-        "2,closed,WRITE_OFF,40,2026-06-30,x": None,
-        "3,partly,WRITE_OFF,0.01,2026-06-01,x": None,
-        "4,refund,REVERSAL,-100,2026-06-01,x": None,
-        "5,too much,WRITE_OFF,100.01,2026-06-01,x": "EXCEEDS_BALANCE",
-        "6,untouched,WRITE_OFF,1,2026-07-01,x": "NOT_YET_EFFECTIVE",
-        "7,untouched,WRITE_OFF,1,2026-06-01,": "INCOMPLETE",
-        "8,untouched,WRITE_OFF,1,2026-06-01,x": "CONFLICTING_VERSIONS",
-        "8,untouched,WRITE_OFF,2,2026-06-01,x": "CONFLICTING_VERSIONS",
-        "9,paid,WRITE_OFF,1,2026-06-01,x": "LINE_NOT_OPEN",
+        "01,closed,WRITE_OFF,-60,2026-06-01,x": None,
+        "02,closed, write_off ,-40,2026-06-30,x": None,
+        "03,partly,WRITE_OFF,-0.01,2026-06-01,x": None,
+        "04,refund,REVERSAL,100,2026-06-02,x": "EXCEEDS_BALANCE",
+        "05,refund,REVERSAL,100,2026-06-01,x": None,
+        "06,too much,WRITE_OFF,-100.01,2026-06-01,x": "EXCEEDS_BALANCE",
+        "07,untouched,WRITE_OFF,-1,2026-07-01,x": "NOT_YET_EFFECTIVE",
+        "08,untouched,WRITE_OFF,-1,2026-06-01, ": "NOT_APPROVED",
+        "09,untouched,WRITE_OFF,-1,2026-06-01,x": "CONFLICTING_VERSIONS",
+        "09,untouched,WRITE_OFF,-2,2026-06-01,x": "CONFLICTING_VERSIONS",
+        "10,paid,WRITE_OFF,-1,2026-06-01,x": "NO_OPEN_BALANCE",
+        "11,untouched,WRITE_OFF,1,2026-06-01,x": "WRONG_SIGN",
+        "12,untouched,GOODWILL,-1,2026-06-01,x": "UNKNOWN_TYPE",
+        "13,untouched,WRITE_OFF,,2026-06-01,x": "INCOMPLETE",
+        "14,untouched,WRITE_OFF,one,2026-06-01,x": "MALFORMED",
+        "15,corrected,WRITE_OFF,-120,2026-06-01,x": None,
+        "16,corrected,CORRECTION,20,2026-06-02,x": None,
     }
     (tmp_path / "filed").mkdir()
     for name in ("sent.csv", "sent again.csv"):
@@ -100,13 +112,21 @@ def test_adjustments_settle_open_balances_or_are_refused(spark, tmp_path, shared
     balances = queries.apply_operational_adjustments(spark, folder, str(tmp_path / "out"), str(tmp_path / "filed"))
     assert sorted(rows(balances, "payment_batch_line_id", "open_balance", "balance_status").elements()) == [
         ("closed", 0, "CLOSED"),
+        ("corrected", 0, "CLOSED"),
         ("partly", money(99.99), "PARTLY_ADJUSTED"),
         ("refund", 0, "CLOSED"),
         ("too much", 100, "OPEN"),
         ("untouched", 100, "OPEN"),
     ]
     refused = rows(database.read(spark, str(tmp_path / "out"), "refused"), "adjustment_id", "verdict")
-    assert sorted(refused.elements()) == [(text[0], verdict) for text, verdict in filed.items() if verdict]
+    assert sorted(refused.elements()) == [(int(text[:2]), verdict) for text, verdict in filed.items() if verdict]
 
     without_files = queries.apply_operational_adjustments(spark, folder, adjustment_dir=str(tmp_path / "absent"))
     assert rows(without_files, "balance_status") == {("OPEN",): len(amounts)}
+
+
+@pytest.mark.usefixtures("shared_matching")
+def test_a_line_with_very_many_adjustments_is_settled_like_any_other(spark, tangled, configure):
+    configure({ROWS_PER_GROUP.setting: 1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    name = "apply_operational_adjustments"
+    assert_same(queries.apply_operational_adjustments(spark, tangled.path), tangled.table(name))
