@@ -7,51 +7,69 @@ these two, and the one path on which that always holds is the BPE encoding (Berg
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tallymark.llm.arrays import code_points, distinct, offsets_of, ranges, run_offsets, slices
+from tallymark.llm.arrays import code_points, offsets_of, ranges, run_offsets, slices
 from tallymark.llm.automata import NOWHERE, ROOT, trie
 
 # No piece holds this character, so it stands for any unknown one, and for what lies before a text.
 BLANK = "\0"
 
 _LINKS_AT_ONCE = 2**19
-_REMEMBERED_PAIRS = 2**19
+# A prime number of places, each of which remembers the verdicts on its last two pairs of pieces.
+_VERDICT_PLACES = 2_097_143
 # What SentencePiece takes off the lowest score for a character without a piece.
 _UNKNOWN_PENALTY = 10.0
 
 
 class Vocabulary:
-    """``pieces`` maps each piece's text to its id and score. A character without a piece becomes its ``byte_ids``."""
+    """``pieces`` maps each piece's text to its id and score. A character without a piece becomes its ``byte_ids``.
+
+    ``joinable`` says of every two bytes whether they are neighbours within any piece.
+    """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: Sequence[int], follows_merges: bool):
         self._texts = [*pieces, BLANK]
         self._score_of = {text: score for text, (_, score) in pieces.items()}
         self._follows_merges = follows_merges
-        self._pairs: dict[int, bool] = {}
         self.longest = max(map(len, self._texts))
         self.unknown = len(pieces)
         self.ids = np.array([*(number for number, _ in pieces.values()), -1], np.int32)
         self.byte_ids = np.array(byte_ids, np.int32)
         self.scores = np.array([*self._score_of.values(), min(self._score_of.values()) - _UNKNOWN_PENALTY])
+        self.joinable = np.zeros(2**16, bool)
+        self.joinable[[first << 8 | second for text in pieces for first, second in pairwise(text.encode())]] = True
         self.trie, self.piece_of_state = trie({text: piece for piece, text in enumerate(pieces)})
 
     def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each piece of ``right`` may follow that of ``left``."""
         if not self._follows_merges:
             return np.ones(len(left), bool)
-        if len(self._pairs) > _REMEMBERED_PAIRS:
-            self._pairs.clear()
-        codes, pairs = distinct(pa.array(left.astype(np.int64) * len(self._texts) + right))
-        pairs = pairs.to_numpy().tolist()
-        for pair in set(pairs).difference(self._pairs):
-            first, second = (self._texts[piece] for piece in divmod(pair, len(self._texts)))
-            self._pairs[pair] = self._merged(first + second) == [first, second]
-        return np.fromiter(map(self._pairs.get, pairs), bool, len(pairs))[codes]
+        pairs = left.astype(np.int64) * len(self._texts) + right
+        (newer, older), places = self._verdicts, pairs % _VERDICT_PLACES
+        verdicts = newer[places]
+        missing = np.flatnonzero(verdicts >> 1 != pairs)
+        verdicts[missing] = older[places[missing]]
+        missing = missing[verdicts[missing] >> 1 != pairs[missing]]
+
+        new_pairs, codes = np.unique(pairs[missing], return_inverse=True)
+        judged = np.array([pair << 1 | self._stays_apart(pair) for pair in new_pairs.tolist()], np.int64)
+        verdicts[missing], places = judged[codes], new_pairs % _VERDICT_PLACES
+        older[places], newer[places] = newer[places], judged
+        return verdicts & 1 == 1
+
+    @cached_property
+    def _verdicts(self) -> np.ndarray:
+        """Numbers of pairs, each followed by one bit for whether it is allowed."""
+        return np.full((2, _VERDICT_PLACES), -1, np.int64)
+
+    def _stays_apart(self, pair: int) -> bool:
+        first, second = (self._texts[piece] for piece in divmod(pair, len(self._texts)))
+        return self._merged(first + second) == [first, second]
 
     def _merged(self, text: str) -> list[str]:
         parts = list(text)

@@ -4,11 +4,10 @@ A giant document is cut into chunks wherever they fall, and these spread over th
 of the best weights between the states at its two boundaries. The matrices are combined associatively, which fixes
 the state at every boundary, and then each chunk traces its own part of the path.
 
-An ordinary document needs no exchange: no piece crosses the start of a word, so every word is a chunk with a single
-state at each end, and goes through the same lattice.
+An ordinary document needs no exchange. It is cut where no piece can cross, as at the start of a word, so each of its
+chunks has a single state at either end. They go through the same lattice.
 """
 
-import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -42,7 +41,7 @@ class PieceModel:
     def load(cls, path: str | None = None, follows_merges: bool = True) -> "PieceModel":
         """Read a model file: a BPE model, or a unigram model with ``follows_merges`` off.
 
-        It must fall back to bytes, keep its pieces within words, and change a text only by a leading space.
+        It must fall back to bytes, and change a text only by a leading space.
         """
         model = SentencePieceProcessor(model_proto=tokenizer_file(path, "piece_bpe_32k.model"))
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -57,15 +56,15 @@ class PieceModel:
                 surfaces.append(text.encode())
                 pieces[text] = number, model.get_score(number)
         keeps_text = model.normalize("Ａ  ﬁ ") == "▁Ａ▁▁ﬁ▁"
-        if not keeps_text or model.unk_id() in byte_ids or any(re.search("[^ ] ", text) for text in pieces):
-            raise ValueError("The model must fall back to bytes, keep pieces within words, and not normalise texts.")
+        if not keeps_text or model.unk_id() in byte_ids:
+            raise ValueError("The model must fall back to bytes, and must not normalise texts.")
         return cls(Vocabulary(pieces, byte_ids, follows_merges), surfaces, model.unk_id())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts that already have their leading space."""
         data, bounds = flat_bytes(texts)
-        starts_word = data == ord(" ")
-        starts_word[1:] &= data[:-1] != ord(" ")
+        starts_word = data & 0xC0 != 0x80
+        starts_word[1:] &= ~self.vocabulary.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         return lists(*self._cache.encode(data, bounds, starts_word))
 
     def decode(self, ids: pa.Array) -> pa.Array:
