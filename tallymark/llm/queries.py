@@ -2,9 +2,17 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymark.llm.corpus import (
+    END_OF_DOCUMENT,
+    SEQUENCE_TOKENS,
+    held_out_from_languages,
+    held_out_from_toxicity,
+    read_corpus_table,
+    toxicity_training_labels,
+)
 from tallymark.llm.exact_dedup import ExactDedupStream
 from tallymark.llm.language_id import fit_languages, identify_languages
 from tallymark.llm.near_dedup import near_duplicate_groups
@@ -20,9 +28,6 @@ from tallymark.llm.web_archive import WebArchive
 from tallymark.operators.staging import scratch_path
 from tallymark.sources.tables import table_path
 
-SEQUENCE_TOKENS = 1024
-END_OF_DOCUMENT = 2
-
 
 def exact_duplicates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """For each document, which one stays of those with the same text apart from white space.
@@ -50,7 +55,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that hasn't seen the labels of the held-out quarter."""
     docs = _texts(spark, data_dir)
     scored = score_toxicity(docs, fit_toxicity(docs, toxicity_training_labels(spark, data_dir)), threshold=0.3)
-    return scored.select("doc_id", _toxicity_fold(), "score", "predicted", F.size("passages").alias("n_passages"))
+    n_passages = F.size("passages").alias("n_passages")
+    return scored.select("doc_id", held_out_from_toxicity(), "score", "predicted", n_passages)
 
 
 def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,28 +103,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | N
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by references that hold no text of the held-out third."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(1, of=3)
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), held_out_from_languages()
     identified = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out, "lang_pred", "score")
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels outside the held-out quarter."""
-    return read_corpus_table(spark, data_dir, "labels").where(~_toxicity_fold())
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _toxicity_fold() -> Column:
-    return _fold(2, of=4)
-
-
-def _fold(number: int, of: int) -> Column:
-    """Whether a document lies in the held-out fold. One without an id doesn't."""
-    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(number).alias("held_out")

@@ -27,8 +27,8 @@ def brute_force(documents, size: int) -> Counter:
     words = [(text or "").encode().lower().split() for _, text in documents]
     sets = [{tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own)))} for own in words]
     pairs = combinations((row for row, own in enumerate(sets) if own), 2)
-    groups = reached(range(len(sets)), [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
-    found = Counter()
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    groups, found = reached(range(len(sets)), links), Counter()
     for row, (doc_id, _) in enumerate(documents):
         first = min({documents[other][0] for other in groups[row]} - {None}, default=None)
         found[doc_id, len(sets[row]), first, doc_id == first] += 1

@@ -43,8 +43,8 @@ def as_bytes(documents) -> list[tuple]:
 
 
 def results(cleaned, size: str, kept: str) -> Counter:
-    found = cleaned.collect()
-    return Counter((row.doc_id, row[size], row.n_removed, tuple(map(tuple, row.removed_spans)), row[kept]) for row in found)
+    found = cleaned.select("doc_id", size, "n_removed", "removed_spans", kept).collect()
+    return Counter((*figures, tuple(map(tuple, spans)), rest) for *figures, spans, rest in found)
 
 
 def test_the_word_query_equals_its_definition(spark, realistic):
@@ -65,7 +65,8 @@ def test_words_of_odd_rows_over_many_blocks(spark, window, first_level):
     docs = frame(spark, odd_corpus(), "block", "content", "n_words")
     cleaned = remove_repeated_words(docs, window, first_level, block_bytes=3_000).where("block = content")
     expected = brute_force([(doc_id, tuple(data.split())) for doc_id, data in as_bytes(odd_corpus())], window)
-    assert results(cleaned, "n_words", "kept_text") == Counter((*row, b" ".join(kept).decode()) for *row, kept in expected)
+    joined = Counter((*row, b" ".join(kept).decode()) for *row, kept in expected)
+    assert results(cleaned, "n_words", "kept_text") == joined
 
 
 @pytest.mark.parametrize(("window", "hot_anchor"), [(50, 50_000), (50, 4), (9, 20), (2, 500)])

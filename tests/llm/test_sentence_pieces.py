@@ -51,7 +51,8 @@ def test_a_giant_text_without_any_space_is_scanned_in_chunks(spark, model, libra
 
 
 def test_odd_ids_decode_to_defined_texts(spark, model):
-    ids = spark.createDataFrame([(None,), ([],), ([1, 264, 2],), ([264, None, 99_999],), ([3 + 0xC3],)], "ids array<int>")
+    odd = [None, [], [1, 264, 2], [264, None, 99_999], [3 + 0xC3]]
+    ids = spark.createDataFrame([(own,) for own in odd], "ids array<int>")
     assert [row.text for row in decode_pieces(ids, model).collect()] == ["", "", "a", "a ⁇  ⁇ ", "�"]
 
 

@@ -34,8 +34,10 @@ def test_ties_odd_rows_and_many_shards_give_the_exact_best(spark):
     vectors = {number: random.choices([-2, 0, 1], k=random.choice([3, 3, 4])) for number in range(-20, 130)}
     vectors |= {200: [], LARGEST: [1, 1, 1, 5]}
     odd = [(None, [9, 9, 9]), (300, None), (301, [9, None, 9]), (5, vectors[5]), (6, [-9])]
-    rows_in = spark.createDataFrame([*vectors.items(), *odd], SCHEMA).withColumns({"score": F.lit(1), "shard": F.lit(1)})
-    assert rows(top_k_search(rows_in, rows_in, 5, block_size=4, shard_size=40, batch_size=60)) == brute_force(vectors, 5)
+    clashing = dict.fromkeys(["score", "shard"], F.lit(1))
+    rows_in = spark.createDataFrame([*vectors.items(), *odd], SCHEMA).withColumns(clashing)
+    found = top_k_search(rows_in, rows_in, 5, block_size=4, shard_size=40, batch_size=60)
+    assert rows(found) == brute_force(vectors, 5)
 
 
 def test_scores_beyond_a_double_are_exact_and_beyond_a_long_clamped(spark):
@@ -56,7 +58,8 @@ def test_blocks_whose_bound_is_too_low_are_not_scored():
 
 def test_quantising_floors_and_sets_aside_what_is_not_finite(spark):
     embeddings = [[0.5, -0.0001], [float("nan")], [float("-inf")], [None], None]
-    found = spark.createDataFrame([(value,) for value in embeddings], "e array<float>").select(quantised(F.col("e"), 1024))
+    given = spark.createDataFrame([(value,) for value in embeddings], "e array<float>")
+    found = given.select(quantised(F.col("e"), 1024))
     assert [row[0] for row in found.collect()] == [[512, -1], None, None, None, None]
 
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymark.llm import queries
+from tallymark.llm.corpus import toxicity_training_labels
 from tallymark.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from tallymark.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, frame, prose, sample_table
@@ -31,11 +32,12 @@ def test_held_out_documents_are_told_apart(spark, realistic):
     folder = str(Path(realistic.path).with_name("sf0.1"))
     labels = {row["doc_id"]: row["toxic"] for row in sample_table(folder, "labels").to_pylist()}
     scored = queries.toxicity_scores(spark, folder).collect()
-    truth, predicted = np.array([(labels[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in labels]).T
+    judged = [row for row in scored if row.held_out and row.doc_id in labels]
+    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in judged]).T
 
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     assert predicted[truth == 1].mean() > 0.85 and predicted[truth == 0].mean() < 0.02
-    learned_from = {row.doc_id for row in queries.toxicity_training_labels(spark, folder).collect()}
+    learned_from = {row.doc_id for row in toxicity_training_labels(spark, folder).collect()}
     assert learned_from == labels.keys() - {row.doc_id for row in scored if row.held_out}
 
 

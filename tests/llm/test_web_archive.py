@@ -49,8 +49,8 @@ def test_payloads_come_back_whole_from_files_that_any_gzip_reader_opens(spark, t
 
     expected = Counter((page_id, (html or "").encode()) for page_id, _, html in ODD_PAGES)
     assert rows(archive.read_urls(pages), "page_id", "payload") == expected
-    subdomains = archive.read_prefixes(spark.createDataFrame([("org,example,",), ("com,",)], "prefix string"))
-    assert rows(subdomains, "target_uri", "record_type", "refers_to") == {("https://blog.example.org/", "revisit", 3): 1}
+    blog = archive.read_prefixes(spark.createDataFrame([("org,example,",), ("com,",)], "prefix string"))
+    assert rows(blog, "target_uri", "record_type", "refers_to") == {("https://blog.example.org/", "revisit", 3): 1}
     content = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.warc.gz"))
     assert content.count(b"WARC-Date: 2026-06-30T12:00:00Z\r\n") == len(ODD_PAGES)
     assert content.count(b"WARC/1.1\r\nWARC-Type: revisit\r\n") == 2
