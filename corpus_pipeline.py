@@ -7,10 +7,10 @@ columns pass through. Null texts count as empty, and the operators state what be
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymark.llm.corpus import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_corpus_table, toxicity_training_labels
 from tallymark.llm.exact_dedup import without_exact_duplicates
 from tallymark.llm.near_dedup import without_near_duplicates
 from tallymark.llm.packing import pack
-from tallymark.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_corpus_table, toxicity_training_labels
 from tallymark.llm.suffix_dedup import remove_repeated_bytes
 from tallymark.llm.token_pieces import token_pieces
 from tallymark.llm.toxicity import fit_toxicity, score_toxicity
