@@ -1,7 +1,7 @@
 """Every query by name. A query is a function of a session and a data folder that returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 PACKAGES = ("parsing", "matching", "reports", "controls", "recovery", "learning", "jobs", "streaming")
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(packages: Iterable[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's ``queries`` module, in the order in which they are written."""
-    modules = [import_module(f"tallymark.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"tallymark.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules

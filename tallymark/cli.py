@@ -7,7 +7,7 @@ without a data folder: ``build`` starts from CSV exports, and ``workspace`` read
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -27,10 +27,13 @@ from tallymark.sources.tables import EXPORT_TABLES
 
 CHECKS_FAILED = 1
 
+Commands = Mapping[str, Callable[..., DataFrame]]
 
-def main(arguments: Sequence[str] | None = None) -> int:
+
+def main(arguments: Sequence[str] | None = None, commands: Commands | None = None) -> int:
     """Run one command and return the exit status, which is ``CHECKS_FAILED`` if a validation found a fault."""
-    options = vars(_parser().parse_args(arguments))
+    commands = commands or {"build": _build, "workspace": _workspace, **all_queries()}
+    options = vars(_parser(commands).parse_args(arguments))
     command, output, file_format, rows = (options.pop(name) for name in ("command", "output", "format", "rows"))
     result = command(build_session(options.pop("master")), **options)
 
@@ -46,18 +49,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return CHECKS_FAILED if is_validation and not result.where("NOT passed").isEmpty() else 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Commands) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", help="write the result to this new folder instead of showing it")
     shared.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format of --output")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
     shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
 
-    parser = argparse.ArgumentParser(prog="tallymark", description="Payment reconciliation on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in {"build": _build, "workspace": _workspace, **all_queries()}.items():
+    parser = argparse.ArgumentParser(prog="tallymark", description="Run one job on Spark.")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, command in commands.items():
         purpose = inspect.getdoc(command)
-        options = commands.add_parser(name, parents=[shared], help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        options = choices.add_parser(name, parents=[shared], help=summary, description=purpose)
         options.set_defaults(command=command)
         _add_parameters(options, command)
     return parser

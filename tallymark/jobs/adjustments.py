@@ -53,8 +53,8 @@ def judge(adjustments: DataFrame, open_lines: DataFrame, as_of: date) -> DataFra
     settling = splittable_join(checked.where(settles), corrections, [LINE_ID], "left")
     settling = stage(settling.withColumn("worth", F.col("balance") + or_zero("change")), "settling")
 
-    towards_zero = F.signum("amount") != F.signum("worth")
-    in_turn = running_total(settling.where(towards_zero), [LINE_ID], ["effective_date", "adjustment_id"], "amount", "sum")
+    towards_zero, order = F.signum("amount") != F.signum("worth"), ["effective_date", "adjustment_id"]
+    in_turn = running_total(settling.where(towards_zero), [LINE_ID], order, "amount", "sum")
     judged = [
         checked.where(~settles),
         settling.where(~towards_zero).withColumn("verdict", F.lit("WRONG_SIGN")),

@@ -67,7 +67,8 @@ def triggered(run: Reconciliation, as_of: date, thresholds: Thresholds) -> DataF
     tokens = mapping_reviews.missing_mappings(run.receipts, run.exports.gateway_mapping, thresholds.escalate_from)
     variances = run.with_receipt_details(cascade.variance_matches, "net_amount")
     variances = receipt_reviews.explain_variances(variances, run.rules, thresholds.rounding)
-    unpaid = receipt_reviews.rejections_without_later_payment(run.with_receipt_details(run.receipts, "transaction_time"))
+    timed_receipts = run.with_receipt_details(run.receipts, "transaction_time")
+    unpaid = receipt_reviews.rejections_without_later_payment(timed_receipts)
     chargebacks = receipt_reviews.chargeback_origins(run.receipts, cascade.line_outcomes)
     triggers = {
         "HIGH_VALUE": (lines.where("is_material"), LINE_ID, "line_total"),

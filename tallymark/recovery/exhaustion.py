@@ -132,7 +132,7 @@ def _pair_by_place(seats: DataFrame, rules: Rules) -> DataFrame:
 def _play_page_by_page(seats: DataFrame) -> Iterator[DataFrame]:
     """Each step reads only the pages that are due, and stages only the front, so the work grows with the seats."""
     pages = _pages(seats)
-    start = F.max("page").alias("last_page"), F.lit(0).alias("next_page"), F.lit(0).alias("waiting")
+    start = F.max("page").alias("last_page"), F.min("page").alias("next_page"), F.lit(0).alias("waiting")
     queues = stage(pages.groupBy(*_QUEUE, "depth", "played").agg(*start), "queue-offsets")
     # A record can be matched through one queue before its page of another is read; ``gone`` has those seats.
     front, gone = pages.limit(0), GrowingTable(seats.sparkSession, scratch_path(seats.sparkSession, "gone"))

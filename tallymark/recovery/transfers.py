@@ -39,13 +39,9 @@ def explain_transfers(open_lines: DataFrame, transfers: DataFrame, window_days:
     fitting sets, then to the earlier one. ``open_lines`` need their ``customer_number``.
     """
     customer = null_if_empty(F.trim("customer_number"))
-    payments = transfers.select(
-        TRANSFER_ID,
-        "received_date",
-        F.when(F.isnotnull("payment_batch_id"), "PAYMENT_BATCH").when(customer.isNotNull(), "CUSTOMER").alias(_PAYER[0]),
-        F.coalesce("payment_batch_id", customer).alias("payer"),
-        "amount",
-    )
+    kind = F.when(F.isnotnull("payment_batch_id"), "PAYMENT_BATCH").when(customer.isNotNull(), "CUSTOMER")
+    named = transfers.withColumns({"payer_kind": kind, "payer": F.coalesce("payment_batch_id", customer)})
+    payments = named.select(TRANSFER_ID, *_POOL, "amount")
     pools = _pools(open_lines, payments, window_days)
     sizes = pools.groupBy(*_POOL).agg(F.count("*").alias("lines_in_reach"))
     sized = splittable_join(payments, sizes, _POOL, "left", scatter_nulls_by=TRANSFER_ID).fillna({"lines_in_reach": 0})
@@ -53,9 +49,9 @@ def explain_transfers(open_lines: DataFrame, transfers: DataFrame, window_days:
 
     targets = payments.where("amount != 0").select(TRANSFER_ID, *_POOL, cents("amount").alias("due"), "is_exhaustive")
     large = targets.where("NOT is_exhaustive")
-    searches = [_block_subsets(pools, targets), _pairs(pools, large), _runs_of_days(pools, large)]
+    searches = union_all([_block_subsets(pools, targets), _pairs(pools, large), _runs_of_days(pools, large)])
     # The searches of a large payer can find the same set, so the highest count is a lower bound.
-    found = union_all(searches).groupBy(TRANSFER_ID).agg(F.max("sets").alias("fitting_sets"), F.min("best").alias("best"))
+    found = searches.groupBy(TRANSFER_ID).agg(F.max("sets").alias("fitting_sets"), F.min("best").alias("best"))
     searched = stage(payments.join(found, TRANSFER_ID, "left"), "searched-transfers")
 
     finding = (
@@ -99,9 +95,9 @@ def _block_subsets(pools: DataFrame, targets: DataFrame) -> DataFrame:
     choices = blocks.withColumn("choice", each_choice(F.col("lines"), first=F.least(block, F.lit(1)).cast("int")))
     side = F.explode(F.when(F.col("choice") == 0, F.lit([False, True])).otherwise(F.array(block % 2 == 1)))
     lines = chosen(F.col("lines"), F.col("choice"))
-    halves = choices.select(*_POOL, side.alias("is_odd"), sum_of(lines.cents).alias("cents"), lines.place.alias("places"))
-    best = F.min(_selection(F.col("places"))).places
-    halves = stage(halves.groupBy(*_POOL, "is_odd", "cents").agg(F.count("*").alias("n"), best.alias("places")), "halves")
+    subsets = choices.withColumn("is_odd", side).withColumns({"cents": sum_of(lines.cents), "places": lines.place})
+    best = F.min(_selection(F.col("places"))).places.alias("places")
+    halves = stage(subsets.groupBy(*_POOL, "is_odd", "cents").agg(F.count("*").alias("n"), best), "halves")
     met = _meet(targets, halves.where("NOT is_odd"), halves.where("is_odd"))
     return _tally(met, F.col("one.n") * F.col("other.n"), _selection(F.concat("one.places", "other.places")))
 

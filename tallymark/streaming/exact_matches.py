@@ -58,7 +58,8 @@ class ExactMatchStream(ExportStream):
         turned = of_receipts.select(F.explode(F.array(LINE_ID, f"earlier.{LINE_ID}")).alias(LINE_ID)).dropna()
         revisited = of_lines.select(LINE_ID).union(turned).distinct()
         chosen = stage(_stored_choices(self.line_choices, revisited, batch_id), "chosen")
-        mutual = chosen.join(_stored_choices(self.receipt_choices, chosen, batch_id), [LINE_ID, RECEIPT_ID], "left_semi")
+        chosen_back = _stored_choices(self.receipt_choices, chosen, batch_id)
+        mutual = chosen.join(chosen_back, [LINE_ID, RECEIPT_ID], "left_semi")
         self.matches.upsert(mutual.select(*_MATCH_COLUMNS), batch_id, removed_keys=revisited)
 
     def result(self) -> DataFrame:

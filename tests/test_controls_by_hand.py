@@ -146,9 +146,9 @@ def test_reused_receipt_control(check):
     receipts = [receipt("one pair", token(1), **NET_REFUND), receipt("two pairs", token(2), **NET_REFUND)]
     tables = Tables(lines, [*receipts, receipt("two stages", inv(3))], [entry(token(1), 1), entry(token(2), 2)])
     expected = """
-        receipt_line_id | exact_uses | fee_pair_uses | variance_uses | linked_line_count | claimed_amount | excess_amount
-        two pairs       | 0          | 2             | 0             | 3                 | -10            | 45
-        two stages      | 1          | 0             | 1             | 2                 | 190            | 90
+    receipt_line_id | exact_uses | fee_pair_uses | variance_uses | linked_line_count | claimed_amount | excess_amount
+    two pairs       | 0          | 2             | 0             | 3                 | -10            | 45
+    two stages      | 1          | 0             | 1             | 2                 | 190            | 90
     """
     check("reused_receipt_control", tables, expected)
 
@@ -174,7 +174,7 @@ def test_source_file_control(check):
 
 def test_gateway_mapping_audit(check):
     entries = [(1, 1, -3, 100), (2, 2, 0, 100), (2, 9, 8, 1), (3, 3, 4, 100), (4, 4, None, 100), (5, 5, 3, None)]
-    mapping = [entry(token(n), booking, transaction_date=day(on), amount=money(paid)) for n, booking, on, paid in entries]
+    mapping = [entry(token(n), to, transaction_date=day(on), amount=money(paid)) for n, to, on, paid in entries]
     receipts = [receipt(str(number), token(number), channel=ONLINE) for number in range(1, 7)]
     expected = """
         receipt_line_id | reference_count | nearest_day_gap | amount_agrees | finding
@@ -235,7 +235,8 @@ def test_mapping_update_impact(check):
 def test_rule_change_impact(check):
     lines = [line("one day", inv(1)), line("two days", inv(2), 20), line("unpaid", inv(3), None)]
     lines += [line("refund", res(4), -100, market="FR"), line("fee", res(4), 40, market="FR")]
-    receipts = [receipt("1", inv(1), on=1), receipt("2", inv(2), 20, on=2), receipt("4", token(4), -60, 9, ONLINE, market="FR")]
+    receipts = [receipt("1", inv(1), on=1), receipt("2", inv(2), 20, on=2)]
+    receipts.append(receipt("4", token(4), -60, 9, ONLINE, market="FR"))
     expected = """
         market_code | status_before | status_after     | line_count | line_amount | example_line_id
         GB          | CHECK         | MATCH            | 1          | 100         | one day

@@ -18,7 +18,8 @@ RAISED_SQL = """
     SELECT 'HIGH_VALUE', market_code, payment_batch_line_id, line_total FROM ({0}) WHERE is_material
     UNION ALL SELECT 'AGED', market_code, payment_batch_line_id, line_total FROM ({0}) WHERE is_aged
     UNION ALL SELECT 'MISSING_MAPPING', market_code, gateway_token, gross_amount FROM ({1}) WHERE escalate
-    UNION ALL SELECT 'UNEXPLAINED_VARIANCE', market_code, payment_batch_line_id, variance_amount FROM ({2}) WHERE escalate
+    UNION ALL SELECT 'UNEXPLAINED_VARIANCE', market_code, payment_batch_line_id, variance_amount FROM ({2})
+        WHERE escalate
     UNION ALL SELECT 'REJECTED_UNPAID', market_code, receipt_line_id, gross_amount FROM ({3})
     UNION ALL SELECT 'ALLOCATED_CHARGEBACK', market_code, receipt_line_id, gross_amount FROM ({4})
         WHERE finding = 'ALLOCATED'
@@ -50,7 +51,7 @@ def test_the_manifest_leads_a_plain_reader_to_the_newest_set(spark, tmp_path, ca
     figures, found = {row[:2]: row[3:] for row in report.collect()}, read_as_another_tool(tmp_path / "out")
 
     assert f"{tmp_path}/out/manifest.csv" in capsys.readouterr().out
-    assert len(found) == 11 and {export: own[1] for export, own in figures.items()} == dict(zip(found, map(len, found.values())))
+    assert len(found) == len(figures) == 11 and all(len(found[export]) == own[1] for export, own in figures.items())
     assert figures["WAREHOUSE", "reconciled_payment_batch_lines"] == (1, 2, 30)
     assert figures["DASHBOARD", "receipt_exception_classification"] == (0, 0, 0)
     assert [row["linked_to"] for row in found["DASHBOARD", "reconciliation_by_payment_batch"]] == ["S1", "Review queue"]

@@ -89,7 +89,10 @@ ROWS, TOTAL = 2 * 10**12, -55 * 10**12
 COUNTED_FIGURES = {
     "reconciliation_by_payment_batch": ("line_count payment_batch_total linked_receipts", {(ROWS, TOTAL, "S1"): 1}),
     "payment_batch_receipt_summary": ("line_count linked_amount payment_batch_total", {(ROWS, TOTAL, TOTAL): 1}),
-    "reconciliation_by_receipt": ("reconciled_receipt_line_count linked_payment_batch_total", {(10**4, TOTAL): 1, (0, 0): 1}),
+    "reconciliation_by_receipt": (
+        "reconciled_receipt_line_count linked_payment_batch_total",
+        {(10**4, TOTAL): 1, (0, 0): 1},
+    ),
     "receipt_payment_batch_summary": ("line_count linked_amount", {(10**4, TOTAL): 1, (1, 100): 1}),
     "receipt_payment_batch_targets": ("linked_payment_batch_line_count", {(2 * 10**8,): 10**4}),
     "reconciled_receipt_lines": ("linked_payment_batch_line_count", {(20_000,): 10**4, (0,): 1}),

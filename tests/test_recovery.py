@@ -131,7 +131,7 @@ def test_lump_sums(spark, tmp_path):
 
 
 def test_a_lump_sum_for_some_of_a_payers_lines_shows_how_many_sets_fit(spark, tmp_path):
-    owed = {"plain": [10, 21, 500], "doubtful": [1_000, 3_000, 1_500, 2_500], "large": [7_000 + n for n in range(2_000)]}
+    owed = {"plain": [10, 21, 500], "doubtful": [1_000, 3_000, 1_500, 2_500], "large": range(7_000, 9_000)}
     lines = [
         line(f"{payer} {amount:04d}", "", amount, batch=None, customer_number=payer)
         for payer, amounts in owed.items()
@@ -150,9 +150,10 @@ def test_each_finding_about_a_bank_transfer(spark, tmp_path):
     lines = [line(name, "", amount, on, batch=None, customer_number="K") for name, (amount, on) in amounts.items()]
     lines += [line(f"twin {n}", "", 5, on=-n) for n in range(3)]
     lines += [line(f"broker {n:03d}", "", 2**n / 100, -(n // 3), batch=None, customer_number="L") for n in range(45)]
+    far_pair, eleven_days = (1 + 2**41) / 100, (2**36 - 2**3) / 100
     transfers = {
         "EXPLAINED": [transfer(1, 28, " K ")],
-        "AMBIGUOUS": [transfer(2, 10, batch="B1"), transfer(3, (1 + 2**41) / 100, "L"), transfer(4, (2**36 - 8) / 100, "L")],
+        "AMBIGUOUS": [transfer(2, 10, batch="B1"), transfer(3, far_pair, "L"), transfer(4, eleven_days, "L")],
         "LINES_TAKEN": [transfer(5, 28, "K")],
         "NO_FITTING_SET": [transfer(6, 15, "K")],
         "NO_OPEN_LINES": [transfer(7, 10, "unknown")],

@@ -89,7 +89,8 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
 
 def test_small_changes_are_merged_without_rewriting_a_long_history(spark, tmp_path):
     history = spark.range(50_000).selectExpr("CAST(id AS string) AS k", "0 AS v")
-    keyed, growing = KeyedTable(spark, str(tmp_path / "keyed"), ["k"], 2), GrowingTable(spark, str(tmp_path / "grown"), 2)
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["k"], max_pending_changes=2)
+    growing = GrowingTable(spark, str(tmp_path / "growing"), max_pending_changes=2)
     keyed.upsert(history)
     growing.append(history, 0)
     for version in range(1, 6):
