@@ -16,8 +16,14 @@ from tallymark.sources.tables import table_path
 # A backlog is worked off in batches of about this much input per source.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    # State that never expires would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Otherwise every partition reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 class StoringStream(ABC):
@@ -88,12 +94,12 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) ->
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires would outgrow the heap, so use RocksDB unless the session has made a choice."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Apply those of the state settings for which the session has made no choice."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
