@@ -36,3 +36,9 @@ class KeySet:
     def restrict(self, history: DataFrame) -> DataFrame:
         """The rows of ``history`` that have one of these keys."""
         return history.where(self.in_range).join(self.digests, F.xxhash64(*self.key) == F.col(_DIGEST), "left_semi")
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stage some keys of fixed width, and mark them for broadcast if there are at most ``BROADCAST_KEYS``."""
+    keys = stage(keys, "keys")
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS.of(keys) else keys

@@ -26,5 +26,5 @@ PAIRS_PER_KEY = Limit("spark.tallymark.maxPairsPerKey", 20_000)
 LISTED_KEYS = Limit("spark.tallymark.maxListedKeys", 1_000)
 # The pairs that one task may list where a result has to name them all.
 PAIRS_PER_TASK = Limit("spark.tallymark.maxPairsPerTask", 5_000_000)
-# The 8-byte key hashes that may be broadcast to filter a stored table.
-BROADCAST_KEYS = Limit("spark.tallymark.maxBroadcastKeys", 4_000_000)
+# The keys, of one or two numbers each, that may be broadcast to filter a large table.
+BROADCAST_KEYS = Limit("spark.tallymark.maxBroadcastKeys", 1_000_000)
