@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymark.operators.joins import having_keys, lacking_keys, splittable_join
+from tallymark.operators.key_sets import broadcast_if_few
 from tallymark.operators.rows import no_rows
 from tallymark.operators.staging import scratch_path, stage, write_and_read
 from tallymark.sources.stored import GrowingTable, KeyedTable
@@ -90,7 +91,7 @@ class ExactDedupStream(StoringStream):
         files = [file for (file,) in wanted.select("locator.file").distinct().collect()]
         docs = self.spark.read.schema(_SOURCE_SCHEMA).parquet(self.source)
         located = docs.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
-        found = having_keys(located, wanted, ["locator"]).select("locator", _content().alias("content"))
+        found = _by_locator(located, wanted, "left_semi").select("locator", _content().alias("content"))
         return stage(found, "hit-contents", compression="zstd")
 
 
@@ -102,10 +103,17 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     stored = write_and_read(rows, source, compression="zstd")
     decisions = ExactDedupStream(spark, source, scratch_path(spark, "exact-dedup")).run()
     located = stored.select(_locator(), F.col("others").withField("text", F.col("text")).alias("row"))
-    kept = lacking_keys(located, decisions.where(~F.col("kept")), ["locator"])
+    kept = _by_locator(located, decisions.where(~F.col("kept")), "left_anti")
     return kept.select(*(F.col("row")[name].alias(name) for name in docs.columns))
 
 
+def _by_locator(texts: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """Filter ``texts`` by the locators of ``named``. While these are few enough, the texts stay where they are."""
+    compact = {"file_hash": F.xxhash64("locator.file"), "row_index": F.col("locator.row")}
+    keys = broadcast_if_few(named.withColumns(compact).select(*compact).distinct())
+    return texts.withColumns(compact).join(keys, list(compact), how)
+
+
 def _content() -> Column:
     """The bytes of the text without its white space. Plain replacements are much faster than a pattern."""
     text = F.coalesce(F.col("text"), F.lit(""))
