@@ -25,6 +25,7 @@ from tallymark.llm.stars import star_components
 from tallymark.llm.tasks import in_slices, map_batches, with_computed
 from tallymark.llm.words import fingerprints
 from tallymark.operators.joins import null_safe_join, splittable_join
+from tallymark.operators.key_sets import broadcast_if_few
 from tallymark.operators.staging import stage, stage_together
 
 # A tile is measured in shingles. A document counts for this many more, which bounds a tile's documents too.
@@ -74,8 +75,7 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash(), tile_wei
 
 def without_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, method).where(~F.col("kept")).select(*_ROW_KEY).distinct()
-    dropped = stage(dropped, "near-duplicates")
+    dropped = broadcast_if_few(near_duplicate_groups(docs, method).where(~F.col("kept")).select(*_ROW_KEY).distinct())
     is_same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
     return docs.join(dropped, is_same, "left_anti")
 
