@@ -4,6 +4,7 @@ A staged result is computed once, outlives any executor, and gives the optimiser
 and prunable columns in place of a long lineage.
 """
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -42,6 +43,12 @@ def stage_bucketed(frame: DataFrame, key: str, purpose: str, **options: str) ->
         spark.sql(f"DROP TABLE {name}")
 
 
+def in_repeatable_order(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame``, staged if it comes out of a shuffle, whose rows can arrive in another order when a task is retried."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return stage(frame, purpose) if re.search(r"\bExchange\b", plan) else frame
+
+
 def stage_together(**frames: DataFrame) -> list[DataFrame]:
     """Stage independent frames side by side. The keywords are their purposes."""
     spark = next(iter(frames.values())).sparkSession
