@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tallymark.llm.arrays import binaries, byte_lengths, flat_bytes, offsets_of, ranges
 from tallymark.llm.tasks import in_slices, map_batches, schemas
 from tallymark.operators.rows import union_all
-from tallymark.operators.staging import stage_bucketed
+from tallymark.operators.staging import in_repeatable_order, stage_bucketed
 
 BLOCK_BYTES = 3 * 2**20
 
@@ -70,7 +70,8 @@ class Blocks:
             for rows in in_slices(batches, "text", block_bytes):
                 yield {"text_bytes": [byte_lengths(rows["text"]).sum()], "content": [_serialised(rows)]}
 
-        blocks = map_batches(docs, compress, "text_bytes long, content binary")
+        # A task that runs again after a lost executor must cut the same blocks.
+        blocks = map_batches(in_repeatable_order(docs, "documents"), compress, "text_bytes long, content binary")
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
         stored = stage_bucketed(numbered, "block", "text-blocks", **_PARQUET_OPTIONS)
         text_bytes = stored.agg(F.sum("text_bytes")).first()[0] or 1

@@ -11,7 +11,7 @@ def star_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for the links between ``left`` and ``right``.
 
     Roots themselves and nodes without links have no row. Both steps are an aggregation and a join that Spark can
-    split, so no task gathers the neighbours of a hub. The rounds grow with the logarithm of a component's size.
+    split, so no task gathers the neighbours of a hub. The steps grow with the logarithm of a component's size.
     """
     ends = links.where(F.col("left") != F.col("right"))
     downward = ends.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))

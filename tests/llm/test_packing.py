@@ -84,7 +84,7 @@ def test_odd_and_very_long_texts_are_cut_packed_and_assembled(spark, library):
 def test_partitions_with_a_gap_gain_by_exchanging(spark):
     random = Random(1)
     items = spark.createDataFrame([(random.randint(1, 999),) for _ in range(3_000)], "length long")
-    first, exchanged = (pack(items, 1000, partition_items=150, max_exchanges=rounds) for rounds in (0, 4))
+    first, exchanged = (pack(items, 1000, partition_items=150, max_exchanges=most) for most in (0, 4))
     certificates = exchanged.certificates.collect()
     gain = sum(row.sequences_in - row.sequences for row in certificates if row.exchange)
 
