@@ -68,9 +68,10 @@ class ExactMatchStream(ExportStream):
     def _touched_records(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
         """Store the arrivals, and return all keyed lines and receipt lines that share a match key with one."""
         lines, receipts = (batch.where(F.isnotnull(side)).select(f"{side}.*").distinct() for side in batch.columns)
+        mapping = KeySet.of(receipts, ["gateway_token"]).restrict(self.mapping)
         keyed = {
             self.lines: exact.keyed_lines(lines),
-            self.receipts: exact.keyed_receipts(receipt_lines.resolve(receipts, self.mapping), "receipt_export_date"),
+            self.receipts: exact.keyed_receipts(receipt_lines.resolve(receipts, mapping), "receipt_export_date"),
         }
         arrived = concurrently(self.spark, [partial(table.append, rows, batch_id) for table, rows in keyed.items()])
         if not self.lines.exists(before=batch_id):

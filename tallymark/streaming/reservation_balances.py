@@ -30,7 +30,8 @@ class ReservationBalanceStream(ExportStream):
         return first_arrivals(union_all([lines.dropna(), receipts]), LINE_ID, RECEIPT_ID)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        received = receipt_lines.resolve(batch.where(F.isnotnull(RECEIPT_ID)).drop("reservation_ref"), self.mapping)
+        receipts = batch.where(F.isnotnull(RECEIPT_ID)).drop("reservation_ref")
+        received = receipt_lines.resolve(receipts, KeySet.of(receipts, ["gateway_token"]).restrict(self.mapping))
         items = [batch.select(*_BOOKING, "line_total").dropna(), received.select(*_BOOKING, "gross_amount").dropna()]
         bookings = union_all(items).groupBy(*_BOOKING)
         movements = bookings.agg(
