@@ -129,7 +129,7 @@ def _batch_figures(outcomes: DataFrame) -> DataFrame:
         F.sum("row_count").alias("line_count"),
         total("amount").alias("payment_batch_total"),
         F.sum(F.when(is_match, F.col("receipts"))).alias("receipt_count"),
-        F.every(is_match).alias("is_ready"),
+        (F.every(is_match) & F.isnotnull("payment_batch_id")).alias("is_ready"),
         F.collect_list(F.struct("status", "row_count", "linked_count", "amount")).alias("statuses"),
     )
 
