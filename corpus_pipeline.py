@@ -14,7 +14,7 @@ from tallymark.llm.packing import pack
 from tallymark.llm.suffix_dedup import remove_repeated_bytes
 from tallymark.llm.token_pieces import token_pieces
 from tallymark.llm.toxicity import fit_toxicity, score_toxicity
-from tallymark.operators.staging import stage
+from tallymark.operators.staging import scratch_path, scratch_scope, write_and_read
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet, and the next stage reads that."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        result = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_and_read(function(spark, docs, sf_dir), result)
     return docs
 
 
