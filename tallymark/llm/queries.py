@@ -25,7 +25,7 @@ from tallymark.llm.token_pieces import token_pieces
 from tallymark.llm.top_k import quantised, top_k_search
 from tallymark.llm.toxicity import fit_toxicity, score_toxicity
 from tallymark.llm.web_archive import WebArchive
-from tallymark.operators.staging import scratch_path
+from tallymark.operators.staging import scratch_path, stage
 from tallymark.sources.tables import table_path
 
 
@@ -86,7 +86,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, model_path: str | Non
     model = PieceModel.load(model_path)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     encoded = encode_pieces(_texts(spark, data_dir), model).select("doc_id", "ids", digest.alias("text_sha256"))
-    return decode_pieces(encoded, model).select(
+    # Decoding the stored ids keeps each core to one Python worker, and so to one copy of the encoder's caches.
+    return decode_pieces(stage(encoded, "piece-ids"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

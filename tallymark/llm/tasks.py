@@ -88,9 +88,10 @@ def with_computed(frame: DataFrame, source: Column, function: Callable[[pa.Array
     declared, arrow_schema = schemas(schema)
 
     @F.arrow_udf(declared)
-    def computed(values: pa.Array) -> pa.Array:
-        parts = [function(values[part]) for part in slices(_sizes(values), SLICE_BYTES)]
-        return pa.concat_arrays([pa.RecordBatch.from_pydict(part, arrow_schema).to_struct_array() for part in parts])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in slices(_sizes(values), SLICE_BYTES):
+                yield pa.RecordBatch.from_pydict(function(values[part]), arrow_schema).to_struct_array()
 
     result = computed(source)
     return frame.withColumns({name: result[name] for name in declared.names})
