@@ -15,10 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.functions.text import translate
 from tallymark.llm.arrays import code_points, ranges
 from tallymark.llm.automata import NOWHERE, ROOT, Transitions, suffix_automaton
 from tallymark.llm.tasks import map_groups, valid_text, with_computed
 from tallymark.operators.rows import top_per_group
+from tallymark.operators.staging import stage
 
 UNDETERMINED = "und"
 # Texts are parsed in lanes of this many characters side by side. Each lane starts a phrase, in all languages alike.
@@ -30,6 +32,7 @@ _LENGTH_BITS = 8
 _PASSAGE_CHARS = 400
 # Up to this many rows per group, Spark picks the first ones before it shuffles.
 _MOST_PASSAGES = 1_000
+_SPARE_PASSAGES = 50
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,25 @@ def fit_languages(labelled: DataFrame, sample_chars: int = 600_000) -> list[Lang
     length = max(_PASSAGE_CHARS, math.ceil(share / _MOST_PASSAGES))
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - length + 1, F.lit(1))) + 1
     usable = texts.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    passages = usable.select("lang", F.substring("text", start, length).alias("passage")).distinct()
-    sample = top_per_group(passages, ["lang"], [F.xxhash64("passage"), "passage"], share // length)
+    passages = usable.select("lang", F.substring("text", start, length).alias("passage"))
+    sample = sample_passages(passages, share // length)
     built = map_groups(sample, "lang", _build_language, "name string, language binary").collect()
     return [pickle.loads(language) for _, language in sorted(built)]
 
 
+def sample_passages(passages: DataFrame, count: int) -> DataFrame:
+    """Per ``lang``, the ``count`` distinct values of ``passage`` with the smallest hashes, and their ``rank``.
+
+    Hashes are uniform, so a sketch of how many there are tells where the smallest ones end. Only passages below that,
+    with a wide margin, are shuffled and ranked: as many for a large corpus as for a small one.
+    """
+    lots = stage(passages.withColumn("lot", F.xxhash64("passage")), "passages", compression="zstd")
+    sizes = dict(lots.groupBy("lang").agg(F.approx_count_distinct("lot")).collect())
+    expected_place = (F.col("lot") / 2.0**64 + 0.5) * translate(F.col("lang"), sizes)
+    shortlist = lots.where(expected_place <= 2 * count + _SPARE_PASSAGES).distinct()
+    return top_per_group(shortlist, ["lang"], ["lot", "passage"], count)
+
+
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     """Every row with ``lang_pred``, its probability ``score``, and ``bits_per_char`` under that language.
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallymark.llm import queries
 from tallymark.llm.automata import suffix_automaton
-from tallymark.llm.language_id import fit_languages, identify_languages, phrase_counts
+from tallymark.llm.language_id import fit_languages, identify_languages, phrase_counts, sample_passages
 from tests.llm.support import frame, prose, sample_table
 from tests.support.comparison import rows
 
@@ -43,6 +43,20 @@ def test_the_references_keep_to_their_share_of_the_sample(languages):
     assert max(language.reference_chars for language in languages) < 20_000 / 5 * 1.01
 
 
+@pytest.mark.parametrize("count", [1, 300])
+def test_the_sample_is_the_smallest_hashes_of_a_large_a_rare_and_a_much_copied_language(spark, count):
+    passages = spark.range(60_000, numPartitions=7).selectExpr(
+        "CASE WHEN id < 5 THEN 'rare' WHEN id < 20000 THEN 'copied' ELSE 'large' END AS lang",
+        "string(if(lang = 'copied', id % 3, id)) AS passage",
+    )
+    by_hash = sorted(set(passages.selectExpr("xxhash64(passage)", "lang", "passage").collect()))
+    found = sample_passages(passages, count).orderBy("rank").collect()
+
+    for name in ("rare", "copied", "large"):
+        expected = [row.passage for row in by_hash if row.lang == name][:count]
+        assert [row.passage for row in found if row.lang == name] == expected
+
+
 def test_odd_rows_and_a_very_long_text_that_starts_in_another_language(spark, languages):
     random = Random(1)
     mixed = f"{prose(random, 5_000, SYLLABLES['ak'])} {prose(random, 400_000, SYLLABLES['ka'])}"
