@@ -73,9 +73,9 @@ class Cancellations:
         expecting = stage(self.join(self.open_lines, amounts, _EQUAL_LINES), "expecting-lines")
         return _with_rule(self.join(expecting, self.settlements, _SETTLEMENT))
 
-    def receipt_shares(self, linked_lines: DataFrame) -> DataFrame:
-        """The equal ones of the ``linked_lines`` of a channel, once per ``receipt_ref``, with their weight there."""
-        cells = linked_lines.groupBy(*_EQUAL_LINES, "channel_type").agg(
+    def receipt_shares(self) -> DataFrame:
+        """The equal lines of a channel that are in a pair, once per ``receipt_ref``, with their weight there."""
+        cells = self.open_lines.groupBy(*_EQUAL_LINES, "channel_type").agg(
             F.count("*").alias("lines"), F.min("transaction_date").alias("transaction_date")
         )
         expecting = splittable_join(cells, self._legs().drop("receipt_lines", "first"), _EQUAL_LINES)

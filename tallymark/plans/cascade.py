@@ -72,6 +72,11 @@ class Cascade:
         others = splittable_join(self.open_after_fees, links, [LINE_ID], "left")
         return stage(with_status(union_all([others, self._after_fees.where(F.isnotnull(WEIGHT))])), "linked-lines")
 
+    def _beside_variance(self, of_cancellations: DataFrame, purpose: str) -> DataFrame:
+        """Stage a result of the cancellations while variances are matched, as neither needs the other."""
+        steps = [lambda: stage(of_cancellations, purpose), lambda: self._after_variance]
+        return concurrently(self.lines.sparkSession, steps)[0]
+
     # What each stage considers, settles and leaves
 
     @property
@@ -119,18 +124,19 @@ class Cascade:
     @cached_property
     def receipt_shares(self) -> DataFrame:
         """Lines by the ``receipt_ref`` or open queue that they go to, with their weight there."""
-        cancelled = has_status(Status.CANCELLATION_FEE)
         target = F.coalesce("receipt_ref", F.lit(Status.CHECK))
-        shares = self.cancellations.receipt_shares(self._after_variance.where(cancelled))
+        shares = self.cancellations.receipt_shares()
         shares = shares.withColumns({"match_status": F.lit(Status.CANCELLATION_FEE), "reconciliation_target": target})
-        return self.line_outcomes.where(~cancelled).select(*_SHARE_COLUMNS).union(shares.select(*_SHARE_COLUMNS))
+        cancelled = self._beside_variance(shares.select(*_SHARE_COLUMNS), "fee-shares")
+        return self.line_outcomes.where(~has_status(Status.CANCELLATION_FEE)).select(*_SHARE_COLUMNS).union(cancelled)
 
     def receipt_support(self, *by: str) -> DataFrame:
         """What rests on each receipt line, by stage and optionally by batch, as ``Cancellations.support`` has it."""
         one_line = {"line_count": F.lit(1), "amount": F.col("line_total")}
         fee_support = self.cancellations.support(*by).withColumn("match_status", F.lit(Status.CANCELLATION_FEE))
         columns = (*EVIDENCE_COLUMNS, "market_code", *by, "match_status", "line_count", "line_total", WEIGHT, "amount")
-        return self._one_to_one.withColumns(one_line).select(*columns).union(fee_support.select(*columns))
+        cancelled = self._beside_variance(fee_support.select(*columns), "fee-support")
+        return self._one_to_one.withColumns(one_line).select(*columns).union(cancelled)
 
     @property
     def settlement_ties(self) -> DataFrame:

@@ -8,7 +8,6 @@ from tallymark.functions.text import codes_present, sorted_list
 from tallymark.functions.weights import WEIGHT
 from tallymark.matching.links import RECEIPT_ID
 from tallymark.operators.joins import splittable_join
-from tallymark.operators.rows import union_all
 from tallymark.parsing.receipt_lines import is_chargeback, is_online, is_rejected
 from tallymark.sources.schemas import RECEIPT_LINE
 from tallymark.vocabulary import ReceiptOutcome, Status, UnlinkedTarget
@@ -91,9 +90,12 @@ def summary(receipts: DataFrame, receipt_targets: DataFrame) -> DataFrame:
         F.count_if(is_chargeback()).alias("chargeback_line_count"),
         F.count_if(is_rejected()).alias("rejected_line_count"),
     )
-    per_batch = receipt_targets.groupBy(*RECEIPT_KEY, "payment_batch_id").agg(F.sum("linked_amount").alias("amount"))
-    per_line = receipt_targets.select(*RECEIPT_KEY, RECEIPT_ID).distinct()
-    support = union_all([per_batch, per_line]).groupBy(*RECEIPT_KEY).agg(
+    # A link is split into its batch and its line, so that one pass finds the distinct ones of both.
+    batch, line, none = F.col("payment_batch_id"), F.col(RECEIPT_ID), F.lit(None)
+    halves = F.stack(F.lit(2), batch, none, F.col("linked_amount"), none, line, none)
+    ends = receipt_targets.select(*RECEIPT_KEY, halves.alias("payment_batch_id", RECEIPT_ID, "amount"))
+    distinct_ends = ends.groupBy(*RECEIPT_KEY, batch, line).agg(F.sum("amount").alias("amount"))
+    support = distinct_ends.groupBy(*RECEIPT_KEY).agg(
         F.sum("amount").alias("linked_amount"),
         F.count(RECEIPT_ID).alias("linked_lines"),
         F.count("payment_batch_id").alias("batch_count"),
