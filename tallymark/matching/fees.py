@@ -67,6 +67,12 @@ class Cancellations:
         links = _with_rule(self._weights().select(*_EQUAL_LINES, "first.*", WEIGHT))
         return splittable_join(self.open_lines, links, _EQUAL_LINES, "left", scatter_nulls_by=LINE_ID)
 
+    def unpaired_lines(self) -> DataFrame:
+        """The open lines that are in no pair."""
+        paired = self._legs().select(*_EQUAL_LINES).distinct()
+        others = splittable_join(self.open_lines, paired, _EQUAL_LINES, "left_anti", scatter_nulls_by=LINE_ID)
+        return others.select(*self.open_lines.columns)
+
     def distinct_links(self) -> DataFrame:
         """Each line once with each receipt line that it is in any pair with."""
         amounts = self._legs().select(*_EQUAL_LINES, "receipt_amount").distinct()

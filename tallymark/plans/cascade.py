@@ -60,17 +60,15 @@ class Cascade:
     def cancellations(self) -> fees.Cancellations:
         return fees.Cancellations.among(self.open_after_exact, self.receipts, self.rules, self.crowded)
 
-    @cached_property
-    def _after_fees(self) -> DataFrame:
-        return self.cancellations.first_links()
-
     @cached_property
     def _after_variance(self) -> DataFrame:
         """The lines without an exact link, each once, with a fee or variance link if it has one."""
         variances = variance.matches(self.open_after_fees, self.receipts, self.rules, self.crowded)
-        links = variances.select(*LINK_COLUMNS, "variance_amount")
-        others = splittable_join(self.open_after_fees, links, [LINE_ID], "left")
-        return stage(with_status(union_all([others, self._after_fees.where(F.isnotnull(WEIGHT))])), "linked-lines")
+        link = (*EVIDENCE_COLUMNS, "match_rule")
+        links = variances.select(LINE_ID, F.struct(*link).alias("by_variance"), "variance_amount")
+        both = splittable_join(self.cancellations.first_links(), links, [LINE_ID], "left")
+        linked = both.withColumns({name: F.coalesce(name, f"by_variance.{name}") for name in link})
+        return stage(with_status(linked.drop("by_variance")), "linked-lines")
 
     def _beside_variance(self, of_cancellations: DataFrame, purpose: str) -> DataFrame:
         """Stage a result of the cancellations while variances are matched, as neither needs the other."""
@@ -97,7 +95,7 @@ class Cascade:
 
     @cached_property
     def open_after_fees(self) -> DataFrame:
-        return self._after_fees.where(F.isnull(WEIGHT)).select(*self.lines.columns)
+        return self.cancellations.unpaired_lines()
 
     @property
     def variance_candidates(self) -> DataFrame:
