@@ -21,7 +21,15 @@ from sentencepiece import SentencePieceProcessor
 
 from tallymark.llm.arrays import binaries, byte_lengths, flat_bytes, lists, offsets_of, slices
 from tallymark.llm.piece_lattice import BLANK, Lattice, Vocabulary, boundary_states
-from tallymark.llm.tasks import in_slices, map_batches, map_groups, map_records, valid_text, with_computed
+from tallymark.llm.tasks import (
+    in_slices,
+    map_batches,
+    map_groups,
+    map_records,
+    prefer_small_batches,
+    valid_text,
+    with_computed,
+)
 from tallymark.llm.word_cache import WordCache, tokenizer_file
 from tallymark.operators.staging import stage
 
@@ -95,6 +103,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, giant_bytes: int = 2**16,
     except between equally good paths of a unigram model. A null or empty text has no ids. Only the text is read, so
     repeated rows and missing ids need no care, and no rows give no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.drop("ids").select(F.struct("*").alias("row"))
     is_giant = F.coalesce(F.octet_length("row.text"), F.lit(0)) > giant_bytes
@@ -113,6 +122,7 @@ def decode_pieces(frame: DataFrame, model: PieceModel, into: str = "text") -> Da
     null list is empty, control ids vanish, ids outside the model read as unknown, and bytes that form no character
     become U+FFFD.
     """
+    prefer_small_batches(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(model)
     decoded = with_computed(frame, F.col("ids"), lambda ids: {into: shared.value.decode(ids)}, f"`{into}` binary")
     return decoded.withColumn(into, F.make_valid_utf8(F.col(into).cast("string")))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,16 @@ SLICE_BYTES = 2 * 2**20
 ROW_BYTES = 64
 
 _ROWS_AT_ONCE = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Arrow batches of two slices, unless it has chosen a size.
+
+    A batch lies outside the JVM's heap three times: in its vectors, in the buffer for sending, and in the worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(2 * SLICE_BYTES))
 
 
 def schemas(schema: str | StructType) -> tuple[StructType, pa.Schema]:
