@@ -28,3 +28,5 @@ LISTED_KEYS = Limit("spark.tallymark.maxListedKeys", 1_000)
 PAIRS_PER_TASK = Limit("spark.tallymark.maxPairsPerTask", 5_000_000)
 # The keys, of one or two numbers each, that may be broadcast to filter a large table.
 BROADCAST_KEYS = Limit("spark.tallymark.maxBroadcastKeys", 1_000_000)
+# The partial sums of one payer that a task may hold. A search that needs more fails, and never answers in part.
+SUMS_PER_TASK = Limit("spark.tallymark.maxSumsPerTask", 50_000_000)

@@ -26,14 +26,11 @@ def split_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.split_payments(cascade.line_outcomes, cascade.receipts, cascade.receipt_uses)
 
 
-def lump_sum_receipt_matching(spark: SparkSession, data_dir: str, neighbours: int = 8) -> DataFrame:
-    """Unlinked receipt lines explained by open lines of a customer or a batch that add up to them.
-
-    Besides whole days, every selection from ``neighbours`` consecutive lines is tried. One more doubles the work.
-    """
+def lump_sum_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlinked receipt lines explained by open lines of a customer or a batch that add up to them."""
     run = Reconciliation.from_folder(spark, data_dir)
     open_lines = run.with_line_details(run.cascade.open_lines, "customer_number")
-    return lump_sums.lump_sums(open_lines, Reports(run).unlinked_receipts, run.rules, neighbours)
+    return lump_sums.lump_sums(open_lines, Reports(run).unlinked_receipts, run.rules)
 
 
 def bank_transfer_matching(spark: SparkSession, data_dir: str, window_days: int = 45) -> DataFrame:

@@ -145,6 +145,24 @@ def test_a_lump_sum_for_some_of_a_payers_lines_shows_how_many_sets_fit(spark, tm
     assert [row.fitting_sets for row in found if row.receipt_line_id == "4000"] == [2, 2]
 
 
+def test_a_lump_sum_for_lines_that_lie_far_apart(spark, tmp_path):
+    lines = [line(f"{n:02d}", "", 2**n / 100, on=n // 10, channel=ONLINE, customer_number="K") for n in range(30)]
+    paid = {"pair": (0, 29), "scattered": (1, 11, 19, 28)}
+    receipts = [receipt(name, "", sum(2**n for n in own) / 100, on=3, channel=ONLINE) for name, own in paid.items()]
+    found = queries.lump_sum_receipt_matching(spark, Tables(lines, receipts).write(tmp_path))
+    assert rows(found, "receipt_line_id", "payment_batch_line_id", "fitting_sets", "sets_tried") == Counter(
+        (name, f"{n:02d}", 1, 2**30 - 31) for name, own in paid.items() for n in own
+    )
+
+
+def test_a_far_pair_is_counted_and_beats_a_larger_set_of_a_closer_day(spark, tmp_path):
+    lines = [line(str(n), "", amount, channel=ONLINE) for n, amount in enumerate([40, *range(501, 508), 60])]
+    lines += [line(f"chance {amount}", "", amount, on=1, channel=ONLINE, batch="B2") for amount in (11, 22, 67, 900)]
+    folder = Tables(lines, [receipt("paid", "", 100, on=1, channel=ONLINE)]).write(tmp_path)
+    found = queries.lump_sum_receipt_matching(spark, folder)
+    assert rows(found, "payment_batch_line_id", "fitting_sets") == {("0", 2): 1, ("8", 2): 1}
+
+
 def test_each_finding_about_a_bank_transfer(spark, tmp_path):
     amounts = {"a": (10, 0), "b": (21, -45), "c": (500, 0), "refund": (-3, None), "too old": (7, -46), "later": (8, 1)}
     lines = [line(name, "", amount, on, batch=None, customer_number="K") for name, (amount, on) in amounts.items()]
