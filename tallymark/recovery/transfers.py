@@ -1,34 +1,27 @@
 """Explaining a bank transfer by a subset of the open lines of the customer or batch that it names.
 
-All searches are equi-joins of two halves on the amount that remains:
-
-- The payer's lines in the date window, nearest first, are cut into blocks. Any subset of one even block meets any
-  subset of one odd block. With at most two blocks that is every subset there is.
-- A larger payer has more subsets than amounts, so most would fit by chance. There, every pair of lines and every run
-  of whole days is tried as well, and the result says that the search was not exhaustive.
-
-Halves with the same sum are counted and reduced to their best one first, so no join multiplies rows.
+Every subset of the payer's lines in the date window counts, however many lines there are. A large payer has more
+subsets than amounts, so most transfers fit by chance there, and the result says how many sets fit.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.money import or_zero
-from tallymark.functions.subsets import cents, chosen, each_choice, sum_of
+from tallymark.functions.subsets import cents
 from tallymark.functions.text import null_if_empty
 from tallymark.matching.links import LINE_ID
 from tallymark.operators.joins import splittable_join, spreading_join
-from tallymark.operators.numbering import number_rows
-from tallymark.operators.rows import first_per_group, union_all
+from tallymark.operators.rows import first_per_group
 from tallymark.operators.staging import stage
 from tallymark.recovery.lump_sums import by_payer
+from tallymark.recovery.subset_sums import with_fitting_sets
 
 TRANSFER_ID = "lump_sum_id"
 
 _PAYER = ("payer_kind", "payer")
 # Transfers of one payer and day search the same lines.
 _POOL = (*_PAYER, "received_date")
-_LINES_PER_BLOCK = 10
 
 
 def explain_transfers(open_lines: DataFrame, transfers: DataFrame, window_days: int) -> DataFrame:
@@ -41,34 +34,31 @@ def explain_transfers(open_lines: DataFrame, transfers: DataFrame, window_days:
     customer = null_if_empty(F.trim("customer_number"))
     kind = F.when(F.isnotnull("payment_batch_id"), "PAYMENT_BATCH").when(customer.isNotNull(), "CUSTOMER")
     named = transfers.withColumns({"payer_kind": kind, "payer": F.coalesce("payment_batch_id", customer)})
-    payments = named.select(TRANSFER_ID, *_POOL, "amount")
+    payments = named.select(TRANSFER_ID, *_POOL, "amount", cents("amount").alias("cents"))
     pools = _pools(open_lines, payments, window_days)
-    sizes = pools.groupBy(*_POOL).agg(F.count("*").alias("lines_in_reach"))
+    sizes = pools.select(*_POOL, F.size("lines").cast("bigint").alias("lines_in_reach"))
     sized = splittable_join(payments, sizes, _POOL, "left", scatter_nulls_by=TRANSFER_ID).fillna({"lines_in_reach": 0})
-    payments = stage(sized.withColumn("is_exhaustive", F.col("lines_in_reach") <= 2 * _LINES_PER_BLOCK), "transfers")
 
-    targets = payments.where("amount != 0").select(TRANSFER_ID, *_POOL, cents("amount").alias("due"), "is_exhaustive")
-    large = targets.where("NOT is_exhaustive")
-    searches = union_all([_block_subsets(pools, targets), _pairs(pools, large), _runs_of_days(pools, large)])
-    # The searches of a large payer can find the same set, so the highest count is a lower bound.
-    found = searches.groupBy(TRANSFER_ID).agg(F.max("sets").alias("fitting_sets"), F.min("best").alias("best"))
-    searched = stage(payments.join(found, TRANSFER_ID, "left"), "searched-transfers")
+    dues = payments.where("amount != 0").groupBy(*_POOL).agg(F.collect_set("cents").alias("dues"))
+    found = stage(with_fitting_sets(splittable_join(pools, dues, _POOL)), "fitting-sets")
+    searched = splittable_join(sized, found, [*_POOL, "cents"], "left", scatter_nulls_by=TRANSFER_ID)
+    searched = stage(searched.withColumnRenamed("sets", "fitting_sets"), "searched-transfers")
 
     finding = (
         F.when(F.isnull("payer") | F.isnull("received_date") | (or_zero("amount") == 0), "INCOMPLETE")
         .when(F.col("lines_in_reach") == 0, "NO_OPEN_LINES")
         .when(F.isnull("best"), "NO_FITTING_SET")
         .when(F.isnull(LINE_ID), "LINES_TAKEN")
-        .when((F.col("fitting_sets") == 1) & F.col("is_exhaustive"), "EXPLAINED")
+        .when(F.col("fitting_sets") == 1, "EXPLAINED")
         .otherwise("AMBIGUOUS")
     )
-    return splittable_join(searched, _disjoint_members(searched, pools), [TRANSFER_ID], "left").select(
+    return splittable_join(searched, _disjoint_members(searched), [TRANSFER_ID], "left").select(
         TRANSFER_ID,
         *_POOL,
         "amount",
         finding.alias("finding"),
         "lines_in_reach",
-        "is_exhaustive",
+        F.lit(True).alias("is_exhaustive"),
         or_zero("fitting_sets").alias("fitting_sets"),
         LINE_ID,
         "line_total",
@@ -76,7 +66,7 @@ def explain_transfers(open_lines: DataFrame, transfers: DataFrame, window_days:
 
 
 def _pools(open_lines: DataFrame, payments: DataFrame, window_days: int) -> DataFrame:
-    """Each pool's lines with their ``age`` and their ``place``, nearest first. Undated lines count as the oldest."""
+    """Each pool with its ``lines``, nearest first. Undated lines count as the oldest."""
     owed = stage(by_payer(open_lines).select(*_PAYER, LINE_ID, "transaction_date", "line_total"), "owed")
     dates = F.sequence(F.date_sub("received_date", window_days), "received_date")
     days = payments.select(*_POOL).dropna().distinct()
@@ -84,71 +74,13 @@ def _pools(open_lines: DataFrame, payments: DataFrame, window_days: int) -> Data
     lines = owed.withColumn("day", F.coalesce(F.col("transaction_date").cast("string"), F.lit("undated")))
     age = F.coalesce(F.datediff("received_date", "transaction_date"), F.lit(window_days + 1))
     pooled = spreading_join(lines, days, [*_PAYER, "day"]).withColumns({"age": age, "cents": cents("line_total")})
-    return stage(number_rows(stage(pooled, "pooled-lines"), _POOL, ["age", LINE_ID], "place"), "pools")
-
-
-def _block_subsets(pools: DataFrame, targets: DataFrame) -> DataFrame:
-    block = F.col("block")
-    blocks = pools.groupBy(*_POOL, F.expr(f"(place - 1) DIV {_LINES_PER_BLOCK}").alias("block"))
-    blocks = blocks.agg(F.sort_array(F.collect_list(F.struct("place", "cents"))).alias("lines"))
-    # Each side has the empty subset once, which the first block lends to both.
-    choices = blocks.withColumn("choice", each_choice(F.col("lines"), first=F.least(block, F.lit(1)).cast("int")))
-    side = F.explode(F.when(F.col("choice") == 0, F.lit([False, True])).otherwise(F.array(block % 2 == 1)))
-    lines = chosen(F.col("lines"), F.col("choice"))
-    subsets = choices.withColumn("is_odd", side).withColumns({"cents": sum_of(lines.cents), "places": lines.place})
-    best = F.min(_selection(F.col("places"))).places.alias("places")
-    halves = stage(subsets.groupBy(*_POOL, "is_odd", "cents").agg(F.count("*").alias("n"), best), "halves")
-    met = _meet(targets, halves.where("NOT is_odd"), halves.where("is_odd"))
-    return _tally(met, F.col("one.n") * F.col("other.n"), _selection(F.concat("one.places", "other.places")))
-
-
-def _pairs(pools: DataFrame, targets: DataFrame) -> DataFrame:
-    ends = F.min("place").alias("nearest"), F.max("place").alias("farthest")
-    amounts = pools.groupBy(*_POOL, "cents").agg(F.count("*").alias("n"), *ends)
-    alike = F.col("one.cents") == F.col("other.cents")
-    count = F.when(alike, F.expr("one.n * (one.n - 1) DIV 2")).otherwise(F.expr("one.n * other.n"))
-    partner = F.when(alike, F.col("other.farthest")).otherwise(F.col("other.nearest"))
-    met = _meet(targets, amounts, amounts).where((F.col("one.cents") <= F.col("other.cents")) & (count > 0))
-    return _tally(met, count, _selection(F.array("one.nearest", partner)))
-
-
-def _runs_of_days(pools: DataFrame, targets: DataFrame) -> DataFrame:
-    """A run is all lines up to its last day, less those before its first."""
-    days = pools.groupBy(*_POOL, "age").agg(
-        F.try_sum("cents").alias("own"), F.min("place").alias("first"), F.max("place").alias("last")
-    )
-    up_to = days.withColumn("cents", F.try_sum("own").over(Window.partitionBy(*_POOL).orderBy("age")))
-    before = up_to.withColumn("cents", F.try_subtract("own", "cents"))
-    first, last = F.col("one.first"), F.col("other.last")
-    run = _set(last - first + 1, last, F.array().cast("array<bigint>"), first)
-    return _tally(_meet(targets, before, up_to).where(first <= last), F.lit(1), run)
-
-
-def _meet(targets: DataFrame, ones: DataFrame, others: DataFrame) -> DataFrame:
-    """Each target with every ``one`` and ``other`` of its pool whose ``cents`` add up to what is due."""
-    one = ones.select(*_POOL, F.struct(*ones.drop(*_POOL).columns).alias("one"))
-    other = others.select(*_POOL, F.col("cents").alias("rest"), F.struct(*others.drop(*_POOL).columns).alias("other"))
-    begun = splittable_join(one, targets, _POOL).withColumn("rest", F.try_subtract("due", "one.cents"))
-    return splittable_join(begun, other, [*_POOL, "rest"])
-
-
-def _tally(met: DataFrame, count: Column, found: Column) -> DataFrame:
-    return met.groupBy(TRANSFER_ID).agg(F.sum(count).alias("sets"), F.min(found).alias("best"))
-
-
-def _selection(places: Column) -> Column:
-    return _set(F.size(places), F.array_max(places), F.sort_array(places), F.lit(None))
-
-
-def _set(size: Column, last: Column, places: Column, first: Column) -> Column:
-    """Some ``places``, or all from ``first`` to ``last``, in a form that sorts the best set first."""
-    size, first = size.cast("bigint").alias("size"), first.cast("bigint").alias("first")
-    return F.struct(size, last.alias("last"), places.alias("places"), first)
+    nearest_first = F.sort_array(F.collect_list(F.struct("age", LINE_ID, "line_total", "cents")))
+    return stage(pooled.groupBy(*_POOL).agg(nearest_first.alias("lines")), "pools")
 
 
-def _disjoint_members(searched: DataFrame, pools: DataFrame) -> DataFrame:
-    is_member = F.expr("array_contains(best.places, place) OR place BETWEEN best.first AND best.last")
-    members = splittable_join(pools, searched.where(F.isnotnull("best")), _POOL).where(is_member)
-    kept = stage(first_per_group(members, [LINE_ID], ["fitting_sets", "received_date", TRANSFER_ID]), "paid-lines")
-    intact = kept.groupBy(TRANSFER_ID, "best.size").count().where("count = size")
+def _disjoint_members(searched: DataFrame) -> DataFrame:
+    claim = ["fitting_sets", "received_date", TRANSFER_ID]
+    members = searched.select(*claim, F.size("best").alias("size"), F.inline("best"))
+    kept = stage(first_per_group(members, [LINE_ID], claim), "paid-lines")
+    intact = kept.groupBy(TRANSFER_ID, "size").count().where("count = size")
     return splittable_join(kept, intact, [TRANSFER_ID], "left_semi").select(TRANSFER_ID, LINE_ID, "line_total")

@@ -170,8 +170,8 @@ def test_each_finding_about_a_bank_transfer(spark, tmp_path):
     lines += [line(f"broker {n:03d}", "", 2**n / 100, -(n // 3), batch=None, customer_number="L") for n in range(45)]
     far_pair, eleven_days = (1 + 2**41) / 100, (2**36 - 2**3) / 100
     transfers = {
-        "EXPLAINED": [transfer(1, 28, " K ")],
-        "AMBIGUOUS": [transfer(2, 10, batch="B1"), transfer(3, far_pair, "L"), transfer(4, eleven_days, "L")],
+        "EXPLAINED": [transfer(1, 28, " K "), transfer(3, far_pair, "L"), transfer(4, eleven_days, "L")],
+        "AMBIGUOUS": [transfer(2, 10, batch="B1")],
         "LINES_TAKEN": [transfer(5, 28, "K")],
         "NO_FITTING_SET": [transfer(6, 15, "K")],
         "NO_OPEN_LINES": [transfer(7, 10, "unknown")],
@@ -201,6 +201,19 @@ def test_the_fitting_sets_of_a_small_payer_are_all_that_there_are(spark, tmp_pat
     assert max(Counter(row.payment_batch_line_id for row in found if row.line_total).values()) == 1
 
 
+def test_a_transfer_for_scattered_lines_of_a_large_payer(spark, tmp_path):
+    lines = [line(f"K {n:02d}", "", 2**n, customer_number="K") for n in range(21)]
+    odd = {0: 1.01, 77: 2.02, 140: -4.04, 299: 8.08}
+    lines += [line(f"L {n:03d}", "", odd.get(n, 20 + n), customer_number="L") for n in range(300)]
+    folder = Tables(lines, transfers=[transfer(1, 1 + 2 + 2**20, "K"), transfer(2, 7.07, "L")]).write(tmp_path)
+    found = queries.bank_transfer_matching(spark, folder)
+
+    paid = {1: ["K 00", "K 01", "K 20"], 2: [f"L {n:03d}" for n in odd]}
+    assert rows(found, "lump_sum_id", "payment_batch_line_id", "finding", "is_exhaustive") == Counter(
+        (number, name, "EXPLAINED", True) for number, names in paid.items() for name in names
+    )
+
+
 def test_lump_sums_add_up_and_use_only_open_records_once(spark, sample):
     found = queries.lump_sum_receipt_matching(spark, sample.path).collect()
     open_ids = {row["payment_batch_line_id"] for row in sample.records("line_outcomes") if row["match_rule"] is None}
