@@ -12,14 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import translate
 from tallymark.llm.arrays import code_points, ranges
 from tallymark.llm.automata import NOWHERE, ROOT, Transitions, suffix_automaton
 from tallymark.llm.tasks import map_groups, valid_text, with_computed
-from tallymark.operators.rows import top_per_group
+from tallymark.operators.rows import within
 from tallymark.operators.staging import stage
 
 UNDETERMINED = "und"
@@ -30,8 +30,6 @@ _LETTER = r"\p{L}"
 # Besides its place in the reference, a phrase has to state its length, or its character if that is new.
 _LENGTH_BITS = 8
 _PASSAGE_CHARS = 400
-# Up to this many rows per group, Spark picks the first ones before it shuffles.
-_MOST_PASSAGES = 1_000
 _SPARE_PASSAGES = 50
 
 
@@ -49,34 +47,37 @@ class Language:
 def fit_languages(labelled: DataFrame, sample_chars: int = 600_000) -> list[Language]:
     """One automaton per value of ``lang``, from the rows that have one and whose ``text`` has a letter.
 
-    The references are passages from rows chosen by hash, ``sample_chars`` characters in all and an equal share per
-    language. That bounds the model to some 30 bytes per character. Copies of a text count once.
+    Texts are cut whole into passages, and the references are passages chosen by hash: ``sample_chars`` characters in
+    all and an equal share per language, which is filled if the language has that much text. That bounds the model to
+    some 30 bytes per character. Copies of a passage count once.
     """
     texts = labelled.select("lang", valid_text().alias("text"))
     names = texts.agg(F.count_distinct("lang")).first()[0]
     if names * _PASSAGE_CHARS > sample_chars:
         raise ValueError(f"{names} languages need a sample of at least {names * _PASSAGE_CHARS} characters.")
     share = sample_chars // max(names, 1)
-    length = max(_PASSAGE_CHARS, math.ceil(share / _MOST_PASSAGES))
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - length + 1, F.lit(1))) + 1
     usable = texts.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    passages = usable.select("lang", F.substring("text", start, length).alias("passage"))
-    sample = sample_passages(passages, share // length)
-    built = map_groups(sample, "lang", _build_language, "name string, language binary").collect()
-    return [pickle.loads(language) for _, language in sorted(built)]
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
+    sample = sample_passages(usable.select("lang", F.explode(cut).alias("passage")), share, F.length("passage"))
+    built = map_groups(sample, "lang", lambda own: _build_language(own, share), "name string, language binary")
+    return [pickle.loads(language) for _, language in sorted(built.collect())]
 
 
-def sample_passages(passages: DataFrame, count: int) -> DataFrame:
-    """Per ``lang``, the ``count`` distinct values of ``passage`` with the smallest hashes, and their ``rank``.
+def sample_passages(passages: DataFrame, share: int, size: Column | int = 1) -> DataFrame:
+    """Per ``lang``, its distinct passages by hash until their ``size`` adds up to ``share``, and their ``rank``.
 
-    Hashes are uniform, so a sketch of how many there are tells where the smallest ones end. Only passages below that,
+    Hashes are uniform, so a sketch of how much there is tells where the smallest ones end. Only passages below that,
     with a wide margin, are shuffled and ranked: as many for a large corpus as for a small one.
     """
-    lots = stage(passages.withColumn("lot", F.xxhash64("passage")), "passages", compression="zstd")
-    sizes = dict(lots.groupBy("lang").agg(F.approx_count_distinct("lot")).collect())
-    expected_place = (F.col("lot") / 2.0**64 + 0.5) * translate(F.col("lang"), sizes)
-    shortlist = lots.where(expected_place <= 2 * count + _SPARE_PASSAGES).distinct()
-    return top_per_group(shortlist, ["lang"], ["lot", "passage"], count)
+    lots = passages.withColumns({"lot": F.xxhash64("passage"), "size": F.lit(size)})
+    lots = stage(lots, "passages", compression="zstd")
+    by_size = lots.groupBy("lang", "size").agg((F.approx_count_distinct("lot") * F.col("size")).alias("total"))
+    needed = (2 * share + _SPARE_PASSAGES * F.max("size")) / F.sum("total")
+    parts = dict(by_size.groupBy("lang").agg(needed).collect())
+    shortlist = lots.where(F.col("lot") / 2.0**64 + 0.5 <= translate(F.col("lang"), parts)).distinct()
+    by_lot = within(["lang"], ["lot", "passage"])
+    ranked = shortlist.withColumns({"rank": F.row_number().over(by_lot), "end": F.sum("size").over(by_lot)})
+    return ranked.where(F.col("end") - F.col("size") < share).drop("size", "end")
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
@@ -114,9 +115,9 @@ def phrase_counts(texts: pa.Array, automata: list[Transitions]) -> np.ndarray:
     return counts
 
 
-def _build_language(sample: pa.Table) -> dict:
+def _build_language(sample: pa.Table, share: int) -> dict:
     name = sample["lang"][0].as_py()
-    reference = "\n".join(pc.utf8_lower(sample.sort_by("rank")["passage"]).to_pylist())
+    reference = "\n".join(pc.utf8_lower(sample.sort_by("rank")["passage"]).to_pylist())[:share]
     return {"name": [name], "language": [pickle.dumps(Language(name, len(reference), suffix_automaton(reference)))]}
 
 

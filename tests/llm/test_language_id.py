@@ -43,6 +43,16 @@ def test_the_references_keep_to_their_share_of_the_sample(languages):
     assert max(language.reference_chars for language in languages) < 20_000 / 5 * 1.01
 
 
+def test_a_language_fills_its_share_from_one_long_or_many_short_texts_or_gives_all_it_has(spark):
+    # The texts are made up for the test.
+    texts = [("long", prose(Random(2), 20_000, SYLLABLES["ka"])), ("rare", "a" * 400 + "😀\n" * 200 + "end")]
+    texts += [("short", f"olm {number}") for number in range(5_000)]
+    found = fit_languages(spark.createDataFrame(texts, LABELLED), sample_chars=15_000)
+
+    sizes = {language.name: language.reference_chars for language in found}
+    assert sizes == {"long": 5_000, "short": 5_000, "rare": 803 + len("\n\n")}
+
+
 @pytest.mark.parametrize("count", [1, 300])
 def test_the_sample_is_the_smallest_hashes_of_a_large_a_rare_and_a_much_copied_language(spark, count):
     passages = spark.range(60_000, numPartitions=7).selectExpr(
