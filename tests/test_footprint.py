@@ -21,3 +21,9 @@ def test_a_build_leaves_no_shuffle_files_and_nothing_staged(spark, folder, tmp_p
     QUERIES["build_reconciliation_database"](spark, folder, str(tmp_path))
     assert footprint.staged(spark) == staged
     assert footprint.lasting_shuffle_files(spark, shuffled) == set()
+
+
+def test_a_warehouse_load_leaves_no_shuffle_files(spark, folder):
+    shuffled = footprint.shuffle_files(spark)
+    QUERIES["load_warehouse_dataset"](spark, folder)
+    assert footprint.lasting_shuffle_files(spark, shuffled) == set()
