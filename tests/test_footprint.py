@@ -27,3 +27,9 @@ def test_a_warehouse_load_leaves_no_shuffle_files(spark, folder):
     shuffled = footprint.shuffle_files(spark)
     QUERIES["load_warehouse_dataset"](spark, folder)
     assert footprint.lasting_shuffle_files(spark, shuffled) == set()
+
+
+def test_publications_keep_only_their_reports_staged(spark, folder, tmp_path):
+    staged = footprint.staged(spark)
+    QUERIES["publish_export_manifest"](spark, folder, str(tmp_path))
+    assert {name.rsplit("-", 1)[0] for name in footprint.staged(spark) - staged} == {"handed-over"}
