@@ -33,3 +33,10 @@ def test_publications_keep_only_their_reports_staged(spark, folder, tmp_path):
     staged = footprint.staged(spark)
     QUERIES["publish_export_manifest"](spark, folder, str(tmp_path))
     assert {name.rsplit("-", 1)[0] for name in footprint.staged(spark) - staged} == {"handed-over"}
+
+
+def test_subsets_of_clues_are_never_broadcast(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    suggestions = QUERIES["learned_match_suggestions"](spark, folder)
+    assert footprint.exchanges_of(suggestions, "values") > 0
+    assert footprint.exchanges_of(suggestions, "values", "BroadcastExchange") == 0
