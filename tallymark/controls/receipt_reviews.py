@@ -10,12 +10,20 @@ from tallymark.functions.weights import weighted_count
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import has_status
 from tallymark.operators.joins import lacking_keys, splittable_join
+from tallymark.operators.key_filters import KeyFilter
 from tallymark.parsing.receipt_lines import is_accepted, is_chargeback, is_rejected
 from tallymark.parsing.references import ACQUIRER, INVOICE, REFERENCE_KEY, RESERVATION, by_reference
 from tallymark.sources.rules import Rules
 from tallymark.vocabulary import ExceptionType, Status
 
 
+def around_rejections(receipts: DataFrame) -> DataFrame:
+    """Enough of the receipt lines for ``rejections_without_later_payment``, some of them twice."""
+    rejected, accepted = receipts.where(is_rejected()), receipts.where(is_accepted())
+    retries = KeyFilter.of(_by_booking_reference(rejected), REFERENCE_KEY).possible(_by_booking_reference(accepted))
+    return rejected.union(retries.select(*receipts.columns))
+
+
 def rejections_without_later_payment(parsed_receipts: DataFrame) -> DataFrame:
     """Rejected transactions that no successful payment for the same invoice or reservation followed.
 
@@ -46,7 +54,7 @@ def chargeback_origins(receipts: DataFrame, line_outcomes: DataFrame) -> DataFra
     )
     allocated = has_status(Status.MATCH)
     payments = _by_booking_reference(line_outcomes.where(F.col("line_total") > 0))
-    originals = payments.groupBy(*REFERENCE_KEY).agg(
+    originals = KeyFilter.of(chargebacks, REFERENCE_KEY).possible(payments).groupBy(*REFERENCE_KEY).agg(
         F.count("*").alias("original_line_count"),
         F.count_if(allocated).alias("allocated_line_count"),
         total_where(allocated, "line_total").alias("allocated_amount"),

@@ -65,9 +65,10 @@ def triggered(run: Reconciliation, as_of: date, thresholds: Thresholds) -> DataF
     cascade = run.cascade
     lines = open_items.material_or_aged(cascade.open_lines, as_of, thresholds.materiality, thresholds.review_days)
     tokens = mapping_reviews.missing_mappings(run.receipts, run.exports.gateway_mapping, thresholds.escalate_from)
-    variances = run.with_receipt_details(cascade.variance_matches, "net_amount")
+    variances = run.with_receipt_details(cascade.variance_matches, "net_amount", few=True)
     variances = receipt_reviews.explain_variances(variances, run.rules, thresholds.rounding)
-    timed_receipts = run.with_receipt_details(run.receipts, "transaction_time")
+    attempts = stage(receipt_reviews.around_rejections(run.receipts), "attempts")
+    timed_receipts = run.with_receipt_details(attempts, "transaction_time", few=True)
     unpaid = receipt_reviews.rejections_without_later_payment(timed_receipts)
     chargebacks = receipt_reviews.chargeback_origins(run.receipts, cascade.line_outcomes)
     triggers = {

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymark.catalogue import all_queries
+from tallymark.matching import exact
 from tallymark.matching.links import as_matches
 from tallymark.operators.joins import null_safe_join, splittable_join
 from tallymark.operators.limits import LISTED_KEYS, PAIRS_PER_KEY, ROWS_PER_GROUP
@@ -12,6 +13,7 @@ from tallymark.plans.reconciliation import Reconciliation
 from tallymark.plans.reports import Reports
 from tallymark.reports import batches
 from tests.support.comparison import assert_same, rows
+from tests.support.footprint import exchanges_of
 from tests.support.tables import ONLINE, Tables, entry, inv, line, receipt, res, token
 
 EAGER_SKEW_SPLITTING = {
@@ -42,6 +44,19 @@ def test_crowded_references_match_like_any_other(spark, tangled, configure, max_
     assert_same(batches.split(cascade.receipt_shares), tangled.table("payment_batch_receipt_summary"))
 
 
+def test_common_prices_match_like_any_other(spark, tangled, configure):
+    configure({ROWS_PER_GROUP.setting: 20, PAIRS_PER_KEY.setting: 100, LISTED_KEYS.setting: 1})
+    assert_same(Reconciliation.from_folder(spark, tangled.path).cascade.exact_matches, tangled.table("exact_matches"))
+
+
+def test_ordinary_prices_are_matched_in_one_shuffle(spark, tmp_path):
+    folder = Tables([line("L", inv(1))], [receipt("R", inv(1))]).write(tmp_path)
+    cascade = Reconciliation.from_folder(spark, folder).cascade
+    linked = exact.with_links(cascade.lines, cascade.receipts, cascade.rules, cascade.crowded)
+    assert exchanges_of(linked, "receipt_line_id") == exchanges_of(linked, "payment_batch_line_id") == 1
+    assert rows(linked, "payment_batch_line_id", "receipt_line_id") == {("L", "R"): 1}
+
+
 @pytest.mark.usefixtures("shared_matching")
 @pytest.mark.parametrize("name", ["receipt_keys", "batch_line_detail", "open_balance_aging_queue"])
 def test_large_groups_are_numbered_like_small_ones(spark, tangled, configure, name):

@@ -43,6 +43,11 @@ CASES = {
         [receipt("d1", inv(4), on=-3), receipt("d2", inv(5), on=4), receipt("d3", inv(6), on=1, channel=ONLINE)],
         [("d1", "MATCH", "INVOICE", "d1"), ("d2", "CHECK", None, None), ("d3", "CHECK", None, None)],
     ),
+    "a line outside the window is no rival": Case(
+        [line("m1", inv(15), on=-9), line("m2", inv(15))],
+        [receipt("m", inv(15))],
+        [("m1", "CHECK", None, None), ("m2", "MATCH", "INVOICE", "m")],
+    ),
     "a channel without a rule never matches": Case(
         [line("e", inv(7), channel="PHONE_ORDER")], [receipt("e", inv(7))], [("e", "CHECK", None, None)]
     ),
