@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.text import extract
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.joins import splittable_join
+from tallymark.operators.key_filters import without_copies
 from tallymark.parsing import gateway, patterns
 from tallymark.reports.notes import latest_notes
 from tallymark.sources.tables import Exports
@@ -27,9 +28,9 @@ _MATCH_COLUMNS = (
 def evidence_trail(distinct_links: DataFrame, exports: Exports, notes: DataFrame) -> DataFrame:
     """Each link with both source texts, the token mapping that it relied on, and the line's latest note."""
     links = distinct_links.select(*_MATCH_COLUMNS, "market_code")
-    provider_texts = exports.receipts.select(RECEIPT_ID, F.col("your_reference").alias("provider_reference")).distinct()
+    provider_texts = exports.receipts.select(RECEIPT_ID, F.col("your_reference").alias("provider_reference"))
     through_token = F.col("match_rule").isin(MatchRule.GATEWAY, MatchRule.CANCELLATION_FEE)
-    trail = splittable_join(links, provider_texts, [RECEIPT_ID]).withColumn(
+    trail = splittable_join(links, without_copies(provider_texts, [RECEIPT_ID]), [RECEIPT_ID]).withColumn(
         "gateway_token", F.when(through_token, extract("provider_reference", patterns.GATEWAY_TOKEN))
     )
     mapping_key = [*gateway.TOKEN_KEY, "reservation_ref"]
@@ -37,7 +38,8 @@ def evidence_trail(distinct_links: DataFrame, exports: Exports, notes: DataFrame
     trail = splittable_join(trail, mappings, mapping_key, "left", scatter_nulls_by=LINE_ID)
 
     descriptions = exports.payment_batches.select(LINE_ID, F.col("item_description").alias("source_description"))
-    line_evidence = descriptions.distinct().join(latest_notes(notes, "reviewer", "decision"), LINE_ID, "left")
+    descriptions = without_copies(descriptions, [LINE_ID])
+    line_evidence = descriptions.join(latest_notes(notes, "reviewer", "decision"), LINE_ID, "left")
     return splittable_join(trail, line_evidence, [LINE_ID]).select(
         *_MATCH_COLUMNS,
         "source_description",

@@ -40,3 +40,10 @@ def test_subsets_of_clues_are_never_broadcast(spark, folder, configure):
     suggestions = QUERIES["learned_match_suggestions"](spark, folder)
     assert footprint.exchanges_of(suggestions, "values") > 0
     assert footprint.exchanges_of(suggestions, "values", "BroadcastExchange") == 0
+
+
+@pytest.mark.usefixtures("shared_matching")
+def test_source_texts_without_copies_are_not_shuffled_to_remove_them(spark, folder):
+    trail = QUERIES["audit_evidence_trail"](spark, folder)
+    assert [row.provider_reference for row in trail.collect()] == [inv(1)]
+    assert not footprint.was_shuffled_by(trail, "provider_reference")
