@@ -47,3 +47,9 @@ def test_source_texts_without_copies_are_not_shuffled_to_remove_them(spark, fold
     trail = QUERIES["audit_evidence_trail"](spark, folder)
     assert [row.provider_reference for row in trail.collect()] == [inv(1)]
     assert not footprint.was_shuffled_by(trail, "provider_reference")
+
+
+@pytest.mark.usefixtures("shared_matching")
+def test_reconciled_lines_shuffle_their_wide_columns_once(spark, folder):
+    lines = QUERIES["reconciled_payment_batch_lines"](spark, folder)
+    assert [footprint.exchanges_of(lines, name) for name in ("receipt_ref", "workflow_queue")] == [1, 0]
