@@ -53,3 +53,10 @@ def test_source_texts_without_copies_are_not_shuffled_to_remove_them(spark, fold
 def test_reconciled_lines_shuffle_their_wide_columns_once(spark, folder):
     lines = QUERIES["reconciled_payment_batch_lines"](spark, folder)
     assert [footprint.exchanges_of(lines, name) for name in ("receipt_ref", "workflow_queue")] == [1, 0]
+
+
+@pytest.mark.usefixtures("shared_matching")
+def test_a_receipt_line_with_one_link_is_not_shuffled(spark, folder):
+    targets = QUERIES["receipt_payment_batch_targets"](spark, folder)
+    assert [(row.receipt_line_id, row.linked_statuses) for row in targets.collect()] == [("prompt", "MATCH")]
+    assert not footprint.was_shuffled_by(targets, "receipt_ref")
