@@ -60,3 +60,9 @@ def test_a_receipt_line_with_one_link_is_not_shuffled(spark, folder):
     targets = QUERIES["receipt_payment_batch_targets"](spark, folder)
     assert [(row.receipt_line_id, row.linked_statuses) for row in targets.collect()] == [("prompt", "MATCH")]
     assert not footprint.was_shuffled_by(targets, "receipt_ref")
+
+
+@pytest.mark.usefixtures("shared_matching")
+def test_reconciled_receipts_shuffle_their_wide_columns_once(spark, folder):
+    receipts = QUERIES["reconciled_receipt_lines"](spark, folder)
+    assert [footprint.exchanges_of(receipts, name) for name in ("your_reference", "invoice_ref")] == [1, 1]
