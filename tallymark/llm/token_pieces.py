@@ -62,7 +62,9 @@ class ByteLevelTokenizer:
         def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             sizes, ids = byte_lengths(words), []
             for part in slices(sizes, _BYTES_PER_CALL):
-                ids += tokenizer.encode(words[part].to_pylist(), is_pretokenized=True, add_special_tokens=False).ids
+                # The fast form leaves out each token's text and place, which aren't needed.
+                batch = [words[part].to_pylist()]
+                ids += tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)[0].ids
             ids = np.array(ids)
             return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(sizes))
 
