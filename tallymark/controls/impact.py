@@ -13,7 +13,6 @@ from tallymark.functions.money import total_or_zero
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.rows import union_all
-from tallymark.operators.staging import stage
 from tallymark.parsing import receipt_lines
 from tallymark.plans.cascade import Cascade
 from tallymark.plans.reconciliation import Reconciliation
@@ -58,7 +57,7 @@ def of_mapping(run: Reconciliation, corrected_mapping: DataFrame) -> DataFrame:
 
     def corrected() -> DataFrame:
         receipts = receipt_lines.matching_facts(receipt_lines.stated_facts(run.exports.receipts), corrected_mapping)
-        return Cascade.over(current.lines, stage(receipts, "receipts"), run.rules).line_outcomes
+        return Cascade.over(current.lines, receipts, run.rules, run.buckets).line_outcomes
 
     before, after = concurrently(run.exports.spark, [lambda: current.line_outcomes, corrected])
     return _side_by_side(before, after).where("status_before != status_after").select(

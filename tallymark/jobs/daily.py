@@ -15,7 +15,7 @@ from tallymark.matching.outcomes import as_reconciled_lines, is_open, with_batch
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.key_sets import KeySet
 from tallymark.operators.rows import union_all
-from tallymark.operators.staging import scratch_scope, stage, stage_together
+from tallymark.operators.staging import buckets_for, scratch_scope, stage
 from tallymark.parsing import receipt_lines
 from tallymark.plans.cascade import Cascade
 from tallymark.plans.scope import HANDLES, Scope
@@ -92,7 +92,7 @@ class DailyCycle:
         """A row that came in several loads counts once."""
         lines, stated, mapping = (scope.restrict(self.intake.read(table)) for table in FACT_TABLES)
         resolved = receipt_lines.matching_facts(stated.distinct(), mapping)
-        return Cascade.over(*stage_together(lines=lines.distinct(), receipts=resolved), self.rules)
+        return Cascade.over(lines.distinct(), resolved, self.rules, buckets_for(lines, stated))
 
     def _confirm_evidence(self) -> None:
         ready = self.outcomes.read().where(F.col("workflow_queue") == Queue.READY)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.operators.staging import stage, stage_together
+from tallymark.operators.staging import buckets_for, stage_together
 from tallymark.parsing import batch_lines, receipt_lines
 from tallymark.plans.cascade import Cascade
 from tallymark.sources.rules import Rules
@@ -33,7 +33,7 @@ class Timeline:
     def cascade_at(self, cutoff: date) -> Cascade:
         """The matching of what had been exported up to and including a day."""
         receipts = receipt_lines.matching_facts(_known_by(self._stated_receipts, cutoff), self.mapping_at(cutoff))
-        return Cascade.over(_known_by(self._lines, cutoff), stage(receipts, "receipts"), self.rules)
+        return Cascade.over(_known_by(self._lines, cutoff), receipts, self.rules, buckets_for(self._lines, self._stated_receipts))
 
 
 def _known_by(rows: DataFrame, cutoff: date) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import re
 import time
+from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,20 @@ def was_shuffled_by(collected: DataFrame, column: str) -> bool:
     return bool(re.search(rf"Exchange hashpartitioning\(.*\b{column}#", plan))
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all jobs of an action write into shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def shuffle_files(spark: SparkSession) -> set[str]:
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     return {path.name for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
