@@ -52,7 +52,7 @@ def test_source_texts_without_copies_are_not_shuffled_to_remove_them(spark, fold
 @pytest.mark.usefixtures("shared_matching")
 def test_reconciled_lines_shuffle_their_wide_columns_once(spark, folder):
     lines = QUERIES["reconciled_payment_batch_lines"](spark, folder)
-    assert [footprint.exchanges_of(lines, name) for name in ("receipt_ref", "workflow_queue")] == [1, 0]
+    assert [footprint.exchanges_of(lines, name) for name in ("receipt_ref", "workflow_queue")] == [0, 0]
 
 
 @pytest.mark.usefixtures("shared_matching")
@@ -65,4 +65,4 @@ def test_a_receipt_line_with_one_link_is_not_shuffled(spark, folder):
 @pytest.mark.usefixtures("shared_matching")
 def test_reconciled_receipts_shuffle_their_wide_columns_once(spark, folder):
     receipts = QUERIES["reconciled_receipt_lines"](spark, folder)
-    assert [footprint.exchanges_of(receipts, name) for name in ("your_reference", "invoice_ref")] == [1, 1]
+    assert [footprint.exchanges_of(receipts, name) for name in ("your_reference", "invoice_ref")] == [0, 0]

@@ -50,3 +50,7 @@ def test_frames_staged_alike_join_without_a_shuffle(spark, configure, files_per_
     joined = left.join(right, "id")
     assert footprint.exchanges_of(joined, "id") == 0
     assert sorted(row.id for row in joined.collect()) == list(range(40, 50))
+
+
+def test_receipt_lines_meet_their_links_and_texts_without_a_shuffle(passes_after_matching):
+    assert passes_after_matching("reconciled_receipt_lines") == 0
