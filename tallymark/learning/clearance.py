@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tallymark.controls import diagnosis
 from tallymark.learning import trees
 from tallymark.matching.links import LINE_ID
-from tallymark.matching.outcomes import has_status, is_open
 from tallymark.operators.concurrency import concurrently
 from tallymark.operators.joins import null_safe_join
+from tallymark.operators.key_filters import KeyFilter
 from tallymark.operators.rows import union_all
-from tallymark.operators.staging import stage
+from tallymark.operators.staging import COMPACT, stage
 from tallymark.parsing.references import REFERENCE_COLUMNS
 from tallymark.plans.cascade import Cascade
 from tallymark.plans.timeline import Timeline
@@ -37,8 +37,9 @@ def clearance_scores(exports: Exports, rules: Rules, cutoff: date) -> DataFrame:
     days = [cutoff, *(cutoff - timedelta(days=lookback) for lookback in LOOKBACK_DAYS)]
     (current, open_now), *earlier = concurrently(exports.spark, [partial(_situation, timeline, day) for day in days])
 
-    cleared = current.line_outcomes.select(LINE_ID, has_status(Status.MATCH).alias("label"))
-    examples = stage(union_all(open_then for _, open_then in earlier).join(cleared, LINE_ID), "clearance-examples")
+    not_cleared = current.unsettled_lines.select(LINE_ID, F.lit(False).alias("label"))
+    examples = union_all(open_then for _, open_then in earlier).join(not_cleared, LINE_ID, "left")
+    examples = stage(examples.fillna({"label": True}).drop(LINE_ID), "clearance-examples", **COMPACT)
     if examples.isEmpty():
         scored = open_now.withColumn("clear_probability", F.lit(NO_HISTORY_PROBABILITY))
     else:
@@ -48,14 +49,16 @@ def clearance_scores(exports: Exports, rules: Rules, cutoff: date) -> DataFrame:
 
 def _situation(timeline: Timeline, as_of: date) -> tuple[Cascade, DataFrame]:
     """A day's matching, and its open lines with their age, their cause and how much of their batch is open."""
-    cascade = timeline.cascade_at(as_of)
+    cascade = timeline.cascade_at(as_of, keeps_matches=False)
     causes = diagnosis.diagnose(cascade.open_lines, cascade.receipts, timeline.mapping_at(as_of), cascade.rules)
     described = cascade.open_lines.join(causes.select(LINE_ID, "cause"), LINE_ID, "left")
 
     batch_day = ("payment_batch_id", "transaction_date")
-    shares = cascade.line_outcomes.groupBy(*batch_day).agg(F.avg(100 * is_open().cast("int")).alias("percent_open"))
-    age = F.datediff(F.lit(as_of), "transaction_date")
-    return cascade, stage(null_safe_join(described, shares, batch_day).withColumn("age", age), "open-lines")
+    neighbours = KeyFilter.of(cascade.open_lines, batch_day).possible(cascade.lines)
+    counted = union_all([neighbours.withColumn("line", F.lit(1)), cascade.open_lines.withColumn("open", F.lit(100))])
+    shares = counted.groupBy(*batch_day).agg((F.sum("open") / F.sum("line")).alias("percent_open"))
+    aged = null_safe_join(described, shares, batch_day).withColumn("age", F.datediff(F.lit(as_of), "transaction_date"))
+    return cascade, stage(aged.drop(*batch_day), "open-lines", **COMPACT)
 
 
 def _questions() -> trees.Questions:

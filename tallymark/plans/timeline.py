@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.operators.staging import buckets_for, stage_together
+from tallymark.matching.records import Records
+from tallymark.operators.staging import buckets_for
 from tallymark.parsing import batch_lines, receipt_lines
 from tallymark.plans.cascade import Cascade
 from tallymark.sources.rules import Rules
@@ -13,15 +14,14 @@ from tallymark.sources.tables import Exports
 
 
 class Timeline:
-    """Parses the exports once, keeping their export dates, for any number of cut-offs."""
+    """Parses, resolves and stages the exports once, keeping their export dates, for any number of cut-offs."""
 
     def __init__(self, exports: Exports, rules: Rules):
         self.exports = exports
         self.rules = rules
-        self._lines, self._stated_receipts = stage_together(
-            lines=batch_lines.matching_facts(exports.payment_batches, "export_date"),
-            receipts=receipt_lines.stated_facts(exports.receipts, "export_date"),
-        )
+        lines = batch_lines.matching_facts(exports.payment_batches, "export_date")
+        receipts = receipt_lines.dated_facts(exports.receipts, exports.gateway_mapping)
+        self._records = Records.of(lines, receipts).staged(buckets_for(exports.payment_batches, exports.receipts))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Timeline":
@@ -30,10 +30,10 @@ class Timeline:
     def mapping_at(self, cutoff: date) -> DataFrame:
         return _known_by(self.exports.gateway_mapping, cutoff)
 
-    def cascade_at(self, cutoff: date) -> Cascade:
+    def cascade_at(self, cutoff: date, keeps_matches: bool = True) -> Cascade:
         """The matching of what had been exported up to and including a day."""
-        receipts = receipt_lines.matching_facts(_known_by(self._stated_receipts, cutoff), self.mapping_at(cutoff))
-        return Cascade.over(_known_by(self._lines, cutoff), receipts, self.rules, buckets_for(self._lines, self._stated_receipts))
+        holds = (F.col("export_date") <= cutoff) & (F.isnull("until") | (F.col("until") > cutoff))
+        return Cascade(self._records.where(holds, "export_date", "until"), self.rules, keeps_matches)
 
 
 def _known_by(rows: DataFrame, cutoff: date) -> DataFrame:

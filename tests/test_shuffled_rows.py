@@ -8,6 +8,7 @@ from tallymark.catalogue import all_queries
 from tallymark.operators.limits import FILES_PER_TASK
 from tallymark.operators.staging import stage_alike
 from tallymark.plans.reconciliation import Reconciliation
+from tallymark.plans.timeline import Timeline
 from tests.support import footprint
 from tests.support.tables import ONLINE, Tables, day, entry, inv, line, receipt, res, token
 
@@ -54,3 +55,17 @@ def test_frames_staged_alike_join_without_a_shuffle(spark, configure, files_per_
 
 def test_receipt_lines_meet_their_links_and_texts_without_a_shuffle(passes_after_matching):
     assert passes_after_matching("reconciled_receipt_lines") == 0
+
+
+def test_replaying_a_day_neither_resolves_nor_shuffles_the_receipts_again(spark, folder, passes):
+    timeline = Timeline.from_folder(spark, folder)
+    assert passes(lambda: timeline.cascade_at(day(0)).open_lines.collect()) == 0
+
+
+def test_a_replayed_receipt_has_the_reservations_that_were_known_on_the_day(spark, tmp_path):
+    mapping = [entry(token(1), 1, exported=2), entry(token(1), 2, exported=4), entry(token(1), 1, exported=5)]
+    tables = Tables([], [receipt("R", token(1), channel=ONLINE, exported=1)], mapping)
+    timeline = Timeline.from_folder(spark, tables.write(tmp_path))
+    for cutoff, expected in {day(0): [], day(1): [0], day(2): [1], day(4): [1, 2], date.max: [1, 2]}.items():
+        known = timeline.cascade_at(cutoff).receipts.collect()
+        assert sorted(int(row.reservation_ref or 0) for row in known) == expected
