@@ -46,7 +46,7 @@ def balance_history(timeline: Timeline, as_of_dates: Iterable[date]) -> DataFram
     """The aging of open balances as it stood on each date, from what had been exported by then."""
 
     def as_it_stood(as_of: date) -> DataFrame:
-        return aged_balances(timeline.cascade_at(as_of).open_lines, as_of)
+        return aged_balances(timeline.cascade_at(as_of, keeps_matches=False).open_lines, as_of)
 
     return union_all(concurrently(timeline.exports.spark, [partial(as_it_stood, day) for day in set(as_of_dates)]))
 

@@ -69,3 +69,11 @@ def test_a_replayed_receipt_has_the_reservations_that_were_known_on_the_day(spar
     for cutoff, expected in {day(0): [], day(1): [0], day(2): [1], day(4): [1, 2], date.max: [1, 2]}.items():
         known = timeline.cascade_at(cutoff).receipts.collect()
         assert sorted(int(row.reservation_ref or 0) for row in known) == expected
+
+
+def test_the_balance_history_stages_receipts_once_and_no_matched_line(spark, folder):
+    before = footprint.staged(spark)
+    history = QUERIES["open_balance_history"](spark, folder, [day(0), day(5)]).collect()
+    purposes = [name.rsplit("-", 1)[0] for name in footprint.staged(spark) - before]
+    assert {row.as_of_date: row.open_line_count for row in history} == {day(0): 2, day(5): 1}
+    assert (purposes.count("records"), purposes.count("linked-lines")) == (1, 0)
