@@ -12,7 +12,10 @@ from tallymark.controls.open_items import aged_balances
 from tallymark.functions.money import total_or_zero
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.concurrency import concurrently
+from tallymark.operators.joins import sparse_join
+from tallymark.operators.key_filters import KeyFilter
 from tallymark.operators.rows import union_all
+from tallymark.operators.staging import stage
 from tallymark.parsing import receipt_lines
 from tallymark.plans.cascade import Cascade
 from tallymark.plans.reconciliation import Reconciliation
@@ -51,16 +54,25 @@ def balance_history(timeline: Timeline, as_of_dates: Iterable[date]) -> DataFram
     return union_all(concurrently(timeline.exports.spark, [partial(as_it_stood, day) for day in set(as_of_dates)]))
 
 
-def of_mapping(run: Reconciliation, corrected_mapping: DataFrame) -> DataFrame:
-    """The lines whose status changes when the corrected mapping takes the place of the feed."""
-    current = run.cascade
+def of_mapping(run: Reconciliation, corrected_mapping: DataFrame, tokens: KeyFilter | None = None) -> DataFrame:
+    """The lines whose status changes when the corrected mapping takes the place of the feed.
 
-    def corrected() -> DataFrame:
-        receipts = receipt_lines.matching_facts(receipt_lines.stated_facts(run.exports.receipts), corrected_mapping)
-        return Cascade.over(current.lines, receipts, run.rules, run.buckets).line_outcomes
+    With ``tokens`` it does so only for those, and the other receipt lines needn't be resolved again.
+    """
+    current = replace(run.cascade, keeps_matches=False)
 
-    before, after = concurrently(run.exports.spark, [lambda: current.line_outcomes, corrected])
-    return _side_by_side(before, after).where("status_before != status_after").select(
+    def corrected() -> DataFrame:
+        raw = run.exports.receipts
+        if tokens:
+            raw = KeyFilter.of(tokens.possible(current.receipts), [RECEIPT_ID]).possible(raw)
+            updated = receipt_lines.matching_facts(tokens.possible(receipt_lines.stated_facts(raw)), corrected_mapping)
+            receipts = updated.unionByName(tokens.excluded(current.receipts))
+        else:
+            receipts = receipt_lines.matching_facts(receipt_lines.stated_facts(raw), corrected_mapping)
+        return Cascade.over(current.lines, receipts, run.rules, run.buckets, keeps_matches=False).unsettled_lines
+
+    before, after = concurrently(run.exports.spark, [lambda: current.unsettled_lines, corrected])
+    return _with_statuses(current.lines, before, after, "inner").where("status_before != status_after").select(
         LINE_ID,
         "payment_batch_id",
         "market_code",
@@ -85,6 +97,15 @@ def of_rules(run: Reconciliation, proposal: Rules) -> DataFrame:
     )
 
 
+def _with_statuses(lines: DataFrame, unsettled_before: DataFrame, unsettled_after: DataFrame, how: str) -> DataFrame:
+    """Lines with their status in two results. An inner join leaves out those that match cleanly in both."""
+    before = unsettled_before.select(LINE_ID, F.col("match_status").alias("status_before"))
+    after = unsettled_after.select(LINE_ID, F.col("match_status").alias("status_after"))
+    statuses = stage(before.join(after, LINE_ID, "full"), "statuses")
+    known = lines.where(F.isnotnull(LINE_ID))
+    return sparse_join(known, statuses, [LINE_ID], how).fillna(Status.MATCH, ["status_before", "status_after"])
+
+
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     """The lines of the first result, with their status and receipt line in both."""
 

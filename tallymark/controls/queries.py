@@ -7,8 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.controls import diagnosis, impact, mapping_reviews, open_items, receipt_reviews, source_files, validation
-from tallymark.jobs.mapping_updates import corrected_mapping
-from tallymark.parsing import receipt_lines
+from tallymark.jobs.mapping_updates import corrected_mapping, winning_updates
+from tallymark.operators.key_filters import KeyFilter
+from tallymark.parsing import gateway, receipt_lines
 from tallymark.period import AS_OF, MONTH_ENDS, PREVIOUS_CLOSE
 from tallymark.plans.layers import Layers
 from tallymark.plans.reconciliation import Reconciliation, stage_receipts
@@ -138,7 +139,9 @@ def mapping_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that change status once the approved mapping corrections apply."""
     run = Reconciliation.from_folder(spark, data_dir)
     updates = read_table(spark, data_dir, "mapping_updates")
-    return impact.of_mapping(run, corrected_mapping(run.exports.gateway_mapping, updates))
+    tokens = KeyFilter.of(winning_updates(updates), gateway.TOKEN_KEY)
+    feed = tokens.possible(gateway.usable_entries(run.exports.gateway_mapping))
+    return impact.of_mapping(run, corrected_mapping(feed, updates), tokens)
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str, proposal: Rules = EXAMPLE_PROPOSAL) -> DataFrame:

@@ -77,3 +77,7 @@ def test_the_balance_history_stages_receipts_once_and_no_matched_line(spark, fol
     purposes = [name.rsplit("-", 1)[0] for name in footprint.staged(spark) - before]
     assert {row.as_of_date: row.open_line_count for row in history} == {day(0): 2, day(5): 1}
     assert (purposes.count("records"), purposes.count("linked-lines")) == (1, 0)
+
+
+def test_a_mapping_update_shuffles_no_receipt_of_another_token(passes_after_matching):
+    assert passes_after_matching("mapping_update_impact") == 0
