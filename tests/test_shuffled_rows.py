@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tallymark.catalogue import all_queries
+from tallymark.jobs import dashboards
 from tallymark.operators.limits import FILES_PER_TASK
 from tallymark.operators.staging import stage_alike
 from tallymark.plans.reconciliation import Reconciliation
@@ -81,3 +82,18 @@ def test_the_balance_history_stages_receipts_once_and_no_matched_line(spark, fol
 
 def test_a_mapping_update_shuffles_no_receipt_of_another_token(passes_after_matching):
     assert passes_after_matching("mapping_update_impact") == 0
+
+
+@pytest.mark.usefixtures("shared_matching")
+def test_the_analytics_load_shuffles_no_source_row_without_a_copy(spark, folder, monkeypatch):
+    sources, export = {}, dashboards.export_csv
+
+    def recording(session, results, location):
+        sources.update(results)
+        return export(session, results, location)
+
+    monkeypatch.setattr(dashboards, "export_csv", recording)
+    QUERIES["load_analytics_schema"](spark, folder)
+    for name, text in {"payment_batches": "item_description", "receipts": "your_reference"}.items():
+        assert len(sources[name].collect()) == PAID + 2
+        assert not footprint.was_shuffled_by(sources[name], text)
