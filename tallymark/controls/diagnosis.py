@@ -11,6 +11,7 @@ from tallymark.matching.date_window import with_receipt_days
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import has_status
 from tallymark.operators.joins import having_keys, lacking_keys, splittable_join
+from tallymark.operators.key_filters import KeyFilter
 from tallymark.operators.rows import union_all
 from tallymark.operators.staging import stage
 from tallymark.parsing.gateway import mapped_reservations
@@ -73,7 +74,8 @@ def diagnose(open_lines: DataFrame, receipts: DataFrame, mapping: DataFrame, rul
 
 
 def _sharing_a_reference(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    sharing = having_keys(by_reference(receipts), by_reference(lines), REFERENCE_KEY)
+    sought = by_reference(lines)
+    sharing = having_keys(KeyFilter.of(sought, REFERENCE_KEY).possible(by_reference(receipts)), sought, REFERENCE_KEY)
     return stage(sharing.select(*receipts.columns).distinct(), "related-receipts")
 
 

@@ -10,6 +10,7 @@ from tallymark.learning import trees
 from tallymark.matching.links import LINE_ID
 from tallymark.matching.outcomes import has_status
 from tallymark.operators.joins import splittable_join
+from tallymark.operators.key_filters import KeyFilter
 from tallymark.operators.staging import stage
 from tallymark.parsing.references import REFERENCE_COLUMNS
 from tallymark.plans.reconciliation import Reconciliation
@@ -21,13 +22,18 @@ from tallymark.vocabulary import Channel, Status
 # hash only give it no reason to part their lines; suggestions are counted from the decisions themselves.
 _DECISION_HASHES = 251
 
+_AMOUNTS = ("line_total", "receipt_amount", "variance_amount")
+_ASKED_COLUMNS = ("match_status", "market_code", "channel_type", *_AMOUNTS, *REFERENCE_COLUMNS)
+
 
 def suggest(run: Reconciliation, notes: DataFrame, cutoff: date) -> DataFrame:
     """A decision, with its confidence, for each unmatched line that no note before ``cutoff`` has decided."""
     decided = notes.where(F.isnotnull("decision") & (F.col("noted_at").cast("date") < cutoff))
     causes = diagnosis.diagnose(run.cascade.open_lines, run.receipts, run.exports.gateway_mapping, run.rules)
-    lines = run.cascade.line_outcomes.join(latest_notes(decided, "decision"), LINE_ID, "left")
-    lines = lines.where(~has_status(Status.MATCH) | F.isnotnull("decision"))
+    outcomes, is_match = run.cascade.line_outcomes.select(LINE_ID, *_ASKED_COLUMNS), has_status(Status.MATCH)
+    noted_matches = KeyFilter.of(decided, [LINE_ID]).possible(outcomes.where(is_match))
+    lines = outcomes.where(~is_match).union(noted_matches).join(latest_notes(decided, "decision"), LINE_ID, "left")
+    lines = lines.where(~is_match | F.isnotnull("decision"))
     lines = stage(lines.join(causes.select(LINE_ID, "cause", "related_receipt_lines"), LINE_ID, "left"), "review-lines")
     examples = lines.where(F.isnotnull("decision"))
     if examples.isEmpty():

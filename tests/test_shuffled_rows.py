@@ -97,3 +97,7 @@ def test_the_analytics_load_shuffles_no_source_row_without_a_copy(spark, folder,
     for name, text in {"payment_batches": "item_description", "receipts": "your_reference"}.items():
         assert len(sources[name].collect()) == PAID + 2
         assert not footprint.was_shuffled_by(sources[name], text)
+
+
+def test_suggesting_decisions_shuffles_no_more_than_diagnosing_does(passes_after_matching):
+    assert passes_after_matching("review_decision_suggestions") == passes_after_matching("open_line_diagnosis")
