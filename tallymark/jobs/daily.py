@@ -13,6 +13,7 @@ from tallymark.jobs.publishing import write_each
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import as_reconciled_lines, is_open, with_batch_total
 from tallymark.operators.concurrency import concurrently
+from tallymark.operators.key_filters import without_copies
 from tallymark.operators.key_sets import KeySet
 from tallymark.operators.rows import union_all
 from tallymark.operators.staging import buckets_for, scratch_scope, stage
@@ -91,8 +92,8 @@ class DailyCycle:
     def _cascade(self, scope: Scope) -> Cascade:
         """A row that came in several loads counts once."""
         lines, stated, mapping = (scope.restrict(self.intake.read(table)) for table in FACT_TABLES)
-        resolved = receipt_lines.matching_facts(stated.distinct(), mapping)
-        return Cascade.over(lines.distinct(), resolved, self.rules, buckets_for(lines, stated))
+        resolved = receipt_lines.matching_facts(without_copies(stated, [RECEIPT_ID]), mapping)
+        return Cascade.over(without_copies(lines, [LINE_ID]), resolved, self.rules, buckets_for(lines, stated))
 
     def _confirm_evidence(self) -> None:
         ready = self.outcomes.read().where(F.col("workflow_queue") == Queue.READY)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import sparse_join
 from tallymark.operators.staging import stage
 from tallymark.parsing.receipt_lines import is_online, stated_reservation
 from tallymark.parsing.references import REFERENCE_COLUMNS
@@ -56,7 +56,7 @@ class Scope:
         ties = all_rows.where(F.size(HANDLES) > 1).select(HANDLES, each_handle)
         reached = frontier = stage(new_rows.select(each_handle).distinct(), "frontier")
         for _ in range(max_steps):
-            touched = splittable_join(ties, frontier, ["handle"], "left_semi")
+            touched = sparse_join(ties, frontier, ["handle"], "left_semi")
             frontier = stage(touched.select(each_handle).distinct().join(reached, "handle", "left_anti"), "frontier")
             if frontier.isEmpty():
                 return cls(reached)
@@ -66,7 +66,8 @@ class Scope:
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows in this scope, without their handles. Any one handle of a row decides for all."""
         if self.handles is not None:
-            rows = rows.join(self.handles, F.col(HANDLES)[0] == F.col("handle"), "left_semi")
+            inside = sparse_join(rows.withColumn("handle", F.col(HANDLES)[0]), self.handles, ["handle"], "left_semi")
+            rows = stage(inside.drop("handle"), "rows-in-scope")
         return rows.drop(HANDLES)
 
 

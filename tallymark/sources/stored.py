@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallymark.operators.joins import null_safe_join
+from tallymark.operators.key_filters import KeyFilter
 from tallymark.operators.key_sets import KeySet
 from tallymark.operators.rows import union_all
 from tallymark.operators.staging import stage
@@ -145,7 +146,9 @@ class KeyedTable(_StoredTable):
         return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
     def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = null_safe_join(table, changes.select(*self.key), self.key, "left_anti")
+        changed = KeyFilter.of(changes, self.key)
+        spared = null_safe_join(changed.possible(table), changes.select(*self.key), self.key, "left_anti")
+        untouched = changed.excluded(table).union(spared)
         return untouched.unionByName(changes.where(~F.col("_removed")).select(*table.columns))
 
 

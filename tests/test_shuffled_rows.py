@@ -9,7 +9,9 @@ from tallymark.jobs import dashboards
 from tallymark.operators.limits import FILES_PER_TASK
 from tallymark.operators.staging import stage_alike
 from tallymark.plans.reconciliation import Reconciliation
+from tallymark.plans.scope import HANDLES, Scope
 from tallymark.plans.timeline import Timeline
+from tallymark.sources.stored import KeyedTable
 from tests.support import footprint
 from tests.support.tables import ONLINE, Tables, day, entry, inv, line, receipt, res, token
 
@@ -101,3 +103,18 @@ def test_the_analytics_load_shuffles_no_source_row_without_a_copy(spark, folder,
 
 def test_suggesting_decisions_shuffles_no_more_than_diagnosing_does(passes_after_matching):
     assert passes_after_matching("review_decision_suggestions") == passes_after_matching("open_line_diagnosis")
+
+
+def test_changes_are_laid_over_a_stored_table_without_shuffling_it(spark, tmp_path, passes):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(PAID).selectExpr("id", "'old' AS state"))
+    table.upsert(spark.range(3).selectExpr("id", "'new' AS state"))
+    assert passes(lambda: table.read().collect()) == 0
+    assert dict(table.read().groupBy("state").count().collect()) == {"old": PAID - 3, "new": 3}
+
+
+def test_a_scope_is_found_without_shuffling_the_history(spark, passes):
+    history, inside = spark.range(PAID).selectExpr("id", f"array(id DIV 2, -1 - id) AS {HANDLES}"), []
+    new_rows = history.where("id = 4")
+    assert passes(lambda: inside.extend(Scope.around(new_rows, history).restrict(history).collect())) == 0
+    assert sorted(row.id for row in inside) == [4, 5]
