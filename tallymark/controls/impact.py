@@ -26,13 +26,12 @@ from tallymark.vocabulary import Status
 
 def reanalyse(timeline: Timeline, cutoff: date) -> DataFrame:
     """The lines known by ``cutoff`` whose status or receipt line the later exports have changed."""
-    before, after = concurrently(
-        timeline.exports.spark,
-        [lambda: timeline.cascade_at(cutoff).line_outcomes, lambda: timeline.cascade_at(date.max).line_outcomes],
-    )
+    earlier, later = timeline.cascade_at(cutoff), timeline.cascade_at(date.max)
+    results = concurrently(timeline.exports.spark, [lambda: earlier.line_outcomes, lambda: later.line_outcomes])
+    before, after = (outcomes.select(LINE_ID, "match_status", RECEIPT_ID) for outcomes in results)
     same_receipt = F.col("receipt_line_before").eqNullSafe(F.col("receipt_line_after"))
     changed = _side_by_side(before, after).where((F.col("status_before") != F.col("status_after")) | ~same_receipt)
-    return changed.select(
+    return sparse_join(earlier.lines, stage(changed, "changed-lines"), [LINE_ID]).select(
         LINE_ID,
         "payment_batch_id",
         "transaction_date",

@@ -118,3 +118,9 @@ def test_a_scope_is_found_without_shuffling_the_history(spark, passes):
     new_rows = history.where("id = 4")
     assert passes(lambda: inside.extend(Scope.around(new_rows, history).restrict(history).collect())) == 0
     assert sorted(row.id for row in inside) == [4, 5]
+
+
+def test_a_reanalysis_fetches_the_columns_of_changed_lines_only(spark, folder, passes):
+    changed = QUERIES["historical_reanalysis"](spark, folder)
+    assert passes(changed.collect) == 0
+    assert [(row.payment_batch_line_id, row.receipt_line_after) for row in changed.collect()] == [("cleared", "late")]
