@@ -85,10 +85,10 @@ def of_mapping(run: Reconciliation, corrected_mapping: DataFrame, tokens: KeyFil
 
 def of_rules(run: Reconciliation, proposal: Rules) -> DataFrame:
     """Lines and totals per market by their status under the rules in force and under the proposal."""
-    current = run.cascade
+    current = replace(run.cascade, keeps_matches=False)
     proposed = replace(current, rules=run.rules.amended(proposal))
-    before, after = concurrently(run.exports.spark, [lambda: current.line_outcomes, lambda: proposed.line_outcomes])
-    moves = _side_by_side(before, after).groupBy("market_code", "status_before", "status_after")
+    before, after = concurrently(run.exports.spark, [lambda: current.unsettled_lines, lambda: proposed.unsettled_lines])
+    moves = _with_statuses(current.lines, before, after, "left").groupBy("market_code", "status_before", "status_after")
     return moves.agg(
         F.count("*").alias("line_count"),
         total_or_zero("line_total").alias("line_amount"),

@@ -124,3 +124,7 @@ def test_a_reanalysis_fetches_the_columns_of_changed_lines_only(spark, folder, p
     changed = QUERIES["historical_reanalysis"](spark, folder)
     assert passes(changed.collect) == 0
     assert [(row.payment_batch_line_id, row.receipt_line_after) for row in changed.collect()] == [("cleared", "late")]
+
+
+def test_a_change_of_rules_shuffles_no_line_that_matches_under_both(passes_after_matching):
+    assert passes_after_matching("rule_change_impact") == 0
