@@ -115,7 +115,8 @@ def _with_equal_amount(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def _without_mapping(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     online = lines.where(is_online() & F.isnotnull("reservation_ref"))
-    return lacking_keys(online, mapped_reservations(mapping), ["reservation_ref", "market_code"])
+    booking = ["reservation_ref", "market_code"]
+    return lacking_keys(online, KeyFilter.of(online, booking).possible(mapped_reservations(mapping)), booking)
 
 
 def _flagged(lines: DataFrame, flag: str) -> DataFrame:

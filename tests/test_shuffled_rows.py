@@ -128,3 +128,7 @@ def test_a_reanalysis_fetches_the_columns_of_changed_lines_only(spark, folder, p
 
 def test_a_change_of_rules_shuffles_no_line_that_matches_under_both(passes_after_matching):
     assert passes_after_matching("rule_change_impact") == 0
+
+
+def test_a_diagnosis_shuffles_no_receipt_or_mapping_of_other_lines(passes_after_matching):
+    assert passes_after_matching("open_line_diagnosis") == 0
