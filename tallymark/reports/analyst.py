@@ -23,6 +23,18 @@ _NOT_EVIDENCE = (
     "export_date",
 )
 
+# What ``receipt_line_detail`` shows of the columns that matching keeps.
+RECEIPT_LINE_FACTS = (
+    RECEIPT_ID,
+    "receipt_ref",
+    "transaction_date",
+    "transaction_status",
+    "gross_amount",
+    "receipt_exception_type",
+    "invoice_ref",
+    "reservation_ref",
+)
+
 
 def channel_column(rows: DataFrame) -> str:
     return "source_channel" if "source_channel" in rows.columns else "channel_type"

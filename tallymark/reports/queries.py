@@ -237,8 +237,8 @@ def batch_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every receipt, each with its linked batches, statuses and exception type."""
     run = Reconciliation.from_folder(spark, data_dir)
-    numbered = receipts.with_links(analyst.number_receipt_lines(run.receipts), Reports(run).batch_support)
-    return analyst.receipt_line_detail(run.with_receipt_details(numbered, "transaction_type", "your_reference"))
+    lines = analyst.number_receipt_lines(run.receipts.select(*analyst.RECEIPT_LINE_FACTS))
+    return analyst.receipt_line_detail(Reports(run).with_links_and_details(lines, "transaction_type", "your_reference"))
 
 
 def distribution_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,7 @@ def test_a_change_of_rules_shuffles_no_line_that_matches_under_both(passes_after
 
 def test_a_diagnosis_shuffles_no_receipt_or_mapping_of_other_lines(passes_after_matching):
     assert passes_after_matching("open_line_diagnosis") == 0
+
+
+def test_receipt_lines_are_shuffled_only_to_be_numbered(passes_after_matching):
+    assert passes_after_matching("receipt_line_detail") == 1
