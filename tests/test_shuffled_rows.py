@@ -8,6 +8,7 @@ from tallymark.catalogue import all_queries
 from tallymark.jobs import dashboards
 from tallymark.operators.limits import FILES_PER_TASK
 from tallymark.operators.staging import stage_alike
+from tallymark.plans.layers import Layers
 from tallymark.plans.reconciliation import Reconciliation
 from tallymark.plans.scope import HANDLES, Scope
 from tallymark.plans.timeline import Timeline
@@ -136,3 +137,9 @@ def test_a_diagnosis_shuffles_no_receipt_or_mapping_of_other_lines(passes_after_
 
 def test_receipt_lines_are_shuffled_only_to_be_numbered(passes_after_matching):
     assert passes_after_matching("receipt_line_detail") == 1
+
+
+def test_exported_exceptions_reuse_the_resolved_receipts(spark, folder, reconcile, passes):
+    exceptions = Layers(reconcile(spark, folder))["receipt_exception_classification"]
+    assert passes(exceptions.collect) == 0
+    assert [(row.receipt_line_id, row.your_reference) for row in exceptions.collect()] == [("refused", inv(3))]
