@@ -10,6 +10,7 @@ from tallymark.functions.text import null_if_empty
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.operators.joins import null_safe_join
 from tallymark.operators.numbering import number_rows
+from tallymark.operators.staging import stage
 from tallymark.vocabulary import UnlinkedTarget
 
 # Source columns that the evidence views leave out.
@@ -159,6 +160,7 @@ def _grid(split: DataFrame, outcomes: DataFrame, owner: str, owner_total: str, t
 
 def _breakdown(split: DataFrame, owner: str, target: str) -> DataFrame:
     """The targets of each batch or receipt, and a Grand Total row for each."""
+    split = stage(split.select(owner, target, "linked_amount", "line_count", "line_statuses"), "split")
     totals = split.groupBy(owner).agg(
         F.lit(True).alias("is_total"),
         F.lit("Grand Total").alias("target"),

@@ -143,3 +143,8 @@ def test_exported_exceptions_reuse_the_resolved_receipts(spark, folder, reconcil
     exceptions = Layers(reconcile(spark, folder))["receipt_exception_classification"]
     assert passes(exceptions.collect) == 0
     assert [(row.receipt_line_id, row.your_reference) for row in exceptions.collect()] == [("refused", inv(3))]
+
+
+@pytest.mark.usefixtures("shared_matching")
+def test_grand_totals_are_summed_from_the_detail_rows(spark, folder, passes):
+    assert passes(QUERIES["receipt_breakdown_total"](spark, folder).collect) == 0
