@@ -8,6 +8,7 @@ from tallymark.matching.date_window import join_within_window
 from tallymark.matching.links import LINE_ID, RECEIPT_ID
 from tallymark.matching.outcomes import has_status
 from tallymark.operators.joins import splittable_join, spreading_join
+from tallymark.operators.key_filters import KeyFilter
 from tallymark.operators.staging import stage
 from tallymark.parsing.patterns import INVOICE_DIGITS, RESERVATION_DIGITS
 from tallymark.parsing.receipt_lines import is_accepted, is_chargeback
@@ -29,13 +30,15 @@ def near_references(open_lines: DataFrame, unlinked_receipts: DataFrame, rules:
     receipts = _by_typed_reference(_as_payments(unlinked_receipts), "suggested_reference")
     receipts = receipts.select(*_PAYMENT, "suggested_reference", RECEIPT_ID, "receipt_date").distinct()
     receipts = stage(receipts, "unlinked-references")
+    doubtful = stage(_roughly_like(lines, "line_reference", receipts, "suggested_reference"), "doubtful-references")
+    offered = _roughly_like(receipts, "suggested_reference", doubtful, "line_reference")
 
     typed, meant = F.col("line_reference_hidden"), F.col("suggested_reference_hidden")
     # A changed character is caught where it is the first hidden one, unless it ends the reference.
     is_last = F.col("position") == F.length("line_reference") - 1
     changed = (typed.substr(2, 1) == meant.substr(2, 1)) | (is_last & (typed.substr(1, 1) == meant.substr(1, 1)))
     stencil = ["stencil", "position", *_PAYMENT]
-    alike = splittable_join(_stencils(lines, "line_reference"), _stencils(receipts, "suggested_reference"), stencil)
+    alike = splittable_join(_stencils(doubtful, "line_reference"), _stencils(offered, "suggested_reference"), stencil)
     slips = alike.where((typed != meant) & (changed | (typed == F.reverse(meant))))
 
     corrected = stage(splittable_join(lines, slips, ["line_reference", *_PAYMENT]), "corrected-references")
@@ -87,9 +90,22 @@ def _by_typed_reference(records: DataFrame, name: str) -> DataFrame:
     return by_reference(records).where(F.length("reference") == digits).withColumnRenamed("reference", name)
 
 
-def _stencils(records: DataFrame, reference: str) -> DataFrame:
+def _roughly_like(records: DataFrame, reference: str, others: DataFrame, other_reference: str) -> DataFrame:
+    """The distinct references of ``records``, without most of those that are more than a slip from all ``others``."""
+    outlines = KeyFilter.of(_outlines(others, other_reference), ["outline", "third", *_PAYMENT])
+    return outlines.possible(_outlines(records, reference)).select(*_PAYMENT, reference).distinct()
+
+
+def _outlines(records: DataFrame, reference: str) -> DataFrame:
+    """A reference without each of its thirds. These overlap by a character, so one of them holds any slip."""
+    step = F.ceil((F.length(reference) - 1) / 3).cast("int")
+    outlines = (F.overlay(reference, F.lit(""), third * step + 1, step + 1) for third in range(3))
+    return records.select(*_PAYMENT, reference, F.posexplode(F.array(*outlines)).alias("third", "outline"))
+
+
+def _stencils(references: DataFrame, reference: str) -> DataFrame:
     positions = F.explode(F.sequence(F.lit(1), F.length(reference) - 1))
-    placed = records.select(*_PAYMENT, reference).distinct().withColumn("position", positions)
+    placed = references.withColumn("position", positions)
     return placed.withColumns(
         {
             "stencil": F.overlay(reference, F.lit(""), "position", 2),

@@ -148,3 +148,16 @@ def test_exported_exceptions_reuse_the_resolved_receipts(spark, folder, reconcil
 @pytest.mark.usefixtures("shared_matching")
 def test_grand_totals_are_summed_from_the_detail_rows(spark, folder, passes):
     assert passes(QUERIES["receipt_breakdown_total"](spark, folder).collect) == 0
+
+
+@pytest.mark.usefixtures("shared_matching")
+def test_references_far_from_any_other_are_not_shuffled_once_per_position(spark, tmp_path, passes):
+    meant = "123456789012"
+    swaps = [meant[:at] + meant[at + 1] + meant[at] + meant[at + 2 :] for at in range(11)]
+    changes = [meant[:at] + str(9 - int(meant[at])) + meant[at + 1 :] for at in range(12)]
+    lines = [line(typed, inv(int(typed))) for typed in swaps + changes]
+    lines += [line(f"L{n}", inv(n * 7_919_007)) for n in range(PAID)]
+    data_dir, found = Tables(lines, [receipt("R", inv(int(meant)))]).write(tmp_path), []
+    assert Reconciliation.from_folder(spark, data_dir).cascade.open_lines.count() == len(lines)
+    assert passes(lambda: found.extend(QUERIES["near_reference_suggestions"](spark, data_dir).collect())) == 1
+    assert sorted(row.payment_batch_line_id for row in found) == sorted(swaps + changes)
